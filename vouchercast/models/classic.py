@@ -1,0 +1,136 @@
+"""Fit forests, single trees and logistic regressions with MLlib."""
+
+import math
+from dataclasses import asdict, dataclass
+
+import numpy as np
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vouchercast.layout import SEED
+from vouchercast.models.model import Model, tree_of
+from vouchercast.operators.preparation import Preparation
+from vouchercast.runtime.arrow import gather_by
+from vouchercast.runtime.session import parallelism
+from vouchercast.runtime.workspace import materialise, new_folder
+
+# MLlib's deepest tree, and its default number of bins per input.
+DEEPEST = 30
+BINS = 32
+# Deep trees would grow with the data, so each leaf must hold this share of the rows. That bounds
+# the size of every model, and has no effect below this many training rows.
+MAX_LEAVES = 2**15
+
+MIN_ROWS_PER_TASK = 1_000
+
+_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """One setting of a family. The fields of other families are None."""
+
+    family: str
+    max_depth: int | None = None
+    max_features: int | None = None
+    criterion: str | None = None
+    trees: int | None = None
+    c: float | None = None
+    penalty: str | None = None
+
+
+def forest(max_depth: int = 10, max_features: int = 3, trees: int = 100) -> Candidate:
+    """Entropy trees on bootstrap samples, trying ``max_features`` inputs per split."""
+    return Candidate("rf", max_depth, max_features, "entropy", trees)
+
+
+def tree(max_depth: int = 3, criterion: str = "entropy") -> Candidate:
+    """A single tree, split by ``entropy`` or ``gini``."""
+    return Candidate("dt", max_depth, criterion=criterion)
+
+
+def logistic(c: float = 1.0, penalty: str = "l2") -> Candidate:
+    """Minimise ``c`` times the summed log loss plus an ``l1`` or ``l2`` penalty on the weights."""
+    return Candidate("lr", c=c, penalty=penalty)
+
+
+def smallest_leaf_share(max_depth: int) -> float:
+    """The share of the rows that a leaf needs, so that a tree has at most ``MAX_LEAVES``."""
+    return 1 / MAX_LEAVES if 2**max_depth > MAX_LEAVES else 0.0
+
+
+class ClassicTrainer:
+    """Fits candidates to one target's ``count`` training rows: ``id``, ``label`` and ``inputs``."""
+
+    def __init__(self, target: str, rows: DataFrame, count: int, preparation: Preparation):
+        self._target, self._count, self._preparation = target, count, preparation
+        # MLlib draws its samples by partition and row order, so both are fixed here.
+        tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), parallelism(rows.sparkSession))
+        ordered = rows.repartition(tasks, "id").sortWithinPartitions("id")
+        label = F.col("label").cast("double").alias("label", metadata=_BINARY)
+        self._rows = materialise(ordered.select(label, array_to_vector("inputs").alias("features")))
+
+    def fit(self, candidate: Candidate) -> Model:
+        """Fit one candidate to all the rows."""
+        fit = self._fit_logistic if candidate.family == "lr" else self._fit_trees
+        settings = {name: value for name, value in asdict(candidate).items() if value is not None}
+        return Model(candidate.family, self._target, fit(candidate), self._preparation, settings)
+
+    def _fit_logistic(self, candidate: Candidate) -> list[dict[str, np.ndarray]]:
+        fitted = LogisticRegression(
+            regParam=1 / (candidate.c * self._count),
+            elasticNetParam=float(candidate.penalty == "l1"),
+            standardization=False,
+            family="binomial",
+            maxIter=500,
+            tol=1e-9,
+        ).fit(self._rows)
+        kernel = fitted.coefficients.toArray()[:, None]
+        return [{"kernel": kernel, "bias": np.array([fitted.intercept])}]
+
+    def _fit_trees(self, candidate: Candidate) -> list[dict[str, np.ndarray]]:
+        shared = {
+            "maxDepth": min(candidate.max_depth, DEEPEST),
+            "maxBins": BINS,
+            "impurity": candidate.criterion,
+            "minWeightFractionPerNode": smallest_leaf_share(candidate.max_depth),
+            "seed": SEED,
+        }
+        if candidate.family == "dt":
+            estimator = DecisionTreeClassifier(**shared)
+        else:
+            estimator = RandomForestClassifier(
+                **shared,
+                numTrees=candidate.trees,
+                featureSubsetStrategy=str(candidate.max_features),
+                cacheNodeIds=True,
+            )
+        return _export_trees(self._rows.sparkSession, estimator.fit(self._rows))
+
+
+def _export_trees(spark: SparkSession, fitted: MLWritable) -> list[dict[str, np.ndarray]]:
+    """Read a model's nodes from its saved form, the only place where MLlib shows them."""
+    folder = new_folder(spark, "trees")
+    fitted.write().session(spark).save(folder.path)
+    saved = spark.read.parquet((folder / "data").path)
+    if "treeID" not in saved.columns:
+        saved = saved.selectExpr("0 AS treeID", "struct(*) AS nodeData")
+    nodes = saved.select("treeID", "nodeData.*").selectExpr(
+        "treeID",
+        "id",
+        "split.featureIndex AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "leftChild AS left_child",
+        "rightChild AS right_child",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)"
+        " AS probability",
+    )
+    in_order = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    return [tree_of(tree_nodes) for _, tree_nodes in gather_by(in_order.to_batches(), "treeID")]

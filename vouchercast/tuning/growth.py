@@ -1,0 +1,192 @@
+"""The array steps of growing many trees level by level on binned inputs.
+
+The rules are MLlib's: Poisson bootstrap weights, a random subset of inputs per node, and the split
+that lowers impurity most. Every random choice is a hash of the node or row it concerns, so a tree
+is the same wherever its nodes are split.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+import numpy as np
+
+from vouchercast.layout import COMPACT_WIDTH, SEED
+from vouchercast.models.classic import BINS
+
+# Poisson(1) counts, looked up by 16 random bits.
+_POISSON = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]),
+    (np.arange(2**16) + 0.5) / 2**16,
+).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class Planting:
+    """A forest that leaves out one fold. It is grown once and read at each of its ``depths``."""
+
+    target: str
+    fold: int
+    rows: int
+    trees: int
+    bootstrap: bool
+    max_features: int
+    criterion: str
+    depths: tuple[int, ...]
+    smallest_leaf: float
+
+    def weights(self, trees: np.ndarray, row_nos: np.ndarray) -> np.ndarray:
+        """How often each of these trees draws each of these rows."""
+        if not self.bootstrap:
+            return np.ones((len(trees), len(row_nos)), np.uint8)
+        draws = _mix(_root_seeds(trees)[:, None] + _mix(row_nos.astype(np.uint64)))
+        return _POISSON[(draws >> np.uint64(48)).view(np.int64)]
+
+
+class Nodes(NamedTuple):
+    """Tree nodes, column by column.
+
+    ``shares`` has, per depth limit, the share of label 1 that rows ending at the node would get.
+    """
+
+    tree: np.ndarray
+    seed: np.ndarray
+    depth: np.ndarray
+    weight: np.ndarray
+    final: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def roots(cls, planting: Planting) -> Self:
+        """The roots of a planting's trees."""
+        trees = np.arange(planting.trees)
+        weight, shares = np.full(len(trees), planting.rows), np.zeros((len(trees), 1))
+        return cls(trees, _root_seeds(trees), 0 * trees, weight, trees < 0, shares * planting.depths)
+
+    def take(self, which: np.ndarray | slice) -> Self:
+        """Select some of the nodes."""
+        return type(self)(*(column[which] for column in self))
+
+
+class Splits(NamedTuple):
+    """Per node: rows go right if their bin of ``feature`` exceeds ``cut``.
+
+    ``counts`` holds the weight by side and label. A node without a split sends all rows left.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    counts: np.ndarray
+
+
+class Growth:
+    """Trees in the making. Nodes that are final or weigh at most ``park_weight`` are parked.
+
+    A *slot* locates a row: ``i >= 0`` is the i-th open node of a level, ``~i`` the i-th parked one.
+    """
+
+    def __init__(self, planting: Planting, roots: Nodes, park_weight: float):
+        self.planting, self._park_weight = planting, park_weight
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self._parked: list[Nodes] = []
+        self.root_slots = self._admit(roots)
+
+    def parked(self) -> Nodes:
+        """All nodes parked so far."""
+        return Nodes(*map(np.concatenate, zip(*self._parked)))
+
+    def advance(self, splits: Splits) -> None:
+        """Replace the open nodes by their children."""
+        parents = self.open.take(np.arange(2 * len(splits.cut)) // 2)
+        zeros, ones = splits.counts.reshape(-1, 2).T
+        divided = np.repeat(splits.cut < BINS, 2)
+        depth, weight = parents.depth + divided, zeros + ones
+        within_limit = depth[:, None] <= np.array(self.planting.depths)
+        shares = np.where(within_limit, (ones / weight.clip(min=1))[:, None], parents.shares)
+        final = ~divided | (zeros * ones == 0) | (depth >= max(self.planting.depths))
+        seed = _mix(~parents.seed + np.arange(len(depth), dtype=np.uint64) % 2)
+        slots = self._admit(Nodes(parents.tree, seed, depth, weight, final, shares))
+        self.levels.append((splits.feature, splits.cut, slots))
+
+    def descend(self, level: int, at: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Move rows of ``bins`` from the open nodes of a level to the slots of their children."""
+        feature, cut, slots = self.levels[level]
+        goes_right = bins.ravel()[rows * COMPACT_WIDTH + feature[at]] > cut[at]
+        return slots[2 * at + goes_right]
+
+    def _admit(self, nodes: Nodes) -> np.ndarray:
+        is_open = ~nodes.final & (nodes.weight > self._park_weight)
+        parked_before = sum(len(parked.tree) for parked in self._parked)
+        self.open = nodes.take(np.flatnonzero(is_open))
+        self._parked.append(nodes.take(np.flatnonzero(~is_open)))
+        return np.where(is_open, np.cumsum(is_open) - 1, -parked_before - np.cumsum(~is_open))
+
+
+def inputs_tried(planting: Planting, nodes: Nodes) -> np.ndarray:
+    """The inputs that each node may split on, shaped tries by nodes."""
+    lots = _mix(nodes.seed[:, None] + np.arange(COMPACT_WIDTH, dtype=np.uint64))
+    return np.ascontiguousarray(np.argsort(lots, axis=1).T[: planting.max_features])
+
+
+def histograms(
+    tried: np.ndarray,
+    at: np.ndarray,
+    bins: np.ndarray,
+    rows: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """Sum the weights of some ``rows`` of ``bins`` by try, node, bin and label."""
+    counts = np.empty((*tried.shape, BINS, 2))
+    cells, starts, weights = at * (2 * BINS) + labels, rows * COMPACT_WIDTH, weights.astype(float)
+    for feature, out in zip(tried, counts.reshape(len(tried), -1)):
+        out[:] = np.bincount(cells + 2 * bins.ravel()[starts + feature[at]], weights, len(out))
+    return counts
+
+
+def best_splits(planting: Planting, tried: np.ndarray, counts: np.ndarray) -> Splits:
+    """Choose each node's split from its histograms, looking only at bins that hold rows."""
+    node_count = tried.shape[1]
+    zeros, ones = counts[0, :, :, 0].sum(axis=1), counts[0, :, :, 1].sum(axis=1)
+    lowest = _impurity(planting.criterion, zeros, ones) - 1e-9 * (zeros + ones)
+    feature, cut = np.zeros(node_count, np.intp), np.full(node_count, BINS, np.uint8)
+    left = np.stack([zeros, ones], axis=1)
+    for candidate, histogram in zip(tried, counts.reshape(len(tried), -1, 2)):
+        filled = np.flatnonzero(histogram[:, 0] + histogram[:, 1] > 0)
+        node = filled // BINS
+        left_zeros = np.cumsum(histogram[:, 0][filled]) - (np.cumsum(zeros) - zeros)[node]
+        left_ones = np.cumsum(histogram[:, 1][filled]) - (np.cumsum(ones) - ones)[node]
+        right_zeros, right_ones = zeros[node] - left_zeros, ones[node] - left_ones
+        impurity = _impurity(planting.criterion, left_zeros, left_ones)
+        impurity += _impurity(planting.criterion, right_zeros, right_ones)
+        lighter = np.minimum(left_zeros + left_ones, right_zeros + right_ones)
+        better = np.flatnonzero((impurity < lowest[node]) & (lighter >= planting.smallest_leaf))
+        np.minimum.at(lowest, node[better], impurity[better])
+        best = better[impurity[better] == lowest[node[better]]]
+        best = best[np.diff(node[best], prepend=-1) > 0]
+        won = node[best]
+        feature[won], cut[won] = candidate[won], filled[best] % BINS
+        left[won, 0], left[won, 1] = left_zeros[best], left_ones[best]
+    right = np.stack([zeros, ones], axis=1) - left
+    return Splits(feature, cut, np.stack([left, right], axis=1))
+
+
+def _impurity(criterion: str, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The impurity of each set of rows, times its weight."""
+    weight = np.maximum(zeros + ones, 1)
+    if criterion == "gini":
+        return 2 * zeros * ones / weight
+    zeros, ones = np.maximum(zeros, 1), np.maximum(ones, 1)
+    return weight * np.log(weight) - zeros * np.log(zeros) - ones * np.log(ones)
+
+
+def _root_seeds(trees: np.ndarray) -> np.ndarray:
+    return _mix(trees.astype(np.uint64) + np.uint64(SEED << 32))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash (Steele, Lea and Flood, 2014)."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
