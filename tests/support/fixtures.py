@@ -1,0 +1,73 @@
+"""The Spark session and the input tables that all tests share."""
+
+import os
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from tests.support.brute_force import BruteForce
+from tests.support.odd_rows import copy_with_odd_rows
+from vouchercast.runtime.folders import Location
+from vouchercast.runtime.session import build_session
+from vouchercast.sources.schemas import TABLES
+from vouchercast.sources.tables import ParquetTables
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        help="a folder below TEST_DATA_DIR to test on, instead of sf0.001 with odd rows added",
+    )
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            # Short jobs finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # No result may depend on the zone, so the tests run in one with daylight saving.
+            "spark.sql.session.timeZone": "America/New_York",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, tmp_path_factory) -> str:
+    root = Path(os.environ["TEST_DATA_DIR"])
+    if chosen := request.config.getoption("--tables"):
+        return str(root / chosen)
+    return str(copy_with_odd_rows(root / "sf0.001", tmp_path_factory.mktemp("tables")))
+
+
+@pytest.fixture(scope="module")
+def tables(spark, data_dir) -> ParquetTables:
+    return ParquetTables(Location(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def db(data_dir):
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        yield connection
+
+
+@pytest.fixture(scope="module")
+def brute(db) -> BruteForce:
+    return BruteForce(db)
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> Location:
+    return Location(spark, str(tmp_path))
