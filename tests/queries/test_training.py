@@ -134,6 +134,19 @@ def test_rebalancing_finds_more_of_the_rare_class(spark, data_dir, prepared):
         assert min(oversampled.true_positives, cleaned.true_positives) > none.true_positives
 
 
+def test_leakage_is_measured_on_the_same_halves(spark, data_dir, brute, halves):
+    effects = frame(training.order_leakage_effect(spark, data_dir))
+    areas = effects.set_index(["target", "orders_counted"]).roc_area
+    assert len(areas) == 10
+    for counted, name in [("all", "training_features"), ("earlier", "point_in_time_features")]:
+        rows = halves.merge(brute.sql(statement(name)).drop_duplicates(RECEIPT_KEY))
+        train, labels = (rows.split == "train").to_numpy(), rows.repurchase_60
+        inputs = PlainPreparation(matrix(rows.features)[train]).compact(matrix(rows.features))
+        exact = roc_area(labels[~train], ridge_logistic(inputs[train], labels[train])(inputs[~train]))
+        assert areas["repur60", counted] == pytest.approx(exact, abs=1e-3)
+    assert areas["repur60", "earlier"] < areas["repur60", "all"]
+
+
 def test_the_backtest_equals_exact_fits_on_earlier_months(spark, data_dir, brute):
     features, labels = matrix(brute.training.features), brute.training.repurchase_30.to_numpy()
     months = brute.training.voucher_received_time.to_numpy().astype("M8[s]").astype("M8[M]")

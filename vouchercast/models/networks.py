@@ -115,7 +115,8 @@ def _lstm(layer: Layer, inputs: np.ndarray, learning: bool) -> tuple[np.ndarray,
 
     def backward(slope: np.ndarray) -> tuple[np.ndarray, Layer]:
         from_above = slope if slope.ndim == 3 else [*[0] * (steps - 1), slope]
-        to_gates = np.empty((steps, 4, units, rows), dtype)
+        to_gates, total = np.empty((4 * units, rows), dtype), np.zeros_like(weights)
+        to_admit, to_keep, to_candidate, to_emit = to_gates.reshape(4, units, rows)
         to_seen = np.zeros((steps + 1, width + units, rows), dtype)
         to_cell = 0
         for step in reversed(range(steps)):
@@ -123,12 +124,12 @@ def _lstm(layer: Layer, inputs: np.ndarray, learning: bool) -> tuple[np.ndarray,
             through_emit = (from_above[step] + to_seen[step + 1, width:]) * emit
             to_cell = to_cell + through_emit * (1 - squashed * squashed)
             through_admit, to_cell = to_cell * admit, to_cell * keep
-            to_gates[step, 0] = through_admit * candidate * (1 - admit)
-            to_gates[step, 1] = to_cell * previous * (1 - keep)
-            to_gates[step, 2] = through_admit * (1 - candidate * candidate)
-            to_gates[step, 3] = through_emit * squashed * (1 - emit)
-            np.matmul(weights[:-1], to_gates[step].reshape(-1, rows), out=to_seen[step])
-        total = np.tensordot(seen[:-1], to_gates.reshape(steps, -1, rows), ([0, 2], [0, 2]))
+            np.multiply(through_admit * candidate, 1 - admit, out=to_admit)
+            np.multiply(to_cell * previous, 1 - keep, out=to_keep)
+            np.multiply(through_admit, 1 - candidate * candidate, out=to_candidate)
+            np.multiply(through_emit * squashed, 1 - emit, out=to_emit)
+            np.matmul(weights[:-1], to_gates, out=to_seen[step])
+            total += seen[step] @ to_gates.T
         gradient = {"kernel": total[:width], "recurrent_kernel": total[width:-1], "bias": total[-1]}
         return to_seen[:-1, :width], gradient
 

@@ -14,8 +14,6 @@ from vouchercast.operators.skew import HotKeys, count_copies
 from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.tables import Tables
 
-# A quantile estimate is off by at most one in this many positions.
-QUANTILE_ACCURACY = 5_000
 # 2**15 registers give distinct counts with a standard error of about 0.6%.
 SKETCH_BITS = 15
 
@@ -104,24 +102,32 @@ def feature_drift(rows: DataFrame) -> DataFrame:
     return report.join(outside, "feature_index", "left").fillna(0, ["below_range", "above_range"])
 
 
-def feature_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Estimate quantiles of every feature, and where min-max scaling would put them."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = (
-        _feature_values(rows)
-        .groupBy("feature_index")
-        .agg(
-            F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimate"),
-            F.min("value").alias("feature_min"),
-            F.max("value").alias("feature_max"),
-        )
-        .withColumn("percent", F.lit(list(percents)))
+def feature_quantiles(counted: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Give quantiles of every feature, and where min-max scaling would put them.
+
+    Features are counts, days, seconds and cents, so they have few distinct values. Counting those
+    is several times faster than a sketch, and exact.
+    """
+    feature = ["feature_index"]
+    tally = _feature_values(counted).groupBy(*feature, "value").agg(F.sum("copies").alias("rows"))
+    sliced = range_slices(tally, feature, "value")
+    extent = sliced.groupBy(*feature).agg(
+        F.sum("rows").alias("all_rows"),
+        F.min("value").alias("feature_min"),
+        F.max("value").alias("feature_max"),
     )
-    estimates = sketched.select(
-        "feature_index", F.inline(F.arrays_zip("percent", "estimate")), "feature_min", "feature_max"
+    ranked = aggregate_preceding(sliced, feature, "value", ["rows"]).fillna(0, ["rows_before"])
+    covered = f"""filter(array({", ".join(map(str, percents))}), percent ->
+        percent * all_rows > 100 * rows_before AND percent * all_rows <= 100 * (rows_before + rows))"""
+    # One row per feature, so it is safe to broadcast.
+    return ranked.join(F.broadcast(extent), feature).selectExpr(
+        *feature,
+        f"explode({covered}) AS percent",
+        "value AS estimate",
+        "feature_min",
+        "feature_max",
+        "coalesce(try_divide(value - feature_min, feature_max - feature_min), 0D) AS scaled_estimate",
     )
-    scaled = F.expr("coalesce(try_divide(estimate - feature_min, feature_max - feature_min), 0D)")
-    return estimates.withColumn("scaled_estimate", scaled)
 
 
 def event_reach(logs: DataFrame) -> DataFrame:

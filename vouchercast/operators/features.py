@@ -18,6 +18,7 @@ from vouchercast.layout import (
     ANCHOR,
     EVENT_FEATURES,
     EVENTS,
+    FEATURES,
     LABEL_OF,
     LABELS,
     LAGS,
@@ -25,9 +26,10 @@ from vouchercast.layout import (
     RECEIPT_KEY,
     STATIC_FEATURES,
     TERM_FEATURES,
+    positions,
 )
 from vouchercast.operators import events
-from vouchercast.operators.orders import MEASURES, order_totals
+from vouchercast.operators.orders import MEASURES, order_totals, totals_at_receipt
 from vouchercast.operators.skew import HotKeys, count_copies, expand_copies
 from vouchercast.runtime.session import concurrently, together
 from vouchercast.runtime.workspace import materialise
@@ -126,6 +128,17 @@ def receipt_features(
     ).fillna(0, [*labels, "registration_epoch"])
 
 
+def as_of_receipt(counted: DataFrame, orders: DataFrame) -> DataFrame:
+    """Replace the two spend features of checkpointed rows by totals over earlier orders only."""
+    first, last = positions(_SPEND)
+    features = F.concat(
+        F.slice("features", 1, first),
+        filled_doubles(_SPEND),
+        F.slice("features", last + 2, len(FEATURES)),
+    )
+    return totals_at_receipt(counted, orders).withColumn("features", features).select(counted.columns)
+
+
 def with_repeats(counted: DataFrame) -> DataFrame:
     """Turn counted receipt rows back into one row per copy."""
     return expand_copies(counted, RECEIPT_KEY).drop("copy_no")

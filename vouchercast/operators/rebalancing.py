@@ -66,14 +66,15 @@ def oversample(labelled: DataFrame, slack: float = 0.0) -> DataFrame:
             draw_fraction(f"{target} gap", "id").alias("gap"),
         )
 
-    # Every lookup row is drawn equally often, so these joins have no hot key unless the minority
-    # is tiny, and then Spark broadcasts it.
-    ends = minority.selectExpr("target", "id AS neighbour", "features AS far_end")
+    # Parents are drawn evenly, so only a tiny minority has hot keys, and Spark then broadcasts it.
+    # A crowd of identical rows shares a few neighbours, so each stands in for its own instead.
+    ends = minority.selectExpr("target", "id AS far_id", "features AS far_end")
     drawn = (
         union_all(draws(target, found) for target, found in imbalances.items())
         .join(minority, ["target", "position"])
         .join(neighbours_by_target(minority, NEIGHBOURS, slack), ["target", "id", "rank"])
-        .join(ends, ["target", "neighbour"])
+        .withColumn("far_id", F.expr("if(distance = 0, id, neighbour)"))
+        .join(ends, ["target", "far_id"])
     )
     return drawn.selectExpr(
         "target",

@@ -1,7 +1,9 @@
 """Keep hot keys and large groups of copies from landing on a single task."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +73,18 @@ def expand_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     chunks = chunks.repartition(parallelism(rows.sparkSession), *key, first)
     numbers = F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, last))
     return chunks.withColumn("copy_no", F.explode(numbers)).drop("_first", "copies")
+
+
+def count_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Merge the identical rows within each Arrow batch into one row with ``copies``.
+
+    It needs no shuffle and no state, so it can thin out a hot key ahead of a streaming join.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            identical = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            counted = identical.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+
+    return rows.mapInArrow(merge, rows.schema.toNullable().add("copies", "long"))

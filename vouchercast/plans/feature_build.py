@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from vouchercast.functions.dates import receipt_date
 from vouchercast.layout import ANCHOR, RECEIPT_KEY
 from vouchercast.operators.events import anchored, pivot_events, shared_vocabulary
-from vouchercast.operators.features import Lookups, receipt_features
+from vouchercast.operators.features import Lookups, as_of_receipt, receipt_features
 from vouchercast.operators.skew import HotKeys
 from vouchercast.plans.outputs import Outputs
 from vouchercast.runtime.folders import Location
@@ -21,20 +21,25 @@ def build_lag_store(tables: Tables, outputs: Outputs) -> None:
     outputs.lag_store.rebuild(tables["view_logs"])
 
 
-def build_training_table(tables: Tables, outputs: Outputs) -> None:
-    """Overwrite the labelled feature table. Event sums come from the lag store."""
-    _build_table(tables, "training_receipts", outputs, outputs.training_table)
+def build_training_table(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
+    """Overwrite the labelled feature table. Event sums come from the lag store.
 
+    With ``earlier_orders``, spend counts only the orders placed before each receipt.
+    """
+    counted = _features(tables, "training_receipts", outputs, earlier_orders)
+    write_feature_table(counted, outputs.training_table)
 
-def build_scoring_table(tables: Tables, outputs: Outputs) -> None:
-    """Overwrite the unlabelled feature table. Event sums come from the lag store."""
-    _build_table(tables, "scoring_receipts", outputs, outputs.scoring_table)
 
+def build_scoring_table(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
+    """Overwrite the unlabelled feature table, by the same rules as the labelled one."""
+    counted = _features(tables, "scoring_receipts", outputs, earlier_orders)
+    write_feature_table(counted, outputs.scoring_table)
 
-def build_training_features(tables: Tables, outputs: Outputs) -> None:
+
+def build_training_features(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
     """Build the lag store and then the training table: all that training needs."""
     build_lag_store(tables, outputs)
-    build_training_table(tables, outputs)
+    build_training_table(tables, outputs, earlier_orders)
 
 
 def pivot_with_saved_vocabulary(logs: DataFrame, vocabulary_folder: Location) -> DataFrame:
@@ -86,6 +91,8 @@ class LiveFeatureTable:
         return counted.select(*RECEIPT_KEY, "features")
 
 
-def _build_table(tables: Tables, receipts: str, outputs: Outputs, table: Location) -> None:
-    lookups = Lookups.of(tables, outputs.lag_store.read())
-    write_feature_table(receipt_features(tables[receipts], lookups), table)
+def _features(tables: Tables, receipts: str, outputs: Outputs, earlier_orders: bool) -> DataFrame:
+    counted = receipt_features(tables[receipts], Lookups.of(tables, outputs.lag_store.read()))
+    if earlier_orders:
+        return as_of_receipt(materialise(counted), tables["order_history"])
+    return counted

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vouchercast.layout import LABELS, RECEIPT_KEY, TARGETS
 from vouchercast.models.classic import Candidate, ClassicTrainer
 from vouchercast.models.model import Model
-from vouchercast.models.neural import EPOCH_SCHEMA, FEEDFORWARD, SEQUENCE, Recipe, train_networks
+from vouchercast.models.neural import EPOCH_SCHEMA, RECIPES, Recipe, train_networks
 from vouchercast.models.scoring import scores_by_model, with_own_probabilities
 from vouchercast.models.store import ModelSet
 from vouchercast.operators.metrics import ALL_ROWS, CORRECT_ROWS, confusion
@@ -65,9 +65,7 @@ def train_classic(
     inputs: ModelInputs, models: ModelSet, grid: Sequence[Candidate] = FULL_GRID
 ) -> DataFrame:
     """Tune each family of the grid per target, then refit, save and test the winners."""
-    workbench = ClassicWorkbench(inputs.training, inputs.preparations)
-    winners = {key: best_trial(trials) for key, trials in workbench.search(grid).items()}
-    fitted = workbench.fit((target, trial.candidate) for (target, _), trial in winners.items())
+    fitted, winners = _tune(inputs, grid)
     models.add(_stamped(fitted, inputs))
 
     tested = _hits(scores_by_model(inputs.test, fitted))
@@ -80,19 +78,10 @@ def train_classic(
 
 
 def train_neural(
-    inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recipe] = (FEEDFORWARD, SEQUENCE)
+    inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recipe] = RECIPES
 ) -> DataFrame:
     """Train, save and test one network per recipe and target, and save their histories."""
-    spark = models.folder.spark
-
-    def train(recipe: Recipe) -> list[Model]:
-        fitted, history = train_networks(inputs.training, inputs.preparations, recipe)
-        folder = models.folder / HISTORY_FOLDER / f"family={recipe.family}"
-        epochs = small_table(spark, history, EPOCH_SCHEMA)
-        epochs.coalesce(1).write.parquet(folder.path, "overwrite")
-        return fitted
-
-    fitted = [model for family in concurrently(train, recipes) for model in family]
+    fitted = _fit_networks(inputs, models, recipes)
     models.add(_stamped(fitted, inputs))
 
     scored = [with_own_probabilities(inputs.training, fitted), scores_by_model(inputs.test, fitted)]
@@ -103,14 +92,14 @@ def train_neural(
         sizes = [rows for rows, _ in (trained[key], tested[key])]
         percents = [100 * correct / rows for rows, correct in (trained[key], tested[key])]
         report.append((*key, model.size, model.settings["epochs"], *sizes, *percents))
-    return small_table(spark, report, NEURAL_REPORT)
+    return small_table(models.folder.spark, report, NEURAL_REPORT)
 
 
 def ensure_ensemble(
     counted: DataFrame,
     models: ModelSet,
     forest_grid: Sequence[Candidate] = FOREST_GRID,
-    recipes: Sequence[Recipe] = (FEEDFORWARD, SEQUENCE),
+    recipes: Sequence[Recipe] = RECIPES,
 ) -> None:
     """Train those ensemble families that the set does not yet hold for these feature rows."""
     wanted, saved = fingerprint(counted), models.settings()
@@ -119,18 +108,15 @@ def ensure_ensemble(
         stamps = (saved.get(f"{family}_{target}", {}).get("trained_on") for target in TARGETS)
         return any(stamp != wanted for stamp in stamps)
 
-    jobs = [(train_classic, forest_grid)] if is_stale("rf") else []
-    if stale_recipes := [recipe for recipe in recipes if is_stale(recipe.family)]:
-        jobs.append((train_neural, stale_recipes))
-    if jobs:
+    needs_forests = is_stale("rf")
+    stale_recipes = [recipe for recipe in recipes if is_stale(recipe.family)]
+    if needs_forests or stale_recipes:
         inputs = ModelInputs.prepare(counted)
-        for train, settings in jobs:
-            train(inputs, models, settings)
-
-
-def _stamped(models: list[Model], inputs: ModelInputs) -> list[Model]:
-    stamp = {"trained_on": fingerprint(inputs.counted)}
-    return [replace(model, settings=model.settings | stamp) for model in models]
+        forests, networks = together(
+            lambda: _tune(inputs, forest_grid)[0] if needs_forests else [],
+            lambda: _fit_networks(inputs, models, stale_recipes),
+        )
+        models.add(_stamped(forests + networks, inputs))
 
 
 def fingerprint(counted: DataFrame) -> str:
@@ -140,6 +126,33 @@ def fingerprint(counted: DataFrame) -> str:
     return f"{rows} rows, digest {bits}"
 
 
+def _tune(
+    inputs: ModelInputs, grid: Sequence[Candidate]
+) -> tuple[list[Model], dict[tuple[str, str], Trial]]:
+    """Search the grid; return the refitted winners and their trials by target and family."""
+    workbench = ClassicWorkbench(inputs.training, inputs.preparations)
+    winners = {key: best_trial(trials) for key, trials in workbench.search(grid).items()}
+    choices = [(target, trial.candidate) for (target, _), trial in winners.items()]
+    return workbench.fit(choices), winners
+
+
+def _fit_networks(inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recipe]) -> list[Model]:
+    """Train the recipes side by side, writing their histories into the model set's folder."""
+
+    def train(recipe: Recipe) -> list[Model]:
+        fitted, history = train_networks(inputs.training, inputs.preparations, recipe)
+        epochs = small_table(models.folder.spark, history, EPOCH_SCHEMA)
+        write_table(epochs, models.folder / HISTORY_FOLDER / recipe.family)
+        return fitted
+
+    return [model for family in concurrently(train, recipes) for model in family]
+
+
+def _stamped(models: list[Model], inputs: ModelInputs) -> list[Model]:
+    stamp = {"trained_on": fingerprint(inputs.counted)}
+    return [replace(model, settings=model.settings | stamp) for model in models]
+
+
 def _hits(scored: DataFrame) -> dict[tuple[str, str], tuple[int, int]]:
     """Count all rows and the correctly labelled ones, by target and family."""
     counts = confusion(scored, ["target", "family"])

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchercast.layout import ANCHOR, LAGS, RECEIPT_KEY
+from vouchercast.layout import ANCHOR, LABELS, LAGS, RECEIPT_KEY
 from vouchercast.operators import events, features, orders
 from vouchercast.plans.feature_build import (
     build_lag_store,
     build_scoring_table,
     pivot_with_saved_vocabulary,
 )
-from vouchercast.queries.common import new_outputs, open_tables
+from vouchercast.queries.common import new_outputs, open_tables, training_rows
 from vouchercast.runtime.workspace import new_folder
 from vouchercast.sources.csv_files import write_lag_logs
 from vouchercast.sources.feature_tables import read_feature_rows
@@ -39,6 +39,13 @@ def gap_filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_repeats(counted).select(*RECEIPT_KEY, "missing_lags", "features")
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build training features whose spend counts only earlier orders, so no outcome leaks in."""
+    tables = open_tables(spark, data_dir)
+    counted = features.as_of_receipt(training_rows(tables), tables["order_history"])
+    return features.with_repeats(counted).select(*RECEIPT_KEY, *LABELS, "features")
+
+
 def same_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each training receipt what its user did that day and has spent in all."""
     tables = open_tables(spark, data_dir)

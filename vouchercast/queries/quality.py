@@ -41,10 +41,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five quantiles of every training feature, to see which ones outliers squeeze."""
+    """Give five quantiles of every training feature, to see which ones outliers squeeze."""
     tables = open_tables(spark, data_dir)
     counted = receipt_features(tables["training_receipts"], Lookups.of(tables))
-    return audits.feature_quantiles(with_repeats(counted), QUANTILE_PERCENTS)
+    return audits.feature_quantiles(counted, QUANTILE_PERCENTS)
 
 
 def approx_event_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from vouchercast.models.model import ENSEMBLE_FAMILIES, Model, with_preparation
 from vouchercast.models.scoring import ensemble_by_target, ensemble_labels, scores_by_model
 from vouchercast.models.store import pretrained_models
 from vouchercast.operators import labelling, metrics
+from vouchercast.operators.orders import with_outcomes
 from vouchercast.operators.preparation import Preparation, fit_preparation
 from vouchercast.plans import experiments
 from vouchercast.plans.prediction import refitted, write_predictions
@@ -24,6 +25,7 @@ from vouchercast.queries.common import (
     training_rows,
 )
 from vouchercast.runtime.session import together
+from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.tables import Tables
 
 THRESHOLD_PERCENTS = range(5, 100, 5)
@@ -66,6 +68,15 @@ def promotion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.promotion_forecast(tables["scoring_receipts"], scores)
 
 
+def promotion_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each promotion's forecast against the outcomes that later orders show."""
+    tables = open_tables(spark, data_dir)
+    scoring, models = _scoring_setup(tables)
+    settled = with_outcomes(scoring.select(*RECEIPT_KEY, "features"), tables["order_history"])
+    labelled = materialise(settled.select("promotionid_received", "outcome.*", "features"))
+    return labelling.forecast_errors(ensemble_by_target(labelled, models))
+
+
 def refit_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the labels that change when the preparation is refitted on the scoring batch."""
     scoring, models = _scoring_setup(open_tables(spark, data_dir))
@@ -102,6 +113,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str, target: str = "voucher")
     return metrics.threshold_sweep(scores.where("family = 'ensemble'"), THRESHOLD_PERCENTS)
 
 
+def probability_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Show whether each model's probabilities match the observed rates, as forecasts assume."""
+    scores = _labelled_scores(open_tables(spark, data_dir), TARGETS)
+    return metrics.calibration(scores, _MODEL, bands)
+
+
 def _with_models(
     tables: Tables,
     build: Callable[[], tuple[DataFrame, Preparation]],

@@ -141,6 +141,12 @@ def rebalancing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.rebalancing_effect(training_rows(open_tables(spark, data_dir)))
 
 
+def order_leakage_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare held-out quality with spend over all orders and with spend as of the receipt."""
+    tables = open_tables(spark, data_dir)
+    return experiments.order_leakage_effect(training_rows(tables), tables["order_history"])
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Test each month's receipts with a model fitted only on earlier months."""
     return experiments.monthly_backtest(training_rows(open_tables(spark, data_dir)), target)

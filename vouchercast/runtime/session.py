@@ -14,6 +14,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build fills the default cache, so each batch would compile its code anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # Settings that change only speed. The logs compress to a few bytes per row, so even a small file

@@ -6,6 +6,7 @@ file is read by one task; deliver a large export as a folder of many files.
 
 import csv
 import io
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from vouchercast.layout import LAGS
 from vouchercast.runtime.folders import Location
-from vouchercast.runtime.frames import union_all
+from vouchercast.runtime.frames import partition_count, union_all
 from vouchercast.runtime.session import concurrently
-from vouchercast.sources.schemas import SchemaMismatch, schema_of
+from vouchercast.sources.schemas import OPTIONAL_COLUMN, SchemaMismatch, schema_of
 
 # RFC 4180 quoting, with outer white space kept.
 DIALECT = {
@@ -81,7 +82,7 @@ class CsvExports:
 
     def _read_export(self, name: str, schema: StructType, lenient: bool) -> DataFrame:
         export = self.folder / self._file_names.get(name, f"{name}.csv")
-        _check_header(export, schema.names)
+        schema = _match_header(export, schema)
         if not lenient:
             return read_csv(export, schema)
         lines = read_csv(export, schema.add(MALFORMED_LINE, "string"), mode="PERMISSIVE")
@@ -102,10 +103,11 @@ def read_csv(export: Location, schema: StructType, mode: str = "FAILFAST") -> Da
 
 def write_lag_logs(logs: DataFrame, folder: Location) -> None:
     """Write one export per lag. ``logs`` should be stored by lag, as each lag is read alone."""
+    files_per_lag = max(1, math.ceil(partition_count(logs) / len(LAGS)))
 
     def write_log(lag: int) -> None:
         date = f"activity_date AS `{log_date_column(lag)}`"
-        lines = logs.where(f"lag_days = {lag}")
+        lines = logs.where(f"lag_days = {lag}").coalesce(files_per_lag)
         write_csv(
             lines.selectExpr("userid", date, "event_name", "event_count AS count"),
             folder / f"{log_name(lag)}.csv",
@@ -114,12 +116,14 @@ def write_lag_logs(logs: DataFrame, folder: Location) -> None:
     concurrently(write_log, LAGS)
 
 
-def _check_header(export: Location, expected: list[str]) -> None:
-    """Fail before any work starts if the export is missing or its first file has other columns."""
+def _match_header(export: Location, declared: StructType) -> StructType:
+    """Return the export's schema, failing early if it is missing or its header does not match."""
     if not export.exists():
         raise FileNotFoundError(f"missing export {export.path}")
     first_file = export.first_data_file()
     head = first_file.read_bytes(MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
     found = next(csv.reader(io.StringIO(head, newline="")), [])
-    if found != expected:
-        raise SchemaMismatch(f"{first_file.path} has the columns {found}, not {expected}")
+    fields = [field for field in declared if field.name != OPTIONAL_COLUMN or field.name in found]
+    if found != [field.name for field in fields]:
+        raise SchemaMismatch(f"{first_file.path} has the columns {found}, not {declared.names}")
+    return StructType(fields)

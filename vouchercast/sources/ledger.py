@@ -56,11 +56,10 @@ class LedgerTable:
 
         base, *changes = (reader.parquet(path) for path in paths)
         stacked = union_all(rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(changes))
-        values = F.struct(*(name for name in base.columns if name not in self.key))
-        newest = stacked.groupBy(*self.key).agg(F.min_by(values, "_age").alias("_values"))
+        values = [f"min_by({name}, _age) AS {name}" for name in base.columns if name not in self.key]
+        newest = stacked.groupBy(*self.key).agg(*map(F.expr, values))
         untouched = base.join(stacked.select(*self.key), self.key, "left_anti")
-        current = untouched.unionByName(newest.select(*self.key, "_values.*"))
-        return current.select(*base.columns)
+        return untouched.unionByName(newest).select(*base.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the table, forgetting earlier deliveries."""

@@ -49,6 +49,12 @@ EXPORTED_TABLES = [
     "order_history",
 ]
 
+# Only replays of past deliveries need to know when a row arrived.
+OPTIONAL_COLUMN = "loaded_at"
+
+# Ingested logs hold real dates instead of text.
+_ALSO_ACCEPTED = {OPTIONAL_COLUMN: "missing", "activity_date": "date"}
+
 
 class SchemaMismatch(ValueError):
     """An input does not have the declared columns."""
@@ -62,11 +68,10 @@ def schema_of(table: str) -> StructType:
 def check_columns(table: str, found: StructType) -> None:
     """Raise unless ``found`` has every declared column of the table, with its declared type."""
     types = {field.name: field.dataType.simpleString() for field in found}
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} "
-        f"but is {types.get(field.name, 'missing')}"
-        for field in schema_of(table)
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
+    problems = []
+    for field in schema_of(table):
+        declared, actual = field.dataType.simpleString(), types.get(field.name, "missing")
+        if actual not in (declared, _ALSO_ACCEPTED.get(field.name)):
+            problems.append(f"{field.name} should be {declared} but is {actual}")
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")

@@ -15,12 +15,18 @@ from vouchercast.streaming.running import deliver_batches, start
 
 
 def receipts_with_activity(receipts: DataFrame, activity: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join receipts to their activity rows and voucher terms. Missing numbers become 0."""
+    """Join receipts to their activity rows and voucher terms. Missing numbers become 0.
+
+    Copies are counted before the join and restored after it, so they do not pile up in its state.
+    """
     sessions = ", ".join(f"coalesce({name}, 0)" for name in ACTIVITY_FEATURES)
-    daily = activity.selectExpr(*RECEIPT_KEY, f"array({sessions}) AS activity")
-    matched = receipts.select(*RECEIPT_KEY).join(daily, RECEIPT_KEY)
+    daily = count_nearby_copies(activity).selectExpr(
+        *RECEIPT_KEY, f"array({sessions}) AS activity", "copies AS activity_copies"
+    )
+    matched = count_nearby_copies(receipts.select(*RECEIPT_KEY)).join(daily, RECEIPT_KEY)
     priced = matched.join(terms.fillna(0, TERM_FEATURES), "promotionid_received")
-    return priced.select(*RECEIPT_KEY, *TERM_FEATURES, "activity")
+    counted = priced.withColumn("copies", F.expr("copies * activity_copies"))
+    return with_repeats(counted).select(*RECEIPT_KEY, *TERM_FEATURES, "activity")
 
 
 def match_receipt_activity(
