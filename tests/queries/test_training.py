@@ -18,7 +18,8 @@ LEAST_ACCURACY = {target: 0.6 if target in RARE_TARGETS else 0.7 for target in T
 @pytest.fixture(scope="module")
 def data_dir(request) -> str:
     """Held-out accuracy means something only on a thousand or more rows with real labels."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables") or "sf0.01")
+    chosen = request.config.getoption("--tables") or "sf0.01"
+    return os.path.join(os.environ["TEST_DATA_DIR"], chosen)
 
 
 def check_scored_halves(scored: pd.DataFrame, halves: pd.DataFrame, least_roc_area: float) -> None:
@@ -126,7 +127,8 @@ def test_rebalancing_finds_more_of_the_rare_class(spark, data_dir, prepared):
     assert (effects.true_positives + effects.true_negatives >= 0.65 * effects.test_rows).all()
     for target, rows in effects.groupby("target"):
         by_treatment = rows.set_index("treatment")
-        none, oversampled, cleaned = (by_treatment.loc[t] for t in ("none", "oversampled", "cleaned"))
+        treatments = ["none", "oversampled", "cleaned"]
+        none, oversampled, cleaned = (by_treatment.loc[name] for name in treatments)
         splits = prepared[prepared.target == target].split.value_counts()
         assert set(rows.test_rows) == {splits["test"]}
         assert cleaned.train_positives == cleaned.train_negatives == splits["train"] / 2
@@ -142,7 +144,8 @@ def test_leakage_is_measured_on_the_same_halves(spark, data_dir, brute, halves):
         rows = halves.merge(brute.sql(statement(name)).drop_duplicates(RECEIPT_KEY))
         train, labels = (rows.split == "train").to_numpy(), rows.repurchase_60
         inputs = PlainPreparation(matrix(rows.features)[train]).compact(matrix(rows.features))
-        exact = roc_area(labels[~train], ridge_logistic(inputs[train], labels[train])(inputs[~train]))
+        probability = ridge_logistic(inputs[train], labels[train])
+        exact = roc_area(labels[~train], probability(inputs[~train]))
         assert areas["repur60", counted] == pytest.approx(exact, abs=1e-3)
     assert areas["repur60", "earlier"] < areas["repur60", "all"]
 
@@ -171,7 +174,7 @@ def test_the_backtest_equals_exact_fits_on_earlier_months(spark, data_dir, brute
     assert_same_rows(actual, pd.DataFrame(expected), tolerance=5e-4)
 
 
-def test_saved_models_are_reported_and_then_label_new_receipts(spark, data_dir, db, brute, prepared):
+def test_saved_models_are_reported_and_label_new_receipts(spark, data_dir, db, brute, prepared):
     sizes = prepared.groupby(["split", "target"]).size()
     classic = frame(training.train_classic_models(spark, data_dir))
     assert sorted(classic.family) == ["dt"] * 5 + ["lr"] * 5 + ["rf"] * 5

@@ -149,7 +149,9 @@ class BruteForce:
         compact, days = preparation.compact(features), preparation.days(features)
         parts = []
         for target, label in LABEL_OF.items():
-            trees = self._db.sql(f"SELECT nodes FROM pretrained_trees WHERE target_name = '{target}'")
+            trees = self._db.sql(
+                f"SELECT nodes FROM pretrained_trees WHERE target_name = '{target}'"
+            )
             hidden = compact
             for layer in self._layers("nn", target):
                 hidden = sigmoid(hidden @ layer["kernel"] + layer["bias"])

@@ -13,9 +13,21 @@ from vouchercast.queries.sql import statement
 from vouchercast.sources.schemas import TABLES
 
 # Made-up, deliberately corrupted dates and texts.
-UNREADABLE_DATES = [" 2024-01-05", "2024-01-05\n", "2024-01-05T00", "2024-01", "٢٠٢٤-01-05", "0000-1-1"]
+UNREADABLE_DATES = [
+    " 2024-01-05",
+    "2024-01-05\n",
+    "2024-01-05T00",
+    "2024-01",
+    "٢٠٢٤-01-05",
+    "0000-1-1",
+]
 AWKWARD_TEXTS = ["a\nb", "a\r\nb", "a\rb", 'back\\slash\\"', "#hash", " ", '""', "￮", "😀", "null"]
-ODD_TIMES = ["2024-1-5 03:04:05", "2024-03-10 02:30:00", "2024-01-05 24:00:00", "2024-01-05 3:04:05"]
+ODD_TIMES = [
+    "2024-1-5 03:04:05",
+    "2024-03-10 02:30:00",
+    "2024-01-05 24:00:00",
+    "2024-01-05 3:04:05",
+]
 
 EPOCH = datetime(1970, 1, 1)
 LATE = datetime(2024, 4, 20)
@@ -69,7 +81,9 @@ def _odd_rows(tables: dict[str, pa.Table]) -> dict[str, list[dict]]:
         + [trained_activity | change for change in twins + changes]
         + [scored_activity | change for change in changes],
         "voucher_mechanics": [{"promotionid_received": 1, "max_value": float("nan")}],
-        "user_profiles": [{"userid": at, "birthday": day} for at, day in enumerate(UNREADABLE_DATES)]
+        "user_profiles": [
+            {"userid": at, "birthday": day} for at, day in enumerate(UNREADABLE_DATES)
+        ]
         + [{"userid": 20 + at, "registration_time": time} for at, time in enumerate(ODD_TIMES)],
         "view_logs": [log | {"event_name": text} for text in AWKWARD_TEXTS]
         + [log | {"activity_date": text} for text in UNREADABLE_DATES]

@@ -99,7 +99,8 @@ class Commands:
         if not self.options.delivery:
             live.rebuild(self.tables["view_logs"], self.tables["order_history"])
             return
-        name, new = Location(self.spark, self.options.delivery).name, self._open(self.options.delivery)
+        name = Location(self.spark, self.options.delivery).name
+        new = self._open(self.options.delivery)
         merged = live.refresh(name, new["view_logs"], new["order_history"])
         print(f"merged {name}" if merged else f"{name} was merged before")
 
@@ -113,7 +114,8 @@ class Commands:
 
         match name:
             case "lag-sums":
-                job, arguments = aggregates.keep_lag_sums, [arriving("view_logs"), outputs.lag_store]
+                job = aggregates.keep_lag_sums
+                arguments = [arriving("view_logs"), outputs.lag_store]
             case "order-totals":
                 job = aggregates.keep_order_totals
                 arguments = [arriving("order_history"), outputs.order_totals]
@@ -122,7 +124,8 @@ class Commands:
                 arguments = [arriving("view_logs"), LedgerTable(folder)]
             case "matches":
                 job, terms = receipts.match_receipt_activity, self.tables["voucher_mechanics"]
-                arguments = [arriving("scoring_receipts"), arriving("receipt_activity"), terms, folder]
+                streams = [arriving("scoring_receipts"), arriving("receipt_activity")]
+                arguments = [*streams, terms, folder]
             case "labels":
                 job = receipts.label_arriving_receipts
                 arguments = [arriving("scoring_receipts"), self._labeller(), LedgerTable(folder)]
@@ -157,7 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(method: Callable, scores: bool = False, trains: bool = False) -> Callable:
-        options = commands.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
+        summary = method.__doc__
+        options = commands.add_parser(method.__name__, help=summary, description=summary)
         options.set_defaults(method=method)
         option = options.add_argument
         option("--input", required=True, help="folder of the input tables")

@@ -71,7 +71,7 @@ def scores_by_model(rows: DataFrame, models: Sequence[Model], ensemble: bool = F
 
 
 def ensemble_by_target(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Give each row once per target, with ``p_<family>``, their mean and its ``predicted`` label."""
+    """Give each row once per target, with ``p_<family>``, their mean and ``predicted``."""
     entries = [
         (target, [*(f"{family}_{target}" for family in ENSEMBLE_FAMILIES), ensemble_mean(target)])
         for target in _targets(models)

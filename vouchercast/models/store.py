@@ -4,7 +4,6 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +55,11 @@ class ModelSet:
         """Give the settings of each saved model by name, without loading any weights."""
         if not self.folder.exists():
             return {}
-        described = self._rows().where(F.col("part") == _PREPARATION)
+        preparations = self._rows().where(F.col("part") == _PREPARATION)
+        described = preparations.select("family", "target", "description")
         return {
             f"{family}_{target}": json.loads(text)["settings"]
-            for family, target, text in described.select("family", "target", "description").collect()
+            for family, target, text in described.collect()
         }
 
     def load(

@@ -9,6 +9,7 @@ from vouchercast.functions.dates import readable_date, receipt_date
 from vouchercast.functions.values import total
 from vouchercast.layout import ANCHOR, EVENTS, FEATURES, LABEL_OF, RECEIPT_KEY
 from vouchercast.operators.events import ALL_LAGS_MASK, all_lags, lag_masks
+from vouchercast.operators.ordering import aggregate_preceding, range_slices
 from vouchercast.operators.orders import with_outcomes
 from vouchercast.operators.skew import HotKeys, count_copies
 from vouchercast.runtime.workspace import materialise
@@ -118,7 +119,7 @@ def feature_quantiles(counted: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
     ranked = aggregate_preceding(sliced, feature, "value", ["rows"]).fillna(0, ["rows_before"])
     covered = f"""filter(array({", ".join(map(str, percents))}), percent ->
-        percent * all_rows > 100 * rows_before AND percent * all_rows <= 100 * (rows_before + rows))"""
+        percent * all_rows BETWEEN 100 * rows_before + 1 AND 100 * (rows_before + rows))"""
     # One row per feature, so it is safe to broadcast.
     return ranked.join(F.broadcast(extent), feature).selectExpr(
         *feature,
@@ -126,7 +127,7 @@ def feature_quantiles(counted: DataFrame, percents: Sequence[int]) -> DataFrame:
         "value AS estimate",
         "feature_min",
         "feature_max",
-        "coalesce(try_divide(value - feature_min, feature_max - feature_min), 0D) AS scaled_estimate",
+        "zeroifnull(try_divide(value - feature_min, feature_max - feature_min)) AS scaled_estimate",
     )
 
 

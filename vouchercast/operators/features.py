@@ -136,7 +136,8 @@ def as_of_receipt(counted: DataFrame, orders: DataFrame) -> DataFrame:
         filled_doubles(_SPEND),
         F.slice("features", last + 2, len(FEATURES)),
     )
-    return totals_at_receipt(counted, orders).withColumn("features", features).select(counted.columns)
+    with_totals = totals_at_receipt(counted, orders)
+    return with_totals.withColumn("features", features).select(*counted.columns)
 
 
 def with_repeats(counted: DataFrame) -> DataFrame:

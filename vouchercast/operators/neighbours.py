@@ -155,7 +155,8 @@ def _search(points: DataFrame, distinct_rows: dict[str, int], k: int, slack: flo
             carried = members.drop_columns(["place", "cell"]).append_column("bound", [bounds])
             for start in range(0, len(rows), MAX_CELL_ROWS):
                 part = slice(start, start + MAX_CELL_ROWS)
-                yield from carried.take(rows[part]).append_column("queue", [queues[part]]).to_batches()
+                visits = carried.take(rows[part]).append_column("queue", [queues[part]])
+                yield from visits.to_batches()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for queue, pieces in groupby(split_by(batches, "queue"), key=itemgetter(0)):

@@ -23,7 +23,7 @@ from vouchercast.runtime.arrow import from_matrix, split_by, sum_by_key, summari
 class Preparation:
     """A fitted scaling and its components.
 
-    ``low`` and ``span`` cover all features. ``centre`` and the rows of ``loadings`` cover the scaled
+    ``low`` and ``span`` cover all features. ``centre`` and ``loadings`` cover the scaled
     daily features, whose eigenvalues are ``variances``, largest first.
     """
 
@@ -86,12 +86,13 @@ class Moments:
         """Combine two summaries without cancellation (Chan, Golub and LeVeque, 1979)."""
         rows = self.rows + other.rows
         shift = other.mean - self.mean
+        between = np.outer(shift, shift) * (self.rows * other.rows / rows)
         return type(self)(
             rows,
             np.minimum(self.low, other.low),
             np.maximum(self.high, other.high),
             self.mean + shift * (other.rows / rows),
-            self.products + other.products + np.outer(shift, shift) * (self.rows * other.rows / rows),
+            self.products + other.products + between,
         )
 
     def preparation(self) -> Preparation:

@@ -42,7 +42,7 @@ class HotKeys:
         pairs = ", ".join(f"{hot}L, {count}L" for hot, count in self.salts.items())
         salts = F.when(key.isin(*self.salts), F.expr(f"map({pairs})")[key]).otherwise(1)
         # The partition number separates exact copies, which no hash of their values can.
-        scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
+        scatter = F.hash(*facts.columns).cast("long") + F.spark_partition_id()
         dealt = facts.withColumn("_salt", F.pmod(scatter, salts))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -69,7 +69,8 @@ def expand_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     """
     last = F.col("copies") - 1
     first = F.col("_first")
-    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))))
+    starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_first", F.explode(starts))
     chunks = chunks.repartition(parallelism(rows.sparkSession), *key, first)
     numbers = F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, last))
     return chunks.withColumn("copy_no", F.explode(numbers)).drop("_first", "copies")

@@ -4,8 +4,6 @@ The rows are put in a pseudo-random order that depends only on their identity, a
 positions. Labels, row order and partitioning therefore play no role.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

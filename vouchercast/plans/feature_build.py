@@ -43,7 +43,7 @@ def build_training_features(tables: Tables, outputs: Outputs, earlier_orders: bo
 
 
 def pivot_with_saved_vocabulary(logs: DataFrame, vocabulary_folder: Location) -> DataFrame:
-    """Pivot all event names. The first run discovers and saves them; later runs keep the columns."""
+    """Pivot all event names. The first run finds and saves them; later runs keep the columns."""
     vocabulary = LedgerTable(vocabulary_folder)
     if not vocabulary.exists():
         vocabulary.replace(shared_vocabulary(logs))
@@ -66,7 +66,7 @@ class LiveFeatureTable:
         self.table.replace(self._features(self._tables["scoring_receipts"]))
 
     def refresh(self, delivery: str, logs: DataFrame, orders: DataFrame) -> bool:
-        """Merge a delivery into the stores, then upsert the receipts whose anchor or user it touches.
+        """Merge a delivery into the stores and upsert the receipts whose anchor or user it touches.
 
         Each of the three tables takes a delivery once, so a stopped refresh can simply be repeated.
         """

@@ -91,7 +91,7 @@ def validate_inputs(tables: Tables, quarantine: Location) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each column's rows, nulls, distinct values and text, to reconcile it with its source."""
+    """Count each column's rows, nulls, distinct values and text, to check it against its source."""
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
         # Adding 0 makes -0.0 and 0.0 the same text.
@@ -125,4 +125,5 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name string, column_name string, is_text boolean",
     )
     profile = declared.join(figures, column, "left").fillna(0)
-    return profile.withColumn("text_length", F.expr("if(is_text, text_length, NULL)")).drop("is_text")
+    text_length = F.when(F.col("is_text"), F.col("text_length"))
+    return profile.withColumn("text_length", text_length).drop("is_text")

@@ -17,8 +17,9 @@ from vouchercast.operators.preparation import Preparation, with_compact_inputs
 from vouchercast.operators.splits import stratified_folds
 from vouchercast.plans.model_inputs import ModelInputs
 from vouchercast.runtime.frames import small_table
-from vouchercast.runtime.session import concurrently, parallelism
+from vouchercast.runtime.session import concurrently, parallelism, together
 from vouchercast.runtime.workspace import materialise
+from vouchercast.sources.tables import write_table
 from vouchercast.tuning.grids import FOREST_GRID, FULL_GRID, Trial, best_trial, cross_validate
 
 # Where a model set keeps the networks' losses by epoch. Spark skips it when it reads the models.

@@ -24,7 +24,7 @@ def lag_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the 196 features of the unlabelled receipts, using stored event sums, and return them."""
+    """Store and return the 196 features of the unlabelled receipts, using stored event sums."""
     tables, outputs = open_tables(spark, data_dir), new_outputs(spark)
     build_lag_store(tables, outputs)
     build_scoring_table(tables, outputs)

@@ -92,7 +92,7 @@ def model_store_reload(spark: SparkSession, data_dir: str, name: str = "pretrain
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the confusion counts and accuracy of each model and ensemble on the labelled receipts."""
+    """Give the confusion counts and accuracy of each model and ensemble on labelled receipts."""
     counts = metrics.confusion(_labelled_scores(open_tables(spark, data_dir), TARGETS), _MODEL)
     commoner = "greatest(true_positives + false_negatives, true_negatives + false_positives)"
     return counts.select("*", metrics.accuracy()).selectExpr(

@@ -128,7 +128,7 @@ def network_training_resume(
 def trained_ensemble_holdout(
     spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET
 ) -> DataFrame:
-    """Train a forest, a network and an LSTM on one half; score all rows with each and their mean."""
+    """Train a forest, a network and an LSTM on one half; score all rows with each and the mean."""
     inputs = _inputs(spark, data_dir, [target])
     scored = experiments.ensemble_holdout(inputs, new_folder(spark, "test-accuracy"))
     return scored.select(

@@ -70,7 +70,8 @@ class CsvExports:
 
     def _read_log(self, lag: int, lenient: bool) -> DataFrame:
         date = f"`{log_date_column(lag)}`"
-        schema = StructType.fromDDL(f"userid bigint, {date} string, event_name string, count bigint")
+        columns = f"userid bigint, {date} string, event_name string, count bigint"
+        schema = StructType.fromDDL(columns)
         return self._read_export(log_name(lag), schema, lenient).selectExpr(
             "userid",
             f"{lag} AS lag_days",

@@ -56,7 +56,8 @@ class LedgerTable:
 
         base, *changes = (reader.parquet(path) for path in paths)
         stacked = union_all(rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(changes))
-        values = [f"min_by({name}, _age) AS {name}" for name in base.columns if name not in self.key]
+        others = [name for name in base.columns if name not in self.key]
+        values = [f"min_by({name}, _age) AS {name}" for name in others]
         newest = stacked.groupBy(*self.key).agg(*map(F.expr, values))
         untouched = base.join(stacked.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(newest).select(*base.columns)
@@ -112,7 +113,8 @@ class LedgerTable:
         version = previous["version"] + 1
         name = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         if self._partition_by:
-            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
+            gathered = rows.hint("rebalance", self._partition_by)
+            writer = gathered.write.partitionBy(self._partition_by)
         else:
             writer = rows.write
         writer.parquet((self.folder / "data" / name).path)

@@ -18,7 +18,9 @@ TABLES = {
         "phone_verified int, email_verified int"
     ),
     "voucher_mechanics": "promotionid_received bigint, discount int, max_value double",
-    "receipt_activity": ", ".join([RECEIPT_KEY_DDL, *(f"{name} int" for name in ACTIVITY_FEATURES)]),
+    "receipt_activity": ", ".join(
+        [RECEIPT_KEY_DDL, *(f"{name} int" for name in ACTIVITY_FEATURES)]
+    ),
     "order_history": (
         "orderid bigint, userid bigint, shopid bigint, order_time timestamp_ntz, "
         "total_price decimal(18,2), voucher_code_used string, promotionid_used bigint, "

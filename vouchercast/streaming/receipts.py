@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vouchercast.layout import ACTIVITY_FEATURES, RECEIPT_KEY, TERM_FEATURES
 from vouchercast.models.scoring import ensemble_by_target
+from vouchercast.operators.features import with_repeats
 from vouchercast.operators.metrics import accuracy, confusion
+from vouchercast.operators.skew import count_nearby_copies
 from vouchercast.plans.prediction import Labeller
 from vouchercast.runtime.folders import Location
 from vouchercast.sources.ledger import LedgerTable
@@ -38,7 +40,8 @@ def match_receipt_activity(
 ) -> StreamingQuery:
     """Append each pair of a receipt row and its activity row as soon as both have arrived."""
     matches = receipts_with_activity(receipts, activity, terms)
-    return start(matches.writeStream.format("parquet").option("path", output.path), output, interval)
+    writer = matches.writeStream.format("parquet").option("path", output.path)
+    return start(writer, output, interval)
 
 
 def read_matches(output: Location) -> DataFrame:

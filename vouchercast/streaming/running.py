@@ -55,4 +55,5 @@ def deliver_batches(
         else:
             table.deliver(DELIVERY, transform(batch), batch_no)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(deliver), table.folder, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
+    return start(writer, table.folder, interval)

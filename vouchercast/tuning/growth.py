@@ -60,8 +60,10 @@ class Nodes(NamedTuple):
     def roots(cls, planting: Planting) -> Self:
         """The roots of a planting's trees."""
         trees = np.arange(planting.trees)
-        weight, shares = np.full(len(trees), planting.rows), np.zeros((len(trees), 1))
-        return cls(trees, _root_seeds(trees), 0 * trees, weight, trees < 0, shares * planting.depths)
+        depth, final = np.zeros_like(trees), np.zeros_like(trees, dtype=bool)
+        weight = np.full_like(trees, planting.rows)
+        shares = np.zeros((len(trees), len(planting.depths)))
+        return cls(trees, _root_seeds(trees), depth, weight, final, shares)
 
     def take(self, which: np.ndarray | slice) -> Self:
         """Select some of the nodes."""
