@@ -22,6 +22,7 @@ def busiest_partition(rows) -> int:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_join(spark, facts, monkeypatch, how):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     lookup = spark.range(200).selectExpr("int(id / 2) AS key", "id AS value")
     hot = skew.HotKeys(facts, ["key"])
@@ -30,6 +31,7 @@ def test_a_salted_join_equals_the_plain_join(spark, facts, monkeypatch, how):
 
 
 def test_a_hot_key_is_joined_by_several_tasks(spark, facts, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     lookup = spark.range(1).toDF("key").hint("merge")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -65,6 +67,7 @@ def test_nearby_copies_are_counted_without_a_shuffle(facts):
     ids=lambda query: query.__name__,
 )
 def test_results_are_unchanged_when_many_users_are_hot(spark, data_dir, db, monkeypatch, query):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
     assert_same_rows(query(spark, data_dir), db.sql(statement(query.__name__)))

@@ -28,7 +28,9 @@ BINS = 32
 # the size of every model, and has no effect below this many training rows.
 MAX_LEAVES = 2**15
 
+# Below these sizes, starting a task costs more than its share of a pass.
 MIN_ROWS_PER_TASK = 1_000
+MIN_ROWS_PER_LOGISTIC_TASK = 25_000
 
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -91,7 +93,7 @@ class ClassicTrainer:
             family="binomial",
             maxIter=500,
             tol=1e-9,
-        ).fit(self._rows)
+        ).fit(self._rows.coalesce(math.ceil(self._count / MIN_ROWS_PER_LOGISTIC_TASK)))
         kernel = fitted.coefficients.toArray()[:, None]
         return [{"kernel": kernel, "bias": np.array([fitted.intercept])}]
 

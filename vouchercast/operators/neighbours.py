@@ -51,14 +51,19 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFra
     """
     points = points.select("scope", "id", "features")
     twins = points.groupBy("scope", _fingerprint()).count()
-    census = twins.groupBy("scope").agg(F.count("*"), F.max("count")).collect()
-    distinct_rows = {scope: count for scope, count, _ in census}
+    census = twins.groupBy("scope").agg(
+        F.max("count").alias("most_twins"),
+        F.sum("count").alias("rows"),
+        F.sum(F.least("count", F.lit(k + 1))).alias("leading_rows"),
+    )
+    scopes = census.collect()
 
-    if any(largest > MAX_TWINS for _, _, largest in census):
+    if any(scope.most_twins > MAX_TWINS for scope in scopes):
         searched, settled = _settle_twins(points, k)
-        candidates = _search(searched, distinct_rows, k, slack).unionByName(settled)
+        sizes = {scope.scope: scope.leading_rows for scope in scopes}
+        candidates = _search(searched, sizes, k, slack).unionByName(settled)
     else:
-        candidates = _search(points, distinct_rows, k, slack)
+        candidates = _search(points, {scope.scope: scope.rows for scope in scopes}, k, slack)
 
     rank = F.row_number().over(Window.partitionBy("scope", "id").orderBy("squared", "neighbour"))
     ranked = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -69,13 +74,14 @@ class CellMap:
     """Numbers the cells of all scopes and tells which of them a point reaches."""
 
     def __init__(self, partitions: dict[str, SpacePartition]):
-        self.partitions = partitions
+        self._partitions = partitions
+        parts = [(scope, part) for scope, found in partitions.items() for part in found.parts()]
+        self._numbers = {part: number for number, part in enumerate(parts)}
 
     def visits(self, scope: str, places: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
         """Return the row indices and cell numbers of all visits."""
-        scope_no, scopes = list(self.partitions).index(scope), len(self.partitions)
-        reached = list(self.partitions[scope].reach(places, radii))
-        cells = [np.full(len(rows), part * scopes + scope_no) for part, rows in reached]
+        reached = list(self._partitions[scope].reach(places, radii))
+        cells = [np.full(len(rows), self._numbers[scope, part]) for part, rows in reached]
         return np.concatenate([rows for _, rows in reached]), np.concatenate(cells)
 
 
@@ -109,9 +115,9 @@ def _settle_twins(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     return known.where(~surplus).select(*points.columns), settled
 
 
-def _map_cells(placed: DataFrame, distinct_rows: dict[str, int], k: int) -> CellMap:
+def _map_cells(placed: DataFrame, sizes: dict[str, int], k: int) -> CellMap:
     """Cut each scope into cells, going by a repeatable sample of its places."""
-    rows = max(sum(distinct_rows.values()), 1)
+    rows = max(sum(sizes.values()), 1)
     cell_rows = min(max(rows // MIN_CELLS, MIN_CELL_ROWS), MAX_CELL_ROWS)
     rate = min(SAMPLES_PER_CELL / cell_rows, MAX_SAMPLES / rows)
     sample = placed.where(draw_fraction("sample", "id") < rate).select("scope", "place").toArrow()
@@ -123,19 +129,19 @@ def _map_cells(placed: DataFrame, distinct_rows: dict[str, int], k: int) -> Cell
     return CellMap(
         {
             scope: SpacePartition(places.get(scope, np.empty((0, 0))), most, least=k + 1)
-            for scope in sorted(distinct_rows)
+            for scope in sorted(sizes)
         }
     )
 
 
-def _search(points: DataFrame, distinct_rows: dict[str, int], k: int, slack: float) -> DataFrame:
+def _search(points: DataFrame, sizes: dict[str, int], k: int, slack: float) -> DataFrame:
     """Return each point's best candidates from every cell that it has to visit."""
     # The last coordinate is far narrower than any radius. It is cut only where the others are all
     # equal, and then spreads those rows over several cells that visit each other.
     tie_breaker = draw_fraction("place", "features") * 1e-200
     place = F.array(*(F.col("features")[axis] for axis in CELL_AXES), tie_breaker)
     placed = points.withColumn("place", place)
-    cell_map = _map_cells(placed, distinct_rows, k)
+    cell_map = _map_cells(placed, sizes, k)
 
     def radii(bounds: np.ndarray) -> np.ndarray:
         return np.sqrt(bounds) * SAFETY / (1 + slack)
@@ -178,10 +184,10 @@ def _search(points: DataFrame, distinct_rows: dict[str, int], k: int, slack: flo
     tasks = parallelism(points.sparkSession)
     return (
         placed.mapInArrow(find_home, f"{point}, place array<double>, cell long")
-        .repartition(tasks, "cell")
+        .repartitionById(tasks, F.expr("int(cell)"))
         .sortWithinPartitions("cell")
         .mapInArrow(plan_visits, f"{point}, bound double, queue long")
-        .repartition(tasks, F.shiftright("queue", 1))
+        .repartitionById(tasks, F.expr("int(queue DIV 2)"))
         .sortWithinPartitions("queue", "id")
         .mapInArrow(answer, f"scope string, id {id_type}, neighbour {id_type}, squared double")
     )

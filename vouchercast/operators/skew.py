@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vouchercast.runtime.session import parallelism
 
-ROWS_PER_SALT = 10_000
+HOT_KEY_ROWS = 5_000
+ROWS_PER_SALT = 500
 MAX_HOT_KEYS = 1_000
 COPIES_PER_CHUNK = 4_096
 
@@ -24,7 +25,7 @@ class HotKeys:
     def __init__(self, facts: DataFrame, keys: list[str]):
         self._types = {key: facts.schema[key].dataType for key in keys}
         counts = facts.groupBy(self._fingerprint().alias("key")).count()
-        hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), "key")
+        hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), "key")
         most_salts = 4 * parallelism(facts.sparkSession)
         self.salts = {
             key: min(math.ceil(rows / ROWS_PER_SALT), most_salts)

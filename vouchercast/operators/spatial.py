@@ -29,6 +29,10 @@ class SpacePartition:
                 pending += [(self.size, inside[below]), (self.size + 1, inside[~below])]
                 self.size += 2
 
+    def parts(self) -> list[int]:
+        """List the parts that were not cut any further."""
+        return [part for part in range(self.size) if part not in self.cuts]
+
     def reach(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each part with the indices of the points whose radius may extend into it."""
         pending = [(0, np.arange(len(points)))]

@@ -1,4 +1,7 @@
-"""Load CSV exports into typed tables, and check the inputs before anything is built from them."""
+"""Load CSV exports into typed tables, and check the inputs before anything is built from them.
+
+Quarantines gain one ``run=`` folder per run. Typed tables are never replaced.
+"""
 
 from collections.abc import Mapping
 
@@ -34,7 +37,8 @@ def ingest_exports(
     def ingest(table: str) -> DataFrame:
         lines = materialise(exports.read(table, lenient=True))
         fits = F.isnull(MALFORMED_LINE)
-        write_table(lines.where(~fits).select(SOURCE_FILE, MALFORMED_LINE), quarantine / table)
+        malformed = lines.where(~fits).select(SOURCE_FILE, MALFORMED_LINE)
+        write_table(malformed, (quarantine / table).new_run())
         typed = lines.where(fits).drop(SOURCE_FILE, MALFORMED_LINE)
         return write_table(typed, tables / f"{table}.parquet")
 
@@ -64,7 +68,7 @@ def ingest_lag_logs(exports: CsvExports, table: Location, quarantine: Location)
     )
     rejected = lines.where("reason IS NOT NULL").drop("day")
     stored, _ = together(
-        lambda: write_table(accepted, table), lambda: write_table(rejected, quarantine)
+        lambda: write_table(accepted, table), lambda: write_table(rejected, quarantine.new_run())
     )
     return stored
 
@@ -79,7 +83,7 @@ def validate_inputs(tables: Tables, quarantine: Location) -> DataFrame:
     def validate(table: str) -> list[tuple]:
         find_repeats = table in TABLES_WITHOUT_REPEATS
         offenders = offending_rows(tables[table], rules[table], find_repeats)
-        stored = write_table(offenders, quarantine / table)
+        stored = write_table(offenders, (quarantine / table).new_run())
         bad_rows = dict(stored.groupBy("rule").sum("bad_rows").collect())
         row_count = tables[table].count()
         checked = [*rules[table], *([REPEATED] if find_repeats else [])]

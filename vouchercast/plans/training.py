@@ -143,7 +143,7 @@ def _fit_networks(inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recip
     def train(recipe: Recipe) -> list[Model]:
         fitted, history = train_networks(inputs.training, inputs.preparations, recipe)
         epochs = small_table(models.folder.spark, history, EPOCH_SCHEMA)
-        write_table(epochs, models.folder / HISTORY_FOLDER / recipe.family)
+        write_table(epochs, (models.folder / HISTORY_FOLDER / recipe.family).new_run())
         return fitted
 
     return [model for family in concurrently(train, recipes) for model in family]

@@ -3,6 +3,7 @@
 import json
 import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,10 @@ class Location:
         """The folder that holds this location."""
         return type(self)(self.spark, self.path.rstrip("/").rpartition("/")[0] or ".")
 
+    def new_run(self) -> Self:
+        """Name an unused subfolder after the current time, for output that each run adds to."""
+        return self / f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def exists(self) -> bool:
         """Tell whether a file or folder is there."""
         files, path = self._hadoop()

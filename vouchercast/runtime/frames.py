@@ -27,6 +27,6 @@ def partition_count(rows: DataFrame) -> int:
 
 
 def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread stored rows ahead of heavy per-row work, unless they already fill the cluster."""
+    """Spread stored rows evenly, ahead of per-row work that costs far more than the shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if partition_count(rows) < cores else rows
+    return rows.repartition(cores * max(1, partition_count(rows) // cores))

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 16
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Settings that must be made before the session starts.
 STARTUP_SETTINGS = {
@@ -36,11 +37,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return tuned(SparkSession.builder.appName("vouchercast").config(map=merged).getOrCreate())
 
 
-def tuned(spark: SparkSession, settings: Mapping[str, str] = SPEED_SETTINGS) -> SparkSession:
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Make those of the settings that the session has left unset."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Default the ``SPEED_SETTINGS``, and a local session's shuffle partitions to its cores."""
+    set_defaults(spark, SPEED_SETTINGS)
+    if is_local(spark):
+        set_defaults(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
@@ -49,7 +62,7 @@ def parallelism(spark: SparkSession) -> int:
 
     Adaptive execution sizes partitions by bytes and would merge such a stage into a few tasks.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 

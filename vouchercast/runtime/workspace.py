@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchercast.runtime.folders import Location
+from vouchercast.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +19,7 @@ def workspace(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not shared and context.master.partition("[")[0] != "local":
+        if not shared and not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="vouchercast-"))
     return Location(spark, context.getCheckpointDir())

@@ -90,10 +90,10 @@ class CsvExports:
         return lines.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
 
 
-def write_csv(rows: DataFrame, export: Location) -> None:
-    """Overwrite an export with headers and no index column."""
+def write_csv(rows: DataFrame, export: Location, mode: str = "errorifexists") -> None:
+    """Write an export with headers and no index column."""
     writer = rows.write.options(**DIALECT, timestampNTZFormat=WRITTEN_TIME_FORMAT)
-    writer.csv(export.path, mode="overwrite")
+    writer.csv(export.path, mode=mode)
 
 
 def read_csv(export: Location, schema: StructType, mode: str = "FAILFAST") -> DataFrame:

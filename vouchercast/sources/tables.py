@@ -42,6 +42,6 @@ def all_receipts(tables: Tables) -> DataFrame:
 
 
 def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a Parquet table and return its stored rows."""
-    rows.write.parquet(table.path, mode="overwrite", partitionBy=list(partition_by))
+    """Write a new Parquet table and return its stored rows. An existing folder is an error."""
+    rows.write.parquet(table.path, partitionBy=list(partition_by))
     return table.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)

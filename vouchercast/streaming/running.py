@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vouchercast.runtime.folders import Location
-from vouchercast.runtime.session import tuned
+from vouchercast.runtime.session import set_defaults
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.schemas import schema_of
 
@@ -29,7 +29,8 @@ STATE_SETTINGS = {
 
 def read_arrivals(inbox: Location, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the table's declared schema."""
-    reader = tuned(inbox.spark, STATE_SETTINGS).readStream.schema(schema_of(table))
+    set_defaults(inbox.spark, STATE_SETTINGS)
+    reader = inbox.spark.readStream.schema(schema_of(table))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox.path)
 
 
