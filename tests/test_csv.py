@@ -8,6 +8,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from vouchercast.layout import LAGS
 from vouchercast.plans.ingest import ingest_exports, ingest_lag_logs
+from vouchercast.runtime.frames import partition_count
 from vouchercast.sources.csv_files import CsvExports, log_date_column, write_csv
 from vouchercast.sources.schemas import EXPORTED_TABLES, SchemaMismatch, schema_of
 from vouchercast.sources.tables import ParquetTables
@@ -40,6 +41,13 @@ def test_a_windows_file_is_read_under_its_own_name(folder, tmp_path):
     assert [tuple(row) for row in exports["voucher_mechanics"].collect()] == [(7, None, 2.5)]
 
 
+def test_a_splittable_file_is_shared_by_several_tasks(folder, tmp_path):
+    (tmp_path / "voucher_mechanics.csv").write_text(f"{TERMS_HEADER}\n" + "7,5,2.5\n" * 200_000)
+    terms = CsvExports(folder, splittable=["voucher_mechanics"])["voucher_mechanics"]
+    assert partition_count(terms) > 1
+    assert terms.where("discount = 5").count() == 200_000
+
+
 def test_missing_files_and_wrong_headers_are_refused(folder, empty_exports):
     with pytest.raises(FileNotFoundError, match="elsewhere.csv"):
         CsvExports(folder, {"view_log_30": "elsewhere.csv"}).read("view_logs")

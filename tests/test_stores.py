@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.samples import table_of
+from vouchercast.operators import events
 from vouchercast.plans.feature_build import build_scoring_table, pivot_with_saved_vocabulary
 from vouchercast.plans.outputs import Outputs
 from vouchercast.runtime.frames import small_table
@@ -70,12 +71,24 @@ def test_an_empty_lag_store_takes_deliveries_and_prunes_by_lag(spark, folder, ca
     assert "PartitionFilters: [isnotnull(lag_days" in capsys.readouterr().out
 
 
+def test_receipts_read_only_their_own_dates_from_the_lag_store(spark, folder, capsys):
+    store = LagStore(folder)
+    store.rebuild(logs(spark, "search"))
+    for day, rows in [("unknown", 0), ("2024-3-2", 0), ("2024-3-1", 1)]:
+        sums = store.read_for(table_of(spark, "scoring_receipts", {"voucher_received_date": day}))
+        assert sums.count() == rows
+    sums.explain("formatted")
+    assert "GreaterThanOrEqual(anchor_date,2024-03-01)" in capsys.readouterr().out
+
+
 def test_scoring_needs_the_lag_store(tables, folder):
     with pytest.raises(FileNotFoundError, match="lag_store"):
         build_scoring_table(tables, Outputs(folder))
 
 
-def test_a_saved_vocabulary_keeps_its_columns(spark, folder):
+@pytest.mark.parametrize("most_sums", [1, 64], ids=["sparse", "dense"])
+def test_a_saved_vocabulary_keeps_its_columns(spark, folder, monkeypatch, most_sums):
+    monkeypatch.setattr(events, "MAX_PIVOT_SUMS", most_sums)
     discovered = pivot_with_saved_vocabulary(logs(spark, "c", "b", "b"), folder)
     assert discovered.first().counts == [400, 200]
     assert pivot_with_saved_vocabulary(logs(spark, "a", "c"), folder).first().counts == [0, 200]

@@ -138,7 +138,8 @@ class Commands:
         folder = Location(self.spark, path)
         if self.options.format == "parquet":
             return ParquetTables(folder)
-        return CsvExports(folder, dict(pair.split("=", 1) for pair in self.options.file))
+        file_names = dict(pair.split("=", 1) for pair in self.options.file)
+        return CsvExports(folder, file_names, self.options.splittable)
 
     def _effort(self) -> tuple:
         return (QUICK_GRID, QUICK_RECIPES) if self.options.quick else (FULL_GRID, RECIPES)
@@ -168,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
         option("--output", required=True, help="folder of stores, models and predictions")
         option("--format", choices=["csv", "parquet"], default="csv", help="of the input tables")
         option("--file", action="append", default=[], metavar="TABLE=FILE", help="another CSV name")
+        option("--splittable", nargs="+", default=[], help="CSV tables without breaks in values")
         if scores:
             option("--model-set", default=TRAINED, help="name of the saved models to use")
             option("--pretrained", metavar="FOLDER", help="use this folder's pretrained tables")

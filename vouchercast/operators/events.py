@@ -14,6 +14,9 @@ from vouchercast.operators.ordering import aggregate_preceding, range_slices
 
 ALL_LAGS_MASK = 2 ** len(LAGS) - 1
 
+# Up to this many event names are broadcast and pivoted with one sum each, which saves a shuffle.
+MAX_PIVOT_SUMS = 64
+
 
 def all_lags() -> Column:
     """The array of all lags, ascending."""
@@ -58,12 +61,11 @@ def anchor_histories(sums: DataFrame) -> DataFrame:
     )
     padded = F.when(F.size(days) == len(LAGS), days).otherwise(F.concat(days, absent))
     day = F.struct("lag_days", F.array(*EVENTS).alias("counts"))
-    gathered = sums.groupBy(*ANCHOR).agg(F.collect_list(day).alias("days"))
-    return gathered.select(
-        *ANCHOR,
-        F.size(days).alias("lags_present"),
-        F.flatten(F.sort_array(padded)["counts"]).alias("counts"),
+    gathered = sums.groupBy(*ANCHOR).agg(
+        F.expr("int(count(*)) AS lags_present"), F.collect_list(day).alias("days")
     )
+    counts = F.flatten(F.sort_array(padded)["counts"])
+    return gathered.select(*ANCHOR, "lags_present", counts.alias("counts"))
 
 
 def vocabulary_by_lag(logs: DataFrame) -> DataFrame:
@@ -99,6 +101,16 @@ def shared_vocabulary(logs: DataFrame) -> DataFrame:
 
 def pivot_events(logs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Sum the events of each anchor and lag into ``counts``, one entry per vocabulary name."""
+    width = vocabulary.count()
+    if not 0 < width <= MAX_PIVOT_SUMS:
+        return _pivot_sparsely(logs, vocabulary, width)
+    placed = anchored(logs).join(F.broadcast(vocabulary), "event_name", "left")
+    sums = [total("event_count", where=f"position = {position}") for position in range(width)]
+    return placed.groupBy(*LAG_KEY).agg(F.array(*sums).alias("counts"))
+
+
+def _pivot_sparsely(logs: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
+    """Shuffle only the names that occur, and fill in the zeros last."""
     sums = (
         anchored(logs)
         .groupBy(*LAG_KEY, "event_name")

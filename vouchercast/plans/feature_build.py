@@ -26,13 +26,13 @@ def build_training_table(tables: Tables, outputs: Outputs, earlier_orders: bool
 
     With ``earlier_orders``, spend counts only the orders placed before each receipt.
     """
-    counted = _features(tables, "training_receipts", outputs, earlier_orders)
+    counted = _features(tables["training_receipts"], tables, outputs, earlier_orders)
     write_feature_table(counted, outputs.training_table)
 
 
 def build_scoring_table(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
     """Overwrite the unlabelled feature table, by the same rules as the labelled one."""
-    counted = _features(tables, "scoring_receipts", outputs, earlier_orders)
+    counted = _features(tables["scoring_receipts"], tables, outputs, earlier_orders)
     write_feature_table(counted, outputs.scoring_table)
 
 
@@ -86,13 +86,16 @@ class LiveFeatureTable:
         return self.table.deliver(delivery, self._features(touched))
 
     def _features(self, receipts: DataFrame) -> DataFrame:
-        stored = self._outputs.lag_store.read(), self._outputs.order_totals.read()
+        stored = self._outputs.lag_store.read_for(receipts), self._outputs.order_totals.read()
         counted = receipt_features(receipts, Lookups.of(self._tables, *stored))
         return counted.select(*RECEIPT_KEY, "features")
 
 
-def _features(tables: Tables, receipts: str, outputs: Outputs, earlier_orders: bool) -> DataFrame:
-    counted = receipt_features(tables[receipts], Lookups.of(tables, outputs.lag_store.read()))
+def _features(
+    receipts: DataFrame, tables: Tables, outputs: Outputs, earlier_orders: bool
+) -> DataFrame:
+    lookups = Lookups.of(tables, outputs.lag_store.read_for(receipts))
+    counted = receipt_features(receipts, lookups)
     if earlier_orders:
         return as_of_receipt(materialise(counted), tables["order_history"])
     return counted

@@ -1,13 +1,13 @@
 """CSV exports with headers: one per table, and one view log per lag.
 
 An export ``<name>.csv`` is a file or a folder of files. Quoted text may hold line breaks, so each
-file is read by one task; deliver a large export as a folder of many files.
+file is read by one task unless the caller rules that out. Deliver a large export as many files.
 """
 
 import csv
 import io
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -46,11 +46,20 @@ def log_date_column(lag: int) -> str:
 class CsvExports:
     """A folder of CSV exports, read with declared types.
 
-    ``file_names`` maps a table to its file where that is not ``<table>.csv``.
+    ``file_names`` maps a table to its file where that is not ``<table>.csv``. The
+    ``splittable`` tables have no line breaks inside values, so many tasks can share a file.
     """
 
-    def __init__(self, folder: Location, file_names: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        folder: Location,
+        file_names: Mapping[str, str] | None = None,
+        splittable: Collection[str] = (),
+    ):
         self.folder = folder
+        self._splittable = set(splittable)
+        if "view_logs" in splittable:
+            self._splittable.update(map(log_name, LAGS))
         self._file_names = dict(file_names or {})
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -84,9 +93,10 @@ class CsvExports:
     def _read_export(self, name: str, schema: StructType, lenient: bool) -> DataFrame:
         export = self.folder / self._file_names.get(name, f"{name}.csv")
         schema = _match_header(export, schema)
+        line_breaks = name not in self._splittable
         if not lenient:
-            return read_csv(export, schema)
-        lines = read_csv(export, schema.add(MALFORMED_LINE, "string"), mode="PERMISSIVE")
+            return read_csv(export, schema, line_breaks=line_breaks)
+        lines = read_csv(export, schema.add(MALFORMED_LINE, "string"), "PERMISSIVE", line_breaks)
         return lines.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
 
 
@@ -96,9 +106,11 @@ def write_csv(rows: DataFrame, export: Location, mode: str = "errorifexists") ->
     writer.csv(export.path, mode=mode)
 
 
-def read_csv(export: Location, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
+def read_csv(
+    export: Location, schema: StructType, mode: str = "FAILFAST", line_breaks: bool = True
+) -> DataFrame:
     """Read an export. The tasks compare the header of every file with the schema."""
-    reader = export.spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
+    reader = export.spark.read.options(**DIALECT, multiLine=line_breaks, enforceSchema=False)
     return reader.csv(export.path, schema, mode=mode, columnNameOfCorruptRecord=MALFORMED_LINE)
 
 

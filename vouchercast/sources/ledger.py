@@ -25,12 +25,20 @@ class LedgerTable:
     """A table whose deliveries add rows or, if it has a ``key``, replace the rows with their keys.
 
     A delivery costs a write of its own rows only; readers pick the latest row of each key.
+    With ``cluster_by``, a key column, each file covers a narrow range of that column, and with
+    ``partition_by`` as well, one value of another.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str] = (), partition_by: str | None = None):
+    def __init__(
+        self,
+        folder: Location,
+        key: Sequence[str] = (),
+        cluster_by: str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.folder = folder
         self.key = list(key)
-        self._partition_by = partition_by
+        self._cluster_by, self._partition_by = cluster_by, list(partition_by)
 
     def exists(self) -> bool:
         """Tell whether any write has been completed."""
@@ -62,6 +70,15 @@ class LedgerTable:
         untouched = base.join(stacked.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(newest).select(*base.columns)
 
+    def read_range_of(self, rows: DataFrame) -> DataFrame:
+        """Read only what lies within the range that ``rows`` span in the clustering column."""
+        if not self._cluster_by:
+            return self.read()
+        column = self._cluster_by
+        (ends,) = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").collect()
+        low, high = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
+        return self.read().where(F.col(column).between(low, high))
+
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the table, forgetting earlier deliveries."""
         self._commit(self._latest(), rows, folders=[], deliveries={})
@@ -90,7 +107,7 @@ class LedgerTable:
         if not self.exists():
             return sums
         sums = materialise(sums)
-        stored = self.read().join(sums, self.key, "left_semi")
+        stored = self.read_range_of(sums).join(sums, self.key, "left_semi")
         added = [
             F.sum(field.name).cast(field.dataType).alias(field.name)
             for field in sums.schema
@@ -112,12 +129,10 @@ class LedgerTable:
     ) -> dict:
         version = previous["version"] + 1
         name = f"{version:08d}-{uuid.uuid4().hex[:8]}"
-        if self._partition_by:
-            gathered = rows.hint("rebalance", self._partition_by)
-            writer = gathered.write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.parquet((self.folder / "data" / name).path)
+        if self._cluster_by:
+            order = dict.fromkeys([*self._partition_by, self._cluster_by, *self.key])
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.parquet((self.folder / "data" / name).path, partitionBy=self._partition_by)
         entry = {
             "version": version,
             "folders": [*folders, name],

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from vouchercast.functions.dates import receipt_date
 from vouchercast.layout import EVENTS, LAG_KEY
 from vouchercast.operators.events import lag_sums
 from vouchercast.operators.orders import apply_zero_spend_rule, order_sums
@@ -10,10 +11,10 @@ from vouchercast.sources.ledger import LedgerTable
 
 
 class LagStore:
-    """Event sums per anchor and lag, partitioned so that each lag can be read alone."""
+    """Event sums per anchor and lag, laid out so that a lag or some dates can be read alone."""
 
     def __init__(self, folder: Location):
-        self.table = LedgerTable(folder, LAG_KEY, partition_by="lag_days")
+        self.table = LedgerTable(folder, LAG_KEY, "anchor_date", partition_by=["lag_days"])
 
     def rebuild(self, logs: DataFrame) -> None:
         """Overwrite the store with the sums of these log rows."""
@@ -27,6 +28,11 @@ class LagStore:
         """Return the sums, failing if the store was never built."""
         return self.table.read().select(*LAG_KEY, *EVENTS)
 
+    def read_for(self, receipts: DataFrame) -> DataFrame:
+        """Return the sums from the receipts' first date to their last."""
+        dates = receipts.select(receipt_date().alias("anchor_date"))
+        return self.table.read_range_of(dates).select(*LAG_KEY, *EVENTS)
+
 
 class OrderTotalsStore:
     """Order totals per user.

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vouchercast.layout import ANCHOR
 from vouchercast.operators.events import ALL_LAGS_MASK, lag_masks, lag_sums
 from vouchercast.operators.orders import order_sums
+from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.stores import LagStore, OrderTotalsStore
 from vouchercast.streaming.running import deliver_batches
@@ -13,7 +14,8 @@ from vouchercast.streaming.running import deliver_batches
 
 def keep_lag_sums(logs: DataFrame, store: LagStore, interval: str | None = None) -> StreamingQuery:
     """Upsert the sums that each batch of log rows changes. The stream must be the only writer."""
-    return deliver_batches(lag_sums(logs), store.table, interval)
+    # The store samples a delivery before it sorts it, which must not run the state update twice.
+    return deliver_batches(lag_sums(logs), store.table, interval, materialise)
 
 
 def keep_order_totals(
