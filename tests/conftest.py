@@ -14,13 +14,6 @@ from vouchercast.sources.schemas import TABLES
 from vouchercast.sources.tables import ParquetTables
 
 
-def pytest_addoption(parser):
-    parser.addoption(
-        "--tables",
-        help="a folder below TEST_DATA_DIR to test on, instead of sf0.001 with odd rows added",
-    )
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -40,9 +33,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory) -> str:
+def data_dir(tmp_path_factory) -> str:
+    """The smallest tables with odd rows added, unless TEST_TABLES names another folder."""
     root = Path(os.environ["TEST_DATA_DIR"])
-    if chosen := request.config.getoption("--tables"):
+    if chosen := os.environ.get("TEST_TABLES"):
         return str(root / chosen)
     return str(copy_with_odd_rows(root / "sf0.001", tmp_path_factory.mktemp("tables")))
 

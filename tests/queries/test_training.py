@@ -16,9 +16,9 @@ LEAST_ACCURACY = {target: 0.6 if target in RARE_TARGETS else 0.7 for target in T
 
 
 @pytest.fixture(scope="module")
-def data_dir(request) -> str:
+def data_dir() -> str:
     """Held-out accuracy means something only on a thousand or more rows with real labels."""
-    chosen = request.config.getoption("--tables") or "sf0.01"
+    chosen = os.environ.get("TEST_TABLES") or "sf0.01"
     return os.path.join(os.environ["TEST_DATA_DIR"], chosen)
 
 

@@ -1 +1 @@
-"""Fixtures, made-up rows and brute-force versions that the tests compare the jobs with."""
+"""Made-up rows and brute-force versions that the tests compare the jobs with."""

@@ -37,6 +37,13 @@ def test_a_batch_that_was_stored_just_before_a_crash_counts_once(folder, monkeyp
     assert [row.search for row in store.read().collect()] == [3]
 
 
+def test_a_stream_refuses_a_store_that_a_batch_job_built(spark, folder):
+    store = LagStore(folder / "store")
+    store.rebuild(table_of(spark, "view_logs", *log_rows([0])))
+    with pytest.raises(ValueError, match="does not know"):
+        aggregates.keep_lag_sums(arrive(folder, "view_logs", *log_rows([0])), store)
+
+
 def test_an_anchor_is_announced_once_when_its_last_lag_arrives(folder):
     announced = LedgerTable(folder / "announced")
     for lags, count in [([*range(1, 31), 30], 0), ([0], 1), (range(31), 1)]:

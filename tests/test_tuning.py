@@ -9,8 +9,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector
 
-from vouchercast.models.classic import forest, logistic, tree
+from tests.support.samples import labelled_rows
+from vouchercast.models import tree_levels
+from vouchercast.models.candidates import forest, logistic, tree
+from vouchercast.operators.preparation import fit_preparations
 from vouchercast.operators.splits import stratified_folds
+from vouchercast.plans.training import ClassicWorkbench
 from vouchercast.runtime.frames import small_table
 from vouchercast.runtime.workspace import materialise
 from vouchercast.tuning import tree_search
@@ -53,6 +57,19 @@ def test_single_trees_score_exactly_as_those_of_mllib(folded):
         assert trial.fold_accuracies[fold] == fit_with_mllib(estimator, folded, fold)[1]
 
 
+def test_fitted_trees_keep_the_share_of_every_leaf(spark):
+    features = np.zeros((120, 196))
+    features[:, 0], features[:, 1] = np.arange(120) // 30, np.arange(120) % 30
+    # Label 0 is the majority in every quarter, so merging like leaves would leave just one.
+    labels = features[:, 1] < 4 * features[:, 0]
+    flat = features * (np.arange(196) == 0)
+    rows = labelled_rows(spark, flat, labels, "flat").union(labelled_rows(spark, features, labels))
+    workbench = ClassicWorkbench(rows, fit_preparations(rows, "target"))
+    coarse, full = workbench.fit([("flat", tree(5)), ("voucher", tree(40, "gini"))])
+    np.testing.assert_allclose(coarse.probability(flat), 4 * features[:, 0] / 30)
+    np.testing.assert_array_equal(full.probability(features), labels)
+
+
 def test_forests_score_about_as_those_of_mllib(folded):
     (trial,) = cross_validate(folded, COUNTS, [forest(5, 4, trees=50)])["voucher", "rf"]
     estimator = RandomForestClassifier(
@@ -65,9 +82,11 @@ def test_forests_score_about_as_those_of_mllib(folded):
 def test_trees_are_the_same_wherever_their_nodes_are_split(folded, monkeypatch):
     grid = [forest(3, 2, trees=7), forest(30, 2, trees=7), tree(4), tree(40, "gini")]
     in_tasks = cross_validate(folded, COUNTS, grid)
-    small = {"MAX_LIGHT_ROWS": 150, "NODES_PER_HISTOGRAM": 5, "VISITS_PER_STEP": 100}
-    for name, value in (small | {"NODES_PER_WAVE": 1_200}).items():
-        monkeypatch.setattr(tree_search, name, value)
+    monkeypatch.setattr(tree_levels, "NODES_PER_HISTOGRAM", 5)
+    monkeypatch.setattr(tree_levels, "VISITS_PER_STEP", 100)
+    monkeypatch.setattr(tree_search, "VISITS_PER_STEP", 100)
+    monkeypatch.setattr(tree_search, "MAX_LIGHT_ROWS", 150)
+    monkeypatch.setattr(tree_search, "NODES_PER_WAVE", 1_200)
     assert cross_validate(folded, COUNTS, grid) == in_tasks
 
 

@@ -18,6 +18,9 @@ ENSEMBLE_FAMILIES = ["rf", "nn", "lstm"]
 # A tree is one array per field, indexed by node. Node 0 is the root; a leaf's children are -1.
 NODE_FIELDS = ["feature", "threshold", "left_child", "right_child", "probability"]
 
+# A model's trees or layers, each a set of named arrays.
+Parts = list[dict[str, np.ndarray]]
+
 # Networks score this many rows at a time, which keeps their work inside the processor's cache.
 ROWS_PER_PASS = 128
 
@@ -36,7 +39,7 @@ class Model:
 
     family: str
     target: str
-    parts: list[dict[str, np.ndarray]]
+    parts: Parts
     preparation: Preparation | None = None
     settings: dict = field(default_factory=dict)
 
@@ -110,11 +113,11 @@ def _walk(tree: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
     raise InvalidModel("a tree's children form a cycle")
 
 
-def _trees_fit(trees: list[dict[str, np.ndarray]], width: int) -> bool:
+def _trees_fit(trees: Parts, width: int) -> bool:
     used = np.concatenate([tree["feature"][tree["left_child"] >= 0] for tree in trees])
     return bool(np.all((used >= 0) & (used < width)))
 
 
-def _layers_fit(layers: list[dict[str, np.ndarray]], width: int) -> bool:
+def _layers_fit(layers: Parts, width: int) -> bool:
     outputs = [len(layer.get("recurrent_kernel", layer["bias"])) for layer in layers]
     return [width, *outputs] == [*(len(layer["kernel"]) for layer in layers), 1]

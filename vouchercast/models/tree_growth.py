@@ -12,7 +12,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from vouchercast.layout import COMPACT_WIDTH, SEED
-from vouchercast.models.classic import BINS
+from vouchercast.models.candidates import BINS, DEEPEST, Candidate, smallest_leaf_share
 
 # Poisson(1) counts, looked up by 16 random bits.
 _POISSON = np.searchsorted(
@@ -23,7 +23,7 @@ _POISSON = np.searchsorted(
 
 @dataclass(frozen=True)
 class Planting:
-    """A forest that leaves out one fold. It is grown once and read at each of its ``depths``."""
+    """Trees for the ``rows`` outside one fold, grown once and read at each of the ``depths``."""
 
     target: str
     fold: int
@@ -35,6 +35,23 @@ class Planting:
     depths: tuple[int, ...]
     smallest_leaf: float
 
+    @classmethod
+    def of(cls, target: str, fold: int, rows: int, alike: list[Candidate]) -> Self:
+        """Serve candidates that differ only in depth."""
+        kind = alike[0]
+        depths = tuple(sorted({min(candidate.max_depth, DEEPEST) for candidate in alike}))
+        return cls(
+            target,
+            fold,
+            rows,
+            trees=kind.trees or 1,
+            bootstrap=kind.family == "rf",
+            max_features=kind.max_features or COMPACT_WIDTH,
+            criterion=kind.criterion,
+            depths=depths,
+            smallest_leaf=rows * smallest_leaf_share(depths[-1]),
+        )
+
     def weights(self, trees: np.ndarray, row_nos: np.ndarray) -> np.ndarray:
         """How often each of these trees draws each of these rows."""
         if not self.bootstrap:

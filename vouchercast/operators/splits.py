@@ -12,6 +12,8 @@ from vouchercast.operators.ordering import shuffled_positions
 from vouchercast.operators.skew import expand_copies
 
 FOLDS = 5
+# The fold to leave out when a fit should use every row.
+NO_FOLD = -1
 FIT_PERCENT = 95
 
 IS_SYNTHETIC = "id.synthetic_no > 0"

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.layout import LABELS, RECEIPT_KEY, TARGETS
-from vouchercast.models.classic import Candidate, ClassicTrainer
-from vouchercast.models.model import Model
+from vouchercast.models.candidates import Candidate
+from vouchercast.models.mllib import fit_with_mllib
+from vouchercast.models.model import Model, Parts
 from vouchercast.models.neural import EPOCH_SCHEMA, RECIPES, Recipe, train_networks
 from vouchercast.models.scoring import scores_by_model, with_own_probabilities
 from vouchercast.models.store import ModelSet
+from vouchercast.models.tree_levels import fit_single_trees
 from vouchercast.operators.metrics import ALL_ROWS, CORRECT_ROWS, confusion
 from vouchercast.operators.preparation import Preparation, with_compact_inputs
 from vouchercast.operators.splits import stratified_folds
@@ -53,13 +55,22 @@ class ClassicWorkbench:
 
     def fit(self, choices: Iterable[tuple[str, Candidate]]) -> list[Model]:
         """Fit each pair of a target and a candidate to all of the target's training rows."""
-
-        def trainer(target: str) -> ClassicTrainer:
-            rows = self._rows.where(F.col("target") == target)
-            return ClassicTrainer(target, rows, self._counts[target], self._preparations[target])
-
-        trainers = dict(zip(self._counts, concurrently(trainer, self._counts)))
-        return concurrently(lambda choice: trainers[choice[0]].fit(choice[1]), choices)
+        choices = list(choices)
+        trees = [choice for choice in choices if choice[1].family == "dt"]
+        others = [choice for choice in choices if choice not in trees]
+        grown, fitted = together(
+            lambda: fit_single_trees(self._rows, self._counts, trees) if trees else [],
+            lambda: concurrently(lambda choice: self._fit_with_mllib(*choice), others),
+        )
+        parts = dict(zip(trees + others, grown + fitted))
+        return [
+            Model(one.family, name, parts[name, one], self._preparations[name], one.settings())
+            for name, one in choices
+        ]
+
+    def _fit_with_mllib(self, target: str, candidate: Candidate) -> Parts:
+        rows = self._rows.where(F.col("target") == target)
+        return fit_with_mllib(rows, self._counts[target], candidate)
 
 
 def train_classic(

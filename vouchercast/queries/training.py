@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchercast.functions.values import predicted_label
 from vouchercast.layout import TARGETS
-from vouchercast.models.classic import Candidate, forest, logistic, tree
+from vouchercast.models.candidates import Candidate, forest, logistic, tree
 from vouchercast.models.model import Model
 from vouchercast.models.neural import EPOCH_SCHEMA, FEEDFORWARD, SEQUENCE, Recipe, train_networks
 from vouchercast.models.scoring import scores_by_model

@@ -48,6 +48,8 @@ def deliver_batches(
     transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Deliver each batch's new or changed rows to a table, which ignores a replayed batch."""
+    if table.exists() and table.deliveries() != [DELIVERY]:
+        raise ValueError(f"{table.folder.path} holds rows that this stream's state does not know")
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
         if table.has_delivery(DELIVERY, batch_no):

@@ -13,16 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vouchercast.layout import COMPACT_WIDTH
-from vouchercast.models.classic import Candidate
+from vouchercast.models.candidates import Candidate
 from vouchercast.models.networks import cross_entropy
-from vouchercast.operators.splits import FOLDS
+from vouchercast.operators.splits import FOLDS, NO_FOLD
 from vouchercast.runtime.arrow import split_by, sum_by_key, summarise, to_matrix
 
 MAX_PASSES = 60
 # A problem is solved when a full step promises to lower its objective by less than this share.
 TOLERANCE = 1e-9
 MAX_SWEEPS = 300
-NO_FOLD = -1
 
 # The intercept is the last coefficient.
 _WIDTH = COMPACT_WIDTH + 1
