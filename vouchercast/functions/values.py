@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vouchercast.layout import SEED
 
 DRAW_BITS = 53
+THRESHOLD = 0.5
 
 
 def filled_doubles(names: list[str]) -> Column:
@@ -26,7 +27,7 @@ def constant_array(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def predicted_label(probability: Column, threshold: Column | float = 0.5) -> Column:
+def predicted_label(probability: Column, threshold: Column | float = THRESHOLD) -> Column:
     """1 strictly above the threshold, else 0. NaN gives 0, although Spark sorts it highest."""
     return (~F.isnan(probability) & (probability > threshold)).cast("int")
 

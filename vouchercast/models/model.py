@@ -64,7 +64,8 @@ class Model:
         """The probability of label 1 for each row of unscaled features."""
         inputs = model_inputs(self.family, self.preparation, features)
         if self.family in TREE_FAMILIES:
-            return sum(_walk(tree, inputs) for tree in self.parts) / len(self.parts)
+            # Rounding keeps equal means equal, whatever order their leaves were added in.
+            return np.round(sum(_walk(tree, inputs) for tree in self.parts) / len(self.parts), 13)
         passes = np.split(inputs, range(ROWS_PER_PASS, len(inputs), ROWS_PER_PASS))
         return logistic(np.concatenate([logits(self.parts, some) for some in passes]))
 

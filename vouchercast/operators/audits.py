@@ -1,6 +1,7 @@
 """Reports on what the feature build loses, and on how labels and features behave."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from vouchercast.operators.events import ALL_LAGS_MASK, all_lags, lag_masks
 from vouchercast.operators.ordering import aggregate_preceding, range_slices
 from vouchercast.operators.orders import with_outcomes
 from vouchercast.operators.skew import HotKeys, count_copies
+from vouchercast.runtime.frames import fixed_report
 from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.tables import Tables
 
@@ -64,7 +66,7 @@ def lag_log_gaps(receipts: DataFrame, logs: DataFrame) -> DataFrame:
 def label_audit(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """Give each target's class balance, and count the labels that the orders contradict."""
 
-    def counts(target: str, label: str):
+    def line(target: str, label: str) -> dict[str, str]:
         tests = {
             "positives": f"{label} = 1",
             "negatives": f"{label} = 0",
@@ -72,11 +74,10 @@ def label_audit(receipts: DataFrame, orders: DataFrame) -> DataFrame:
             "unsupported": f"{label} = 1 AND outcome.{label} = 0",
             "overlooked": f"{label} = 0 AND outcome.{label} = 1",
         }
-        fields = ", ".join(f"count_if({test}) AS {name}" for name, test in tests.items())
-        return F.expr(f"struct('{target}' AS target, {fields})")
+        counts = {name: f"count_if({test})" for name, test in tests.items()}
+        return {"target": f"'{target}'", **counts}
 
-    per_target = F.array(*(counts(target, label) for target, label in LABEL_OF.items()))
-    return with_outcomes(receipts, orders).agg(per_target.alias("all")).select(F.inline("all"))
+    return fixed_report(with_outcomes(receipts, orders), starmap(line, LABEL_OF.items()))
 
 
 def feature_drift(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small conveniences for making and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -21,6 +21,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def fixed_report(rows: DataFrame, lines: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Make one row per line, even from no rows. A line maps column names to aggregate SQL."""
+    fields = (", ".join(f"{sql} AS {name}" for name, sql in line.items()) for line in lines)
+    structs = ", ".join(f"struct({line})" for line in fields)
+    return rows.selectExpr(f"array({structs}) AS lines").selectExpr("inline(lines)")
+
+
 def partition_count(rows: DataFrame) -> int:
     """Count the partitions of rows that are already stored or checkpointed."""
     return rows.rdd.getNumPartitions()
