@@ -7,6 +7,7 @@ from tests.support.compare import assert_same_rows
 from vouchercast.operators import skew
 from vouchercast.queries import features, quality
 from vouchercast.queries.sql import statement
+from vouchercast.runtime.session import parallelism
 
 
 @pytest.fixture
@@ -26,18 +27,21 @@ def test_a_salted_join_equals_the_plain_join(spark, facts, monkeypatch, how):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     lookup = spark.range(200).selectExpr("int(id / 2) AS key", "id AS value")
     hot = skew.HotKeys(facts, ["key"])
-    assert list(hot.salts.values()) == [10, 10]
+    assert list(hot.salts.values()) == [min(10, parallelism(spark))] * 2
     assert_same_rows(hot.join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_joined_by_several_tasks(spark, facts, monkeypatch):
+def test_a_hot_key_is_joined_by_several_tasks(spark, facts, monkeypatch, capsys):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     lookup = spark.range(1).toDF("key").hint("merge")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         assert busiest_partition(facts.join(lookup, "key")) == 1_000
-        assert busiest_partition(skew.join_lookup(facts, lookup, ["key"], "inner")) <= 500
+        salted = skew.join_lookup(facts, lookup, ["key"], "inner")
+        assert busiest_partition(salted) == 125
+        salted.explain()
+        assert capsys.readouterr().out.count("Exchange") == 2
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
 

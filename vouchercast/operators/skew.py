@@ -26,9 +26,9 @@ class HotKeys:
         self._types = {key: facts.schema[key].dataType for key in keys}
         counts = facts.groupBy(self._fingerprint().alias("key")).count()
         hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), "key")
-        most_salts = 4 * parallelism(facts.sparkSession)
+        self._tasks = parallelism(facts.sparkSession)
         self.salts = {
-            key: min(math.ceil(rows / ROWS_PER_SALT), most_salts)
+            key: min(math.ceil(rows / ROWS_PER_SALT), self._tasks)
             for key, rows in hottest.limit(MAX_HOT_KEYS).collect()
         }
 
@@ -46,7 +46,13 @@ class HotKeys:
         scatter = F.hash(*facts.columns).cast("long") + F.spark_partition_id()
         dealt = facts.withColumn("_salt", F.pmod(scatter, salts))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+        # A key's salts go to consecutive tasks. Hashing them could bring several together again.
+        task = ((F.pmod(key, self._tasks) + F.col("_salt")) % self._tasks).cast("int")
+        left, right = (
+            side.withColumn("_salt", task).repartitionById(self._tasks, "_salt")
+            for side in (dealt, repeated)
+        )
+        return left.join(right, [*on, "_salt"], how).drop("_salt")
 
     def _fingerprint(self) -> Column:
         return F.xxhash64(*(F.col(key).cast(kind) for key, kind in self._types.items()))
