@@ -29,6 +29,11 @@ class Location:
         """The folder that holds this location."""
         return type(self)(self.spark, self.path.rstrip("/").rpartition("/")[0] or ".")
 
+    def qualified(self) -> Self:
+        """Spell out the file system and the absolute path, for use on other machines."""
+        files, path = self._hadoop()
+        return type(self)(self.spark, files.makeQualified(path).toString())
+
     def new_run(self) -> Self:
         """Name an unused subfolder after the current time, for output that each run adds to."""
         return self / f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
