@@ -33,12 +33,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory) -> str:
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root, tmp_path_factory) -> str:
     """The smallest tables with odd rows added, unless TEST_TABLES names another folder."""
-    root = Path(os.environ["TEST_DATA_DIR"])
     if chosen := os.environ.get("TEST_TABLES"):
-        return str(root / chosen)
-    return str(copy_with_odd_rows(root / "sf0.001", tmp_path_factory.mktemp("tables")))
+        return str(data_root / chosen)
+    return str(copy_with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("tables")))
 
 
 @pytest.fixture(scope="module")
