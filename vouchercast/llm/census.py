@@ -62,9 +62,10 @@ class Census:
 
         def send(block: pa.Table) -> pa.Table:
             hashes, values = ask(block)
-            keys, values = hashes.astype(self.key_type), values.astype(np.dtype(self.value_type).base)
-            packed = by_bucket(hashes, self.blocks, keys=keys, values=values)
-            return pa.table({"asker": pa.repeat(block["block"][0], len(packed["bucket"])), **packed})
+            keys = hashes.astype(self.key_type)
+            values = values.astype(np.dtype(self.value_type).base)
+            packed = pa.table(by_bucket(hashes, self.blocks, keys=keys, values=values))
+            return packed.add_column(0, "asker", pa.repeat(block["block"][0], len(packed)))
 
         def answer(bucket: pa.Table) -> pa.Table:
             keys, sizes = from_blobs(bucket["keys"], self.key_type)
@@ -82,4 +83,5 @@ class Census:
         asked = blocks.applyInArrow(send, "asker int, bucket int, keys binary, values binary")
         buckets = task_each(asked, "bucket", self.blocks)
         answers = buckets.applyInArrow(answer, "asker int, bucket int, totals binary")
-        return blocks.cogroup(task_each(answers, "asker", self.blocks)).applyInArrow(receive, schema)
+        answered = blocks.cogroup(task_each(answers, "asker", self.blocks))
+        return answered.applyInArrow(receive, schema)

@@ -24,7 +24,7 @@ _MERGE_FAN_IN = 1024
 def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Sketch the word shingles of a whole text, with A-Z lower-cased.
 
-    A text with too few words is one shingle. A null text, or one without words, has an empty sketch.
+    A text with too few words is one shingle. A null or wordless text has an empty sketch.
     """
 
     def smallest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

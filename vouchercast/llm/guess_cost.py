@@ -54,15 +54,14 @@ class Guesser:
     def cheapest(self, value: str) -> tuple[float, list[str]]:
         """Return log10 of the guesses that the value takes, and the patterns of its segments."""
         ending = defaultdict(list)
-        for finder in (self._words, self._repeats, _dates, _walks):
-            for start, end, cost, pattern in finder(value):
-                ending[end].append((start, cost, pattern))
+        for start, end, cost, pattern in self.matches(value):
+            ending[end].append((start, cost, pattern))
 
         # The cheapest way to spell each prefix, and the cheapest that ends in brute force.
         best, forced = [(-_NEXT_SEGMENT, 0, "")], (inf, 0)
         for end, character in enumerate(value, 1):
             cost, start = min(forced, (best[-1][0] + _NEXT_SEGMENT, end - 1))
-            forced = (cost + log10(_alphabet_size(character)), start)
+            forced = (cost + log10(alphabet_size(character)), start)
             ways = ((best[s][0] + _NEXT_SEGMENT + cost, s, name) for s, cost, name in ending[end])
             best.append(min([(*forced, "brute force"), *ways]))
 
@@ -72,6 +71,11 @@ class Guesser:
             patterns.append(pattern)
         return max(best[-1][0], 0.0), patterns[::-1]
 
+    def matches(self, value: str) -> Iterator[Match]:
+        """Yield start, end, log10 guesses and pattern of every part that fits a pattern."""
+        for finder in (self._words, self._repeats, _dates, _walks):
+            yield from finder(value)
+
     def _words(self, value: str) -> Iterator[Match]:
         for start in range(len(value)):
             for end in range(start + 3, min(start + MAX_WORD_LETTERS, len(value)) + 1):
@@ -110,7 +114,8 @@ def _walks(value: str) -> Iterator[Match]:
         start += len(moves)
 
 
-def _alphabet_size(character: str) -> int:
+def alphabet_size(character: str) -> int:
+    """Count the characters of this one's class, all of which brute force has to try."""
     if character.isdigit():
         return 10
     return 100 if not character.isascii() else 26 if character.isalpha() else 33

@@ -44,7 +44,9 @@ class HashArrays:
             by_bucket(groups.keys, 1 << self.file_bits, hashes=groups.keys, values=sums)
         )
 
-    def write(self, entries: DataFrame, describe: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
+    def write(
+        self, entries: DataFrame, describe: Callable[[np.ndarray], dict], schema: str
+    ) -> DataFrame:
         """Add up all entries, round them to integers, and write the files.
 
         Returns one row per file: what ``describe`` says about its counts.
@@ -60,8 +62,8 @@ class HashArrays:
 
         spark, files = entries.sparkSession, 1 << self.file_bits
         every_file = spark.range(files).selectExpr("int(id)", "binary('')", "binary('')")
-        written = task_each(entries.union(every_file), "bucket", files).applyInArrow(write_file, schema)
-        written = stored(written, "hash-files")
+        buckets = task_each(entries.union(every_file), "bucket", files)
+        written = stored(buckets.applyInArrow(write_file, schema), "hash-files")
         if not mounted_path(self.folder):
             # A remote store cannot be mapped, so Spark gives each executor a copy.
             spark.sparkContext.addFile(self.folder, recursive=True)
@@ -74,7 +76,8 @@ class HashArrays:
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             wanted = Groups(hashes)
-            numbers, sizes = np.unique(bucket_of(wanted.keys, 1 << self.file_bits), return_counts=True)
+            files = bucket_of(wanted.keys, 1 << self.file_bits)
+            numbers, sizes = np.unique(files, return_counts=True)
             parts = np.split(wanted.keys, np.cumsum(sizes))
             found = [self._search(part, *mapped(n)) for n, part in zip(numbers.tolist(), parts)]
             return wanted.spread(np.concatenate([np.empty((0, self.width), np.int64), *found]))

@@ -53,11 +53,14 @@ def near_duplicates(
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    named = nodes.join(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    joined = profiles.join(named, "set_key").withColumn("n_links", F.expr("nvl(links, 0) + copies - 1"))
-    alone = profiles.where("set_key IS NULL").selectExpr("*", "doc_id AS component_id", "0L n_links")
-    columns = ["doc_id", "size AS n_shingles", "component_id", "n_links", "text_hash"]
-    return joined.selectExpr(*columns).unionByName(alone.selectExpr(*columns))
+    named = nodes.join(nodes.groupBy("root").agg(F.min("first_id").alias("least_id")), "root")
+
+    def described(rows: DataFrame, component_id: str, n_links: str) -> DataFrame:
+        group = f"{component_id} AS component_id", f"{n_links} AS n_links"
+        return rows.selectExpr("doc_id", "size AS n_shingles", *group, "text_hash")
+
+    joined = described(profiles.join(named, "set_key"), "least_id", "nvl(links, 0) + copies - 1")
+    return joined.unionByName(described(profiles.where("set_key IS NULL"), "doc_id", "0L"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -67,10 +70,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     or it has no id at all, one row stays for each of those rows' different texts.
     """
     groups = near_duplicates(docs, **options).where("n_links > 0")
-    verdicts = groups.selectExpr("doc_id", "text_hash", "doc_id <=> component_id AS first").distinct()
+    verdicts = groups.selectExpr("doc_id", "text_hash", "doc_id <=> component_id AS first")
     rows = docs.select(F.struct("*").alias("doc"))
     same = F.expr("doc.doc_id <=> doc_id AND xxhash64(doc.text) = text_hash")
-    judged = rows.join(stored(verdicts, "verdicts"), same, "left")
+    judged = rows.join(stored(verdicts.distinct(), "verdicts"), same, "left")
     firsts = judged.where("first").dropDuplicates(["doc_id", "text_hash"])
     return judged.where("first IS NULL").unionByName(firsts).select("doc.*")
 
@@ -96,13 +99,13 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             keys[row] = xxhash.xxh3_128_digest(shingles[own])
             by_rarity = np.argsort(frequencies[own], kind="stable")[-n_shared[row] :]
             rarest.append(shingles[own][by_rarity[: n_rarest[row]]])
-        linkable = n_rarest > 0
+        needed = shared & np.repeat(n_rarest > 0, sizes)
         columns = {
             "doc_id": block["doc_id"],
             "text_hash": block["text_hash"],
             "size": sizes,
             "set_key": pa.array(keys, pa.binary()),
-            "shingles": to_blobs(shingles[shared & np.repeat(linkable, sizes)], n_shared * linkable),
+            "shingles": to_blobs(shingles[needed], row_sums(needed, sizes)),
             "rarest": to_lists(np.concatenate(rarest).view(np.int64), n_rarest),
         }
         return pa.table(columns)

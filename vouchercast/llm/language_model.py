@@ -106,7 +106,8 @@ class KneserNey:
         spark, texts, orders = docs.sparkSession, docs.select("text"), ()
         file_bits = (task_count(spark, text_bytes(texts), BLOCK_BYTES) - 1).bit_length()
         for n in range(order, 0, -1):
-            table = HashArrays(new_folder(spark, f"{n}-grams").path, file_bits, _WIDTH if orders else 1)
+            width = _WIDTH if orders else 1
+            table = HashArrays(new_folder(spark, f"{n}-grams").path, file_bits, width)
             entries = _entries(texts, n, table, orders[0] if orders else None)
             files = table.write(entries, _describe, ", ".join(f"`{name}` long" for name in _TOTALS))
             totals = files.agg(*(F.sum(name).alias(name) for name in _TOTALS)).first()
@@ -149,7 +150,8 @@ class KneserNey:
             if order is self.orders[0]:
                 seen = found[:-1, _OCCURRENCES].copy()
         base = (seen + 0.5) / (self.train_tokens + 0.5 * vocabulary)
-        sums = (row_sums(v, grams.counts) for v in (seen > 0, np.log10(base), np.log10(probabilities)))
+        by_token = seen > 0, np.log10(base), np.log10(probabilities)
+        sums = (row_sums(values, grams.counts) for values in by_token)
         names = ["n_tokens", "n_known", "base_score", "score"]
         return pa.StructArray.from_arrays([grams.counts, *sums], names)
 

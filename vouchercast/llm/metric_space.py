@@ -18,6 +18,8 @@ SLACK = 1e-9
 # A split is kept if its cells hold at most this share of the region's pairs.
 USEFUL_SPLIT = 0.8
 
+# Cells and their windows end at this distance from their pivot, just short of unrelated sets.
+_UNRELATED = 0.9
 _DIRECT_SETS = 16
 _MATRIX_CELLS = 1 << 22
 
@@ -81,8 +83,8 @@ def voronoi_cells(distances: np.ndarray, radius: float) -> np.ndarray:
     Any two rows within ``radius`` of each other therefore meet in some cell.
     """
     home, nearest = distances.argmin(axis=1), distances.min(axis=1)
-    reach = max(1 - radius, radius)
-    in_window = distances <= (nearest + 2 * radius + SLACK)[:, None]
+    reach = max(_UNRELATED - radius, radius)
+    in_window = distances <= (np.minimum(nearest + radius, reach) + radius + SLACK)[:, None]
     visits = in_window & (np.arange(distances.shape[1]) <= home[:, None])
     return np.column_stack([visits & (nearest <= reach)[:, None], nearest > reach - radius - SLACK])
 

@@ -64,11 +64,12 @@ def mix_sources(
         return units.join(F.broadcast(by_source) if few else by_source, "source_key")
 
     rank = _pareto_rank(F.try_divide(F.col("sample_words") * weight, F.col("weighted_size")))
-    ranked = planned(sizes.where(size > 0), plans).where("sample_words > 0").withColumn("rank", rank)
+    ranked = planned(sizes, plans).where("size > 0 AND sample_words > 0").withColumn("rank", rank)
     plans = stored(plans.join(_last_sampled(ranked), "source_key", "left"), "mixing-plan")
     sampled = F.coalesce((size > 0) & (rank <= F.col("last_rank")), F.lit(False))
     mixed = planned(rows, plans).withColumn("copies", F.col("whole") + sampled.cast("int"))
-    return mixed.selectExpr("doc.*", "size", "source_size", "target", "copies", "size * copies taken")
+    taken = (size * F.col("copies")).alias("taken")
+    return mixed.select("doc.*", "size", "source_size", "target", "copies", taken)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

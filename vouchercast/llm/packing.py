@@ -64,7 +64,7 @@ def cut_into_pieces(
 
 @dataclass(frozen=True)
 class Packing:
-    """The placed pieces, and for each ``round`` and ``part`` its ``sequences`` and ``lower_bound``."""
+    """The placed pieces, and per ``round`` and ``part`` its ``sequences`` and ``lower_bound``."""
 
     pieces: DataFrame
     certificates: DataFrame
@@ -81,8 +81,8 @@ def pack(
     numbered = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     numbered = stored(numbered.withColumn("row", F.monotonically_increasing_id()), "pieces")
     parts = max(1, math.ceil(numbered.count() / partition_pieces))
-    draw = F.xxhash64("piece.doc_id", "piece.piece", "piece.length")
-    pool = numbered.select("row", draw.alias("draw"), F.col("piece.length").cast("long").alias("length"))
+    draw = F.xxhash64("piece.doc_id", "piece.piece", "piece.length").alias("draw")
+    pool = numbered.select("row", draw, F.col("piece.length").cast("long").alias("length"))
     pool = _dealt(pool, parts, partition_pieces)
 
     rounds, earlier_parts = [], 0
@@ -117,8 +117,8 @@ def _dealt(pool: DataFrame, parts: int, partition_pieces: int) -> DataFrame:
     counts = pool.groupBy("draw").count()
     masses = counts.where(F.col("count") > partition_pieces // 8)
     key = F.when(F.col("count").isNull(), F.col("draw")).otherwise(F.xxhash64("row"))
-    dealt = pool.join(masses, "draw", "left").withColumn("part", F.pmod(key, F.lit(parts)).cast("int"))
-    return dealt.drop("count")
+    part = F.pmod(key, F.lit(parts)).cast("int").alias("part")
+    return pool.join(masses, "draw", "left").select(*pool.columns, part)
 
 
 @dataclass(frozen=True)

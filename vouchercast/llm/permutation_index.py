@@ -29,6 +29,7 @@ LEAST_CANDIDATES = 25
 
 _SHARD_ARRAYS = {"ids": "<i8", "vectors": "<f8", "sizes": "<i8", "rows": "<i4", "ranks": "<i2"}
 _SHARD_SCHEMA = ", ".join(["shard int", *(f"{name} binary" for name in _SHARD_ARRAYS)])
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
 _MOST_TASKS = 100_000
 
 
@@ -51,13 +52,6 @@ class Pivots:
     directions: np.ndarray
     length: int
 
-    def matrix(self, embeddings: pa.ChunkedArray) -> np.ndarray:
-        """Stack vectors. Components that one side lacks count as 0 in an inner product."""
-        values, counts = from_lists(embeddings)
-        matrix = np.zeros((len(counts), max(self.directions.shape[1], counts.max(initial=0))))
-        matrix[owners_of(counts), ranges(0, counts)] = values
-        return matrix[:, : self.directions.shape[1]]
-
     def permutations(self, matrix: np.ndarray) -> np.ndarray:
         """List each vector's nearest pivots, nearest first."""
         return np.argsort(-matrix @ self.directions.T, axis=1)[:, : self.length]
@@ -65,7 +59,7 @@ class Pivots:
     def post(self, rows: pa.Table) -> pa.Table:
         """Build a shard: its vectors, and each pivot's file of rows and ranks."""
         rows = rows.sort_by("vec_id")
-        matrix = self.matrix(rows["embedding"])
+        matrix = _matrix(rows, self.directions.shape[1])
         pivots = self.permutations(matrix).ravel()
         posted_rows, ranks = np.divmod(np.argsort(pivots, kind="stable"), self.length)
         sizes = np.bincount(pivots, minlength=len(self.directions))
@@ -81,9 +75,9 @@ class Pivots:
         vectors, firsts = vectors.reshape(len(ids), -1), offsets_of(sizes)
         norms = np.linalg.norm(vectors, axis=1)
         reranked = min(len(ids), max(math.ceil(share * len(ids)), LEAST_CANDIDATES * k))
-        query_ids, matrix = np.asarray(queries["vec_id"]), self.matrix(queries["embedding"])
+        query_ids, matrix = np.asarray(queries["vec_id"]), _matrix(queries, vectors.shape[1])
         found = []
-        for query_id, query, pivots in zip(query_ids, matrix, self.permutations(matrix), strict=True):
+        for query_id, query, pivots in zip(query_ids, matrix, self.permutations(matrix)):
             entries = ranges(firsts[pivots], sizes[pivots])
             footrule = self._footrule(rows[entries], ranks[entries], sizes[pivots], len(ids))
             # Permutations only know directions, and an inner product also grows with the norm.
@@ -95,10 +89,12 @@ class Pivots:
             found.append((np.full(len(best), query_id), ids[shortlist[best]], scores[best]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    def _footrule(self, rows: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
+    def _footrule(
+        self, rows: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, n_rows: int
+    ) -> np.ndarray:
         """Sum the differences in rank over all pivots; one that is not listed ranks ``length``."""
         saved = self.length - np.maximum(ranks, owners_of(sizes))
-        return self.length * (self.length + 1) - 2 * np.bincount(rows, saved, n)
+        return self.length * (self.length + 1) - 2 * np.bincount(rows, saved, n_rows)
 
 
 @dataclass(frozen=True)
@@ -121,8 +117,8 @@ class PermutationIndex:
         """Index all :func:`usable_vectors`. The pivots are a sample of ``n_pivots`` of them."""
         rows = stored(usable_vectors(vectors), "vectors")
         count, width = rows.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first()
-        sample = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(n_pivots)
-        directions = Pivots(np.empty((0, width)), 0).matrix(sample.toArrow()["embedding"])
+        sample = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
+        directions = _matrix(sample.limit(n_pivots).toArrow(), width)
         directions /= np.abs(directions).max(axis=1, keepdims=True)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         pivots = Pivots(directions, min(length, len(directions)))
@@ -156,12 +152,21 @@ class PermutationIndex:
             task_each(side.withColumn("task", F.explode(numbers)), "task", min(tasks, _MOST_TASKS))
             for side, numbers in ((self.shards, own_tasks), (queries, asked_tasks))
         )
-        found = shards.cogroup(asking).applyInArrow(visit, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        found = shards.cogroup(asking).applyInArrow(visit, _FOUND_SCHEMA)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
     def recall(self, queries: DataFrame, k: int, share: float = RERANK_SHARE) -> float:
         """Measure the share of the true ``k`` nearest that :meth:`search` finds."""
         found = self.search(queries, k, share).selectExpr("query_id", "vec_id", "1 AS hit")
         compared = self.search(queries, k, share=1).join(found, ["query_id", "vec_id"], "left")
         return compared.selectExpr("nvl(avg(nvl(hit, 0)), 1)").first()[0]
+
+
+def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+    """Stack the embeddings. Components that one side lacks count as 0 in an inner product."""
+    values, counts = from_lists(rows["embedding"])
+    matrix = np.zeros((len(counts), max(width, counts.max(initial=0))))
+    matrix[owners_of(counts), ranges(0, counts)] = values
+    return matrix[:, :width]

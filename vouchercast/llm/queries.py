@@ -90,7 +90,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     scored = toxicity_model(spark, docs, data_dir).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scored.select("doc_id", in_fold(TOXICITY_TEST_FOLD).alias("held_out"), "score", predicted)
+    held_out = in_fold(TOXICITY_TEST_FOLD).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

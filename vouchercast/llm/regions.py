@@ -86,7 +86,8 @@ class RegionJoin:
             members = members_of(placed.join(useful, "region", "semi"), cells, F.col("earlier"))
         spread = union_all(tasks).repartition(parallelism(members.sparkSession), "task")
         schema = "node long, other long, links long"
-        return union_all([spread.sortWithinPartitions("task").mapInArrow(self._join, schema), *settled])
+        compared = spread.sortWithinPartitions("task").mapInArrow(self._join, schema)
+        return union_all([compared, *settled])
 
     def _load(self) -> Column:
         """The share of a task that a set takes. Any two sets fit, however large."""
@@ -147,7 +148,7 @@ class RegionJoin:
         """Cut bands into tiles of half a task, and pair the tiles that can hold a link."""
         tiles = F.ceil(2 * F.sum(self._load())).cast("long").alias("tiles")
         sized = banded.groupBy("region", "band").agg(tiles).groupBy("region")
-        plans = sized.agg(F.map_from_entries(F.collect_list(F.struct("band", "tiles"))).alias("plan"))
+        plans = sized.agg(F.expr("map_from_entries(collect_list(struct(band, tiles))) AS plan"))
         band, facing, plan = F.col("band"), F.col("facing"), F.col("plan")
         rings_apart = F.abs(F.greatest(band, F.lit(0)) - F.greatest(facing, F.lit(0)))
         in_window = (F.least(band, facing) == _MET_BEFORE) | (rings_apart <= 2)
@@ -194,8 +195,8 @@ def _useful_splits(placed: DataFrame) -> DataFrame:
 
 def _core_links(core: DataFrame) -> DataFrame:
     """Link the sets within half a radius of a pivot: the triangle inequality settles all pairs."""
-    totals = core.groupBy("region").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
-    return core.join(totals, "region").selectExpr("node", "other", "total - copies AS links")
+    totals = core.groupBy("region").agg(F.min("node").alias("other"), F.sum("copies").alias("n"))
+    return core.join(totals, "region").selectExpr("node", "other", "n - copies AS links")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

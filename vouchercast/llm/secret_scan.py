@@ -32,7 +32,9 @@ _SHAPES = (
     ("access", re.compile("(AKIA[A-Z0-9]+)"), 16),
     ("hex", re.compile("([0-9a-f]{32,})"), 32),
 )
-_NAME = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+_NAME = (
+    "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 _WITH_DIGIT = r"(?=[^\s\d]{0,64}\d)"
 # Settings, command-line options, prose, HTTP headers and URLs.

@@ -140,9 +140,11 @@ class _Level:
     def run(self, rows: DataFrame, blocks: int) -> DataFrame:
         if self.decides:
             census = Census(blocks, np.minimum, value_type=(np.int64, 2))
+        elif self.words < self.min_words:
+            # Here a false match only costs a candidate, so short keys will do.
+            census = Census(blocks, key_type=np.uint32)
         else:
-            # Below the deciding level a false match only costs a candidate, so short keys will do.
-            census = Census(blocks, key_type=np.uint32 if self.words < self.min_words else np.uint64)
+            census = Census(blocks)
         return census.run(rows, F.xxhash64("doc_id"), self._ask, self._extend, _LEVEL_SCHEMA)
 
     def _candidates(self, block: pa.Table) -> _Windows:

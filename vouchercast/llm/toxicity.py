@@ -50,7 +50,9 @@ class Training:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update the state, whose two rows are FTRL's ``z`` and ``n``, with one text."""
         z, n = state[:, features]
         weights = self.weights(z, n)
@@ -210,7 +212,8 @@ def _epoch(shards: DataFrame, start: np.ndarray, epoch: int, plan: Training) ->
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         if held := list(batches):
             shard, state = pa.Table.from_batches(held), start.copy()
-            (features, counts), (values, _) = from_lists(shard["features"]), from_lists(shard["values"])
+            features, counts = from_lists(shard["features"])
+            values, _ = from_lists(shard["values"])
             offsets, labels = offsets_of(counts), shard["toxic"].to_pylist()
             draws = np.asarray(shard["draw"]).view(np.uint64)
             for row in np.argsort(chain(draws, np.uint64(epoch))):
