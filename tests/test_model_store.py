@@ -9,6 +9,7 @@ from tests.support.samples import random_features
 from vouchercast.models import store
 from vouchercast.models.model import InvalidModel, Model
 from vouchercast.models.networks import initial_layers
+from vouchercast.models.scoring import by_name, with_probabilities
 from vouchercast.models.store import ModelSet, pretrained_models
 from vouchercast.operators.preparation import Moments
 
@@ -51,7 +52,6 @@ def test_adding_keeps_the_other_models_and_replacing_only_the_other_sets(folder)
     [
         ("EVENTS", ["search"], "with the events"),
         ("FEATURES", ["discount"], "expects 196 features"),
-        ("MAX_MODEL_NUMBERS", 10, "fewer targets"),
     ],
 )
 def test_a_set_that_does_not_fit_is_refused(folder, monkeypatch, name, value, complaint):
@@ -62,6 +62,16 @@ def test_a_set_that_does_not_fit_is_refused(folder, monkeypatch, name, value, co
         models.load(["rf"], ["voucher"])
 
 
+def test_oversized_models_are_neither_loaded_nor_sent_to_tasks(spark, folder, monkeypatch):
+    models = ModelSet(folder / "set")
+    models.replace([FOREST])
+    monkeypatch.setattr("vouchercast.models.model.MAX_MODEL_NUMBERS", 10)
+    with pytest.raises(InvalidModel, match="fewer targets"):
+        models.load(["rf"], ["voucher"])
+    with pytest.raises(InvalidModel, match="fewer targets"):
+        with_probabilities(spark.range(1), by_name([FOREST]))
+
+
 def test_a_wrong_input_width_is_refused():
     with pytest.raises(InvalidModel, match="12 inputs"):
         replace(LSTM, family="nn")

@@ -12,14 +12,16 @@ from pyspark.ml.functions import array_to_vector
 from tests.support.samples import labelled_rows
 from vouchercast.models import tree_levels
 from vouchercast.models.candidates import forest, logistic, tree
+from vouchercast.models.mllib import fit_with_mllib as fit_forest
+from vouchercast.models.model import InvalidModel
 from vouchercast.operators.preparation import fit_preparations
 from vouchercast.operators.splits import stratified_folds
 from vouchercast.plans.training import ClassicWorkbench
 from vouchercast.runtime.frames import small_table
 from vouchercast.runtime.workspace import materialise
-from vouchercast.tuning import tree_search
+from vouchercast.tuning import logistic_search, tree_search
 from vouchercast.tuning.grids import Trial, best_trial, cross_validate
-from vouchercast.tuning.logistic_search import Problem, solve
+from vouchercast.tuning.logistic_search import NotConverged, Problem, solve
 
 ROWS = 900
 COUNTS = {"voucher": ROWS}
@@ -85,6 +87,7 @@ def test_trees_are_the_same_wherever_their_nodes_are_split(folded, monkeypatch):
     monkeypatch.setattr(tree_levels, "NODES_PER_HISTOGRAM", 5)
     monkeypatch.setattr(tree_levels, "VISITS_PER_STEP", 100)
     monkeypatch.setattr(tree_search, "VISITS_PER_STEP", 100)
+    monkeypatch.setattr(tree_search, "VISITS_PER_LOT", 200)
     monkeypatch.setattr(tree_search, "MAX_LIGHT_ROWS", 150)
     monkeypatch.setattr(tree_search, "NODES_PER_WAVE", 1_200)
     assert cross_validate(folded, COUNTS, grid) == in_tasks
@@ -96,6 +99,50 @@ def test_a_shallow_forest_is_the_top_of_a_deep_one(folded):
     assert cross_validate(folded, COUNTS, [shallow, deep])["voucher", "rf"][0] == alone
 
 
+@pytest.fixture(scope="module")
+def needles(spark):
+    """Five of 200,000 rows have label 1, and only they have a 1 in both of the first inputs."""
+    rows = spark.range(200_000).selectExpr(
+        "'voucher' AS target",
+        "id",
+        "int(id < 5) AS label",
+        "concat(array(double(id < 5 OR id % 2 = 0), double(id < 5 OR id % 2 = 1)),"
+        " array_repeat(0D, 10)) AS inputs",
+    )
+    return materialise(rows), {"voucher": 200_000}
+
+
+def test_deep_trees_isolate_a_few_rows_among_many(needles):
+    rows, counts = needles
+    [[single]] = tree_levels.fit_single_trees(rows, counts, [("voucher", tree(30))])
+    [bagged] = fit_forest(rows, counts["voucher"], forest(30, max_features=12, trees=1))
+    for grown in single, bagged:
+        assert sorted(grown["probability"][grown["left_child"] < 0]) == [0, 1]
+
+
+def test_accuracies_on_many_rows_do_not_depend_on_the_rest_of_the_grid(needles):
+    rows, counts = needles
+    folded = rows.selectExpr("*", "id AS row_no", "int(id % 5) AS fold")
+    (alone,) = cross_validate(folded, counts, [tree(3)])["voucher", "dt"]
+    beside, deep = cross_validate(folded, counts, [tree(3), tree(30)])["voucher", "dt"]
+    assert alone.fold_accuracies == beside.fold_accuracies == deep.fold_accuracies == [1.0] * 5
+
+
+def test_a_tree_that_outgrows_a_task_is_an_error(folded, monkeypatch):
+    monkeypatch.setattr("vouchercast.models.model.MAX_MODEL_NUMBERS", 20)
+    rows = folded.drop("row_no", "fold")
+    with pytest.raises(InvalidModel, match="shallower trees"):
+        tree_levels.fit_single_trees(rows, COUNTS, [("voucher", tree(30))])
+    with pytest.raises(InvalidModel, match="shallower trees"):
+        fit_forest(rows, ROWS, forest(2, trees=2))
+
+
+def test_an_unsolved_regression_is_an_error(folded, monkeypatch):
+    monkeypatch.setattr(logistic_search, "MAX_PASSES", 2)
+    with pytest.raises(NotConverged):
+        solve(folded.selectExpr("*", "1 AS copies"), [Problem("voucher", logistic())])
+
+
 @pytest.mark.parametrize("candidate", [logistic(0.1, "l1"), logistic(10.0, "l2")], ids=["l1", "l2"])
 def test_newton_steps_reach_the_solution_of_mllib(folded, candidate):
     (found,) = solve(folded.selectExpr("*", "1 AS copies"), [Problem("voucher", candidate, 2)])

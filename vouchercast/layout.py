@@ -36,6 +36,9 @@ STATIC_FEATURES = PROFILE_FEATURES + TERM_FEATURES
 TAIL_FEATURES = ["total_price", "promotion_orders", "received_epoch"]
 FEATURES = STATIC_FEATURES + ACTIVITY_FEATURES + EVENT_FEATURES + TAIL_FEATURES
 
+# The name under which feature tables and models record that spend counts only earlier orders.
+EARLIER_ORDERS = "earlier_orders"
+
 
 def positions(names: list[str]) -> list[int]:
     """Return where the named features stand in the ``features`` array, counting from 0."""

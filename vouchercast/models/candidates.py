@@ -5,9 +5,6 @@ from dataclasses import asdict, dataclass
 # MLlib's deepest tree, and its default number of bins per input.
 DEEPEST = 30
 BINS = 32
-# Deep trees would grow with the data, so each leaf must hold this share of the rows. That bounds
-# the size of every model, and has no effect below this many training rows.
-MAX_LEAVES = 2**15
 
 
 @dataclass(frozen=True)
@@ -40,8 +37,3 @@ def tree(max_depth: int = 3, criterion: str = "entropy") -> Candidate:
 def logistic(c: float = 1.0, penalty: str = "l2") -> Candidate:
     """Minimise ``c`` times the summed log loss plus an ``l1`` or ``l2`` penalty on the weights."""
     return Candidate("lr", c=c, penalty=penalty)
-
-
-def smallest_leaf_share(max_depth: int) -> float:
-    """The share of the rows that a leaf needs, so that a tree has at most ``MAX_LEAVES``."""
-    return 1 / MAX_LEAVES if 2**max_depth > MAX_LEAVES else 0.0

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 
-from vouchercast.layout import COMPACT_WIDTH, STEP_WIDTH
+from vouchercast.layout import COMPACT_WIDTH, EARLIER_ORDERS, STEP_WIDTH
 from vouchercast.models.networks import logistic, logits
 from vouchercast.operators.preparation import Preparation
 
@@ -24,6 +24,10 @@ Parts = list[dict[str, np.ndarray]]
 # Networks score this many rows at a time, which keeps their work inside the processor's cache.
 ROWS_PER_PASS = 128
 
+# Models are collected and sent to every task. Those that would exceed this are an error; they are
+# never made smaller to fit.
+MAX_MODEL_NUMBERS = 50_000_000
+
 
 class InvalidModel(ValueError):
     """A model is missing, too large, or does not fit the feature layout."""
@@ -56,9 +60,12 @@ class Model:
     @property
     def size(self) -> int:
         """The number of nodes, or of weights and biases."""
-        if self.family in TREE_FAMILIES:
-            return sum(len(tree["feature"]) for tree in self.parts)
-        return sum(values.size for layer in self.parts for values in layer.values())
+        return self.numbers // len(NODE_FIELDS) if self.family in TREE_FAMILIES else self.numbers
+
+    @property
+    def numbers(self) -> int:
+        """How many numbers the parts hold."""
+        return sum(values.size for part in self.parts for values in part.values())
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of unscaled features."""
@@ -70,6 +77,15 @@ class Model:
         return logistic(np.concatenate([logits(self.parts, some) for some in passes]))
 
 
+def check_size(numbers: int) -> None:
+    """Fail before models of this many numbers are collected or sent to tasks."""
+    if numbers > MAX_MODEL_NUMBERS:
+        raise InvalidModel(
+            f"the models hold {numbers:,} numbers, and at most {MAX_MODEL_NUMBERS:,} fit in a task;"
+            " use fewer targets at a time, or shallower trees"
+        )
+
+
 def input_width(family: str) -> int:
     """How many values a family takes per row, or per step of a row."""
     return STEP_WIDTH if family == "lstm" else COMPACT_WIDTH
@@ -90,6 +106,17 @@ def with_preparation(models: Iterable[Model], preparation: Preparation | None) -
     return [replace(model, preparation=preparation) for model in models]
 
 
+def needs_earlier_orders(models: Iterable[Model], offered: bool | None = None) -> bool:
+    """Tell whether the models were trained on spend before each receipt, rather than on all spend.
+
+    They must agree with each other and with what is ``offered``. Ready-made models take either.
+    """
+    modes = {offered, *(model.settings.get(EARLIER_ORDERS) for model in models)} - {None}
+    if len(modes) > 1:
+        raise InvalidModel("the models and features disagree on counting only earlier orders")
+    return any(modes)
+
+
 def require_models(
     models: Iterable[Model], families: Iterable[str], targets: list[str]
 ) -> list[Model]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vouchercast.functions.values import predicted_label
 from vouchercast.layout import LABEL_OF, LABELS, RECEIPT_KEY
-from vouchercast.models.model import ENSEMBLE_FAMILIES, Model
+from vouchercast.models.model import ENSEMBLE_FAMILIES, Model, check_size
 from vouchercast.runtime.arrow import split_by, to_matrix
 from vouchercast.runtime.frames import across_all_cores
 from vouchercast.runtime.session import parallelism
@@ -21,6 +21,7 @@ def by_name(models: Iterable[Model], prefix: str = "") -> dict[str, Model]:
 
 def with_probabilities(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Replace the ``features`` of stored or checkpointed rows by one probability per model."""
+    check_size(sum(model.numbers for model in models.values()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -40,6 +41,7 @@ def with_own_probabilities(labelled: DataFrame, models: Sequence[Model]) -> Data
 
     Returns ``target``, ``label``, ``family`` and ``probability``.
     """
+    check_size(sum(model.numbers for model in models))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for target, batch in split_by(batches, "target"):

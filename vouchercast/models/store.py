@@ -13,6 +13,7 @@ from vouchercast.models.model import (
     ENSEMBLE_FAMILIES,
     InvalidModel,
     Model,
+    check_size,
     require_models,
     tree_of,
 )
@@ -22,9 +23,6 @@ from vouchercast.runtime.frames import small_table
 from vouchercast.runtime.session import concurrently
 from vouchercast.sources.tables import Tables
 
-# Models are collected and sent to every task, so their size is checked before they are loaded.
-MAX_MODEL_NUMBERS = 200_000_000
-
 # One row per array. Part -1 is the preparation; its rows also carry the description.
 _SCHEMA = (
     "family string, target string, part int, name string, dtype string, shape array<int>, "
@@ -143,7 +141,5 @@ def _restore(family: str, target: str, parts: dict[int, dict], description: dict
 
 
 def _collect_checked(rows: DataFrame, numbers_per_row: str) -> pa.Table:
-    numbers = rows.selectExpr(f"coalesce(sum({numbers_per_row}), 0)").collect()[0][0]
-    if numbers > MAX_MODEL_NUMBERS:
-        raise InvalidModel(f"the models hold {numbers:,} numbers; load fewer targets at a time")
+    check_size(rows.selectExpr(f"coalesce(sum({numbers_per_row}), 0)").collect()[0][0])
     return rows.toArrow()

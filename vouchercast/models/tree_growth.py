@@ -6,13 +6,15 @@ is the same wherever its nodes are split.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from vouchercast.layout import COMPACT_WIDTH, SEED
-from vouchercast.models.candidates import BINS, DEEPEST, Candidate, smallest_leaf_share
+from vouchercast.models.candidates import BINS, DEEPEST, Candidate
 
 # Poisson(1) counts, looked up by 16 random bits.
 _POISSON = np.searchsorted(
@@ -33,7 +35,6 @@ class Planting:
     max_features: int
     criterion: str
     depths: tuple[int, ...]
-    smallest_leaf: float
 
     @classmethod
     def of(cls, target: str, fold: int, rows: int, alike: list[Candidate]) -> Self:
@@ -49,7 +50,6 @@ class Planting:
             max_features=kind.max_features or COMPACT_WIDTH,
             criterion=kind.criterion,
             depths=depths,
-            smallest_leaf=rows * smallest_leaf_share(depths[-1]),
         )
 
     def weights(self, trees: np.ndarray, row_nos: np.ndarray) -> np.ndarray:
@@ -98,6 +98,29 @@ class Splits(NamedTuple):
     counts: np.ndarray
 
 
+@dataclass(frozen=True, eq=False)
+class SparseCounts:
+    """The filled cells of some histograms. A partition's rows bound how many there are."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> Self:
+        """Keep the cells that are not 0, as the narrowest integers that hold them."""
+        cells, narrowest = np.flatnonzero(dense), np.min_scalar_type(int(dense.max(initial=0)))
+        return cls(cells.astype(np.int32), dense.ravel()[cells].astype(narrowest))
+
+    def __add__(self, other: Self) -> Self:
+        cells, counts = np.append(self.cells, other.cells), np.append(self.counts, other.counts)
+        return self.of(np.bincount(cells, counts))
+
+    def dense(self, tried: np.ndarray) -> np.ndarray:
+        """Restore the histograms of these tries."""
+        cells = np.bincount(self.cells, self.counts, tried.size * BINS * 2)
+        return cells.reshape(len(tried), -1, 2)
+
+
 class Growth:
     """Trees in the making. Nodes that are final or weigh at most ``park_weight`` are parked.
 
@@ -110,6 +133,11 @@ class Growth:
         self._parked: list[Nodes] = []
         self.root_slots = self._admit(roots)
 
+    @property
+    def node_count(self) -> int:
+        """How many nodes the trees have so far."""
+        return len(self.root_slots) + sum(len(slots) for _, _, slots in self.levels)
+
     def parked(self) -> Nodes:
         """All nodes parked so far."""
         return Nodes(*map(np.concatenate, zip(*self._parked)))
@@ -154,23 +182,23 @@ def histograms(
     rows: np.ndarray,
     labels: np.ndarray,
     weights: np.ndarray,
-) -> np.ndarray:
-    """Sum the weights of some ``rows`` of ``bins`` by try, node, bin and label."""
-    counts = np.empty((*tried.shape, BINS, 2))
+) -> Iterator[np.ndarray]:
+    """Sum the weights of some ``rows`` of ``bins`` by node, bin and label, one try at a time."""
     cells, starts, weights = at * (2 * BINS) + labels, rows * COMPACT_WIDTH, weights.astype(float)
-    for feature, out in zip(tried, counts.reshape(len(tried), -1)):
-        out[:] = np.bincount(cells + 2 * bins.ravel()[starts + feature[at]], weights, len(out))
-    return counts
+    for feature in tried:
+        filled = cells + 2 * bins.ravel()[starts + feature[at]]
+        yield np.bincount(filled, weights, len(feature) * BINS * 2).reshape(-1, 2)
 
 
-def best_splits(planting: Planting, tried: np.ndarray, counts: np.ndarray) -> Splits:
+def best_splits(planting: Planting, tried: np.ndarray, counts: Iterable[np.ndarray]) -> Splits:
     """Choose each node's split from its histograms, looking only at bins that hold rows."""
-    node_count = tried.shape[1]
-    zeros, ones = counts[0, :, :, 0].sum(axis=1), counts[0, :, :, 1].sum(axis=1)
+    node_count, counts = tried.shape[1], iter(counts)
+    first = next(counts)
+    zeros, ones = (by_bin.reshape(-1, BINS).sum(axis=1) for by_bin in first.T)
     lowest = _impurity(planting.criterion, zeros, ones) - 1e-9 * (zeros + ones)
     feature, cut = np.zeros(node_count, np.intp), np.full(node_count, BINS, np.uint8)
     left = np.stack([zeros, ones], axis=1)
-    for candidate, histogram in zip(tried, counts.reshape(len(tried), -1, 2)):
+    for candidate, histogram in zip(tried, chain([first], counts)):
         filled = np.flatnonzero(histogram[:, 0] + histogram[:, 1] > 0)
         node = filled // BINS
         left_zeros = np.cumsum(histogram[:, 0][filled]) - (np.cumsum(zeros) - zeros)[node]
@@ -178,8 +206,7 @@ def best_splits(planting: Planting, tried: np.ndarray, counts: np.ndarray) -> Sp
         right_zeros, right_ones = zeros[node] - left_zeros, ones[node] - left_ones
         impurity = _impurity(planting.criterion, left_zeros, left_ones)
         impurity += _impurity(planting.criterion, right_zeros, right_ones)
-        lighter = np.minimum(left_zeros + left_ones, right_zeros + right_ones)
-        better = np.flatnonzero((impurity < lowest[node]) & (lighter >= planting.smallest_leaf))
+        better = np.flatnonzero(impurity < lowest[node])
         np.minimum.at(lowest, node[better], impurity[better])
         best = better[impurity[better] == lowest[node[better]]]
         best = best[np.diff(node[best], prepend=-1) > 0]

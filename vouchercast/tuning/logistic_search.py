@@ -5,7 +5,8 @@ over the rows sums them for every target, fold and penalty at once, so a whole g
 passes, where separate fits take thousands (Friedman, Hastie and Tibshirani, 2010).
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,13 @@ MAX_SWEEPS = 300
 # The intercept is the last coefficient.
 _WIDTH = COMPACT_WIDTH + 1
 
+# Turns a partition into pieces with ``fold``, ``label``, ``inputs`` and ``copies``, by target.
+type Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, pa.RecordBatch]]]
+
+
+class NotConverged(RuntimeError):
+    """A problem was still improving after the last pass."""
+
 
 class Problem(NamedTuple):
     """A candidate, to be fitted to a target's rows outside one fold."""
@@ -58,12 +66,17 @@ def logistic_fold_accuracies(
     return {problem: found.accuracy for problem, found in solved if found.accuracy is not None}
 
 
-def solve(rows: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
+def solve(
+    rows: DataFrame, problems: Sequence[Problem], reader: Reader | None = None
+) -> list[Solution]:
     """Minimise, for each problem, ``c`` times the summed log loss plus the weights' penalty.
 
-    ``rows`` is checkpointed and has ``target``, ``fold``, ``label``, ``inputs`` and ``copies``.
+    ``rows`` is checkpointed and has ``target``, ``fold``, ``label``, ``inputs`` and ``copies``,
+    unless a ``reader`` derives these in each pass.
     """
-    rows = rows.select("target", "fold", "label", "inputs", "copies")
+    if not reader:
+        rows = rows.select("target", "fold", "label", "inputs", "copies")
+        reader = partial(split_by, column="target")
     c = np.array([problem.candidate.c for problem in problems])
     lasso = np.array([problem.candidate.penalty == "l1" for problem in problems]) / c
     ridge = 1 / c - lasso
@@ -76,7 +89,7 @@ def solve(rows: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
     objective, tested = np.full(len(problems), np.inf), np.zeros((len(problems), 2))
     unsolved = np.arange(len(problems))
     for _ in range(MAX_PASSES):
-        loss, held_out, gradient, curvature = _measure(rows, problems, trial, unsolved)
+        loss, held_out, gradient, curvature = _measure(rows, reader, problems, trial, unsolved)
         reached = loss + penalty(trial, unsolved)
         improved = reached < objective[unsolved]
         moved, overshot = unsolved[improved], unsolved[~improved]
@@ -88,9 +101,13 @@ def solve(rows: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
         trial[moved] = _newton_point(best[moved], gradient, curvature, lasso[moved], ridge[moved])
         promised = (gradient * (best - trial)[moved]).sum(axis=1)
         promised += penalty(best, moved) - penalty(trial, moved)
-        unsolved = np.setdiff1d(unsolved, moved[promised < TOLERANCE * objective[moved]])
+        # With one class alone the objective tends to 0, and no share of it is ever small enough.
+        solved = promised < TOLERANCE * np.maximum(objective[moved], 1)
+        unsolved = np.setdiff1d(unsolved, moved[solved])
         if not len(unsolved):
             break
+    else:
+        raise NotConverged(f"{problems[unsolved[0]]} is unsolved after {MAX_PASSES} passes")
 
     return [
         Solution(found[:-1], found[-1], value, hits / count if count else None)
@@ -101,7 +118,11 @@ def solve(rows: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
 
 
 def _measure(
-    rows: DataFrame, problems: Sequence[Problem], coefficients: np.ndarray, which: np.ndarray
+    rows: DataFrame,
+    reader: Reader,
+    problems: Sequence[Problem],
+    coefficients: np.ndarray,
+    which: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sum some problems' loss, held-out hits and rows, gradient and curvature, in one pass."""
     targets = np.array([problem.target for problem in problems])[which]
@@ -109,7 +130,7 @@ def _measure(
     coefficients = coefficients[which]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-        for target, batch in split_by(batches, "target"):
+        for target, batch in reader(batches):
             inputs = np.hstack([to_matrix(batch["inputs"]), np.ones((len(batch), 1))])
             fold, label, copies = (batch[name].to_numpy() for name in ("fold", "label", "copies"))
             logits = coefficients[targets == target] @ inputs.T
