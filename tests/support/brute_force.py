@@ -36,7 +36,13 @@ def nearest(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ridge_logistic(inputs: np.ndarray, labels, c: float = 1.0):
-    """Fit by plain Newton steps and return the function that gives probabilities."""
+    """Return the function that gives the probabilities of :func:`ridge_logits`."""
+    logits = ridge_logits(inputs, labels, c)
+    return lambda rows: sigmoid(logits(rows))
+
+
+def ridge_logits(inputs: np.ndarray, labels, c: float = 1.0):
+    """Fit by plain Newton steps and return the function that gives logits."""
     design = np.column_stack([inputs, np.ones(len(inputs))])
     penalty = np.diag([1.0] * inputs.shape[1] + [0.0])
     found = np.zeros(design.shape[1])
@@ -44,7 +50,7 @@ def ridge_logistic(inputs: np.ndarray, labels, c: float = 1.0):
         p = sigmoid(design @ found)
         gradient = c * design.T @ (p - np.asarray(labels)) + penalty @ found
         found -= np.linalg.solve(c * (design.T * p * (1 - p)) @ design + penalty, gradient)
-    return lambda rows: sigmoid(rows @ found[:-1] + found[-1])
+    return lambda rows: rows @ found[:-1] + found[-1]
 
 
 class PlainPreparation:

@@ -14,7 +14,7 @@ from vouchercast.models.neural import EPOCH_SCHEMA, FEEDFORWARD, SEQUENCE, Recip
 from vouchercast.models.scoring import scores_by_model
 from vouchercast.models.store import ModelSet
 from vouchercast.operators.splits import key_columns
-from vouchercast.plans import experiments
+from vouchercast.plans import backtest, experiments
 from vouchercast.plans.feature_build import build_scoring_table, build_training_features
 from vouchercast.plans.model_inputs import ModelInputs
 from vouchercast.plans.prediction import predict
@@ -149,7 +149,7 @@ def order_leakage_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_backtest(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Test each month's receipts with a model fitted only on earlier months."""
-    return experiments.monthly_backtest(training_rows(open_tables(spark, data_dir)), target)
+    return backtest.monthly_backtest(training_rows(open_tables(spark, data_dir)), target)
 
 
 def _inputs(spark: SparkSession, data_dir: str, targets: list[str]) -> ModelInputs:
