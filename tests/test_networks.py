@@ -14,7 +14,7 @@ from vouchercast.operators.preparation import Moments
 from vouchercast.operators.splits import withhold_validation
 
 SHAPES = {"dense": ((), (4,), (5, 3)), "lstm": ((3, 4), (), (5, 6, 3))}
-BRIEF = replace(FEEDFORWARD, epochs=4)
+BRIEF = replace(FEEDFORWARD, epochs=4, shard_rows=100, averagings=2)
 
 
 def preparations(features: np.ndarray) -> dict:
@@ -54,7 +54,7 @@ def test_shards_together_learn_a_label_that_depends_on_the_order_of_days(spark):
     today, yesterday = positions(["active_0", "active_1"])
     features[:, [today, yesterday]] = random_features(1_600)[:, :2]
     labels = features[:, today] > features[:, yesterday]
-    recipe = Recipe("lstm", (8, 8), (), epochs=10, learning_rate=0.02, batch_rows=25)
+    recipe = Recipe("lstm", (8, 8), (), 10, learning_rate=0.02, batch_rows=25, shard_rows=150)
     rows = labelled_rows(spark, features[:1_200], labels[:1_200])
     (model,), _ = train_networks(rows, preparations(features[:1_200]), recipe)
     assert ((model.probability(features[1_200:]) > 0.5) == labels[1_200:]).mean() > 0.9
@@ -88,3 +88,13 @@ def test_monitored_rows_are_measured_but_never_move_the_weights(spark):
     labels[monitored] = ~labels[monitored]
     (again,), _ = train_networks(labelled_rows(spark, features, labels), fitted, BRIEF)
     np.testing.assert_array_equal(again.probability(features), probability)
+
+
+def test_more_averagings_take_more_steps_and_spare_turns_are_harmless(spark):
+    features = random_features(800)
+    rows, fitted = labelled_rows(spark, features, features[:, 0] > 0.5), preparations(features)
+    losses = [
+        train_networks(rows, fitted, replace(BRIEF, epochs=1, averagings=turns))[1][-1].fit_loss
+        for turns in (1, 8, 9)
+    ]
+    assert losses[0] > losses[1] == losses[2]
