@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchercast.functions.values import draw_fraction
 from vouchercast.llm.arrays import from_lists, offsets_of, owners_of, to_lists
 from vouchercast.llm.staging import stored
 from vouchercast.llm.words import Words, chain, text_chunks, text_slices
@@ -121,7 +122,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, plan: Training = Training()
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     chosen = chosen.agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(plan.max_rows)
+    # The filter spares the task that applies the limit nearly all rows that it would discard.
+    lot = draw_fraction("toxicity", "doc_id")
+    chosen = chosen.where(lot * chosen.count() < 2 * plan.max_rows + 100)
+    chosen = chosen.orderBy(lot, "doc_id").limit(plan.max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy(F.xxhash64("doc_id").alias("draw"), "toxic")
     sample = stored(texts.agg(F.min("text").alias("text")), "labelled-texts")
