@@ -8,9 +8,12 @@ from hypothesis import strategies as st
 from tests.support.brute_force import nearest
 from tests.support.compare import frame, matrix
 from tests.support.samples import labelled_rows, random_features
-from vouchercast.operators import neighbours, rebalancing
+from vouchercast.layout import positions
+from vouchercast.operators import neighbours, rebalancing, spatial
 from vouchercast.operators.spatial import SAFETY, CellSearch
 
+WIDE_FEATURES = positions(["birthday_epoch", "received_epoch", "total_price"])
+
 
 def point_set(kind: str) -> np.ndarray:
     random = np.random.default_rng(3)
@@ -26,7 +29,7 @@ def point_set(kind: str) -> np.ndarray:
         points[:, 195] = random.integers(0, 1000, 600)
         points[::3] = points[1]
     elif kind == "equal axes":
-        points[:, neighbours.CELL_AXES] = 5
+        points[:, WIDE_FEATURES] = 5
     return points
 
 
@@ -35,6 +38,7 @@ def point_set(kind: str) -> np.ndarray:
 )
 def test_neighbours_are_exact_across_many_cells(spark, monkeypatch, kind, k):
     monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 60)
+    monkeypatch.setattr(neighbours, "MAX_FAN_OUT", 4)
     points = point_set(kind)
     found = rebalancing.neighbours_by_target(labelled_rows(spark, points, [0] * len(points)), k)
     found = frame(found).sort_values(["id", "rank"])
@@ -51,12 +55,46 @@ def test_the_search_inside_a_cell_is_exact(count, k, values, seed):
     bounds = search.bounds()
     _, found, _ = search.nearest(points, bounds, np.sqrt(bounds) * SAFETY, are_members=True)
     np.testing.assert_array_equal(found, nearest(points, k)[0].ravel())
+    np.testing.assert_array_equal(spatial.nearest_among(points, k)[1], found)
+
+
+def campaign(count: int) -> np.ndarray:
+    """Rows that share birthday, time and spend, and differ by a few habits and much noise."""
+    random = np.random.default_rng(4)
+    points = random.poisson(random.gamma(1, 2, (count, 5)) @ random.random((5, 196)) ** 4) * 1.0
+    points[:, WIDE_FEATURES] = 2e9, 1.7e9, 0
+    return points
+
+
+def test_the_approximate_search_is_linear_on_a_campaign(spark, monkeypatch, record_property):
+    compared, nearest_among = spark.sparkContext.accumulator(0), spatial.nearest_among
+
+    def counting(points: np.ndarray, k: int):
+        compared.add(len(points) ** 2)
+        return nearest_among(points, k)
+
+    monkeypatch.setattr(spatial, "nearest_among", counting)
+    pairs_per_row = []
+    for count, least_recall in (4_000, 0.8), (16_000, 0.5):
+        points, compared.value = campaign(count), 0
+        rows = labelled_rows(spark, points, [0] * count)
+        found = frame(rebalancing.neighbours_by_target(rows, 5, trees=6))
+        assert len(found.drop_duplicates(["id", "neighbour"])) == 5 * count
+        pairs_per_row.append(compared.value / count)
+
+        fifth = np.array([np.sort(np.linalg.norm(points - row, axis=1))[5] for row in points[:200]])
+        found = found[found.id < 200]
+        recall = (found.distance <= fifth[found.id]).mean()
+        record_property(f"recall among {count} rows", recall)
+        assert recall >= least_recall
+    assert 0 < pairs_per_row[1] < 1.3 * pairs_per_row[0]
 
 
 @pytest.mark.parametrize("count, pairs", [(0, 0), (1, 0), (3, 6)])
 def test_few_points_get_all_the_others(spark, count, pairs):
     rows = labelled_rows(spark, random_features(count), [0] * count)
-    assert rebalancing.neighbours_by_target(rows, 5).count() == pairs
+    for trees in 0, 2:
+        assert rebalancing.neighbours_by_target(rows, 5, trees).count() == pairs
 
 
 def test_a_rare_label_zero_is_oversampled_between_its_rows(spark):

@@ -1,53 +1,68 @@
-"""An exact k-nearest-neighbour join that does not compare all pairs.
+"""Exact and approximate k-nearest-neighbour joins that do not compare all pairs.
 
-1. A sample cuts the feature space into cells of bounded size, and rows are shuffled to their cell.
+The exact search:
+
+1. Samples cut the feature space into cells of bounded size, and rows are shuffled to their cell.
+   Each cut takes whichever feature is widest at that place.
 2. A few nearby rows give each row an upper bound on the distance to its k-th neighbour.
 3. The row visits exactly those cells that this radius reaches, usually just its own.
 4. The cells' candidates, at most k from each, are ranked per row.
 
-Unscaled features are dominated by a few very wide ones, so radii are small next to cells and the
-work grows almost linearly with the rows.
+Its work grows almost linearly while a few wide features dominate, as unscaled epochs do. Where
+many features matter equally, every radius reaches most cells. The approximate search is linear on
+any data: it cuts random projections of the rows instead, several times over, and compares a row
+only with the bounded leaf that it falls into in each such tree (Dasgupta and Freund, 2008).
 """
 
+import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchercast.functions.values import draw_fraction
-from vouchercast.layout import positions
+from vouchercast.layout import SEED
 from vouchercast.operators.skew import join_lookup
-from vouchercast.operators.spatial import SAFETY, CellSearch, SpacePartition
+from vouchercast.operators.spatial import (
+    LEAF_ROWS,
+    SAFETY,
+    CellSearch,
+    SpacePartition,
+    nearest_in_leaves,
+)
 from vouchercast.runtime.arrow import gather_by, split_by, to_matrix
 from vouchercast.runtime.session import parallelism
 from vouchercast.runtime.workspace import materialise
 
-# Cells are cut along the features with the widest ranges. The choice affects only speed.
-CELL_AXES = positions(["birthday_epoch", "received_epoch", "total_price"])
+EXACT = 0
+PROJECTIONS = 16
 
 MIN_CELL_ROWS = 256
 MAX_CELL_ROWS = 50_000
 MIN_CELLS = 32
 SAMPLES_PER_CELL = 32
-# Bounds the collected sample, four doubles per row, and with it the map that tasks receive.
-MAX_SAMPLES = 4_000_000
+# One task cuts a cell into at most this many, which bounds the sample that it holds.
+MAX_FAN_OUT = 1_024
 # Larger groups of identical vectors are answered directly instead of being searched.
 MAX_TWINS = 64
 
+type Points = pa.Table | pa.RecordBatch
+
 
-def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, trees: int = EXACT) -> DataFrame:
     """Find each point's ``k`` nearest other points of its scope, by Euclidean distance.
 
     ``points`` is stored or checkpointed and has a ``scope`` (one of a few names), an orderable
     ``id`` that is unique in the scope, and ``features``. Returns ``scope``, ``id``, ``rank`` from
     1, ``neighbour`` (its id) and ``distance``. Equal distances go to the smaller id.
 
-    A positive ``slack`` skips places that could only improve a distance by less than the factor
-    ``1 + slack``, so no returned distance exceeds the exact one by more than that factor.
+    With a positive number of ``trees`` the search is approximate: every point still gets ``k``
+    neighbours at their true distances, but a nearer one may be missed. More trees miss fewer.
     """
     points = points.select("scope", "id", "features")
     twins = points.groupBy("scope", _fingerprint()).count()
@@ -58,32 +73,61 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFra
     )
     scopes = census.collect()
 
+    def search(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        numbers = list(range(1, trees + 1)) or [EXACT]
+        in_trees = rows.withColumn("tree", F.explode(F.lit(numbers)))
+        cell_map = _map_cells(in_trees, sizes, numbers, k)
+        return (_search_leaves if trees else _search_exactly)(in_trees, cell_map, k)
+
     if any(scope.most_twins > MAX_TWINS for scope in scopes):
         searched, settled = _settle_twins(points, k)
         sizes = {scope.scope: scope.leading_rows for scope in scopes}
-        candidates = _search(searched, sizes, k, slack).unionByName(settled)
+        candidates = search(searched, sizes).unionByName(settled)
     else:
-        candidates = _search(points, {scope.scope: scope.rows for scope in scopes}, k, slack)
+        candidates = search(points, {scope.scope: scope.rows for scope in scopes})
 
+    if trees:
+        candidates = candidates.repartition("scope", "id").distinct()
     rank = F.row_number().over(Window.partitionBy("scope", "id").orderBy("squared", "neighbour"))
     ranked = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("scope", "id", "rank", "neighbour", F.sqrt("squared").alias("distance"))
 
 
 class CellMap:
-    """Numbers the cells of all scopes and tells which of them a point reaches."""
+    """Numbers the cells of every scope and tree, and tells which of them a point reaches."""
 
-    def __init__(self, partitions: dict[str, SpacePartition]):
+    def __init__(self, partitions: dict[tuple[str, int], SpacePartition]):
         self._partitions = partitions
-        parts = [(scope, part) for scope, found in partitions.items() for part in found.parts()]
-        self._numbers = {part: number for number, part in enumerate(parts)}
-
-    def visits(self, scope: str, places: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return the row indices and cell numbers of all visits."""
-        reached = list(self._partitions[scope].reach(places, radii))
-        cells = [np.full(len(rows), self._numbers[scope, part]) for part, rows in reached]
+        self.cells = [(key, part) for key, found in partitions.items() for part in found.parts()]
+        self._numbers = {cell: number for number, cell in enumerate(self.cells)}
+
+    def visits(self, points: Points, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the row indices and cell numbers of all visits by points of one scope and tree."""
+        key = points["scope"][0].as_py(), points["tree"][0].as_py()
+        reached = list(self._partitions[key].reach(places(points), radii))
+        cells = [np.full(len(rows), self._numbers[key, part]) for part, rows in reached]
         return np.concatenate([rows for _, rows in reached]), np.concatenate(cells)
 
+    def with_home(self, points: DataFrame) -> DataFrame:
+        """Add the ``cell`` in which each point lies."""
+
+        def find_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, batch in split_by((part for _, part in split_by(batches, "scope")), "tree"):
+                rows, cells = self.visits(batch, np.zeros(len(batch)))
+                yield batch.append_column("cell", pa.array(cells[np.argsort(rows)], pa.int32()))
+
+        return points.mapInArrow(find_home, points.schema.toNullable().add("cell", "integer"))
+
+
+def places(points: Points) -> np.ndarray:
+    """The coordinates that the points' tree cuts: the features, or random projections of them."""
+    features, tree = to_matrix(points["features"]), points["tree"][0].as_py()
+    if tree == EXACT:
+        return features
+    directions = np.random.default_rng([SEED, tree]).normal(size=(PROJECTIONS, features.shape[1]))
+    # Unlike a matrix product, this sums each row alike wherever it stands in the batch.
+    return np.einsum("rf,pf->rp", features, directions)
+
 
 def _fingerprint() -> Column:
     """128 bits that stand for a feature vector."""
@@ -115,50 +159,61 @@ def _settle_twins(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     return known.where(~surplus).select(*points.columns), settled
 
 
-def _map_cells(placed: DataFrame, sizes: dict[str, int], k: int) -> CellMap:
-    """Cut each scope into cells, going by a repeatable sample of its places."""
-    rows = max(sum(sizes.values()), 1)
-    cell_rows = min(max(rows // MIN_CELLS, MIN_CELL_ROWS), MAX_CELL_ROWS)
-    rate = min(SAMPLES_PER_CELL / cell_rows, MAX_SAMPLES / rows)
-    sample = placed.where(draw_fraction("sample", "id") < rate).select("scope", "place").toArrow()
-    places = {
-        scope: to_matrix(table["place"])
-        for scope, table in gather_by(sample.sort_by("scope").to_batches(), "scope")
-    }
-    most = int(rate * cell_rows)
-    return CellMap(
-        {
-            scope: SpacePartition(places.get(scope, np.empty((0, 0))), most, least=k + 1)
-            for scope in sorted(sizes)
-        }
-    )
+def _map_cells(points: DataFrame, sizes: dict[str, int], trees: list[int], k: int) -> CellMap:
+    """Cut each scope and tree into cells, going by repeatable samples. Only cuts are collected."""
+    largest = max(sizes.values(), default=1)
+    smallest = MIN_CELL_ROWS if trees == [EXACT] else 2 * LEAF_ROWS
+    cell_rows = min(max(sum(sizes.values()) // MIN_CELLS, smallest), MAX_CELL_ROWS)
+    partitions = {key: SpacePartition(np.empty(0), 0, 0) for key in product(sorted(sizes), trees)}
+
+    def cut(sample: pa.Table) -> pa.Table:
+        finer = SpacePartition(places(sample), SAMPLES_PER_CELL, least=k + 1)
+        return pa.table({"cell": sample["cell"][:1], "cuts": [cloudpickle.dumps(finer)]})
+
+    for rounds_left in reversed(range(math.ceil(math.log(largest / cell_rows, MAX_FAN_OUT)))):
+        rate = SAMPLES_PER_CELL / (cell_rows * MAX_FAN_OUT**rounds_left)
+        so_far = CellMap(partitions)
+        sample = so_far.with_home(points.where(draw_fraction("sample", "tree", "id") < rate))
+        found = sample.groupBy("cell").applyInArrow(cut, "cell int, cuts binary").collect()
+        for cell, cuts in sorted(found):
+            key, part = so_far.cells[cell]
+            partitions[key].refine(part, cloudpickle.loads(cuts))
+    return CellMap(partitions)
 
 
-def _search(points: DataFrame, sizes: dict[str, int], k: int, slack: float) -> DataFrame:
+def _pair_schema(points: DataFrame) -> str:
+    id_type = points.schema["id"].dataType.simpleString()
+    return f"scope string, id {id_type}, neighbour {id_type}, squared double"
+
+
+def _search_leaves(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
+    """Return each point's best candidates from its leaf of every tree."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, members in gather_by(batches, "cell"):
+            features = to_matrix(members["features"])
+            for rows, found, squared in nearest_in_leaves(features, places(members), k):
+                pairs = members.select(["scope", "id"]).take(rows)
+                pairs = pairs.append_column("neighbour", members["id"].take(found))
+                yield from pairs.append_column("squared", [squared]).to_batches()
+
+    homes = cell_map.with_home(points).repartitionById(parallelism(points.sparkSession), "cell")
+    return homes.sortWithinPartitions("cell", "id").mapInArrow(answer, _pair_schema(points))
+
+
+def _search_exactly(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
     """Return each point's best candidates from every cell that it has to visit."""
-    # The last coordinate is far narrower than any radius. It is cut only where the others are all
-    # equal, and then spreads those rows over several cells that visit each other.
-    tie_breaker = draw_fraction("place", "features") * 1e-200
-    place = F.array(*(F.col("features")[axis] for axis in CELL_AXES), tie_breaker)
-    placed = points.withColumn("place", place)
-    cell_map = _map_cells(placed, sizes, k)
 
     def radii(bounds: np.ndarray) -> np.ndarray:
-        return np.sqrt(bounds) * SAFETY / (1 + slack)
-
-    def find_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for scope, batch in split_by(batches, "scope"):
-            rows, cells = cell_map.visits(scope, to_matrix(batch["place"]), np.zeros(len(batch)))
-            yield batch.append_column("cell", pa.array(cells[np.argsort(rows)]))
+        return np.sqrt(bounds) * SAFETY
 
     def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home, members in gather_by(batches, "cell"):
             bounds = CellSearch(to_matrix(members["features"]), k).bounds()
-            scope = members["scope"][0].as_py()
-            rows, cells = cell_map.visits(scope, to_matrix(members["place"]), radii(bounds))
+            rows, cells = cell_map.visits(members, radii(bounds))
             # A cell's members get an even queue number, and its visitors the odd one after it.
             queues = 2 * cells + (cells != home)
-            carried = members.drop_columns(["place", "cell"]).append_column("bound", [bounds])
+            carried = members.drop_columns(["tree", "cell"]).append_column("bound", [bounds])
             for start in range(0, len(rows), MAX_CELL_ROWS):
                 part = slice(start, start + MAX_CELL_ROWS)
                 visits = carried.take(rows[part]).append_column("queue", [queues[part]])
@@ -179,15 +234,14 @@ def _search(points: DataFrame, sizes: dict[str, int], k: int, slack: float) -> D
                 pairs = pairs.append_column("neighbour", members["id"].take(found))
                 yield pairs.append_column("squared", pa.array(squared))
 
-    id_type = points.schema["id"].dataType.simpleString()
-    point = f"scope string, id {id_type}, features array<double>"
+    point = points.drop("tree").schema.toNullable().toDDL()
     tasks = parallelism(points.sparkSession)
     return (
-        placed.mapInArrow(find_home, f"{point}, place array<double>, cell long")
-        .repartitionById(tasks, F.expr("int(cell)"))
+        cell_map.with_home(points)
+        .repartitionById(tasks, "cell")
         .sortWithinPartitions("cell")
         .mapInArrow(plan_visits, f"{point}, bound double, queue long")
         .repartitionById(tasks, F.expr("int(queue DIV 2)"))
         .sortWithinPartitions("queue", "id")
-        .mapInArrow(answer, f"scope string, id {id_type}, neighbour {id_type}, squared double")
+        .mapInArrow(answer, _pair_schema(points))
     )

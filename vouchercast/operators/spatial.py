@@ -1,10 +1,12 @@
-"""A k-d partition of space, and the neighbour search inside one of its cells."""
+"""A k-d partition of space, and the neighbour searches inside one of its cells."""
 
 from collections.abc import Iterator
+from typing import Self
 
 import numpy as np
 
 BLOCK_ROWS = 48
+LEAF_ROWS = 512
 PAIRS_PER_STEP = 4_096
 
 # Widens a search radius just enough that rounding cannot hide a tied neighbour.
@@ -29,6 +31,13 @@ class SpacePartition:
                 pending += [(self.size, inside[below]), (self.size + 1, inside[~below])]
                 self.size += 2
 
+    def refine(self, part: int, finer: Self) -> None:
+        """Divide an uncut part further, by the cuts of another partition."""
+        shift = self.size - 1
+        for inner, (axis, threshold, lower) in finer.cuts.items():
+            self.cuts[inner + shift if inner else part] = (axis, threshold, lower + shift)
+        self.size += finer.size - 1
+
     def parts(self) -> list[int]:
         """List the parts that were not cut any further."""
         return [part for part in range(self.size) if part not in self.cuts]
@@ -107,6 +116,40 @@ class CellSearch:
             yield some, np.square(gaps, out=gaps).sum(axis=2)
 
 
+def nearest_in_leaves(
+    members: np.ndarray, places: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut members into leaves by their ``places``, and search each leaf alone.
+
+    Yields member indices, the indices of their ``k`` nearest and the squared distances.
+    """
+    for _, leaf in SpacePartition(places, max(LEAF_ROWS, 2 * k + 2), least=k + 1).homes(places):
+        rows, found, squared = nearest_among(members[leaf], k)
+        yield leaf[rows], leaf[found], squared
+
+
+def nearest_among(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Search a few points exactly. Ties go to the earlier point.
+
+    A matrix product shortlists the pairs, allowing for its rounding; only those are subtracted.
+    """
+    centred = points - np.median(points, axis=0)
+    norms = np.square(centred).sum(axis=1)
+    both = norms[:, None] + norms
+    rough, error = both - 2 * centred @ centred.T, 1e-13 * both
+    last = min(k, len(points) - 1)
+    possible = rough - error <= np.partition(rough + error, last, axis=1)[:, [last]]
+    np.fill_diagonal(possible, False)
+    rows, found = np.nonzero(possible)
+    squared = np.empty(len(rows))
+    for start in range(0, len(rows), PAIRS_PER_STEP):
+        some = slice(start, start + PAIRS_PER_STEP)
+        squared[some] = np.square(points[rows[some]] - points[found[some]]).sum(axis=1)
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = np.lexsort((found, squared, rows))[ranks < k]
+    return rows[kept], found[kept], squared[kept]
+
+
 def _median_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
     """Cut the widest axis that can be cut, between the distinct values nearest to its median."""
     widths = np.ptp(points, axis=0)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from vouchercast.layout import LABELS, RARE_TARGETS, RECEIPT_KEY, TARGETS
 from vouchercast.operators import rebalancing, splits
 from vouchercast.operators.features import by_target
-from vouchercast.operators.neighbours import nearest_neighbours
+from vouchercast.operators.neighbours import EXACT, nearest_neighbours
 from vouchercast.plans.model_inputs import rebalanced_training_rows, split_examples
 from vouchercast.queries.common import open_tables, training_rows
 
-# The approximate searches may return neighbours up to half as far again as the exact ones.
-SLACK = 0.5
+# How many random-projection trees the approximate searches use.
+TREES = 3
 
 _NEIGHBOUR_KEY = [
     "neighbour.userid AS neighbour_userid",
@@ -42,18 +42,18 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.select("target", *splits.key_columns(), "label", "fold")
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, slack: float = 0.0) -> DataFrame:
+def minority_neighbours(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataFrame:
     """Find the five nearest minority receipts of each minority receipt of the rare targets."""
     minority, _ = rebalancing.minority_rows(by_target(_receipts(spark, data_dir), RARE_TARGETS))
-    found = rebalancing.neighbours_by_target(minority, rebalancing.NEIGHBOURS, slack)
+    found = rebalancing.neighbours_by_target(minority, rebalancing.NEIGHBOURS, trees)
     return found.selectExpr(
         "target", *splits.key_columns(), "rank AS neighbour_rank", *_NEIGHBOUR_KEY, "distance"
     )
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly the nearest minority receipts, visiting fewer cells and blocks."""
-    return minority_neighbours(spark, data_dir, SLACK)
+    """Find nearly the nearest minority receipts, at linear cost on any data."""
+    return minority_neighbours(spark, data_dir, TREES)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,13 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tomek_clean(spark: SparkSession, data_dir: str, slack: float = 0.0) -> DataFrame:
+def tomek_clean(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataFrame:
     """Flag the receipts that are each other's nearest neighbour and differ in a rare target.
 
     Neighbours do not depend on labels, so one search serves both targets.
     """
     receipts = _receipts(spark, data_dir)
-    nearest = nearest_neighbours(receipts.withColumn("scope", F.lit("all")), 1, slack)
+    nearest = nearest_neighbours(receipts.withColumn("scope", F.lit("all")), 1, trees)
     pairs = by_target(receipts.select("id", *LABELS).join(nearest, "id", "left"), RARE_TARGETS)
     return pairs.select(
         "target",
@@ -82,8 +82,8 @@ def tomek_clean(spark: SparkSession, data_dir: str, slack: float = 0.0) -> DataF
 
 
 def approx_tomek_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag mutual neighbours of opposite labels, visiting fewer cells and blocks."""
-    return tomek_clean(spark, data_dir, SLACK)
+    """Flag mutual neighbours of opposite labels, at linear cost on any data."""
+    return tomek_clean(spark, data_dir, TREES)
 
 
 def rebalance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
