@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from vouchercast.operators import audits, orders
+from vouchercast.operators import audits, orders, skew
 from vouchercast.operators.features import Lookups, receipt_features
+from vouchercast.plans.prediction import Labeller
+from vouchercast.sources.stores import LagStore
 from vouchercast.sources.tables import all_receipts
 
 UNSCALABLE = ["CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python", "MapInArrow"]
@@ -46,3 +48,35 @@ def test_the_logs_are_read_once_with_pruned_columns_and_joined_once(explain):
     assert "LessThanOrEqual(lag_days,30)" in scan
     assert "voucher_code_used" not in plan
     assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 6
+
+
+def leaves(plan, above: tuple[str, ...] = ()):
+    """Yield the text of each scan in a physical plan, with that of the steps above it."""
+    children = plan.children()
+    if children.isEmpty():
+        yield plan.toString(), above
+    for number in range(children.size()):
+        yield from leaves(children.apply(number), (plan.simpleString(10), *above))
+
+
+def test_a_batch_narrows_every_lookup_before_it_is_shuffled(tables, folder, explain, capsys):
+    store = LagStore(folder)
+    store.rebuild(tables["view_logs"])
+    batch = tables["scoring_receipts"].where("voucher_received_date = '2024-03-01'")
+    features = receipt_features(batch, Labeller.of(tables, store, []).lookups.for_batch(batch))
+    features.explain("formatted")
+    assert "GreaterThanOrEqual(anchor_date,2024-03-01)" in capsys.readouterr().out
+
+    scans = list(leaves(features._jdf.queryExecution().executedPlan().executedPlan()))
+    for column in "active_0#", "birthday#", "total_price#", "view_shop#":
+        (above,) = [steps for scan, steps in scans if column in scan]
+        first = next(step for step in above if re.search("Join|Exchange|Aggregate", step))
+        assert "BroadcastHashJoin" in first and "LeftSemi" in first
+
+
+def test_rows_with_few_copies_are_expanded_in_place(spark):
+    counted = spark.range(4).selectExpr("id", "id + 1 AS copies")
+    plan = skew.expand_copies(counted, ["id"])._jdf.queryExecution().executedPlan().executedPlan()
+    large, small = (" ".join(steps) for _, steps in leaves(plan))
+    assert "Exchange" in large and f">= {skew.COPIES_PER_CHUNK}" in large
+    assert "Exchange" not in small

@@ -48,7 +48,7 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, facts, monkeypatch, capsys)
 
 def test_copies_survive_counting_and_are_expanded_by_several_tasks(facts, monkeypatch):
     monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 16)
-    expanded = skew.expand_copies(skew.count_copies(facts, ["key"]), ["key"])
+    expanded = skew.expand_copies(skew.count_copies(facts, ["key"]).repartition(8), ["key"])
     assert_same_rows(expanded.drop("copy_no"), facts)
     assert expanded.distinct().count() == 3_000
     assert busiest_partition(expanded) < 600

@@ -5,14 +5,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support.samples import table_of
-from vouchercast.operators import events
+from tests.support.samples import counted_rows, random_features, table_of
+from vouchercast.operators import events, skew
 from vouchercast.plans.feature_build import build_scoring_table, pivot_with_saved_vocabulary
+from vouchercast.plans.model_inputs import ModelInputs
 from vouchercast.plans.outputs import Outputs
 from vouchercast.runtime.frames import small_table
 from vouchercast.sources import ledger
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.stores import LagStore, OrderTotalsStore
+from vouchercast.sources.tables import write_table
 
 
 def pairs(spark, **values):
@@ -40,6 +42,28 @@ def test_upserts_replace_by_key_and_survive_compaction(spark, folder, monkeypatc
     assert dict(first.collect()) == {"a": 1, "b": 2}
 
 
+def test_appended_folders_are_merged_by_generation(spark, folder, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_FOLDERS", 2)
+    writer, reader = LedgerTable(folder), LedgerTable(folder)
+    for part in range(5):
+        assert writer.deliver("stream", pairs(spark, a=part), part)
+        assert reader.has_delivery("stream", part)
+    assert sorted(row.value for row in reader.read().collect()) == [0, 1, 2, 3, 4]
+    assert len(folder.glob("data/*")) - len(reader.unused_folders()) == 2
+
+
+def test_a_stopped_table_write_can_be_repeated(spark, folder):
+    failing = spark.range(8).selectExpr("if(id = 7, raise_error('executor lost'), id) AS id")
+    with pytest.raises(Exception, match="executor lost"):
+        write_table(failing, folder / "table")
+    assert write_table(spark.range(8), folder / "table").count() == 8
+
+
+def test_model_inputs_can_be_written_twice(spark, folder):
+    inputs = ModelInputs.prepare(counted_rows(spark, random_features(8), [0, 1] * 4), ["repur90"])
+    assert inputs.write(folder).count() == inputs.write(folder).count() == 8
+
+
 def test_a_failed_delivery_leaves_the_table_as_it_was(spark, folder):
     table = LedgerTable(folder, ["key"])
     table.replace(pairs(spark, a=1))
@@ -86,8 +110,12 @@ def test_scoring_needs_the_lag_store(tables, folder):
         build_scoring_table(tables, Outputs(folder))
 
 
-@pytest.mark.parametrize("most_sums", [1, 64], ids=["sparse", "dense"])
-def test_a_saved_vocabulary_keeps_its_columns(spark, folder, monkeypatch, most_sums):
+@pytest.mark.parametrize(
+    "most_sums, most_bytes", [(1, 999), (64, 999), (64, 0)], ids=["sparse", "dense", "salted"]
+)
+def test_a_saved_vocabulary_keeps_its_columns(spark, folder, monkeypatch, most_sums, most_bytes):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
+    monkeypatch.setattr(events, "MAX_VOCABULARY_BYTES", most_bytes)
     monkeypatch.setattr(events, "MAX_PIVOT_SUMS", most_sums)
     discovered = pivot_with_saved_vocabulary(logs(spark, "c", "b", "b"), folder)
     assert discovered.first().counts == [400, 200]

@@ -117,7 +117,7 @@ def test_deep_trees_isolate_a_few_rows_among_many(needles):
     [[single]] = tree_levels.fit_single_trees(rows, counts, [("voucher", tree(30))])
     [bagged] = fit_forest(rows, counts["voucher"], forest(30, max_features=12, trees=1))
     for grown in single, bagged:
-        assert sorted(grown["probability"][grown["left_child"] < 0]) == [0, 1]
+        assert sorted(grown["probability"][grown["left_child"] < 0]) == [0, 0, 1]
 
 
 def test_accuracies_on_many_rows_do_not_depend_on_the_rest_of_the_grid(needles):

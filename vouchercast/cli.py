@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from vouchercast.layout import TARGETS
 from vouchercast.models.neural import QUICK_RECIPES, RECIPES
-from vouchercast.operators.features import Lookups
 from vouchercast.plans.feature_build import LiveFeatureTable, build_training_features
 from vouchercast.plans.ingest import ingest_exports, ingest_lag_logs, validate_inputs
 from vouchercast.plans.model_inputs import ModelInputs
@@ -57,7 +56,7 @@ class Commands:
     def train(self) -> None:
         """Tune, train, test and save models from the training feature table."""
         options = self.options
-        inputs = ModelInputs.from_table(self.outputs.training_table, options.targets, options.slack)
+        inputs = ModelInputs.from_table(self.outputs.training_table, options.targets, options.trees)
         models, (grid, recipes) = self.outputs.models(options.model_set), self._effort()
         if options.only != "neural":
             _show(train_classic(inputs, models, grid))
@@ -72,7 +71,7 @@ class Commands:
             self._pretrained(),
             self.options.model_set,
             self.options.by_promotion,
-            self.options.earlier_orders,
+            self.options.earlier_orders or None,
         )
 
     def run(self) -> None:
@@ -151,8 +150,8 @@ class Commands:
     def _labeller(self) -> Labeller:
         if model_tables := self._pretrained():
             return Labeller.pretrained(self.tables, model_tables=model_tables)
-        lookups = Lookups.of(self.tables, self.outputs.lag_store.read())
-        return Labeller(lookups.materialised(), self.outputs.models(self.options.model_set).load())
+        models = self.outputs.models(self.options.model_set).load()
+        return Labeller.of(self.tables, self.outputs.lag_store, models)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -186,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--only", choices=["classic", "neural"], help="train just these families")
     option("--targets", nargs="+", choices=TARGETS, default=TARGETS)
     option("--model-set", default=TRAINED, help="name to save the models under")
-    option("--slack", type=float, default=0.0, help="above 0, approximate the neighbour searches")
+    option("--neighbour-trees", dest="trees", type=int, default=0, help="above 0, approximate")
 
     option = command(Commands.predict, scores=True)
     option("--by-promotion", action="store_true", help="attach labels by user and promotion")

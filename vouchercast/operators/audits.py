@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vouchercast.functions.dates import readable_date, receipt_date
 from vouchercast.functions.values import total
 from vouchercast.layout import ANCHOR, EVENTS, FEATURES, LABEL_OF, RECEIPT_KEY
-from vouchercast.operators.events import ALL_LAGS_MASK, all_lags, lag_masks
+from vouchercast.operators.events import ALL_LAGS_MASK, all_lags, anchored, lag_masks
 from vouchercast.operators.ordering import aggregate_preceding, range_slices
 from vouchercast.operators.orders import with_outcomes
 from vouchercast.operators.skew import HotKeys, count_copies
@@ -36,7 +36,7 @@ def receipt_attrition(receipts: DataFrame, tables: Tables) -> DataFrame:
     rows = rows.join(known("voucher_mechanics", promotion, "has_terms"), promotion, "left")
     rows = rows.join(known("receipt_activity", RECEIPT_KEY, "has_activity"), RECEIPT_KEY, "left")
     rows = hot_users.join(rows, known("user_profiles", user, "has_profile"), user, "left")
-    rows = hot_users.join(rows, lag_masks(tables["view_logs"]), ANCHOR, "left")
+    rows = hot_users.join(rows, lag_masks(anchored(tables["view_logs"])), ANCHOR, "left")
     outcome = F.expr(
         f"""CASE
             WHEN has_profile IS NULL THEN 'no_profile'
@@ -57,7 +57,7 @@ def lag_log_gaps(receipts: DataFrame, logs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("receipts"))
         .dropna(subset=ANCHOR)
     )
-    masked = anchors.join(lag_masks(logs), ANCHOR, "left").fillna(0, ["lag_mask"])
+    masked = anchors.join(lag_masks(anchored(logs)), ANCHOR, "left").fillna(0, ["lag_mask"])
     missing = F.filter(all_lags(), lambda lag: F.getbit("lag_mask", lag) == 0)
     incomplete = masked.where(F.col("lag_mask") != ALL_LAGS_MASK)
     return incomplete.select(*ANCHOR, missing.alias("missing_lags"), "receipts")

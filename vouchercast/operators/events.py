@@ -11,10 +11,14 @@ from vouchercast.functions.dates import readable_date
 from vouchercast.functions.values import total
 from vouchercast.layout import ANCHOR, EVENTS, LAG_KEY, LAGS
 from vouchercast.operators.ordering import aggregate_preceding, range_slices
+from vouchercast.operators.skew import join_lookup
+from vouchercast.runtime.workspace import materialise
 
 ALL_LAGS_MASK = 2 ** len(LAGS) - 1
 
-# Up to this many event names are broadcast and pivoted with one sum each, which saves a shuffle.
+# A vocabulary of up to this size is broadcast.
+MAX_VOCABULARY_BYTES = 32 << 20
+# Up to this many event names are pivoted with one sum each, which saves a shuffle.
 MAX_PIVOT_SUMS = 64
 
 
@@ -42,10 +46,10 @@ def lag_sums(logs: DataFrame) -> DataFrame:
     return anchored(logs).groupBy(*LAG_KEY).agg(*sums)
 
 
-def lag_masks(logs: DataFrame) -> DataFrame:
-    """Give each anchor a ``lag_mask`` whose bit ``n`` says that lag ``n`` has a row."""
+def lag_masks(rows: DataFrame) -> DataFrame:
+    """Give each anchor of :func:`anchored` rows a ``lag_mask``, whose bit ``n`` is lag ``n``."""
     bit = F.expr("shiftleft(1, lag_days)")
-    return anchored(logs).groupBy(*ANCHOR).agg(F.bit_or(bit).alias("lag_mask"))
+    return rows.groupBy(*ANCHOR).agg(F.bit_or(bit).alias("lag_mask"))
 
 
 def anchor_histories(sums: DataFrame) -> DataFrame:
@@ -101,31 +105,40 @@ def shared_vocabulary(logs: DataFrame) -> DataFrame:
 
 def pivot_events(logs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Sum the events of each anchor and lag into ``counts``, one entry per vocabulary name."""
-    width = vocabulary.count()
-    if not 0 < width <= MAX_PIVOT_SUMS:
-        return _pivot_sparsely(logs, vocabulary, width)
+    width, name_bytes = vocabulary.agg(F.count("*"), total("octet_length(event_name)")).first()
+    is_small = name_bytes + 32 * width <= MAX_VOCABULARY_BYTES
+    if not (is_small and 0 < width <= MAX_PIVOT_SUMS):
+        return _pivot_sparsely(logs, vocabulary, width, is_small)
     placed = anchored(logs).join(F.broadcast(vocabulary), "event_name", "left")
     sums = [total("event_count", where=f"position = {position}") for position in range(width)]
     return placed.groupBy(*LAG_KEY).agg(F.array(*sums).alias("counts"))
 
 
-def _pivot_sparsely(logs: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
-    """Shuffle only the names that occur, and fill in the zeros last."""
-    sums = (
-        anchored(logs)
-        .groupBy(*LAG_KEY, "event_name")
-        .agg(F.sum("event_count").alias("events"))
-        .join(vocabulary, "event_name", "left")
-    )
+def _pivot_sparsely(
+    logs: DataFrame, vocabulary: DataFrame, width: int, is_small: bool
+) -> DataFrame:
+    """Shuffle only the names that occur, and fill in the zeros last.
+
+    A few names hold nearly all rows, so a vocabulary that is too large to broadcast is salted.
+    """
+    sums = anchored(logs).groupBy(*LAG_KEY, "event_name").agg(total("event_count").alias("events"))
+    if is_small:
+        placed = sums.join(F.broadcast(vocabulary), "event_name", "left")
+    else:
+        placed = join_lookup(materialise(sums), vocabulary, ["event_name"], "left")
     entry = F.when(F.col("position").isNotNull(), F.struct("position", "events"))
-    sparse = sums.groupBy(*LAG_KEY).agg(F.collect_list(entry).alias("entries"))
+    sparse = placed.groupBy(*LAG_KEY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+    def zeros_before(position: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("entries", index - 1)["position"], F.lit(-1))
+        return F.array_repeat(F.lit(0).cast("long"), position - previous - 1)
 
-    def count_at(zero: Column, position: Column) -> Column:
-        found = F.array_position(F.col("entries.position"), position).cast("int")
-        return F.coalesce(F.get(F.col("entries"), found - 1)["events"], zero)
+    def up_to(entry: Column, index: Column) -> Column:
+        return F.concat(zeros_before(entry["position"], index), F.array(entry["events"]))
 
-    zeros = F.array_repeat(F.lit(0).cast("long"), vocabulary.count())
-    return sparse.select(*LAG_KEY, F.transform(zeros, count_at).alias("counts"))
+    last_zeros = zeros_before(F.lit(width), F.size("entries"))
+    counts = F.concat(F.flatten(F.transform("entries", up_to)), last_zeros)
+    return sparse.select(*LAG_KEY, counts.alias("counts"))
 
 
 def cut_lag_logs(events: DataFrame, anchor_event: str) -> DataFrame:

@@ -31,10 +31,12 @@ from vouchercast.layout import (
 from vouchercast.operators import events
 from vouchercast.operators.orders import MEASURES, order_totals, totals_at_receipt
 from vouchercast.operators.skew import HotKeys, count_copies, expand_copies
-from vouchercast.runtime.session import concurrently, together
-from vouchercast.runtime.workspace import materialise
+from vouchercast.runtime.session import together
 from vouchercast.sources.tables import Tables
 
+# The user ids of a batch of up to this many receipts are broadcast.
+MAX_BATCH_ROWS = 2_000_000
+
 _SPEND = ["total_price", "promotion_orders"]
 
 
@@ -63,10 +65,28 @@ class Lookups:
             )
         )
 
-    def materialised(self) -> Self:
-        """Compute the two aggregates once, for jobs that join many batches of receipts."""
-        lag_sums, totals = concurrently(materialise, [self.lag_sums, self.totals])
-        return replace(self, lag_sums=lag_sums, totals=totals)
+    def for_batch(self, receipts: DataFrame) -> Self:
+        """Keep only what a batch of receipts can match, ahead of any aggregate or shuffle.
+
+        The batch's range of dates and times reaches the scans. Its users are broadcast if they are
+        few; a larger batch is joined like a whole table.
+        """
+        day, time = receipt_date(), F.col("voucher_received_time")
+        ends = F.min(day).cast("string"), F.max(day).cast("string"), F.min(time), F.max(time)
+        count, *days, earliest, latest = receipts.agg(F.count("*"), *ends).first()
+        users = F.broadcast(receipts.select("userid"))
+
+        def of_users(rows: DataFrame) -> DataFrame:
+            return rows.join(users, "userid", "left_semi") if count <= MAX_BATCH_ROWS else rows
+
+        in_dates = F.col("anchor_date").between(*(F.lit(end).cast("date") for end in days))
+        return replace(
+            self,
+            profiles=of_users(self.profiles),
+            activity=of_users(self.activity.where(time.between(earliest, latest))),
+            lag_sums=of_users(self.lag_sums.where(in_dates)),
+            totals=of_users(self.totals),
+        )
 
 
 def with_epochs(profiles: DataFrame) -> DataFrame:

@@ -72,13 +72,17 @@ def count_copies(rows: DataFrame, key: list[str]) -> DataFrame:
 def expand_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 0 in ``copy_no``.
 
-    A large group is first cut into chunks, which different tasks then expand.
+    A large group is first cut into chunks, which different tasks then expand. Other rows stay
+    where they are, except in a stream, whose state must not be read twice.
     """
     last = F.col("copies") - 1
     first = F.col("_first")
     starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_first", F.explode(starts))
+    moves = F.lit(True) if rows.isStreaming else last >= COPIES_PER_CHUNK
+    chunks = rows.where(moves).withColumn("_first", F.explode(starts))
     chunks = chunks.repartition(parallelism(rows.sparkSession), *key, first)
+    if not rows.isStreaming:
+        chunks = chunks.unionByName(rows.where(~moves).withColumn("_first", F.lit(0)))
     numbers = F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, last))
     return chunks.withColumn("copy_no", F.explode(numbers)).drop("_first", "copies")
 

@@ -27,13 +27,13 @@ def build_training_table(tables: Tables, outputs: Outputs, earlier_orders: bool
     With ``earlier_orders``, spend counts only the orders placed before each receipt.
     """
     counted = _features(tables["training_receipts"], tables, outputs, earlier_orders)
-    write_feature_table(counted, outputs.training_table)
+    write_feature_table(counted, outputs.training_table, earlier_orders)
 
 
 def build_scoring_table(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
     """Overwrite the unlabelled feature table, by the same rules as the labelled one."""
     counted = _features(tables["scoring_receipts"], tables, outputs, earlier_orders)
-    write_feature_table(counted, outputs.scoring_table)
+    write_feature_table(counted, outputs.scoring_table, earlier_orders)
 
 
 def build_training_features(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
@@ -87,13 +87,15 @@ class LiveFeatureTable:
 
     def _features(self, receipts: DataFrame) -> DataFrame:
         stored = self._outputs.lag_store.read_for(receipts), self._outputs.order_totals.read()
-        counted = receipt_features(receipts, Lookups.of(self._tables, *stored))
+        counted = receipt_features(receipts, Lookups.of(self._tables, *stored).for_batch(receipts))
         return counted.select(*RECEIPT_KEY, "features")
 
 
 def _features(
     receipts: DataFrame, tables: Tables, outputs: Outputs, earlier_orders: bool
 ) -> DataFrame:
+    # Four steps read the receipts, and an export should be parsed only once.
+    receipts = materialise(receipts)
     lookups = Lookups.of(tables, outputs.lag_store.read_for(receipts))
     counted = receipt_features(receipts, lookups)
     if earlier_orders:

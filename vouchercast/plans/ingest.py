@@ -1,6 +1,7 @@
 """Load CSV exports into typed tables, and check the inputs before anything is built from them.
 
-Quarantines gain one ``run=`` folder per run. Typed tables are never replaced.
+Quarantines gain one ``run=`` folder per run. Typed tables are never replaced: a run skips those
+that are finished, so one that stopped half-way can be repeated.
 """
 
 from collections.abc import Mapping
@@ -19,7 +20,7 @@ from vouchercast.operators.validation import (
 )
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import small_table, union_all
-from vouchercast.runtime.session import concurrently, together
+from vouchercast.runtime.session import concurrently
 from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.csv_files import MALFORMED_LINE, SOURCE_FILE, CsvExports
 from vouchercast.sources.schemas import EXPORTED_TABLES
@@ -35,12 +36,15 @@ def ingest_exports(
     """
 
     def ingest(table: str) -> DataFrame:
+        stored = tables / f"{table}.parquet"
+        if stored.exists():
+            return stored.spark.read.parquet(stored.path)
         lines = materialise(exports.read(table, lenient=True))
         fits = F.isnull(MALFORMED_LINE)
         malformed = lines.where(~fits).select(SOURCE_FILE, MALFORMED_LINE)
         write_table(malformed, (quarantine / table).new_run())
         typed = lines.where(fits).drop(SOURCE_FILE, MALFORMED_LINE)
-        return write_table(typed, tables / f"{table}.parquet")
+        return write_table(typed, stored)
 
     return dict(zip(EXPORTED_TABLES, concurrently(ingest, EXPORTED_TABLES)))
 
@@ -50,6 +54,8 @@ def ingest_lag_logs(exports: CsvExports, table: Location, quarantine: Location)
 
     Lines that are malformed or lack a user or a readable date go to the quarantine, with a reason.
     """
+    if table.exists():
+        return table.spark.read.parquet(table.path)
     day = readable_date(F.col("activity_date"))
     reason = (
         F.when(F.isnotnull(MALFORMED_LINE), "malformed")
@@ -66,11 +72,8 @@ def ingest_lag_logs(exports: CsvExports, table: Location, quarantine: Location)
         "event_name",
         "event_count",
     )
-    rejected = lines.where("reason IS NOT NULL").drop("day")
-    stored, _ = together(
-        lambda: write_table(accepted, table), lambda: write_table(rejected, quarantine.new_run())
-    )
-    return stored
+    write_table(lines.where("reason IS NOT NULL").drop("day"), quarantine.new_run())
+    return write_table(accepted, table)
 
 
 def validate_inputs(tables: Tables, quarantine: Location) -> DataFrame:

@@ -1,6 +1,6 @@
 """Split, rebalance, scale and reduce the training features, once for all model families."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from vouchercast.layout import LABELS, RARE_TARGETS, RECEIPT_KEY, TARGETS
 from vouchercast.operators.features import by_target
+from vouchercast.operators.neighbours import EXACT
 from vouchercast.operators.preparation import Preparation, fit_preparations, with_compact_inputs
 from vouchercast.operators.rebalancing import rebalance
 from vouchercast.operators.splits import IS_SYNTHETIC, as_examples, holdout, key_columns
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import small_table, union_all
 from vouchercast.runtime.workspace import materialise
-from vouchercast.sources.feature_tables import read_counted_features
-from vouchercast.sources.tables import write_table
+from vouchercast.sources.feature_tables import counts_earlier_orders, read_counted_features
+from vouchercast.sources.ledger import LedgerTable
 
 
 def split_examples(counted: DataFrame) -> DataFrame:
@@ -26,13 +27,13 @@ def split_examples(counted: DataFrame) -> DataFrame:
 
 
 def rebalanced_training_rows(
-    examples: DataFrame, targets: list[str] = TARGETS, slack: float = 0.0
+    examples: DataFrame, targets: list[str] = TARGETS, trees: int = EXACT
 ) -> DataFrame:
     """Give the training half once per target, rebalanced for the rare ones, with ``removed``."""
     half = examples.where("split = 'train'").drop("split")
     rare = [target for target in targets if target in RARE_TARGETS]
     common = [target for target in targets if target not in RARE_TARGETS]
-    parts = [materialise(rebalance(by_target(half, rare), slack))] if rare else []
+    parts = [materialise(rebalance(by_target(half, rare), trees))] if rare else []
     if common:
         parts.append(by_target(half, common).withColumn("removed", F.lit(False)))
     return union_all(parts)
@@ -51,12 +52,13 @@ class ModelInputs:
     examples: DataFrame
     training: DataFrame
     preparations: dict[str, Preparation]
+    earlier_orders: bool = False
 
     @classmethod
-    def prepare(cls, counted: DataFrame, targets: list[str] = TARGETS, slack: float = 0.0) -> Self:
-        """Prepare checkpointed, counted feature rows. ``slack`` loosens the neighbour searches."""
+    def prepare(cls, counted: DataFrame, targets: list[str] = TARGETS, trees: int = EXACT) -> Self:
+        """Prepare checkpointed, counted feature rows. ``trees`` approximate the neighbours."""
         examples = split_examples(counted)
-        flagged = rebalanced_training_rows(examples, targets, slack)
+        flagged = rebalanced_training_rows(examples, targets, trees)
         training = flagged.where("NOT removed").drop("removed")
         preparations = fit_preparations(training, "target")
         if missing := [target for target in targets if target not in preparations]:
@@ -64,9 +66,10 @@ class ModelInputs:
         return cls(targets, counted, examples, training, preparations)
 
     @classmethod
-    def from_table(cls, table: Location, targets: list[str] = TARGETS, slack: float = 0.0) -> Self:
+    def from_table(cls, table: Location, targets: list[str] = TARGETS, trees: int = EXACT) -> Self:
         """Prepare the rows of a stored training feature table."""
-        return cls.prepare(materialise(read_counted_features(table)), targets, slack)
+        inputs = cls.prepare(materialise(read_counted_features(table)), targets, trees)
+        return replace(inputs, earlier_orders=counts_earlier_orders(table))
 
     @property
     def test(self) -> DataFrame:
@@ -74,7 +77,7 @@ class ModelInputs:
         return self.examples.where("split = 'test'")
 
     def write(self, folder: Location) -> DataFrame:
-        """Overwrite ``rows``, by target and split, and ``preparations``; return the stored rows."""
+        """Publish new ``rows``, by target and split, and ``preparations``; return the rows."""
         both = self.training.withColumn("split", F.lit("train")).unionByName(
             by_target(self.test, self.targets)
         )
@@ -85,5 +88,7 @@ class ModelInputs:
         columns = ", ".join(f"{name} array<double>" for name in fitted[self.targets[0]])
         flat = [(target, *map(np.ravel, arrays.values())) for target, arrays in fitted.items()]
         preparations = small_table(folder.spark, flat, f"target string, {columns}")
-        write_table(preparations, folder / "preparations")
-        return write_table(rows, folder / "rows", partition_by=["target", "split"])
+        LedgerTable(folder / "preparations").replace(preparations)
+        table = LedgerTable(folder / "rows", partition_by=["target", "split"])
+        table.replace(rows)
+        return table.read().select(*rows.columns)

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.layout import LABELS, RECEIPT_KEY, TARGETS
+from vouchercast.layout import EARLIER_ORDERS, LABELS, RECEIPT_KEY, TARGETS
 from vouchercast.models.candidates import Candidate
 from vouchercast.models.mllib import fit_with_mllib
 from vouchercast.models.model import Model, Parts
@@ -161,7 +161,7 @@ def _fit_networks(inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recip
 
 
 def _stamped(models: list[Model], inputs: ModelInputs) -> list[Model]:
-    stamp = {"trained_on": fingerprint(inputs.counted)}
+    stamp = {"trained_on": fingerprint(inputs.counted), EARLIER_ORDERS: inputs.earlier_orders}
     return [replace(model, settings=model.settings | stamp) for model in models]
 
 

@@ -74,14 +74,23 @@ class Location:
 
     def publish_bytes(self, content: bytes) -> None:
         """Create a file that appears complete or not at all. It must not exist yet."""
-        files, path = self._hadoop()
-        _, draft = (self.parent / f".draft-{uuid.uuid4().hex}")._hadoop()
-        stream = files.create(draft, False)
+        draft = self.draft()
+        files, path = draft._hadoop()
+        stream = files.create(path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if files.exists(path) or not files.rename(draft, path):
+        self.publish(draft)
+
+    def draft(self) -> Self:
+        """Name a hidden sibling to be written first, and then given to :meth:`publish`."""
+        return self.parent / f".draft-{uuid.uuid4().hex}"
+
+    def publish(self, draft: Self) -> None:
+        """Give a finished draft this name, which must not exist yet."""
+        files, path = self._hadoop()
+        if files.exists(path) or not files.rename(draft._hadoop()[1], path):
             raise FileExistsError(f"{self.path} already exists; is another job writing here?")
 
     def read_json(self) -> Any:

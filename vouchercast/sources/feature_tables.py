@@ -2,20 +2,30 @@
 
 from pyspark.sql import DataFrame
 
-from vouchercast.layout import FEATURES, LABELS, RECEIPT_KEY
+from vouchercast.layout import EARLIER_ORDERS, FEATURES, LABELS, RECEIPT_KEY
 from vouchercast.operators.features import with_repeats
 from vouchercast.operators.skew import count_copies
 from vouchercast.runtime.folders import Location
 
 
-def write_feature_table(counted: DataFrame, table: Location) -> None:
-    """Overwrite the table with counted feature rows, keeping their key and any labels."""
+def write_feature_table(counted: DataFrame, table: Location, earlier_orders: bool = False) -> None:
+    """Overwrite the table with counted feature rows, keeping their key and any labels.
+
+    The spend column's metadata records whether it counts only the orders before each receipt.
+    """
     labels = [name for name in LABELS if name in counted.columns]
     named = [f"features[{position}] AS {name}" for position, name in enumerate(FEATURES)]
     wide = with_repeats(counted).selectExpr(*RECEIPT_KEY, *labels, "registration_epoch", *named)
+    wide = wide.withMetadata("total_price", {EARLIER_ORDERS: earlier_orders})
     wide.write.parquet(table.path, mode="overwrite")
 
 
+def counts_earlier_orders(table: Location) -> bool:
+    """Tell whether the table's spend counts only the orders before each receipt."""
+    spend = table.spark.read.parquet(table.path).schema["total_price"]
+    return spend.metadata.get(EARLIER_ORDERS, False)
+
+
 def read_feature_rows(table: Location) -> DataFrame:
     """Read the table's rows, with the named features gathered into the ``features`` array."""
     wide = table.spark.read.parquet(table.path)

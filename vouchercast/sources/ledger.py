@@ -17,8 +17,10 @@ from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import union_all
 from vouchercast.runtime.workspace import materialise
 
-# A keyed table is rewritten in one piece once this many folders make it up.
+# A keyed table is rewritten in one piece once this many folders make it up. Any other table merges
+# this many folders of one generation, so a row is rewritten only a logarithmic number of times.
 MAX_FOLDERS = 12
+_MERGED = "-merged"
 
 
 class LedgerTable:
@@ -39,6 +41,7 @@ class LedgerTable:
         self.folder = folder
         self.key = list(key)
         self._cluster_by, self._partition_by = cluster_by, list(partition_by)
+        self._seen_version = 0
 
     def exists(self) -> bool:
         """Tell whether any write has been completed."""
@@ -57,12 +60,10 @@ class LedgerTable:
         entry = self._latest()
         if not entry["version"]:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        reader = self.folder.spark.read.schema(StructType.fromJson(entry["schema"]))
-        paths = [(self.folder / "data" / name).path for name in entry["folders"]]
-        if len(paths) == 1 or not self.key:
-            return reader.parquet(*paths)
+        if len(entry["folders"]) == 1 or not self.key:
+            return self._read_folders(entry, entry["folders"])
 
-        base, *changes = (reader.parquet(path) for path in paths)
+        base, *changes = (self._read_folders(entry, [name]) for name in entry["folders"])
         stacked = union_all(rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(changes))
         others = [name for name in base.columns if name not in self.key]
         values = [f"min_by({name}, _age) AS {name}" for name in others]
@@ -94,6 +95,10 @@ class LedgerTable:
         entry = self._commit(entry, rows, entry["folders"], entry["deliveries"] | {delivery: part})
         if self.key and len(entry["folders"]) >= MAX_FOLDERS:
             self._commit(entry, self.read(), [], entry["deliveries"])
+        while not self.key and (generation := _mergeable(entry["folders"])) is not None:
+            older, newest = entry["folders"][:-MAX_FOLDERS], entry["folders"][-MAX_FOLDERS:]
+            merged = self._read_folders(entry, newest).hint("rebalance")
+            entry = self._commit(entry, merged, older, entry["deliveries"], generation + 1)
         return True
 
     def accumulate(self, delivery: str, sums: DataFrame) -> bool:
@@ -120,15 +125,33 @@ class LedgerTable:
         used = set(self._latest()["folders"])
         return [data for data in self.folder.glob("data/*") if data.name not in used]
 
+    def _read_folders(self, entry: dict, names: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*((self.folder / "data" / name).path for name in names))
+
+    def _entry(self, version: int) -> Location:
+        return self.folder / "ledger" / f"{version:08d}.json"
+
     def _latest(self) -> dict:
-        entry = self.folder.last("ledger/[0-9]*.json")
-        return entry.read_json() if entry else {"version": 0, "folders": [], "deliveries": {}}
+        """List the ledger once; after that, only look for the next entries."""
+        if not self._seen_version and (last := self.folder.last("ledger/[0-9]*.json")):
+            self._seen_version = int(last.name.removesuffix(".json"))
+        version = self._seen_version
+        while self._entry(version + 1).exists():
+            self._seen_version = version = version + 1
+        empty = {"version": 0, "folders": [], "deliveries": {}}
+        return self._entry(version).read_json() if version else empty
 
     def _commit(
-        self, previous: dict, rows: DataFrame, folders: list[str], deliveries: dict[str, int]
+        self,
+        previous: dict,
+        rows: DataFrame,
+        folders: list[str],
+        deliveries: dict[str, int],
+        generation: int = 0,
     ) -> dict:
         version = previous["version"] + 1
-        name = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+        name = f"{version:08d}-{uuid.uuid4().hex[:8]}{_MERGED * generation}"
         if self._cluster_by:
             order = dict.fromkeys([*self._partition_by, self._cluster_by, *self.key])
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -139,5 +162,11 @@ class LedgerTable:
             "deliveries": deliveries,
             "schema": rows.schema.jsonValue(),
         }
-        (self.folder / "ledger" / f"{version:08d}.json").publish_json(entry)
+        self._entry(version).publish_json(entry)
         return entry
+
+
+def _mergeable(folders: list[str]) -> int | None:
+    """Return the generation of the newest ``MAX_FOLDERS`` folders, if they share one."""
+    generations = {name.count(_MERGED) for name in folders[-MAX_FOLDERS:]}
+    return generations.pop() if len(folders) >= MAX_FOLDERS and len(generations) == 1 else None

@@ -42,6 +42,11 @@ def all_receipts(tables: Tables) -> DataFrame:
 
 
 def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return its stored rows. An existing folder is an error."""
-    rows.write.parquet(table.path, partitionBy=list(partition_by))
+    """Write a new Parquet table and return its stored rows. An existing folder is an error.
+
+    The table gets its name only when it is complete, so a stopped write can be repeated.
+    """
+    draft = table.draft()
+    rows.write.parquet(draft.path, partitionBy=list(partition_by))
+    table.publish(draft)
     return table.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vouchercast.layout import ANCHOR
-from vouchercast.operators.events import ALL_LAGS_MASK, lag_masks, lag_sums
+from vouchercast.layout import ANCHOR, LAG_KEY
+from vouchercast.operators.events import ALL_LAGS_MASK, anchored, lag_masks, lag_sums
 from vouchercast.operators.orders import order_sums
+from vouchercast.operators.skew import count_nearby_copies
 from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.stores import LagStore, OrderTotalsStore
@@ -30,13 +31,9 @@ def announce_complete_anchors(
 ) -> StreamingQuery:
     """Append each anchor once, in the batch that brings its last missing lag.
 
-    The state is one bit mask per anchor.
+    Only the first row of each anchor and lag reaches the anchor's bit mask. A full mask is thus
+    never updated again, and no batch has to read what was announced before.
     """
-
-    def not_yet_announced(complete: DataFrame) -> DataFrame:
-        if not announced.exists():
-            return complete
-        return complete.join(announced.read(), ANCHOR, "left_anti")
-
-    complete = lag_masks(logs).where(f"lag_mask = {ALL_LAGS_MASK}").select(*ANCHOR)
-    return deliver_batches(complete, announced, interval, not_yet_announced)
+    lags = count_nearby_copies(anchored(logs).select(*LAG_KEY)).dropDuplicates(LAG_KEY)
+    complete = lag_masks(lags).where(f"lag_mask = {ALL_LAGS_MASK}").select(*ANCHOR)
+    return deliver_batches(complete, announced, interval)
