@@ -5,6 +5,8 @@ last return the columns they were given, whatever those are called. Every stage
 repeated rows and empty tables; the operator that it calls defines the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from vouchercast.llm.queries import (
 from vouchercast.llm.secret_scan import SecretScanner, common_words
 from vouchercast.llm.staging import stored
 from vouchercast.llm.tokenizing import default_tokenizer
+from vouchercast.runtime.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,3 +75,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
