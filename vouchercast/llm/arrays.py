@@ -1,6 +1,7 @@
 """Ragged NumPy arrays, held as flat values and the length of each row."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -82,33 +83,58 @@ class Groups:
     """Equal keys brought together. ``keys`` holds the distinct ones in ascending order."""
 
     def __init__(self, keys: np.ndarray):
-        self._order = np.argsort(keys)
-        ordered = keys[self._order]
-        self._firsts = np.flatnonzero(run_starts(ordered))
-        self.keys = ordered[self._firsts]
+        self._order, ordered = _sorted(keys)
+        self._is_first = run_starts(ordered)
+        self.keys = ordered[self._is_first]
 
-    @property
+    @cached_property
     def sizes(self) -> np.ndarray:
         """How often each distinct key occurs."""
-        return np.diff(self._firsts, append=len(self._order))
+        return np.diff(np.flatnonzero(self._is_first), append=len(self._order))
 
-    @property
+    @cached_property
     def examples(self) -> np.ndarray:
-        """The position of one occurrence of each distinct key."""
-        return self._order[self._firsts]
+        """The position of the first occurrence of each distinct key."""
+        return self._order[self._is_first]
 
     def reduce(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Combine the values, or rows of values, of each distinct key."""
-        totals, sizes = values.take(self.examples, axis=0), self.sizes
-        # Most keys occur once, and reduceat is slow on short runs.
-        several = np.flatnonzero(sizes > 1)
-        members = self._order[ranges(self._firsts[several], sizes[several])]
-        firsts = offsets_of(sizes[several])[:-1]
-        totals[several] = combine.reduceat(values.take(members, axis=0), firsts)
+        totals, (numbers, places) = values.take(self.examples, axis=0), self._repeats
+        firsts = np.flatnonzero(run_starts(numbers))
+        later = combine.reduceat(values.take(places, axis=0), firsts)
+        totals[numbers[firsts]] = combine(totals[numbers[firsts]], later)
         return totals
 
     def spread(self, totals: np.ndarray) -> np.ndarray:
         """Give every occurrence the value of its key, in the original order."""
         numbers = np.empty(len(self._order), np.int32)
-        numbers[self._order] = owners_of(self.sizes)
+        numbers[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
         return totals.take(numbers, axis=0)
+
+    @cached_property
+    def _repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """The key number and position of all but the first occurrences, which are usually few."""
+        repeats = np.flatnonzero(~self._is_first)
+        return repeats - np.arange(1, len(repeats) + 1), self._order[repeats]
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the stable order of the keys, and the keys in it.
+
+    Sorting values is several times faster than sorting positions, so each position rides in the
+    low bits of its key. The upper bits almost always decide the order of hashes; if they did not,
+    a second sort finishes the job.
+    """
+    position_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys.astype(np.uint64)
+    packed <<= np.uint64(64 - 8 * keys.itemsize)
+    packed &= ~position_mask
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= position_mask
+    order = packed.view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return order[again], ordered[again]
+    return order, ordered

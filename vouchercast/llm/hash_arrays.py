@@ -23,6 +23,7 @@ from vouchercast.llm.words import chain
 
 ENTRY_SCHEMA = "bucket int, hashes binary, values binary"
 
+_CODEC = "zstd"
 _ENTRIES_PER_SLOT = 8
 _OPEN_FILES = 256
 _HEADER_BYTES = 256
@@ -37,12 +38,16 @@ class HashArrays:
     width: int
 
     def entries(self, hashes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        """Add up rows of values by hash, and pack the sums for :meth:`write`."""
+        """Add up rows of values by hash, and pack the sums for :meth:`write`.
+
+        Most rows are alike, so they travel compressed, in single precision. Whole numbers stay
+        exact; fractions add up to within one part in ten million.
+        """
         groups = Groups(hashes)
-        sums = groups.reduce(np.add, values)
-        return pa.record_batch(
-            by_bucket(groups.keys, 1 << self.file_bits, hashes=groups.keys, values=sums)
-        )
+        sums = groups.reduce(np.add, values).astype(np.float32)
+        packed = by_bucket(groups.keys, 1 << self.file_bits, hashes=groups.keys, values=sums)
+        small = [pa.compress(row.as_buffer(), _CODEC, asbytes=True) for row in packed["values"]]
+        return pa.record_batch(packed | {"values": small})
 
     def write(
         self, entries: DataFrame, describe: Callable[[np.ndarray], dict], schema: str
@@ -53,11 +58,8 @@ class HashArrays:
         """
 
         def write_file(bucket: pa.Table) -> pa.Table:
-            groups = Groups(from_blobs(bucket["hashes"], np.uint64)[0])
-            values = from_blobs(bucket["values"], np.float64)[0].reshape(-1, self.width)
-            counts = np.rint(groups.reduce(np.add, values)).astype(np.int64)
-            number = bucket["bucket"][0].as_py()
-            publish_file(f"{self.folder}/{number}.hashes", self._file_parts(groups.keys, counts))
+            (hashes, counts), number = self._add_up(bucket), bucket["bucket"][0].as_py()
+            publish_file(f"{self.folder}/{number}.hashes", self._file_parts(hashes, counts))
             return pa.Table.from_pylist([describe(counts)])
 
         spark, files = entries.sparkSession, 1 << self.file_bits
@@ -84,6 +86,19 @@ class HashArrays:
 
         return look_up
 
+    def _add_up(self, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Sum a bucket's entries, unpacking one sender's values at a time."""
+        hashes, sizes = from_blobs(bucket["hashes"], np.uint64)
+        groups = Groups(hashes)
+        totals = np.zeros((len(groups.keys), self.width))
+        by_sender = np.split(groups.spread(np.arange(len(totals))), np.cumsum(sizes))
+        for rows, packed in zip(by_sender, bucket["values"]):
+            if len(rows):
+                values = pa.decompress(packed.as_buffer(), 4 * self.width * len(rows), _CODEC)
+                values = np.frombuffer(values, np.float32).reshape(-1, self.width)
+                totals[rows] = totals.take(rows, axis=0) + values
+        return groups.keys, np.rint(totals, out=totals).astype(np.int64)
+
     def _split(self, hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
         rest = hashes << np.uint64(self.file_bits)
         kept = rest << np.uint64(slots.bit_length() - 1) >> np.uint64(32)
@@ -93,10 +108,8 @@ class HashArrays:
         n_slots = 1 << (len(hashes) // _ENTRIES_PER_SLOT).bit_length()
         slots, kept = self._split(hashes, n_slots)
         directory = offsets_of(np.bincount(slots, minlength=n_slots)).astype(np.uint32)
-        signatures = np.zeros(len(counts), np.uint64)
-        for column in counts.T:
-            signatures = chain(signatures, column.view(np.uint64))
-        kinds = Groups(signatures)
+        multipliers = chain(np.arange(self.width, dtype=np.uint64), np.uint64(1)) | 1
+        kinds = Groups(counts.view(np.uint64) @ multipliers)
         # Row 0 answers for unknown hashes.
         rows = np.vstack([np.zeros(self.width, np.int64), counts[kinds.examples]])
         codes = kinds.spread(np.arange(1, len(rows), dtype=np.min_scalar_type(len(rows))))
