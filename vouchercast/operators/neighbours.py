@@ -51,7 +51,7 @@ MAX_FAN_OUT = 1_024
 # Larger groups of identical vectors are answered directly instead of being searched.
 MAX_TWINS = 64
 
-type Points = pa.Table | pa.RecordBatch
+Points = pa.Table | pa.RecordBatch
 
 
 def nearest_neighbours(points: DataFrame, k: int, trees: int = EXACT) -> DataFrame:

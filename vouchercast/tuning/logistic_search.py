@@ -28,7 +28,7 @@ MAX_SWEEPS = 300
 _WIDTH = COMPACT_WIDTH + 1
 
 # Turns a partition into pieces with ``fold``, ``label``, ``inputs`` and ``copies``, by target.
-type Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, pa.RecordBatch]]]
+Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, pa.RecordBatch]]]
 
 
 class NotConverged(RuntimeError):
