@@ -41,7 +41,7 @@ _REPEATS = [re.compile(r"(.{1,16}?)\1+"), re.compile(r"(.{1,16})\1+")]
 # Every segment after the first costs a choice among the five patterns.
 _NEXT_SEGMENT = log10(5)
 
-type Match = tuple[int, int, float, str]
+Match = tuple[int, int, float, str]
 
 
 class Guesser:

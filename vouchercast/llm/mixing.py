@@ -19,7 +19,7 @@ from vouchercast.operators.ordering import aggregate_preceding, range_slices
 # A source's plan is a few numbers, so this many make some tens of megabytes.
 MAX_BROADCAST_SOURCES = 200_000
 
-type Weights = Mapping[str | None, float] | Sequence[float]
+Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def mix_sources(
