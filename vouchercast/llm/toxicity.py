@@ -32,8 +32,8 @@ class Training:
     """How the classifier is fitted.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. A feature is
-    admitted if it is in two toxic texts, among the ``max_features`` commonest such, and ``lift``
-    times as common there as in clean texts. The last four fields are FTRL's own.
+    admitted if it is in two toxic texts per shard, among the ``max_features`` commonest such, and
+    ``lift`` times as common there as in clean texts. The last four fields are FTRL's own.
     """
 
     max_rows: int = 200_000
@@ -46,6 +46,10 @@ class Training:
     l1: float = 3.0
     l2: float = 0.01
 
+    def shards(self, rows: int) -> int:
+        """Count the shards of this many labelled rows."""
+        return math.ceil(rows / self.shard_rows)
+
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Solve the proximal step: each coordinate has its own rate, and is 0 within ``l1``."""
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
@@ -101,15 +105,16 @@ class ToxicityModel:
 
         Only the text counts. A null or empty one gets the score of the bias alone.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = docs.sparkSession.sparkContext.broadcast((self.hashes, self.weights, self.bias))
 
         def probabilities(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model, features = shared.value, FeatureSet(shared.value.hashes)
+            hashes, weights, bias = shared.value
+            features = FeatureSet(hashes)
             for texts in columns:
                 for part in text_slices(texts):
                     rows, numbers, values = features.find(texts[part])
-                    logits = np.bincount(rows, model.weights[numbers] * values, len(texts[part]))
-                    yield pa.array(_logistic(logits + model.bias))
+                    logits = np.bincount(rows, weights[numbers] * values, len(texts[part]))
+                    yield pa.array(_logistic(logits + bias))
 
         return docs.withColumn("score", F.arrow_udf(probabilities, "double")("text"))
 
@@ -135,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, plan: Training = Training()
     if not n_toxic:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
     hashes = _admitted(sample, n_toxic, n_clean, plan)
-    shards = _encoded(sample, hashes, math.ceil((n_toxic + n_clean) / plan.shard_rows))
+    shards = _encoded(sample, hashes, plan.shards(n_toxic + n_clean))
     state = np.zeros((2, len(hashes) + 1))
     for epoch in range(plan.epochs):
         state = _epoch(shards, state, epoch, plan) / (n_toxic + n_clean)
@@ -171,7 +176,8 @@ def _admitted(sample: DataFrame, n_toxic: int, n_clean: int, plan: Training) ->
             yield pa.record_batch({"hash": hashes.view(np.int64), "texts": texts})
 
     counts = sample.where("toxic = 1").mapInArrow(count_all, "hash long, texts long")
-    recurring = counts.groupBy("hash").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    recurring = counts.groupBy("hash").agg(F.sum("texts").alias("texts"))
+    recurring = recurring.where(F.col("texts") >= 2 * plan.shards(n_toxic + n_clean))
     recurring = stored(recurring, "toxic-features").orderBy(F.desc("texts"), "hash")
     recurring = recurring.limit(plan.max_features).toArrow()
     hashes = np.asarray(recurring["hash"]).view(np.uint64)
@@ -181,7 +187,7 @@ def _admitted(sample: DataFrame, n_toxic: int, n_clean: int, plan: Training) ->
     def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         features, texts = FeatureSet(shared.value), np.zeros(len(shared.value), np.int32)
         for chunk in text_chunks(batches):
-            np.add.at(texts, features.find(chunk["text"])[1], 1)
+            np.add.at(texts, features.find(chunk["text"])[1], np.int32(1))
         yield "texts", texts
 
     in_clean = summarise(sample.where("toxic = 0"), count_known, _unchanged).get("texts", 0)
