@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.llm.arrays import Groups, from_blobs, offsets_of, owners_of, ranges, to_blobs
+from vouchercast.llm.arrays import Groups, offsets_of, owners_of, ranges, to_blobs
 from vouchercast.llm.bin_packing import best_fit_decreasing, lower_bound
 from vouchercast.llm.staging import stored
-from vouchercast.llm.tokenizing import ID_TYPE, token_ids
+from vouchercast.llm.tokenizing import batch_encoder
 from vouchercast.runtime.frames import union_all
 from vouchercast.runtime.session import parallelism
 
@@ -41,10 +41,10 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit
     integers). A null or empty text is one piece with the end id. Repeated rows repeat their pieces.
     """
+    encode = batch_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, counts = from_blobs(batch["ids"], ID_TYPE)
+        for batch, ids, counts in encode(batches):
             pieces = -(-counts // capacity)
             rows, numbers = owners_of(pieces), ranges(0, pieces)
             lengths = np.minimum(counts[rows] - numbers * capacity, capacity)
@@ -57,9 +57,8 @@ def cut_into_pieces(
             }
             yield pa.record_batch(columns)
 
-    ids = token_ids(docs.sparkSession, tokenizer_path, end_id)
-    encoded = docs.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    return encoded.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.selectExpr("CAST(doc_id AS long)", "text")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 @dataclass(frozen=True)

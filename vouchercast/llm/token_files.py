@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vouchercast.llm import varint
 from vouchercast.llm.arrays import chunks, from_blobs, offsets_of, run_starts, to_blobs
 from vouchercast.llm.staging import publish_file, stored
-from vouchercast.llm.tokenizing import ID_TYPE, token_ids
+from vouchercast.llm.tokenizing import ID_TYPE, Encoded, batch_encoder
 from vouchercast.runtime.arrow import gather_by
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import small_table
@@ -50,8 +50,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = docs.selectExpr("CAST(doc_id AS long)", "text")
     ordered = ordered.repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)
-    encoded = ordered.select("doc_id", token_ids(spark, tokenizer_path, end_id).alias("ids"))
-    encoded = stored(encoded.mapInArrow(_number, f"part int, {_DOCUMENT_SCHEMA}"), "token-ids")
+    encode, schema = batch_encoder(spark, tokenizer_path, end_id), f"part int, {_DOCUMENT_SCHEMA}"
+    encoded = stored(ordered.mapInArrow(lambda texts: _number(encode(texts)), schema), "token-ids")
 
     part_sizes = np.zeros(parallelism(spark), np.int64)
     for part, size in encoded.groupBy("part").sum("n_tokens").collect():
@@ -97,14 +97,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("content").mapInArrow(read, _DOCUMENT_SCHEMA)
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number(encoded: Iterator[Encoded]) -> Iterator[pa.RecordBatch]:
     """Give each document its place within its range of the order."""
     part, done = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
-    for batch in batches:
-        _, counts = from_blobs(batch["ids"], ID_TYPE)
-        offsets = done + offsets_of(counts)
+    for batch, ids, counts in encoded:
+        offsets, ids = done + offsets_of(counts), to_blobs(ids, counts)
         done = offsets[-1]
-        columns = [pa.repeat(part, len(batch)), batch["doc_id"], offsets[:-1], counts, batch["ids"]]
+        columns = [pa.repeat(part, len(batch)), batch["doc_id"], offsets[:-1], counts, ids]
         yield pa.record_batch(columns, ["part", "doc_id", "start", "n_tokens", "ids"])
 
 

@@ -1,17 +1,18 @@
 """Encode texts with a file of the tokenizers library, reusing the ids of words met before."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from vouchercast.llm.arrays import Groups, offsets_of, ranges, row_sums, to_blobs
-from vouchercast.llm.words import Words, text_slices
+from vouchercast.llm.arrays import Groups, offsets_of, ranges, row_sums
+from vouchercast.llm.words import Words, text_chunks
 from vouchercast.runtime.folders import Location
 
 ID_TYPE = np.dtype("<u4")
@@ -20,33 +21,39 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 24
 _WORDS_PER_CALL = 64
-# If a tokenizer gives this text the ids of its single words, it is taken to ignore white space.
+# Texts are encoded word by word only if that gives this one the same ids as encoding it whole.
 _PROBE = " It's 2 words,\ttwo  lines.\n\nÉté\r\n(end) "
 
+# Some rows, the ids of all their texts, and how many each has.
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
 
 def default_tokenizer() -> str:
     """Return the path of the default tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
 
 
-def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int) -> Column:
-    """Encode the ``text`` column, and append ``end_id``, as little-endian 32-bit integers.
+def batch_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
+    """Make the function with which tasks encode each ``text`` and append ``end_id``.
 
     No other special tokens are added. A null or empty text gives the end id alone.
     """
-    shared = spark.sparkContext.broadcast(Encoder(Location(spark, tokenizer_path).read_bytes()))
+    shared = spark.sparkContext.broadcast({"file": Location(spark, tokenizer_path).read_bytes()})
 
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            for part in text_slices(texts):
-                ids, counts = shared.value.encode(texts[part])
-                yield to_blobs(np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        # A worker keeps a broadcast value between tasks, and with it this encoder's cache.
+        encoder = shared.value.setdefault("encoder", Encoder(shared.value["file"]))
+        for rows in text_chunks(batches):
+            ids, counts = encoder.encode(rows["text"])
+            yield rows, np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1
 
-    return F.arrow_udf(encode, "binary")("text")
+    return encode
 
 
 class Encoder:
-    """A tokenizer with a cache of fixed size. Broadcast, it serves all tasks of a worker."""
+    """A tokenizer with a cache of fixed size."""
 
     def __init__(self, definition: bytes):
         self._definition = definition
@@ -56,11 +63,9 @@ class Encoder:
         """Return the ids of all texts, and how many each has."""
         if self._tokenizer is None:
             self._open()
-        if not self._by_word:
-            return self._encode_each(texts.fill_null("").to_pylist())
-        words = Words.split(texts)
-        starts, counts = self._look_up(words)
-        return self._ids[ranges(starts, counts)], row_sums(counts, words.counts)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return self._encode_each(texts.fill_null("").to_pylist())
 
     def _open(self) -> None:
         # Spark already runs a task on every core.
@@ -68,47 +73,75 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._encode_each([_PROBE])[0], self._encode_words(_PROBE.split())[0]
-        self._by_word = np.array_equal(whole, by_word)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
+        by_word, _ = self._encode_by_word(pa.array([_PROBE]))
+        self._by_word = np.array_equal(by_word, self._encode_each([_PROBE])[0])
 
     def _forget(self) -> None:
         slot = [("hash", np.uint64), ("start", np.int32), ("count", np.int32)]
         self._slots = np.zeros(_CACHE_SLOTS, slot)
         self._ids, self._used = np.empty(_CACHE_IDS, ID_TYPE), 0
 
-    def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Find where the ids of each word lie in the cache, encoding the words it lacks."""
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > _CACHE_IDS * 0.9:
             self._forget()
+        words = _with_stops_apart(Words.split(texts))
         hashes = words.hashes()
-        found = self._slots.take((hashes % _CACHE_SLOTS).view(np.int64))
+        found = self._slots.take((hashes & _CACHE_SLOTS - 1).view(np.int64))
         missing = np.flatnonzero(found["hash"] != hashes)
         new = Groups(hashes[missing])
-        ids, counts = self._encode_words(words.strings(missing[new.examples]).to_pylist())
-
-        entries = np.empty(len(counts), self._slots.dtype)
-        entries["hash"], entries["count"] = new.keys, counts
-        entries["start"] = self._used + offsets_of(counts)[:-1]
-        if self._used + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, self._used + len(ids))
-        self._ids[self._used : self._used + len(ids)] = ids
-        self._used += len(ids)
-        self._slots[new.keys % _CACHE_SLOTS] = entries
-        found[missing] = new.spread(entries)
-        return found["start"], found["count"]
+        found[missing] = new.spread(self._learn(new.keys, words.strings(missing[new.examples])))
+        counts = found["count"].copy()
+        return self._ids.take(ranges(found["start"], counts)), row_sums(counts, words.counts)
+
+    def _learn(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        """Encode new words into the cache, and return their entries."""
+        entries = np.empty(len(hashes), self._slots.dtype)
+        entries["hash"] = hashes
+        plain = np.asarray(pc.utf8_is_alpha(words)) & self._ends_word.any()
+        for chosen, encode in (plain, self._encode_plain_words), (~plain, self._encode_words):
+            ids, counts = encode(words.filter(chosen).to_pylist())
+            offsets = self._used + offsets_of(counts)
+            if offsets[-1] > len(self._ids):
+                self._ids = np.resize(self._ids, offsets[-1])
+            self._ids[self._used : offsets[-1]], self._used = ids, offsets[-1]
+            entries["start"][chosen], entries["count"][chosen] = offsets[:-1], counts
+        self._slots[hashes & _CACHE_SLOTS - 1] = entries
+        return entries
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         return ids, np.fromiter(map(len, encodings), np.int64)
 
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters as running text, which is twice as fast, and cut at word ends."""
+        ids, _ = self._encode_each(list(map(" ".join, batched(words, _WORDS_PER_CALL))))
+        counts = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, counts) if len(counts) == len(words) else self._encode_words(words)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for first, end in pairwise([*range(0, len(words), _WORDS_PER_CALL), len(words)]):
-            encoding = self._tokenizer.encode(
-                words[first:end], is_pretokenized=True, add_special_tokens=False
-            )
+        ids, counts = [], [np.empty(0, np.int64)]
+        for some in batched(words, _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
-            counts[first:end] = np.bincount(np.array(encoding.word_ids, int), minlength=end - first)
-        return np.array(ids, ID_TYPE), counts
+            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        return np.array(ids, ID_TYPE), np.concatenate(counts)
+
+
+def _with_stops_apart(words: Words) -> Words:
+    """Split a final comma or full stop from the A-Z before it, so that the word is cached once."""
+    lasts = words.starts + words.sizes - 1
+    last, before = words.content.take(lasts), words.content.take(lasts - 1) | 0x20
+    stops = ((last == ord(",")) | (last == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    after = np.flatnonzero(stops) + 1
+    return replace(
+        words,
+        starts=np.insert(words.starts, after, lasts[stops]),
+        sizes=np.insert(words.sizes - stops, after, 1),
+        counts=words.counts + row_sums(stops, words.counts),
+    )
