@@ -127,9 +127,14 @@ def windows(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndar
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes, covered = chain(hashes[:-step], hashes[step:]), covered + step
+        # The words' hashes are well mixed already, so a weighted sum will do until the end.
+        longer = hashes[:-step] * (chain(np.array([covered], np.uint64), _GOLDEN) | 3)
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
     fitting = np.maximum(counts - width + 1, 0)
-    return hashes[ranges(offsets_of(counts)[:-1], fitting)], fitting
+    runs = np.column_stack([fitting, counts - fitting]).ravel()
+    inside = np.repeat(np.tile([True, False], len(counts)), runs)
+    return chain(hashes[inside[: len(hashes)]], _GOLDEN), fitting
 
 
 def shingle_sets(
