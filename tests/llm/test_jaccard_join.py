@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, bag, edited, prose, shingles_of, table
-from vouchercast.llm import jaccard_join, queries, regions
+from vouchercast.llm import census, queries, regions
 from vouchercast.llm.components import component_roots
 from vouchercast.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from vouchercast.llm.metric_space import Sets, link_matrix, voronoi_cells
@@ -54,7 +54,9 @@ def test_recursive_link_matrix_is_exact(percent):
 
 
 def test_close_points_share_a_cell_and_distant_ones_mostly_do_not():
-    points = np.random.default_rng(0).random((400, 2)) * 4
+    draws = np.random.default_rng(0)
+    # Fifteen clusters, of which twelve get a pivot.
+    points = np.tile(draws.random((15, 2)) * 4, (30, 1)) + draws.normal(0, 0.2, (450, 2))
     distances = np.minimum(np.linalg.norm(points[:, None] - points, axis=2), 1)
     cells = voronoi_cells(distances[:, :12], 0.25)
     together = cells @ cells.T
@@ -77,7 +79,7 @@ def test_one_large_region_is_split_recursively(spark, monkeypatch):
 
 @pytest.mark.parametrize("task_sets", [1024, 30])
 def test_groups_chains_and_odd_rows(spark, monkeypatch, task_sets):
-    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(census, "BLOCK_BYTES", 50_000)
     hot, drifting, boilerplate = prose(0, 200), prose(1, 400), prose(2, 60)
     texts = [edited(hot, 1 + seed % 3 * (seed % 4), seed) for seed in range(90)] + [hot] * 40
     texts += [drifting[start : start + 100] for start in range(0, 300, 9)]
@@ -87,6 +89,8 @@ def test_groups_chains_and_odd_rows(spark, monkeypatch, task_sets):
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), (None, " ".join(hot)), (None, "alone"), (-1, "twin"), (-1, "twin")]
+    # One row is repeated often enough to swamp a block.
+    rows += [(-2, " ".join(prose(5, 2_000)))] * 8
     found = near_duplicates(table(spark, rows), join=RegionJoin(task_sets=task_sets))
     assert bag(found, *COLUMNS) == Counter(brute_force(rows))
 

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vouchercast.llm.arrays import Groups, from_blobs, to_blobs
+from vouchercast.llm.staging import task_count
+from vouchercast.operators.skew import count_copies
 
 BLOCK_BYTES = 6 << 20
 BLOCK_HASHES = 1 << 20
@@ -37,6 +39,22 @@ def task_each(rows: DataFrame, number: str, tasks: int) -> GroupedData:
     return rows.repartitionById(tasks, number).groupBy(number)
 
 
+def text_rows(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Return ``doc_id``, ``text``, ``text_hash`` and ``copies``, and how many blocks they need.
+
+    Rows that are equal in id and text share a block. If any are so many that they would swamp it,
+    equal rows are merged first; otherwise that shuffle is saved and ``copies`` is 1.
+    """
+    identity = ["doc_id", "text_hash"]
+    rows = docs.selectExpr("CAST(doc_id AS long)", "text", "xxhash64(text) AS text_hash")
+    sizes = rows.groupBy(*identity, F.expr("nvl(octet_length(text), 0) + 32L AS bytes")).count()
+    total, repeated = sizes.selectExpr("sum(bytes * count)", "max(bytes * (count - 1))").first()
+    blocks = task_count(docs.sparkSession, total or 0, BLOCK_BYTES)
+    if (repeated or 0) > BLOCK_BYTES:
+        return count_copies(rows, identity), blocks
+    return rows.withColumn("copies", F.lit(1).cast("long")), blocks
+
+
 @dataclass(frozen=True)
 class Census:
     """How values are combined. With 32-bit keys, about one hash in 4,000 shares its total."""
@@ -49,12 +67,11 @@ class Census:
     def run(
         self,
         rows: DataFrame,
-        scatter: Column,
         ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
         use: Callable[[pa.Table, np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Deal the rows into blocks by the hash ``scatter``, and return what ``use`` makes.
+        """Deal the rows into blocks by ``doc_id`` and ``text_hash``; return what ``use`` makes.
 
         ``ask`` gives a block's distinct hashes in ascending order, and a value for each. ``use``
         gets the same block, perhaps in another row order, and the totals of those hashes.
@@ -78,6 +95,7 @@ class Census:
             totals, _ = from_blobs(answers.sort_by("bucket")["totals"], self.value_type)
             return use(block, totals)
 
+        scatter = F.xxhash64("doc_id", "text_hash")
         dealt = rows.withColumn("block", F.pmod(scatter, F.lit(self.blocks)).cast("int"))
         blocks = task_each(dealt, "block", self.blocks)
         asked = blocks.applyInArrow(send, "asker int, bucket int, keys binary, values binary")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.llm.staging import stored
+from vouchercast.llm.staging import join_summary, stored
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_least(edges: DataFrame) -> DataFrame:
     least = F.least(F.min("other"), F.col("node")).alias("least")
-    return edges.join(edges.groupBy("node").agg(least), "node")
+    return join_summary(edges, edges.groupBy("node").agg(least), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

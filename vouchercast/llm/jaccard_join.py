@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.llm.arrays import Groups, offsets_of, row_sums, to_blobs, to_lists
-from vouchercast.llm.census import BLOCK_BYTES, Census
+from vouchercast.llm.census import Census, text_rows
 from vouchercast.llm.components import component_roots
 from vouchercast.llm.regions import RegionJoin, members_of
-from vouchercast.llm.staging import stored, task_count, text_bytes
+from vouchercast.llm.staging import join_summary, stored
 from vouchercast.llm.words import SHINGLE_WORDS, shingle_sets
+from vouchercast.operators.skew import expand_copies
 
 _PROFILE_SCHEMA = (
-    "doc_id long, text_hash long, size long, set_key binary, shingles binary, rarest array<long>"
+    "doc_id long, text_hash long, copies long, size long, "
+    "set_key binary, shingles binary, rarest array<long>"
 )
 
 
@@ -41,7 +43,7 @@ def near_duplicates(
     # Equal sets are joined once, however many copies there are.
     sets = profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"),
-        F.count("*").alias("copies"),
+        F.sum("copies").alias("copies"),
         *(F.first(name).alias(name) for name in ("size", "shingles", "rarest")),
     )
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
@@ -51,16 +53,16 @@ def near_duplicates(
         sets.select("set_key", "node", "first_id", "copies")
         .join(component_roots(links), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("n_links", F.expr("nvl(links, 0) + copies - 1"))
+        .selectExpr("set_key", "first_id", "nvl(root, node) AS root", "n_links")
     )
-    named = nodes.join(nodes.groupBy("root").agg(F.min("first_id").alias("least_id")), "root")
-
-    def described(rows: DataFrame, component_id: str, n_links: str) -> DataFrame:
-        group = f"{component_id} AS component_id", f"{n_links} AS n_links"
-        return rows.selectExpr("doc_id", "size AS n_shingles", *group, "text_hash")
-
-    joined = described(profiles.join(named, "set_key"), "least_id", "nvl(links, 0) + copies - 1")
-    return joined.unionByName(described(profiles.where("set_key IS NULL"), "doc_id", "0L"))
+    names = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    joined = profiles.join(join_summary(nodes, names, "root"), "set_key")
+    alone = profiles.where("set_key IS NULL")
+    alone = alone.withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    columns = ["doc_id", "size AS n_shingles", "component_id", "n_links", "text_hash", "copies"]
+    counted = joined.selectExpr(*columns).unionByName(alone.selectExpr(*columns))
+    return expand_copies(stored(counted, "groups"), ["doc_id", "text_hash"]).drop("copy_no")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -85,14 +87,18 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """
 
     def ask(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(shingle_sets(block["text"], shingle_words)[0], return_counts=True)
+        shingles, sizes = shingle_sets(block["text"], shingle_words)
+        groups = Groups(shingles)
+        return groups.keys, groups.reduce(np.add, np.repeat(np.asarray(block["copies"]), sizes))
 
     def describe(block: pa.Table, frequencies: np.ndarray) -> pa.Table:
         shingles, sizes = shingle_sets(block["text"], shingle_words)
         frequencies = Groups(shingles).spread(frequencies)
         shared, offsets = frequencies > 1, offsets_of(sizes)
         n_shared = row_sums(shared, sizes)
-        n_rarest = np.maximum(n_shared + (-percent * sizes // 100) + 1, 0) * (sizes > 0)
+        # A link needs this many common shingles, so the rarest of them cannot come any later.
+        overlap = -(-percent * sizes // 100)
+        n_rarest = np.maximum(n_shared - overlap + 1, 0) * (sizes > 0)
         keys, rarest = [None] * len(block), [np.empty(0, np.uint64)]
         for row in np.flatnonzero(n_rarest):
             own = slice(offsets[row], offsets[row + 1])
@@ -103,6 +109,7 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         columns = {
             "doc_id": block["doc_id"],
             "text_hash": block["text_hash"],
+            "copies": block["copies"],
             "size": sizes,
             "set_key": pa.array(keys, pa.binary()),
             "shingles": to_blobs(shingles[needed], row_sums(needed, sizes)),
@@ -110,16 +117,15 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         }
         return pa.table(columns)
 
-    rows = docs.selectExpr("CAST(doc_id AS long)", "text", "xxhash64(text) AS text_hash")
-    blocks = task_count(docs.sparkSession, text_bytes(rows), BLOCK_BYTES)
+    rows, blocks = text_rows(docs)
     census = Census(blocks, value_type=np.int64, key_type=np.uint32)
-    return census.run(rows, F.xxhash64("doc_id", "text_hash"), ask, describe, _PROFILE_SCHEMA)
+    return census.run(rows, ask, describe, _PROFILE_SCHEMA)
 
 
 def _elected_regions(sets: DataFrame) -> DataFrame:
     """Put each set in the regions of the pivots that its rarest shingles elect."""
     holders = sets.select("node", F.explode("rarest").alias("shingle"))
     elected = holders.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    pivots = holders.join(elected.where("n > 1"), "shingle").select("node", "pivot").distinct()
-    pivots = pivots.groupBy("node").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
+    pivots = join_summary(holders, elected.where("n > 1"), "shingle").groupBy("node")
+    pivots = pivots.agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
     return members_of(sets.join(pivots, "node"), F.col("pivots"), F.array().cast("array<long>"))

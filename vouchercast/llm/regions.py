@@ -25,7 +25,7 @@ from vouchercast.llm.metric_space import (
     link_matrix,
     voronoi_cells,
 )
-from vouchercast.llm.staging import stored
+from vouchercast.llm.staging import join_summary, stored
 from vouchercast.runtime.frames import union_all
 from vouchercast.runtime.session import parallelism
 
@@ -106,7 +106,7 @@ class RegionJoin:
         # Each salted part of a region is headed by one row that holds the pivots.
         salts = F.ceil("load").cast("long")
         salted = members.withColumn("part", F.xxhash64("region", F.xxhash64("node") % salts))
-        heads = salted.select("region", "part").distinct().join(pivots, "region")
+        heads = join_summary(salted.select("region", "part").distinct(), pivots, "region")
         rows = salted.unionByName(heads, allowMissingColumns=True)
         rows = rows.repartition(parallelism(members.sparkSession), "part")
         kept = members.drop("load").schema
@@ -142,7 +142,7 @@ class RegionJoin:
         in_core = first_home.isNull() & (F.col("distance") <= self.radius / 2 - SLACK)
         ring = F.floor(F.col("distance") / (max(self.radius, 0.01) / 2 + SLACK))
         band = F.when(F.array_contains("earlier", F.col("usual")), _MET_BEFORE).when(in_core, _CORE)
-        return placed.join(usual, "region").withColumn("band", band.otherwise(ring))
+        return join_summary(placed, usual, "region").withColumn("band", band.otherwise(ring))
 
     def _tiles(self, banded: DataFrame) -> DataFrame:
         """Cut bands into tiles of half a task, and pair the tiles that can hold a link."""
@@ -153,7 +153,7 @@ class RegionJoin:
         rings_apart = F.abs(F.greatest(band, F.lit(0)) - F.greatest(facing, F.lit(0)))
         in_window = (F.least(band, facing) == _MET_BEFORE) | (rings_apart <= 2)
         paired = (
-            banded.join(plans, "region")
+            join_summary(banded, plans, "region")
             .withColumn("facing", F.explode(F.map_keys(plan)))
             .where(in_window & ((band != facing) | (band >= 0)))
             .withColumn("facing_tile", F.explode(F.sequence(F.lit(0), plan[facing] - 1)))
@@ -196,7 +196,7 @@ def _useful_splits(placed: DataFrame) -> DataFrame:
 def _core_links(core: DataFrame) -> DataFrame:
     """Link the sets within half a radius of a pivot: the triangle inequality settles all pairs."""
     totals = core.groupBy("region").agg(F.min("node").alias("other"), F.sum("copies").alias("n"))
-    return core.join(totals, "region").selectExpr("node", "other", "n - copies AS links")
+    return join_summary(core, totals, "region").selectExpr("node", "other", "n - copies AS links")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

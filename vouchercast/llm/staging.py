@@ -9,7 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchercast.runtime.session import parallelism
+from vouchercast.runtime.session import parallelism, tuned
 from vouchercast.runtime.workspace import new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -33,6 +33,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to one summary row per key, in a way that lets Spark split the hot keys.
+
+    It can only do so when both sides come straight from a shuffle, not from an aggregate. Stored,
+    the summary also has a known size, and is broadcast if that is small.
+    """
+    tuned(rows.sparkSession)
+    return rows.join(stored(summary, f"by-{key}"), key)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Add up the UTF-8 sizes of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

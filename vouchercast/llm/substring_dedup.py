@@ -27,8 +27,8 @@ from vouchercast.llm.arrays import (
     to_blobs,
     to_lists,
 )
-from vouchercast.llm.census import BLOCK_BYTES, BLOCK_HASHES, Census
-from vouchercast.llm.staging import stored, task_count, text_bytes
+from vouchercast.llm.census import BLOCK_HASHES, Census, text_rows
+from vouchercast.llm.staging import stored, task_count
 from vouchercast.llm.words import Words, chain, text_slices, windows
 from vouchercast.runtime.frames import union_all
 
@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A null text becomes empty. Rows that share a ``doc_id`` never cut each other. A row without a
     ``doc_id`` has no place in the order, so it neither loses words nor causes a loss.
     """
-    found = repeated_passages(docs, min_words)
+    found = stored(repeated_passages(docs, min_words), "repeated-passages")
     left, right = docs.alias("doc"), found.alias("found")
     same = F.expr("doc.doc_id = found.doc_id AND xxhash64(doc.text) = found.text_hash")
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
@@ -74,9 +74,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     spark = docs.sparkSession
-    rows = docs.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS long)", "text")
-    blocks = task_count(spark, text_bytes(rows), BLOCK_BYTES)
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    rows, blocks = text_rows(docs.where("doc_id IS NOT NULL"))
     level, reports = _Level(math.ceil(min_words / 2), min_words), []
     while True:
         survivors = stored(level.run(rows, blocks), f"repeats-{level.words}")
@@ -145,7 +143,7 @@ class _Level:
             census = Census(blocks, key_type=np.uint32)
         else:
             census = Census(blocks)
-        return census.run(rows, F.xxhash64("doc_id"), self._ask, self._extend, _LEVEL_SCHEMA)
+        return census.run(rows, self._ask, self._extend, _LEVEL_SCHEMA)
 
     def _candidates(self, block: pa.Table) -> _Windows:
         if "text" in block.column_names:
