@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vouchercast.functions.values import draw_fraction
 from vouchercast.llm.arrays import from_lists, offsets_of, owners_of, ranges
 from vouchercast.llm.census import task_each
 from vouchercast.llm.staging import stored
@@ -117,7 +118,8 @@ class PermutationIndex:
         """Index all :func:`usable_vectors`. The pivots are a sample of ``n_pivots`` of them."""
         rows = stored(usable_vectors(vectors), "vectors")
         count, width = rows.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first()
-        sample = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
+        sample = rows.where(draw_fraction("pivots", "vec_id") * count < 1.25 * n_pivots + 50)
+        sample = sample.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
         directions = _matrix(sample.limit(n_pivots).toArrow(), width)
         directions /= np.abs(directions).max(axis=1, keepdims=True)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
