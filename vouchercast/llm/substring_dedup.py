@@ -49,7 +49,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``doc_id`` has no place in the order, so it neither loses words nor causes a loss.
     """
     found = stored(repeated_passages(docs, min_words), "repeated-passages")
-    left, right = docs.alias("doc"), found.alias("found")
+    # The findings grow with the corpus, so they are not broadcast. They are far smaller than the
+    # texts of their partition, which therefore stream past them unsorted.
+    left, right = docs.alias("doc"), found.hint("shuffle_hash").alias("found")
     same = F.expr("doc.doc_id = found.doc_id AND xxhash64(doc.text) = found.text_hash")
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
     rows = left.join(right, same, "left").select(
