@@ -1,4 +1,4 @@
-"""Task code travels with the jobs, so workers that cannot import the package still run them."""
+"""The jobs run on workers that cannot import the package, and survive the loss of tasks."""
 
 import os
 import subprocess
@@ -24,3 +24,9 @@ def test_workers_need_not_import_the_package(data_root, tmp_path):
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", JOB, *arguments]
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+
+
+def test_repeated_tasks_change_no_result(data_root):
+    names = "token_files", "language_model_scores", "source_mix", "packed_sequences", "jaccard_join"
+    command = [sys.executable, "-m", "tests.llm.dying_tasks", data_root / "sf0.001", *names]
+    subprocess.run(command, cwd=Path(vouchercast.__file__).parents[1], check=True, timeout=600)
