@@ -84,6 +84,9 @@ def test_monitored_rows_are_measured_but_never_move_the_weights(spark):
     losses = -np.log(np.where(labels, probability, 1 - probability))
     assert history[-1].validation_loss == pytest.approx(losses[monitored].mean(), rel=1e-5)
     assert history[-1].fit_loss == pytest.approx(np.delete(losses, monitored).mean(), rel=1e-5)
+    hits = (probability > 0.5) == labels
+    assert history[-1].validation_accuracy == pytest.approx(hits[monitored].mean())
+    assert history[-1].fit_accuracy == pytest.approx(np.delete(hits, monitored).mean())
 
     labels[monitored] = ~labels[monitored]
     (again,), _ = train_networks(labelled_rows(spark, features, labels), fitted, BRIEF)

@@ -122,7 +122,7 @@ def network_training_resume(
             inputs.training, inputs.preparations, recipe, outputs.folder / "checkpoints"
         )
     outputs.models().add(models)
-    return small_table(spark, history, EPOCH_SCHEMA).drop("target")
+    return small_table(spark, history, EPOCH_SCHEMA).drop("target", "fit_accuracy")
 
 
 def trained_ensemble_holdout(
