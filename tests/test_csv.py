@@ -59,6 +59,26 @@ def test_missing_files_and_wrong_headers_are_refused(folder, empty_exports):
         CsvExports(folder).read("voucher_mechanics")
 
 
+@pytest.mark.parametrize("splittable", [[], ["voucher_mechanics", "view_logs"]])
+def test_columns_can_be_read_by_name(folder, empty_exports, splittable):
+    terms = empty_exports / "voucher_mechanics.csv"
+    terms.write_text(',max_value,a.note,promotionid_received,discount\n0,2.5,"x,y",7,\n')
+    (empty_exports / "view_log_3.csv").write_text(
+        "count,event_name,3_day_before,userid\n4,search,2024-02-27,1\n"
+    )
+    with pytest.raises(SchemaMismatch):
+        CsvExports(folder).read("voucher_mechanics")
+
+    exports = CsvExports(folder, splittable=splittable, by_name=True)
+    assert exports["voucher_mechanics"].collect() == [(7, None, 2.5)]
+    assert exports.read("voucher_mechanics", lenient=True).first()[:4] == (7, None, 2.5, None)
+    assert exports["view_logs"].collect() == [(1, 3, "2024-02-27", "search", 4)]
+    for header in ("discount,promotionid_received", f"{TERMS_HEADER},discount"):
+        terms.write_text(f"{header}\n")
+        with pytest.raises(SchemaMismatch):
+            exports.read("voucher_mechanics")
+
+
 def test_a_wrong_header_in_any_part_is_refused(folder, tmp_path):
     parts = tmp_path / "voucher_mechanics.csv"
     parts.mkdir()

@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from vouchercast.plans.training import train_classic, train_neural
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.session import build_session
 from vouchercast.sources.csv_files import CsvExports
+from vouchercast.sources.feature_tables import export_feature_table
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.tables import ParquetTables, Tables
 from vouchercast.streaming import aggregates, receipts
@@ -52,12 +54,15 @@ class Commands:
     def features(self) -> None:
         """Build the lag store and the training feature table."""
         build_training_features(self.tables, self.outputs, self.options.earlier_orders)
+        self._export(self.outputs.training_table)
 
     def train(self) -> None:
         """Tune, train, test and save models from the training feature table."""
         options = self.options
         inputs = ModelInputs.from_table(self.outputs.training_table, options.targets, options.trees)
         models, (grid, recipes) = self.outputs.models(options.model_set), self._effort()
+        if options.track_fit:
+            recipes = [replace(recipe, track_fit_loss=True) for recipe in recipes]
         if options.only != "neural":
             _show(train_classic(inputs, models, grid))
         if options.only != "classic":
@@ -73,6 +78,7 @@ class Commands:
             self.options.by_promotion,
             self.options.earlier_orders or None,
         )
+        self._export(self.outputs.scoring_table)
 
     def run(self) -> None:
         """Run all stages from the raw inputs to the predictions, skipping the finished ones."""
@@ -138,7 +144,11 @@ class Commands:
         if self.options.format == "parquet":
             return ParquetTables(folder)
         file_names = dict(pair.split("=", 1) for pair in self.options.file)
-        return CsvExports(folder, file_names, self.options.splittable)
+        return CsvExports(folder, file_names, self.options.splittable, self.options.by_name)
+
+    def _export(self, table: Location) -> None:
+        if path := self.options.features_csv:
+            export_feature_table(table, Location(self.spark, path))
 
     def _effort(self) -> tuple:
         return (QUICK_GRID, QUICK_RECIPES) if self.options.quick else (FULL_GRID, RECIPES)
@@ -169,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
         option("--format", choices=["csv", "parquet"], default="csv", help="of the input tables")
         option("--file", action="append", default=[], metavar="TABLE=FILE", help="another CSV name")
         option("--splittable", nargs="+", default=[], help="CSV tables without breaks in values")
+        option("--by-name", action="store_true", help="allow extra CSV columns and any order")
         if scores:
             option("--model-set", default=TRAINED, help="name of the saved models to use")
             option("--pretrained", metavar="FOLDER", help="use this folder's pretrained tables")
@@ -177,19 +188,25 @@ def build_parser() -> argparse.ArgumentParser:
         return option
 
     earlier_orders = {"action": "store_true", "help": "count spend only before each receipt"}
+    features_csv = {"metavar": "FOLDER", "help": "copy the feature table to this new CSV folder"}
     command(Commands.ingest)
     command(Commands.validate)
-    command(Commands.features)("--earlier-orders", **earlier_orders)
+
+    option = command(Commands.features)
+    option("--earlier-orders", **earlier_orders)
+    option("--features-csv", **features_csv)
 
     option = command(Commands.train, trains=True)
     option("--only", choices=["classic", "neural"], help="train just these families")
     option("--targets", nargs="+", choices=TARGETS, default=TARGETS)
     option("--model-set", default=TRAINED, help="name to save the models under")
     option("--neighbour-trees", dest="trees", type=int, default=0, help="above 0, approximate")
+    option("--track-fit", action="store_true", help="measure the LSTM's fitted rows each epoch too")
 
     option = command(Commands.predict, scores=True)
     option("--by-promotion", action="store_true", help="attach labels by user and promotion")
     option("--earlier-orders", **earlier_orders)
+    option("--features-csv", **features_csv)
 
     command(Commands.run, trains=True)("--stages", nargs="+", help="run only these stages")
 

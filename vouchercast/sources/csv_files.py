@@ -10,7 +10,8 @@ import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vouchercast.layout import LAGS
 from vouchercast.runtime.folders import Location
@@ -48,6 +49,7 @@ class CsvExports:
 
     ``file_names`` maps a table to its file where that is not ``<table>.csv``. The
     ``splittable`` tables have no line breaks inside values, so many tasks can share a file.
+    With ``by_name``, an export may have its columns in any order, and others that are ignored.
     """
 
     def __init__(
@@ -55,8 +57,10 @@ class CsvExports:
         folder: Location,
         file_names: Mapping[str, str] | None = None,
         splittable: Collection[str] = (),
+        by_name: bool = False,
     ):
         self.folder = folder
+        self._by_name = by_name
         self._splittable = set(splittable)
         if "view_logs" in splittable:
             self._splittable.update(map(log_name, LAGS))
@@ -92,12 +96,12 @@ class CsvExports:
 
     def _read_export(self, name: str, schema: StructType, lenient: bool) -> DataFrame:
         export = self.folder / self._file_names.get(name, f"{name}.csv")
-        schema = _match_header(export, schema)
+        schema, wanted = _match_header(export, schema, self._by_name)
         line_breaks = name not in self._splittable
         if not lenient:
-            return read_csv(export, schema, line_breaks=line_breaks)
+            return read_csv(export, schema, line_breaks=line_breaks).select(*wanted)
         lines = read_csv(export, schema.add(MALFORMED_LINE, "string"), "PERMISSIVE", line_breaks)
-        return lines.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
+        return lines.select(*wanted, MALFORMED_LINE, F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
 def write_csv(rows: DataFrame, export: Location, mode: str = "errorifexists") -> None:
@@ -129,14 +133,19 @@ def write_lag_logs(logs: DataFrame, folder: Location) -> None:
     concurrently(write_log, LAGS)
 
 
-def _match_header(export: Location, declared: StructType) -> StructType:
-    """Return the export's schema, failing early if it is missing or its header does not match."""
+def _match_header(
+    export: Location, declared: StructType, by_name: bool
+) -> tuple[StructType, list[str]]:
+    """Return the export's schema and the columns to keep, failing early if any is missing."""
     if not export.exists():
         raise FileNotFoundError(f"missing export {export.path}")
     first_file = export.first_data_file()
     head = first_file.read_bytes(MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
     found = next(csv.reader(io.StringIO(head, newline="")), [])
     fields = [field for field in declared if field.name != OPTIONAL_COLUMN or field.name in found]
-    if found != [field.name for field in fields]:
+    known = {field.name: field for field in fields}
+    fits = all(found.count(name) == 1 for name in known) if by_name else found == list(known)
+    if not fits:
         raise SchemaMismatch(f"{first_file.path} has the columns {found}, not {declared.names}")
-    return StructType(fields)
+    in_file = [known.get(name, StructField(name, StringType())) for name in found]
+    return StructType(in_file), list(known)

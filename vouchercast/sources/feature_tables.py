@@ -6,6 +6,7 @@ from vouchercast.layout import EARLIER_ORDERS, FEATURES, LABELS, RECEIPT_KEY
 from vouchercast.operators.features import with_repeats
 from vouchercast.operators.skew import count_copies
 from vouchercast.runtime.folders import Location
+from vouchercast.sources.csv_files import write_csv
 
 
 def write_feature_table(counted: DataFrame, table: Location, earlier_orders: bool = False) -> None:
@@ -20,6 +21,11 @@ def write_feature_table(counted: DataFrame, table: Location, earlier_orders: boo
     wide.write.parquet(table.path, mode="overwrite")
 
 
+def export_feature_table(table: Location, export: Location) -> None:
+    """Copy the table into a new folder of CSV files, for tools that cannot read Parquet."""
+    write_csv(table.spark.read.parquet(table.path), export)
+
+
 def counts_earlier_orders(table: Location) -> bool:
     """Tell whether the table's spend counts only the orders before each receipt."""
     spend = table.spark.read.parquet(table.path).schema["total_price"]
