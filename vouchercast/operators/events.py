@@ -46,6 +46,22 @@ def lag_sums(logs: DataFrame) -> DataFrame:
     return anchored(logs).groupBy(*LAG_KEY).agg(*sums)
 
 
+def reconciled_days(sums: DataFrame) -> DataFrame:
+    """Fold :func:`lag_sums` into one row per user and day, which up to 31 logs may report.
+
+    ``versions`` counts their different reports. Each event gets the largest sum among them, since
+    the logs describe the same day and must not be added up.
+    """
+    day = F.date_sub("anchor_date", F.col("lag_days")).alias("activity_date")
+    versions = F.size(F.collect_set(F.array(*EVENTS)))
+    return sums.groupBy("userid", day).agg(
+        F.sort_array(F.collect_list("lag_days")).alias("lags"),
+        versions.alias("versions"),
+        (versions == 1).alias("consistent"),
+        *(F.max(name).alias(name) for name in EVENTS),
+    )
+
+
 def lag_masks(rows: DataFrame) -> DataFrame:
     """Give each anchor of :func:`anchored` rows a ``lag_mask``, whose bit ``n`` is lag ``n``."""
     bit = F.expr("shiftleft(1, lag_days)")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchercast.operators import audits
+from vouchercast.operators import audits, events
 from vouchercast.operators.features import Lookups, receipt_features, with_repeats
 from vouchercast.plans.ingest import validate_inputs
 from vouchercast.queries.common import open_tables, rows_by_source
@@ -29,6 +29,11 @@ def lag_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lag_log_gaps(all_receipts(tables), tables["view_logs"])
 
 
+def lag_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one row per user and day, and flag the days on which the logs contradict each other."""
+    return events.reconciled_days(events.lag_sums(open_tables(spark, data_dir)["view_logs"]))
+
+
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each target's class balance and the labels that contradict the order history."""
     tables = open_tables(spark, data_dir)
