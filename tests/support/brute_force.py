@@ -140,6 +140,12 @@ class BruteForce:
     def refitted_scores(self) -> pd.DataFrame:
         return self._scores(self.scoring, PlainPreparation(matrix(self.scoring.features)))
 
+    def changed_scores(self, rows: pd.DataFrame, values: dict[int, float], targets=LABEL_OF):
+        """Score the rows with the features at some positions replaced."""
+        features = matrix(rows.features)
+        features[:, list(values)] = list(values.values())
+        return self._scores(rows.assign(features=list(features)), self.preparation, targets)
+
     def labelled_receipts(self, scores: pd.DataFrame, on: list[str], distinct: bool):
         """Attach the predictions among ``scores`` to the scoring receipts."""
         labels = scores[scores.target == "voucher"][on].reset_index(drop=True)
@@ -149,12 +155,14 @@ class BruteForce:
         joined = f"FROM scoring_receipts LEFT JOIN predicted USING ({', '.join(on)})"
         return self._db.sql(joined).to_arrow_table()
 
-    def _scores(self, rows: pd.DataFrame, preparation: PlainPreparation) -> pd.DataFrame:
+    def _scores(
+        self, rows: pd.DataFrame, preparation: PlainPreparation, targets=LABEL_OF
+    ) -> pd.DataFrame:
         """One row per target and feature row, repeats included."""
         features = matrix(rows.features)
         compact, days = preparation.compact(features), preparation.days(features)
         parts = []
-        for target, label in LABEL_OF.items():
+        for target in targets:
             trees = self._db.sql(
                 f"SELECT nodes FROM pretrained_trees WHERE target_name = '{target}'"
             )
@@ -163,7 +171,7 @@ class BruteForce:
                 hidden = sigmoid(hidden @ layer["kernel"] + layer["bias"])
             part = rows[RECEIPT_KEY].assign(
                 target=target,
-                label=rows.get(label),
+                label=rows.get(LABEL_OF[target]),
                 p_rf=np.mean([_walk(nodes, 0, compact) for (nodes,) in trees.fetchall()], axis=0),
                 p_nn=hidden[:, 0],
                 p_lstm=run_lstm(self._layers("lstm", target), days),

@@ -1,5 +1,7 @@
 """Strict date parsing and epoch encodings. Nothing here depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ SECONDS_PER_DAY = 86_400
 # The birthday that stands in for an unknown one, and the earliest one that is kept.
 UNKNOWN_BIRTHDAY = "2038-01-01"
 EARLIEST_BIRTHDAY = "1970-01-03"
+UNKNOWN_BIRTHDAY_EPOCH = datetime.fromisoformat(f"{UNKNOWN_BIRTHDAY}T00:00Z").timestamp()
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"

@@ -33,8 +33,17 @@ TERM_FEATURES = ["discount", "max_value"]
 ACTIVITY_FEATURES = [f"active_{lag}" for lag in LAGS]
 EVENT_FEATURES = [f"{event}_{lag}" for lag in LAGS for event in EVENTS]
 STATIC_FEATURES = PROFILE_FEATURES + TERM_FEATURES
-TAIL_FEATURES = ["total_price", "promotion_orders", "received_epoch"]
+SPEND_FEATURES = ["total_price", "promotion_orders"]
+TAIL_FEATURES = [*SPEND_FEATURES, "received_epoch"]
 FEATURES = STATIC_FEATURES + ACTIVITY_FEATURES + EVENT_FEATURES + TAIL_FEATURES
+# The features by the table that they come from.
+FEATURE_GROUPS = {
+    "profile": PROFILE_FEATURES,
+    "terms": TERM_FEATURES,
+    "activity": ACTIVITY_FEATURES,
+    "events": EVENT_FEATURES,
+    "spend": SPEND_FEATURES,
+}
 
 # The name under which feature tables and models record that spend counts only earlier orders.
 EARLIER_ORDERS = "earlier_orders"

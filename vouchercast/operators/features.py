@@ -24,6 +24,7 @@ from vouchercast.layout import (
     LAGS,
     PROFILE_FEATURES,
     RECEIPT_KEY,
+    SPEND_FEATURES,
     STATIC_FEATURES,
     TERM_FEATURES,
     positions,
@@ -37,8 +38,6 @@ from vouchercast.sources.tables import Tables
 # The user ids of a batch of up to this many receipts are broadcast.
 MAX_BATCH_ROWS = 2_000_000
 
-_SPEND = ["total_price", "promotion_orders"]
-
 
 @dataclass(frozen=True)
 class Lookups:
@@ -134,7 +133,7 @@ def receipt_features(
     features = F.concat(
         filled_doubles(STATIC_FEATURES + ACTIVITY_FEATURES),
         F.coalesce(F.col("counts").cast("array<double>"), no_events),
-        filled_doubles([*_SPEND, "voucher_received_time"]),
+        filled_doubles([*SPEND_FEATURES, "voucher_received_time"]),
     )
     return rows.select(
         *by,
@@ -150,10 +149,10 @@ def receipt_features(
 
 def as_of_receipt(counted: DataFrame, orders: DataFrame) -> DataFrame:
     """Replace the two spend features of checkpointed rows by totals over earlier orders only."""
-    first, last = positions(_SPEND)
+    first, last = positions(SPEND_FEATURES)
     features = F.concat(
         F.slice("features", 1, first),
-        filled_doubles(_SPEND),
+        filled_doubles(SPEND_FEATURES),
         F.slice("features", last + 2, len(FEATURES)),
     )
     with_totals = totals_at_receipt(counted, orders)
@@ -179,11 +178,11 @@ def same_day_features(
     rows = receipts.select(*RECEIPT_KEY, receipt_date().alias("anchor_date"))
     rows = hot_users.join(rows, _users(profiles, totals), ["userid"], "inner")
     rows = hot_users.join(rows, lag_sums.where(F.col("lag_days") == 0), ANCHOR, "inner")
-    spend = [F.coalesce(name, F.lit(0)).cast(MEASURES[name]).alias(name) for name in _SPEND]
+    spend = [F.nvl(name, F.lit(0)).cast(MEASURES[name]).alias(name) for name in SPEND_FEATURES]
     return rows.select(*RECEIPT_KEY, *EVENTS, *spend)
 
 
 def _users(profiles: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per user with a profile. Both sides are unique, so this join cannot be skewed."""
     encoded = with_epochs(profiles).select("userid", "registration_epoch", *PROFILE_FEATURES)
-    return encoded.join(totals.select("userid", *_SPEND), "userid", "left")
+    return encoded.join(totals.select("userid", *SPEND_FEATURES), "userid", "left")

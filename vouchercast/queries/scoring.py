@@ -14,7 +14,7 @@ from vouchercast.models.store import pretrained_models
 from vouchercast.operators import labelling, metrics
 from vouchercast.operators.orders import with_outcomes
 from vouchercast.operators.preparation import Preparation, fit_preparation
-from vouchercast.plans import experiments
+from vouchercast.plans import experiments, what_if
 from vouchercast.plans.prediction import refitted, write_predictions
 from vouchercast.queries.common import (
     IS_SCORING,
@@ -77,6 +77,15 @@ def promotion_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.forecast_errors(ensemble_by_target(labelled, models))
 
 
+def cheapest_effective_voucher(
+    spark: SparkSession, data_dir: str, target: str = "voucher"
+) -> DataFrame:
+    """Find for each scoring receipt the cheapest promotion that is still expected to work."""
+    tables = open_tables(spark, data_dir)
+    scoring, models = _scoring_setup(tables, targets=[target])
+    return what_if.cheapest_effective_offers(scoring, tables["voucher_mechanics"], models)
+
+
 def refit_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the labels that change when the preparation is refitted on the scoring batch."""
     scoring, models = _scoring_setup(open_tables(spark, data_dir))
@@ -119,6 +128,11 @@ def probability_calibration(spark: SparkSession, data_dir: str, bands: int = 10)
     return metrics.calibration(scores, _MODEL, bands)
 
 
+def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the ensemble loses without profile, terms, activity, events or spend."""
+    return what_if.feature_group_importance(*_labelled_setup(open_tables(spark, data_dir), TARGETS))
+
+
 def _with_models(
     tables: Tables,
     build: Callable[[], tuple[DataFrame, Preparation]],
@@ -131,21 +145,25 @@ def _with_models(
 
 
 def _scoring_setup(
-    tables: Tables, families: list[str] = ENSEMBLE_FAMILIES
+    tables: Tables, families: list[str] = ENSEMBLE_FAMILIES, targets: list[str] = TARGETS
 ) -> tuple[DataFrame, list[Model]]:
     def build() -> tuple[DataFrame, Preparation]:
         rows = rows_by_source(tables)
         return rows.where(IS_SCORING), fit_preparation(rows.where(IS_TRAINING))
 
-    return _with_models(tables, build, families, TARGETS)
+    return _with_models(tables, build, families, targets)
 
 
-def _labelled_scores(tables: Tables, targets: list[str]) -> DataFrame:
+def _labelled_setup(tables: Tables, targets: list[str]) -> tuple[DataFrame, list[Model]]:
     def build() -> tuple[DataFrame, Preparation]:
         rows = training_rows(tables, [*LABELS, "features", "copies"])
         return rows, fit_preparation(rows)
 
-    return scores_by_model(*_with_models(tables, build, ENSEMBLE_FAMILIES, targets), ensemble=True)
+    return _with_models(tables, build, ENSEMBLE_FAMILIES, targets)
+
+
+def _labelled_scores(tables: Tables, targets: list[str]) -> DataFrame:
+    return scores_by_model(*_labelled_setup(tables, targets), ensemble=True)
 
 
 def _score_family(tables: Tables, family: str) -> DataFrame:
