@@ -79,6 +79,21 @@ def test_columns_can_be_read_by_name(folder, empty_exports, splittable):
             exports.read("voucher_mechanics")
 
 
+@pytest.mark.parametrize("splittable", [[], ["voucher_mechanics"]])
+def test_each_file_is_read_by_its_own_header(folder, tmp_path, splittable):
+    parts = tmp_path / "voucher_mechanics.csv"
+    parts.mkdir()
+    (parts / "a.csv").write_text(f"{TERMS_HEADER}\n1,5,2.5\n")
+    (parts / "b.csv").write_text("discount,promotionid_received,max_value\n6,2,\n")
+    (parts / "c.csv").write_text(f'x,x,Discount,"two\tparts",{TERMS_HEADER}\na,b,c,d,3,7,1\n')
+    exports = CsvExports(folder, splittable=splittable, by_name=True)
+    assert sorted(exports["voucher_mechanics"].collect()) == [(1, 5, 2.5), (2, 6, None), (3, 7, 1)]
+    for header in ("discount,max_value", f"{TERMS_HEADER},discount", TERMS_HEADER + ",x" * 9_000):
+        (parts / "b.csv").write_text(f"{header}\n")
+        with pytest.raises(SchemaMismatch, match="b.csv"):
+            exports.read("voucher_mechanics")
+
+
 def test_a_wrong_header_in_any_part_is_refused(folder, tmp_path):
     parts = tmp_path / "voucher_mechanics.csv"
     parts.mkdir()

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField
 
 from vouchercast.functions.dates import readable_date
 from vouchercast.functions.values import total
@@ -98,21 +98,24 @@ def validate_inputs(tables: Tables, quarantine: Location) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each column's rows, nulls, distinct values and text, to check it against its source."""
+    """Count each column's rows, nulls and distinct values, to check it against its source.
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
+    Text columns also get their summed ``text_length``, and integer ones their exact sum.
+    """
+
+    def cell(field: StructField) -> str:
         # Adding 0 makes -0.0 and 0.0 the same text.
-        pairs = [
-            f"'{field.name}', string({field.name}{' + 0' * isinstance(field.dataType, DoubleType)})"
-            for field in rows.schema
-        ]
-        stack = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, value)"
-        return rows.selectExpr(f"'{name}' AS table_name", stack)
+        value = field.name + " + 0" * isinstance(field.dataType, DoubleType)
+        return f"'{field.name}', {isinstance(field.dataType, IntegralType)}, string({value})"
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        stack = f"stack({len(rows.columns)}, {', '.join(map(cell, rows.schema))})"
+        return rows.selectExpr(f"'{name}' AS table_name", f"{stack} AS (column_name, whole, value)")
 
     column = ["table_name", "column_name"]
     values = union_all(cells(name, rows) for name, rows in tables.items())
     figures = (
-        values.groupBy(*column, "value")
+        values.groupBy(*column, "whole", "value")
         .count()
         .groupBy(*column)
         .agg(
@@ -120,17 +123,22 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             total("count", where="value IS NULL").alias("null_count"),
             F.count("value").alias("distinct_count"),
             total("count * length(value)").alias("text_length"),
+            total("count * CAST(if(whole, value, NULL) AS decimal(19, 0))").alias("integer_sum"),
         )
     )
     declared = small_table(
         values.sparkSession,
         [
-            (name, field.name, isinstance(field.dataType, StringType))
+            (name, field.name, position)
+            + (isinstance(field.dataType, StringType), isinstance(field.dataType, IntegralType))
             for name, rows in tables.items()
-            for field in rows.schema
+            for position, field in enumerate(rows.schema)
         ],
-        "table_name string, column_name string, is_text boolean",
+        "table_name string, column_name string, position int, is_text boolean, is_integer boolean",
     )
+    by_type = {
+        "text_length": F.expr("if(is_text, text_length, NULL)"),
+        "integer_sum": F.expr("if(is_integer, integer_sum, NULL)"),
+    }
     profile = declared.join(figures, column, "left").fillna(0)
-    text_length = F.when(F.col("is_text"), F.col("text_length"))
-    return profile.withColumn("text_length", text_length).drop("is_text")
+    return profile.withColumns(by_type).drop("is_text", "is_integer")

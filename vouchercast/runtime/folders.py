@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any, Self
@@ -55,13 +56,13 @@ class Location:
         found = files.globStatus(path)
         return type(self)(self.spark, found[-1].getPath().toString()) if found else None
 
-    def first_data_file(self) -> Self:
-        """Return this file, or some file of this folder that Spark would not skip as hidden."""
+    def data_files(self) -> Iterator[Self]:
+        """Yield this file, or the files of this folder that Spark would not skip as hidden."""
         files, path = self._hadoop()
         for status in files.listStatus(path):
-            if not status.getPath().getName().startswith(("_", ".")):
-                return type(self)(self.spark, status.getPath().toString())
-        raise FileNotFoundError(f"{self.path} holds no data file")
+            found = type(self)(self.spark, status.getPath().toString())
+            if not found.name.startswith(("_", ".")):
+                yield found
 
     def read_bytes(self, limit: int | None = None) -> bytes:
         """Read a file whole, or its first ``limit`` bytes."""

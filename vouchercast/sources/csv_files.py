@@ -7,9 +7,11 @@ file is read by one task unless the caller rules that out. Deliver a large expor
 import csv
 import io
 import math
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -49,7 +51,7 @@ class CsvExports:
 
     ``file_names`` maps a table to its file where that is not ``<table>.csv``. The
     ``splittable`` tables have no line breaks inside values, so many tasks can share a file.
-    With ``by_name``, an export may have its columns in any order, and others that are ignored.
+    With ``by_name``, each file may have its own column order, and other columns that are ignored.
     """
 
     def __init__(
@@ -96,12 +98,33 @@ class CsvExports:
 
     def _read_export(self, name: str, schema: StructType, lenient: bool) -> DataFrame:
         export = self.folder / self._file_names.get(name, f"{name}.csv")
-        schema, wanted = _match_header(export, schema, self._by_name)
-        line_breaks = name not in self._splittable
-        if not lenient:
-            return read_csv(export, schema, line_breaks=line_breaks).select(*wanted)
-        lines = read_csv(export, schema.add(MALFORMED_LINE, "string"), "PERMISSIVE", line_breaks)
-        return lines.select(*wanted, MALFORMED_LINE, F.col("_metadata.file_path").alias(SOURCE_FILE))
+        spark, line_breaks = export.spark, name not in self._splittable
+        mode = "PERMISSIVE" if lenient else "FAILFAST"
+
+        def scan(header: Sequence[str], files: list[str]) -> DataFrame:
+            in_file, wanted = _match_header(header, files[0], schema, self._by_name)
+            if lenient:
+                in_file.add(MALFORMED_LINE, "string")
+                wanted += [MALFORMED_LINE, F.col("_metadata.file_path").alias(SOURCE_FILE)]
+            reader = _reader(spark, mode, line_breaks, check_headers=not self._by_name)
+            return reader.csv(files if self._by_name else export.path, in_file).select(*wanted)
+
+        return union_all(scan(*layout) for layout in self._files_by_header(export).items())
+
+    def _files_by_header(self, export: Location) -> dict[tuple[str, ...], list[str]]:
+        """Group an export's files, so that each layout is one scan.
+
+        A strict read looks only at the first file here, and leaves the others to the tasks.
+        """
+        if not export.exists():
+            raise FileNotFoundError(f"missing export {export.path}")
+        files = list(islice(export.data_files(), None if self._by_name else 1))
+        if not files:
+            raise FileNotFoundError(f"{export.path} holds no data file")
+        layouts = defaultdict(list)
+        for file, header in zip(files, concurrently(_header_of, files), strict=True):
+            layouts[header].append(file.path)
+        return layouts
 
 
 def write_csv(rows: DataFrame, export: Location, mode: str = "errorifexists") -> None:
@@ -114,8 +137,7 @@ def read_csv(
     export: Location, schema: StructType, mode: str = "FAILFAST", line_breaks: bool = True
 ) -> DataFrame:
     """Read an export. The tasks compare the header of every file with the schema."""
-    reader = export.spark.read.options(**DIALECT, multiLine=line_breaks, enforceSchema=False)
-    return reader.csv(export.path, schema, mode=mode, columnNameOfCorruptRecord=MALFORMED_LINE)
+    return _reader(export.spark, mode, line_breaks, check_headers=True).csv(export.path, schema)
 
 
 def write_lag_logs(logs: DataFrame, folder: Location) -> None:
@@ -133,19 +155,31 @@ def write_lag_logs(logs: DataFrame, folder: Location) -> None:
     concurrently(write_log, LAGS)
 
 
+def _reader(
+    spark: SparkSession, mode: str, line_breaks: bool, check_headers: bool
+) -> DataFrameReader:
+    reader = spark.read.options(**DIALECT, multiLine=line_breaks, enforceSchema=not check_headers)
+    return reader.options(mode=mode, columnNameOfCorruptRecord=MALFORMED_LINE)
+
+
+def _header_of(file: Location) -> tuple[str, ...]:
+    head = file.read_bytes(MAX_HEADER_BYTES)
+    lines = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")
+    header = next(csv.reader(lines), [])
+    if len(head) == MAX_HEADER_BYTES and not lines.read(1):
+        raise SchemaMismatch(f"{file.path} has a header of {MAX_HEADER_BYTES:,} bytes or more")
+    return tuple(header)
+
+
 def _match_header(
-    export: Location, declared: StructType, by_name: bool
+    header: Sequence[str], file: str, declared: StructType, by_name: bool
 ) -> tuple[StructType, list[str]]:
-    """Return the export's schema and the columns to keep, failing early if any is missing."""
-    if not export.exists():
-        raise FileNotFoundError(f"missing export {export.path}")
-    first_file = export.first_data_file()
-    head = first_file.read_bytes(MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    found = next(csv.reader(io.StringIO(head, newline="")), [])
-    fields = [field for field in declared if field.name != OPTIONAL_COLUMN or field.name in found]
-    known = {field.name: field for field in fields}
+    """Return a file's schema and the columns to keep, failing if one is missing or named twice."""
+    fields = [field for field in declared if field.name != OPTIONAL_COLUMN or field.name in header]
+    known, found = {field.name: field for field in fields}, list(header)
     fits = all(found.count(name) == 1 for name in known) if by_name else found == list(known)
     if not fits:
-        raise SchemaMismatch(f"{first_file.path} has the columns {found}, not {declared.names}")
-    in_file = [known.get(name, StructField(name, StringType())) for name in found]
-    return StructType(in_file), list(known)
+        raise SchemaMismatch(f"{file} has the columns {found}, not {declared.names}")
+    # Other columns are numbered, as their own names may repeat or differ only in case.
+    ignored = (StructField(f"ignored_{at}", StringType()) for at in range(len(found)))
+    return StructType(list(map(known.get, found, ignored))), list(known)
