@@ -9,9 +9,9 @@ from vouchercast.operators.features import Lookups, as_of_receipt, receipt_featu
 from vouchercast.operators.skew import HotKeys
 from vouchercast.plans.outputs import Outputs
 from vouchercast.runtime.folders import Location
-from vouchercast.runtime.session import together
+from vouchercast.runtime.session import concurrently, together
 from vouchercast.runtime.workspace import materialise
-from vouchercast.sources.feature_tables import write_feature_table
+from vouchercast.sources.feature_tables import export_feature_table, write_feature_table
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.tables import Tables
 
@@ -42,6 +42,18 @@ def build_training_features(tables: Tables, outputs: Outputs, earlier_orders: bo
     build_training_table(tables, outputs, earlier_orders)
 
 
+def export_feature_tables(outputs: Outputs) -> None:
+    """Overwrite the CSV exports of those feature tables that have been built."""
+    exports = {
+        outputs.training_table: outputs.training_csv,
+        outputs.scoring_table: outputs.scoring_csv,
+    }
+    built = [table for table in exports if table.exists()]
+    if not built:
+        raise FileNotFoundError(f"{outputs.folder.path} holds no feature table")
+    concurrently(lambda table: export_feature_table(table, exports[table]), built)
+
+
 def pivot_with_saved_vocabulary(logs: DataFrame, vocabulary_folder: Location) -> DataFrame:
     """Pivot all event names. The first run finds and saves them; later runs keep the columns."""
     vocabulary = LedgerTable(vocabulary_folder)

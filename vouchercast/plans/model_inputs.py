@@ -12,11 +12,18 @@ from vouchercast.operators.features import by_target
 from vouchercast.operators.neighbours import EXACT
 from vouchercast.operators.preparation import Preparation, fit_preparations, with_compact_inputs
 from vouchercast.operators.rebalancing import rebalance
+from vouchercast.operators.skew import count_copies
 from vouchercast.operators.splits import IS_SYNTHETIC, as_examples, holdout, key_columns
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import small_table, union_all
 from vouchercast.runtime.workspace import materialise
-from vouchercast.sources.feature_tables import counts_earlier_orders, read_counted_features
+from vouchercast.sources.feature_tables import (
+    ROW_INDEX,
+    counts_earlier_orders,
+    export_counts_earlier_orders,
+    read_counted_features,
+    read_feature_export,
+)
 from vouchercast.sources.ledger import LedgerTable
 
 
@@ -71,6 +78,13 @@ class ModelInputs:
         inputs = cls.prepare(materialise(read_counted_features(table)), targets, trees)
         return replace(inputs, earlier_orders=counts_earlier_orders(table))
 
+    @classmethod
+    def from_csv(cls, export: Location, targets: list[str] = TARGETS, trees: int = EXACT) -> Self:
+        """Prepare the rows of a CSV export of the training feature table, without their index."""
+        counted = count_copies(read_feature_export(export).drop(ROW_INDEX), RECEIPT_KEY)
+        inputs = cls.prepare(materialise(counted), targets, trees)
+        return replace(inputs, earlier_orders=export_counts_earlier_orders(export))
+
     @property
     def test(self) -> DataFrame:
         """The examples that no fit has seen."""

@@ -7,12 +7,15 @@ from vouchercast.operators import events, features, orders
 from vouchercast.plans.feature_build import (
     build_lag_store,
     build_scoring_table,
+    build_training_table,
+    export_feature_tables,
     pivot_with_saved_vocabulary,
 )
 from vouchercast.queries.common import new_outputs, open_tables, training_rows
+from vouchercast.runtime.session import together
 from vouchercast.runtime.workspace import new_folder
 from vouchercast.sources.csv_files import write_lag_logs
-from vouchercast.sources.feature_tables import read_feature_rows
+from vouchercast.sources.feature_tables import read_feature_export, read_feature_rows
 from vouchercast.sources.tables import write_table
 
 
@@ -31,6 +34,21 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feature_rows(outputs.scoring_table)
 
 
+def feature_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both feature tables as wide CSV with a row index, and return what the files hold."""
+    tables, outputs = open_tables(spark, data_dir), new_outputs(spark)
+    build_lag_store(tables, outputs)
+    together(
+        lambda: build_training_table(tables, outputs), lambda: build_scoring_table(tables, outputs)
+    )
+    export_feature_tables(outputs)
+    training = read_feature_export(outputs.training_csv)
+    scoring = read_feature_export(outputs.scoring_csv, labelled=False)
+    return training.selectExpr("'training' AS source", "*").unionByName(
+        scoring.selectExpr("'scoring' AS source", "*"), allowMissingColumns=True
+    )
+
+
 def gap_filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build scoring features that read missing lag logs as quiet days and count those lags."""
     tables = open_tables(spark, data_dir)

@@ -1,12 +1,22 @@
 """Wide feature tables: one row per copy of a receipt and one named column per feature."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vouchercast.layout import EARLIER_ORDERS, FEATURES, LABELS, RECEIPT_KEY
 from vouchercast.operators.features import with_repeats
 from vouchercast.operators.skew import count_copies
 from vouchercast.runtime.folders import Location
-from vouchercast.sources.csv_files import write_csv
+from vouchercast.runtime.frames import small_table
+from vouchercast.sources.csv_files import read_csv, write_csv
+from vouchercast.sources.schemas import RECEIPT_KEY_DDL
+
+ROW_INDEX = "row_index"
+# CSV has no column metadata, so a file that Spark skips says how an export's spend was counted.
+_SPEND_NOTE = "_spend.json"
 
 
 def write_feature_table(counted: DataFrame, table: Location, earlier_orders: bool = False) -> None:
@@ -21,11 +31,6 @@ def write_feature_table(counted: DataFrame, table: Location, earlier_orders: boo
     wide.write.parquet(table.path, mode="overwrite")
 
 
-def export_feature_table(table: Location, export: Location) -> None:
-    """Copy the table into a new folder of CSV files, for tools that cannot read Parquet."""
-    write_csv(table.spark.read.parquet(table.path), export)
-
-
 def counts_earlier_orders(table: Location) -> bool:
     """Tell whether the table's spend counts only the orders before each receipt."""
     spend = table.spark.read.parquet(table.path).schema["total_price"]
@@ -34,11 +39,48 @@ def counts_earlier_orders(table: Location) -> bool:
 
 def read_feature_rows(table: Location) -> DataFrame:
     """Read the table's rows, with the named features gathered into the ``features`` array."""
-    wide = table.spark.read.parquet(table.path)
-    others = [name for name in wide.columns if name not in FEATURES]
-    return wide.selectExpr(*others, f"array({', '.join(FEATURES)}) AS features")
+    return _gathered(table.spark.read.parquet(table.path))
 
 
 def read_counted_features(table: Location) -> DataFrame:
     """Read the table as counted feature rows."""
     return count_copies(read_feature_rows(table), RECEIPT_KEY)
+
+
+def export_feature_table(table: Location, export: Location) -> None:
+    """Overwrite a CSV export of the table, led by a ``ROW_INDEX`` that runs from 0 without gaps.
+
+    A row's index is its place in its Parquet file plus the rows of the files before. So nothing is
+    shuffled, a repeated task gives the same numbers, and only one count per file is broadcast.
+    """
+    wide = table.spark.read.parquet(table.path)
+    placed = wide.selectExpr("_metadata.file_name AS file", "_metadata.row_index AS place", "*")
+    sizes = dict(sorted(placed.groupBy("file").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=0))
+    starts = F.broadcast(small_table(table.spark, firsts, "file string, start bigint"))
+    lines = placed.join(starts, "file").selectExpr(f"start + place AS {ROW_INDEX}", *wide.columns)
+    write_csv(lines, export, mode="overwrite")
+    (export / _SPEND_NOTE).publish_json({EARLIER_ORDERS: counts_earlier_orders(table)})
+
+
+def read_feature_export(export: Location, labelled: bool = True) -> DataFrame:
+    """Read a CSV export like :func:`read_feature_rows`, keeping its index. Wrong headers fail."""
+    columns = [
+        f"{ROW_INDEX} bigint",
+        RECEIPT_KEY_DDL,
+        *(f"{name} int" for name in LABELS if labelled),
+        "registration_epoch bigint",
+        *(f"{name} double" for name in FEATURES),
+    ]
+    return _gathered(read_csv(export, StructType.fromDDL(", ".join(columns))))
+
+
+def export_counts_earlier_orders(export: Location) -> bool:
+    """Tell whether an export's spend counts only earlier orders. Without a note, it counts all."""
+    note = export / _SPEND_NOTE
+    return note.exists() and note.read_json()[EARLIER_ORDERS]
+
+
+def _gathered(wide: DataFrame) -> DataFrame:
+    others = [name for name in wide.columns if name not in FEATURES]
+    return wide.selectExpr(*others, f"array({', '.join(FEATURES)}) AS features")
