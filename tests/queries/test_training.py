@@ -197,6 +197,32 @@ def test_saved_models_are_reported_and_label_new_receipts(spark, data_dir, db, b
     assert (both.repurchase_30_x == both.repurchase_30_y).mean() >= 0.65
 
 
+def test_selection_tests_both_sets_on_the_test_half(spark, data_dir, brute, halves):
+    report = frame(training.model_set_selection(spark, data_dir)).set_index(["model_set", "target"])
+    old, new = report.loc["pretrained"].sort_index(), report.loc["trained"].sort_index()
+    scores = brute.training_scores.drop_duplicates(["target", *RECEIPT_KEY])
+    for target, rows in halves.query("split == 'test'").merge(scores).groupby("target"):
+        assert old.test_rows[target] == new.test_rows[target] == len(rows)
+        assert old.test_positives[target] == new.test_positives[target] == rows.label.sum()
+        assert old.test_correct[target] == (rows.predicted == rows.label).sum()
+        assert old.roc_area[target] == pytest.approx(roc_area(rows.label, rows.probability))
+    assert len(report) == 10 and (report.accuracy == report.test_correct / report.test_rows).all()
+    assert (new.chosen == (new.test_correct > old.test_correct)).all()
+    assert (new.chosen != old.chosen).all() and (new.roc_area >= 0.75).all()
+
+
+def test_curves_cover_every_epoch_of_every_network(spark, data_dir, prepared):
+    sizes = prepared[prepared.split == "train"].groupby("target").size()
+    curves = frame(training.training_curves(spark, data_dir)).sort_values("epoch")
+    assert len(curves) == 550 and curves.notna().all(axis=None)
+    for (target, family), curve in curves.groupby(["target", "family"]):
+        assert list(curve.epoch) == list(range(1, {"nn": 101, "lstm": 11}[family]))
+        assert set(curve.fit_rows) == {sizes[target] * 95 // 100}
+        assert set(curve.fit_rows + curve.validation_rows) == {sizes[target]}
+        assert curve.fit_loss.iloc[-1] < curve.fit_loss.iloc[0]
+        assert curve.fit_accuracy.iloc[-1] >= 0.65
+
+
 def test_a_second_start_runs_only_the_remaining_stages(spark, data_dir, db, brute):
     report = maintenance.run_all_stages(spark, data_dir).orderBy("position").collect()
     assert [tuple(row) for row in report] == [

@@ -5,13 +5,16 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.support.samples import random_features
+from tests.support.samples import counted_rows, random_features
 from vouchercast.models import store
-from vouchercast.models.model import InvalidModel, Model
+from vouchercast.models.model import InvalidModel, Model, with_preparation
 from vouchercast.models.networks import initial_layers
 from vouchercast.models.scoring import by_name, with_probabilities
 from vouchercast.models.store import ModelSet, pretrained_models
 from vouchercast.operators.preparation import Moments
+from vouchercast.plans.outputs import CHOSEN, Outputs
+from vouchercast.plans.selection import compare_sets
+from vouchercast.runtime.folders import Location
 
 FEATURES = random_features(20)
 PREPARATION = Moments.of(FEATURES, np.ones(20)).preparation()
@@ -83,3 +86,29 @@ def test_a_missing_pretrained_model_is_an_error(tables):
     layers = tables["pretrained_layers"].where("target_name <> 'repur60'")
     with pytest.raises(InvalidModel, match="nn_repur60"):
         pretrained_models({"pretrained_layers": layers}, ["nn"])
+
+
+def test_a_stop_while_publishing_leaves_the_previous_release(spark, folder, monkeypatch):
+    def current() -> tuple[dict, int]:
+        (model,) = outputs.models(CHOSEN).load(["rf"], ["voucher"])
+        comparison = outputs.releases().current() / "comparison"
+        return model.settings, spark.read.parquet(comparison.path).count()
+
+    def stop(*_):
+        raise InterruptedError
+
+    outputs, deeper = Outputs(folder), replace(FOREST, settings={"max_depth": 2})
+    outputs.releases().publish([FOREST], spark.range(1))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Location, "publish_json", stop)
+        outputs.releases().publish([deeper], spark.range(2))
+    assert current() == ({"max_depth": 1}, 1)
+    outputs.releases().publish([deeper], spark.range(2))
+    assert current() == ({"max_depth": 2}, 2)
+
+
+def test_the_earlier_set_wins_a_tie(spark, tables):
+    models = with_preparation(pretrained_models(tables, targets=["voucher"]), PREPARATION)
+    rows = counted_rows(spark, FEATURES, np.arange(20) % 2)
+    report = compare_sets(rows, {"old": models, "new": models})
+    assert dict(report.select("model_set", "chosen").collect()) == {"old": True, "new": False}

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 
 from vouchercast.layout import TARGETS
 from vouchercast.models.neural import QUICK_RECIPES, RECIPES
-from vouchercast.plans.feature_build import LiveFeatureTable, build_training_features
+from vouchercast.plans.feature_build import (
+    LiveFeatureTable,
+    build_training_features,
+    export_feature_tables,
+)
 from vouchercast.plans.ingest import ingest_exports, ingest_lag_logs, validate_inputs
 from vouchercast.plans.model_inputs import ModelInputs
 from vouchercast.plans.outputs import TRAINED, Outputs
 from vouchercast.plans.prediction import DailyPredictions, Labeller, run_prediction
+from vouchercast.plans.selection import select_models
 from vouchercast.plans.stages import full_run
 from vouchercast.plans.training import train_classic, train_neural
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.session import build_session
 from vouchercast.sources.csv_files import CsvExports
-from vouchercast.sources.feature_tables import export_feature_table
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.tables import ParquetTables, Tables
 from vouchercast.streaming import aggregates, receipts
@@ -54,12 +58,18 @@ class Commands:
     def features(self) -> None:
         """Build the lag store and the training feature table."""
         build_training_features(self.tables, self.outputs, self.options.earlier_orders)
-        self._export(self.outputs.training_table)
+
+    def export(self) -> None:
+        """Write the feature tables that have been built as CSV, with a leading row index."""
+        export_feature_tables(self.outputs)
 
     def train(self) -> None:
         """Tune, train, test and save models from the training feature table."""
         options = self.options
-        inputs = ModelInputs.from_table(self.outputs.training_table, options.targets, options.trees)
+        prepare, table = ModelInputs.from_table, self.outputs.training_table
+        if options.features_csv:
+            prepare, table = ModelInputs.from_csv, Location(self.spark, options.features_csv)
+        inputs = prepare(table, options.targets, options.trees)
         models, (grid, recipes) = self.outputs.models(options.model_set), self._effort()
         if options.track_fit:
             recipes = [replace(recipe, track_fit_loss=True) for recipe in recipes]
@@ -68,6 +78,12 @@ class Commands:
         if options.only != "classic":
             _show(train_neural(inputs, models, recipes))
 
+    def select(self) -> None:
+        """Release the better of the trained and the pretrained ensembles as the set "chosen"."""
+        trained, (grid, recipes) = self.outputs.models(self.options.model_set), self._effort()
+        forests = [candidate for candidate in grid if candidate.family == "rf"]
+        _show(select_models(self.outputs, self._pretrained(), trained, forests, recipes))
+
     def predict(self) -> None:
         """Build the scoring feature table and write the labelled receipts as CSV."""
         run_prediction(
@@ -78,7 +94,6 @@ class Commands:
             self.options.by_promotion,
             self.options.earlier_orders or None,
         )
-        self._export(self.outputs.scoring_table)
 
     def run(self) -> None:
         """Run all stages from the raw inputs to the predictions, skipping the finished ones."""
@@ -146,10 +161,6 @@ class Commands:
         file_names = dict(pair.split("=", 1) for pair in self.options.file)
         return CsvExports(folder, file_names, self.options.splittable, self.options.by_name)
 
-    def _export(self, table: Location) -> None:
-        if path := self.options.features_csv:
-            export_feature_table(table, Location(self.spark, path))
-
     def _effort(self) -> tuple:
         return (QUICK_GRID, QUICK_RECIPES) if self.options.quick else (FULL_GRID, RECIPES)
 
@@ -188,13 +199,10 @@ def build_parser() -> argparse.ArgumentParser:
         return option
 
     earlier_orders = {"action": "store_true", "help": "count spend only before each receipt"}
-    features_csv = {"metavar": "FOLDER", "help": "copy the feature table to this new CSV folder"}
     command(Commands.ingest)
     command(Commands.validate)
-
-    option = command(Commands.features)
-    option("--earlier-orders", **earlier_orders)
-    option("--features-csv", **features_csv)
+    command(Commands.features)("--earlier-orders", **earlier_orders)
+    command(Commands.export)
 
     option = command(Commands.train, trains=True)
     option("--only", choices=["classic", "neural"], help="train just these families")
@@ -202,11 +210,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--model-set", default=TRAINED, help="name to save the models under")
     option("--neighbour-trees", dest="trees", type=int, default=0, help="above 0, approximate")
     option("--track-fit", action="store_true", help="measure the LSTM's fitted rows each epoch too")
+    option("--features-csv", metavar="FOLDER", help="train on this CSV export of the feature table")
+
+    option = command(Commands.select, trains=True)
+    option("--model-set", default=TRAINED, help="name of the trained models")
+    option("--pretrained", required=True, metavar="FOLDER", help="folder of the pretrained tables")
 
     option = command(Commands.predict, scores=True)
     option("--by-promotion", action="store_true", help="attach labels by user and promotion")
     option("--earlier-orders", **earlier_orders)
-    option("--features-csv", **features_csv)
 
     command(Commands.run, trains=True)("--stages", nargs="+", help="run only these stages")
 

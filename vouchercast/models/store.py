@@ -21,7 +21,7 @@ from vouchercast.operators.preparation import Preparation
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import small_table
 from vouchercast.runtime.session import concurrently
-from vouchercast.sources.tables import Tables
+from vouchercast.sources.tables import Tables, write_table
 
 # One row per array. Part -1 is the preparation; its rows also carry the description.
 _SCHEMA = (
@@ -99,6 +99,35 @@ class ModelSet:
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=["family", "target"])
 
 
+class Releases:
+    """Successive versions of a model set, each with the comparison that led to it.
+
+    A version is written to a new folder and counts only once a numbered entry names it, so a stop
+    while publishing leaves the previous version in use.
+    """
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+
+    def publish(self, models: Sequence[Model], comparison: DataFrame) -> DataFrame:
+        """Make the models the current version, and return the stored comparison."""
+        version = self.folder.new_run()
+        ModelSet(version / "models").add(models)
+        stored = write_table(comparison, version / "comparison")
+        last = self._last_entry()
+        number = int(last.name.removesuffix(".json")) + 1 if last else 1
+        (self.folder / "releases" / f"{number:08d}.json").publish_json({"folder": version.name})
+        return stored
+
+    def current(self) -> Location | None:
+        """Return the folder with the current ``models`` and ``comparison``, if there is one."""
+        last = self._last_entry()
+        return self.folder / last.read_json()["folder"] if last else None
+
+    def _last_entry(self) -> Location | None:
+        return self.folder.last("releases/[0-9]*.json")
+
+
 def pretrained_models(
     tables: Tables, families: list[str] = ENSEMBLE_FAMILIES, targets: list[str] = TARGETS
 ) -> list[Model]:

@@ -1,10 +1,10 @@
 """Where the jobs of one deployment keep what they make."""
 
-from vouchercast.models.store import ModelSet
+from vouchercast.models.store import ModelSet, Releases
 from vouchercast.runtime.folders import Location
 from vouchercast.sources.stores import LagStore, OrderTotalsStore
 
-TRAINED = "trained"
+TRAINED, PRETRAINED, CHOSEN = "trained", "pretrained", "chosen"
 
 
 class Outputs:
@@ -16,11 +16,19 @@ class Outputs:
         self.order_totals = OrderTotalsStore(folder / "order_totals")
         self.training_table = folder / "training_features"
         self.scoring_table = folder / "scoring_features"
+        self.training_csv = folder / "training_features.csv"
+        self.scoring_csv = folder / "scoring_features.csv"
         self.predictions = folder / "predictions.csv"
         self.daily_predictions = folder / "daily_predictions"
         self.quarantine = folder / "quarantine"
         self.undated_receipts = self.quarantine / "undated_receipts"
 
     def models(self, name: str = TRAINED) -> ModelSet:
-        """The model set of that name."""
-        return ModelSet(self.folder / "models" / name)
+        """The model set of that name; of a released set, the current version."""
+        releases = self.releases(name)
+        version = releases.current()
+        return ModelSet(version / "models" if version else releases.folder)
+
+    def releases(self, name: str = CHOSEN) -> Releases:
+        """The versions of the model set of that name."""
+        return Releases(self.folder / "models" / name)

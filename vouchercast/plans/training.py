@@ -18,7 +18,7 @@ from vouchercast.operators.metrics import ALL_ROWS, CORRECT_ROWS, confusion
 from vouchercast.operators.preparation import Preparation, with_compact_inputs
 from vouchercast.operators.splits import stratified_folds
 from vouchercast.plans.model_inputs import ModelInputs
-from vouchercast.runtime.frames import small_table
+from vouchercast.runtime.frames import small_table, union_all
 from vouchercast.runtime.session import concurrently, parallelism, together
 from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.tables import write_table
@@ -36,6 +36,17 @@ NEURAL_REPORT = (
     "target string, family string, weights int, epochs int, train_rows bigint, test_rows bigint, "
     "train_accuracy double, test_accuracy double"
 )
+CURVE_COLUMNS = [
+    "target",
+    "family",
+    "epoch",
+    "fit_rows",
+    "validation_rows",
+    "fit_loss",
+    "fit_accuracy",
+    "validation_loss",
+    "validation_accuracy",
+]
 
 
 class ClassicWorkbench:
@@ -107,11 +118,34 @@ def train_neural(
     return small_table(models.folder.spark, report, NEURAL_REPORT)
 
 
+def train_with_curves(
+    inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recipe] = RECIPES
+) -> DataFrame:
+    """Train and save the networks, measuring fitted and withheld rows as each epoch ends."""
+    measured = [replace(recipe, track_fit_loss=True) for recipe in recipes]
+    models.add(_stamped(_fit_networks(inputs, models, measured), inputs))
+    return saved_curves(models)
+
+
+def saved_curves(models: ModelSet) -> DataFrame:
+    """Give each network that was trained into the set the losses and accuracies of its epochs."""
+    spark = models.folder.spark
+    curves = [small_table(spark, [], f"{EPOCH_SCHEMA}, family string")]
+    for name, settings in models.settings().items():
+        if run := settings.get("history"):
+            family, _, target = name.partition("_")
+            table = models.folder / HISTORY_FOLDER / family / run
+            own = spark.read.schema(EPOCH_SCHEMA).parquet(table.path).where(f"target = '{target}'")
+            curves.append(own.withColumn("family", F.lit(family)))
+    return union_all(curves).select(*CURVE_COLUMNS)
+
+
 def ensure_ensemble(
     counted: DataFrame,
     models: ModelSet,
     forest_grid: Sequence[Candidate] = FOREST_GRID,
     recipes: Sequence[Recipe] = RECIPES,
+    earlier_orders: bool = False,
 ) -> None:
     """Train those ensemble families that the set does not yet hold for these feature rows."""
     wanted, saved = fingerprint(counted), models.settings()
@@ -123,7 +157,7 @@ def ensure_ensemble(
     needs_forests = is_stale("rf")
     stale_recipes = [recipe for recipe in recipes if is_stale(recipe.family)]
     if needs_forests or stale_recipes:
-        inputs = ModelInputs.prepare(counted)
+        inputs = replace(ModelInputs.prepare(counted), earlier_orders=earlier_orders)
         forests, networks = together(
             lambda: _tune(inputs, forest_grid)[0] if needs_forests else [],
             lambda: _fit_networks(inputs, models, stale_recipes),
@@ -154,8 +188,9 @@ def _fit_networks(inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recip
     def train(recipe: Recipe) -> list[Model]:
         fitted, history = train_networks(inputs.training, inputs.preparations, recipe)
         epochs = small_table(models.folder.spark, history, EPOCH_SCHEMA)
-        write_table(epochs, (models.folder / HISTORY_FOLDER / recipe.family).new_run())
-        return fitted
+        run = (models.folder / HISTORY_FOLDER / recipe.family).new_run()
+        write_table(epochs, run)
+        return [replace(model, settings=model.settings | {"history": run.name}) for model in fitted]
 
     return [model for family in concurrently(train, recipes) for model in family]
 

@@ -18,11 +18,13 @@ from vouchercast.plans import backtest, experiments
 from vouchercast.plans.feature_build import build_scoring_table, build_training_features
 from vouchercast.plans.model_inputs import ModelInputs
 from vouchercast.plans.prediction import predict
+from vouchercast.plans.selection import select_models
 from vouchercast.plans.training import (
     ClassicWorkbench,
     ensure_ensemble,
     train_classic,
     train_neural,
+    train_with_curves,
 )
 from vouchercast.queries.common import new_outputs, open_tables, training_rows
 from vouchercast.runtime.frames import small_table
@@ -43,6 +45,21 @@ def train_neural_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_neural(_inputs_from_table(spark, data_dir), _trained_models(spark, data_dir))
 
 
+def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the ten networks, and list their losses and accuracies by epoch."""
+    return train_with_curves(_inputs_from_table(spark, data_dir), _trained_models(spark, data_dir))
+
+
+def model_set_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the pretrained and the trained ensembles, and release the more accurate per target.
+
+    Models that this application has already trained on the same rows are loaded, not trained again.
+    """
+    tables, outputs = open_tables(spark, data_dir), new_outputs(spark)
+    build_training_features(tables, outputs)
+    return select_models(outputs, tables, _trained_models(spark, data_dir))
+
+
 def predict_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the scoring receipts with newly trained models and write them as CSV.
 
