@@ -1,11 +1,16 @@
-"""The jobs run on workers that cannot import the package, and survive the loss of tasks."""
+"""The jobs need neither the package nor a mounted folder on workers, and survive lost tasks."""
 
 import os
 import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+from pyspark import SparkFiles
+
 import vouchercast
+from tests.llm.corpora import bag
+from vouchercast.llm import census, hash_arrays, queries, staging
 
 JOB = """
 import sys
@@ -30,3 +35,22 @@ def test_repeated_tasks_change_no_result(data_root):
     names = "token_files", "language_model_scores", "source_mix", "packed_sequences", "jaccard_join"
     command = [sys.executable, "-m", "tests.llm.dying_tasks", data_root / "sf0.001", *names]
     subprocess.run(command, cwd=Path(vouchercast.__file__).parents[1], check=True, timeout=600)
+
+
+@pytest.mark.parametrize("name", ["substring_dedup", "jaccard_join", "language_model_scores"])
+def test_blocks_may_share_a_task(spark, data_root, monkeypatch, name):
+    query, data_dir = getattr(queries, name), str(data_root / "sf0.001")
+    expected = bag(query(spark, data_dir))
+    monkeypatch.setattr(census, "MOST_TASKS", 2)
+    for module in ("census", "language_model"):
+        monkeypatch.setattr(f"vouchercast.llm.{module}.BLOCK_BYTES", 40_000)
+    assert bag(query(spark, data_dir)) == expected
+
+
+def test_files_reach_workers_from_a_store_that_is_not_mounted(spark, data_root, monkeypatch):
+    jobs = queries.language_model_scores, queries.token_files
+    expected = [bag(query(spark, str(data_root / "sf0.001"))) for query in jobs]
+    for module in (hash_arrays, staging):
+        monkeypatch.setattr(module, "mounted_path", lambda uri: None)
+    assert [bag(query(spark, str(data_root / "sf0.001"))) for query in jobs] == expected
+    assert list(Path(SparkFiles.getRootDirectory()).glob("3-grams-*/*.hashes"))

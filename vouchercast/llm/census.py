@@ -20,6 +20,8 @@ from vouchercast.operators.skew import count_copies
 
 BLOCK_BYTES = 6 << 20
 BLOCK_HASHES = 1 << 20
+# 100 TB make 16 million blocks, far more than the partitions that one shuffle can keep track of.
+MOST_TASKS = 100_000
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -34,9 +36,12 @@ def by_bucket(hashes: np.ndarray, buckets: int, /, **columns: np.ndarray) -> dic
     return {"bucket": pa.array(used, pa.int32()), **packed}
 
 
-def task_each(rows: DataFrame, number: str, tasks: int) -> GroupedData:
-    """Group rows by a column that counts from 0, and give every group a task of its own."""
-    return rows.repartitionById(tasks, number).groupBy(number)
+def task_each(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by a column that counts from 0, and give every group a task of its own.
+
+    Beyond ``MOST_TASKS`` groups, a task works through several, still holding one at a time.
+    """
+    return rows.repartitionById(min(groups, MOST_TASKS), number).groupBy(number)
 
 
 def text_rows(docs: DataFrame) -> tuple[DataFrame, int]:

@@ -31,7 +31,6 @@ LEAST_CANDIDATES = 25
 _SHARD_ARRAYS = {"ids": "<i8", "vectors": "<f8", "sizes": "<i8", "rows": "<i4", "ranks": "<i2"}
 _SHARD_SCHEMA = ", ".join(["shard int", *(f"{name} binary" for name in _SHARD_ARRAYS)])
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
-_MOST_TASKS = 100_000
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -151,7 +150,7 @@ class PermutationIndex:
             return pivots.search(shard, asking, k, share) if shard and asking else pa.table({})
 
         shards, asking = (
-            task_each(side.withColumn("task", F.explode(numbers)), "task", min(tasks, _MOST_TASKS))
+            task_each(side.withColumn("task", F.explode(numbers)), "task", tasks)
             for side, numbers in ((self.shards, own_tasks), (queries, asked_tasks))
         )
         found = shards.cogroup(asking).applyInArrow(visit, _FOUND_SCHEMA)
