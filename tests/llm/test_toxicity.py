@@ -1,12 +1,13 @@
 """Held-out accuracy and sparsity of the toxicity classifier, on texts made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, bag, prose, table
 from vouchercast.llm import queries
-from vouchercast.llm.toxicity import Training, fit_toxicity
+from vouchercast.llm.toxicity import FeatureSet, Training, _admitted, fit_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -37,6 +38,28 @@ def test_shards_learn_a_sparse_skip_gram_rule(spark, docs):
     assert np.array_equal(model.weights, again.weights)
 
 
+@pytest.mark.parametrize("count", [4_000, 200_000])
+def test_a_term_in_forty_toxic_texts_is_caught_among_any_number_of_labels(spark, count):
+    # The insults are made up for the test: "turnip" is common, and "mangold" in 40 texts.
+    marker = "CASE WHEN id < 40 THEN 'mangold' WHEN id % 10 = 0 THEN 'turnip' ELSE 'friend' END"
+    rows = spark.range(count).selectExpr(
+        "id AS doc_id",
+        f"concat_ws(' ', 'a' || id % 53, 'b' || id % 59, {marker}, 'c' || id % 61) AS text",
+        "int(id < 40 OR id % 10 = 0) AS toxic",
+    )
+    model = fit_toxicity(rows.drop("toxic"), rows.drop("text"))
+    unseen = table(spark, [(0, "a7 b9 mangold c3"), (1, "a7 b9 turnip c3"), (2, "a7 b9 friend c3")])
+    assert {row.doc_id for row in model.score(unseen).collect() if row.score >= 0.5} == {0, 1}
+
+
+def test_a_million_commoner_features_do_not_crowd_out_a_rare_term(spark):
+    # Made up for the test: a long text that both classes share, and an insult in two texts.
+    long_text = " ".join(f"w{number}" for number in range(400_000))
+    rows = [(long_text, toxic) for toxic in (0, 1)] * 3 + [("mangold", 1), ("friend", 0)] * 2
+    hashes = _admitted(table(spark, rows, "text string, toxic int"), 5, 5, Training())
+    assert len(FeatureSet(hashes).find(pa.array(["mangold"]))[0]) > 0
+
+
 def test_one_update_by_hand():
     plan, state = Training(alpha=1, beta=1, l1=0.6, l2=0), np.zeros((2, 3))
     plan.learn(state, np.array([0, 2]), np.array([1.0, 4.0]), 1)

@@ -1,9 +1,10 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan et al., 2013).
 
 Features are 64-bit hashes of words, word pairs, pairs that skip a word, and word stems. Spark
-counts them in the labelled texts and admits those that lean towards the toxic ones. Each epoch
-then runs FTRL on shards of the rows in parallel, and averages the shards' states. The L1 penalty
-leaves few weights, which are broadcast for scoring.
+counts them in the labelled texts, admits those that lean towards the toxic ones, and encodes the
+texts as sparse rows. Each epoch then carries one FTRL state through these rows, a shard at a time.
+Averaging a state per shard instead would divide a rare term's evidence by the number of shards.
+The L1 penalty leaves few weights, which are broadcast for scoring.
 """
 
 import math
@@ -19,10 +20,11 @@ from vouchercast.functions.values import draw_fraction
 from vouchercast.llm.arrays import from_lists, offsets_of, owners_of, to_lists
 from vouchercast.llm.staging import stored
 from vouchercast.llm.words import Words, chain, text_chunks, text_slices
-from vouchercast.runtime.arrow import summarise
+from vouchercast.runtime.arrow import gather_by, summarise
 from vouchercast.runtime.workspace import materialise
 
 STEM_BYTES = (4, 6)
+MIN_TOXIC_TEXTS = 2
 
 _FILTER_SLOTS = 1 << 22
 
@@ -32,12 +34,11 @@ class Training:
     """How the classifier is fitted.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. A feature is
-    admitted if it is in two toxic texts per shard, among the ``max_features`` commonest such, and
-    ``lift`` times as common there as in clean texts. The last four fields are FTRL's own.
+    admitted if it is in two toxic texts, and ``lift`` times as common there as in clean texts.
+    About ``shard_rows`` rows are held in memory at a time. The last four fields are FTRL's own.
     """
 
     max_rows: int = 200_000
-    max_features: int = 1 << 20
     lift: float = 3.0
     epochs: int = 6
     shard_rows: int = 8192
@@ -94,7 +95,7 @@ class FeatureSet:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero weights by ascending feature hash; ``Training.max_features`` bounds them."""
+    """The non-zero weights by ascending feature hash."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -143,7 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, plan: Training = Training()
     shards = _encoded(sample, hashes, plan.shards(n_toxic + n_clean))
     state = np.zeros((2, len(hashes) + 1))
     for epoch in range(plan.epochs):
-        state = _epoch(shards, state, epoch, plan) / (n_toxic + n_clean)
+        state = _epoch(shards, state, epoch, plan)
     weights = plan.weights(*state)
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(hashes[used], weights[used], weights[-1] or prior)
@@ -177,9 +178,8 @@ def _admitted(sample: DataFrame, n_toxic: int, n_clean: int, plan: Training) ->
 
     counts = sample.where("toxic = 1").mapInArrow(count_all, "hash long, texts long")
     recurring = counts.groupBy("hash").agg(F.sum("texts").alias("texts"))
-    recurring = recurring.where(F.col("texts") >= 2 * plan.shards(n_toxic + n_clean))
-    recurring = stored(recurring, "toxic-features").orderBy(F.desc("texts"), "hash")
-    recurring = recurring.limit(plan.max_features).toArrow()
+    recurring = recurring.where(F.col("texts") >= MIN_TOXIC_TEXTS)
+    recurring = stored(recurring, "toxic-features").toArrow()
     hashes = np.asarray(recurring["hash"]).view(np.uint64)
     hashes, in_toxic = np.sort(hashes), np.asarray(recurring["texts"])[np.argsort(hashes)]
     shared = sample.sparkSession.sparkContext.broadcast(hashes)
@@ -197,7 +197,7 @@ def _admitted(sample: DataFrame, n_toxic: int, n_clean: int, plan: Training) ->
 
 
 def _encoded(sample: DataFrame, hashes: np.ndarray, shards: int) -> DataFrame:
-    """Turn texts into sparse rows whose last feature is the bias, one partition per shard."""
+    """Turn texts into sparse rows whose last feature is the bias, in one partition by shard."""
     shared = sample.sparkSession.sparkContext.broadcast(hashes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,15 +213,16 @@ def _encoded(sample: DataFrame, hashes: np.ndarray, shards: int) -> DataFrame:
 
     schema = "draw long, toxic int, features array<long>, values array<double>"
     shard = F.pmod("draw", F.lit(shards)).cast("int")
-    return materialise(sample.mapInArrow(encode, schema).repartitionById(shards, shard))
+    rows = sample.mapInArrow(encode, schema).withColumn("shard", shard)
+    return materialise(rows.repartition(1).sortWithinPartitions("shard"))
 
 
 def _epoch(shards: DataFrame, start: np.ndarray, epoch: int, plan: Training) -> np.ndarray:
-    """Take every shard once through FTRL; return the sum of their states times their rows."""
+    """Take the shards through FTRL in order, in one task; return the state after the last."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-        if held := list(batches):
-            shard, state = pa.Table.from_batches(held), start.copy()
+        state = start.copy()
+        for _, shard in gather_by(batches, "shard"):
             features, counts = from_lists(shard["features"])
             values, _ = from_lists(shard["values"])
             offsets, labels = offsets_of(counts), shard["toxic"].to_pylist()
@@ -229,9 +230,9 @@ def _epoch(shards: DataFrame, start: np.ndarray, epoch: int, plan: Training) ->
             for row in np.argsort(chain(draws, np.uint64(epoch))):
                 own = slice(offsets[row], offsets[row + 1])
                 plan.learn(state, features[own], values[own], labels[row])
-            yield "state", state * len(shard)
+        yield "state", state
 
-    return summarise(shards, train, _unchanged)["state"]
+    return summarise(shards, train)["state"]
 
 
 def _unchanged(_: str, total: np.ndarray) -> np.ndarray:
