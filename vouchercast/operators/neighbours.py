@@ -12,6 +12,8 @@ Its work grows almost linearly while a few wide features dominate, as unscaled e
 many features matter equally, every radius reaches most cells. The approximate search is linear on
 any data: it cuts random projections of the rows instead, several times over, and compares a row
 only with the bounded leaf that it falls into in each such tree (Dasgupta and Freund, 2008).
+Trees alone miss more neighbours the more rows there are. A completed search misses none: it uses
+their k-th distance as a tight bound in step 2, so that few visits need a closer look.
 """
 
 import math
@@ -54,7 +56,9 @@ MAX_TWINS = 64
 Points = pa.Table | pa.RecordBatch
 
 
-def nearest_neighbours(points: DataFrame, k: int, trees: int = EXACT) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, trees: int = EXACT, complete: bool = False
+) -> DataFrame:
     """Find each point's ``k`` nearest other points of its scope, by Euclidean distance.
 
     ``points`` is stored or checkpointed and has a ``scope`` (one of a few names), an orderable
@@ -63,6 +67,7 @@ def nearest_neighbours(points: DataFrame, k: int, trees: int = EXACT) -> DataFra
 
     With a positive number of ``trees`` the search is approximate: every point still gets ``k``
     neighbours at their true distances, but a nearer one may be missed. More trees miss fewer.
+    With ``complete``, an exact search within the distances that the trees found recovers them all.
     """
     points = points.select("scope", "id", "features")
     twins = points.groupBy("scope", _fingerprint()).count()
@@ -74,10 +79,15 @@ def nearest_neighbours(points: DataFrame, k: int, trees: int = EXACT) -> DataFra
     scopes = census.collect()
 
     def search(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
-        numbers = list(range(1, trees + 1)) or [EXACT]
-        in_trees = rows.withColumn("tree", F.explode(F.lit(numbers)))
-        cell_map = _map_cells(in_trees, sizes, numbers, k)
-        return (_search_leaves if trees else _search_exactly)(in_trees, cell_map, k)
+        if trees:
+            numbers = list(range(1, trees + 1))
+            in_trees = rows.withColumn("tree", F.explode(F.lit(numbers)))
+            found = _search_leaves(in_trees, _map_cells(in_trees, sizes, numbers, k), k)
+            if not complete:
+                return found
+            rows = _with_known_bounds(rows, found, k)
+        rows = rows.withColumn("tree", F.lit(EXACT))
+        return _search_exactly(rows, _map_cells(rows, sizes, [EXACT], k), k)
 
     if any(scope.most_twins > MAX_TWINS for scope in scopes):
         searched, settled = _settle_twins(points, k)
@@ -86,7 +96,7 @@ def nearest_neighbours(points: DataFrame, k: int, trees: int = EXACT) -> DataFra
     else:
         candidates = search(points, {scope.scope: scope.rows for scope in scopes})
 
-    if trees:
+    if trees and not complete:
         candidates = candidates.repartition("scope", "id").distinct()
     rank = F.row_number().over(Window.partitionBy("scope", "id").orderBy("squared", "neighbour"))
     ranked = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -201,8 +211,17 @@ def _search_leaves(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
     return homes.sortWithinPartitions("cell", "id").mapInArrow(answer, _pair_schema(points))
 
 
+def _with_known_bounds(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Add ``known_bound``: the squared distance to a point's k-th candidate, or else infinity."""
+    in_order = F.sort_array(F.collect_set(F.struct("squared", "neighbour")))
+    kth = F.get(in_order, k - 1)["squared"].alias("known_bound")
+    bounded = points.join(candidates.groupBy("scope", "id").agg(kth), ["scope", "id"], "left")
+    return materialise(bounded.fillna(math.inf, "known_bound"))
+
+
 def _search_exactly(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
     """Return each point's best candidates from every cell that it has to visit."""
+    point = points.drop("tree", "known_bound").schema.toNullable()
 
     def radii(bounds: np.ndarray) -> np.ndarray:
         return np.sqrt(bounds) * SAFETY
@@ -210,10 +229,12 @@ def _search_exactly(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
     def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home, members in gather_by(batches, "cell"):
             bounds = CellSearch(to_matrix(members["features"]), k).bounds()
+            if "known_bound" in members.column_names:
+                bounds = np.minimum(bounds, members["known_bound"].to_numpy())
             rows, cells = cell_map.visits(members, radii(bounds))
             # A cell's members get an even queue number, and its visitors the odd one after it.
             queues = 2 * cells + (cells != home)
-            carried = members.drop_columns(["tree", "cell"]).append_column("bound", [bounds])
+            carried = members.select(point.names).append_column("bound", [bounds])
             for start in range(0, len(rows), MAX_CELL_ROWS):
                 part = slice(start, start + MAX_CELL_ROWS)
                 visits = carried.take(rows[part]).append_column("queue", [queues[part]])
@@ -234,13 +255,12 @@ def _search_exactly(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
                 pairs = pairs.append_column("neighbour", members["id"].take(found))
                 yield pairs.append_column("squared", pa.array(squared))
 
-    point = points.drop("tree").schema.toNullable().toDDL()
     tasks = parallelism(points.sparkSession)
     return (
         cell_map.with_home(points)
         .repartitionById(tasks, "cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(plan_visits, f"{point}, bound double, queue long")
+        .mapInArrow(plan_visits, f"{point.toDDL()}, bound double, queue long")
         .repartitionById(tasks, F.expr("int(queue DIV 2)"))
         .sortWithinPartitions("queue", "id")
         .mapInArrow(answer, _pair_schema(points))

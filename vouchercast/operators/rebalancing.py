@@ -39,9 +39,11 @@ def minority_rows(labelled: DataFrame) -> tuple[DataFrame, dict[str, Imbalance]]
     return materialise(minority.select("target", "id", "label", "features", "position")), imbalances
 
 
-def neighbours_by_target(rows: DataFrame, k: int, trees: int = EXACT) -> DataFrame:
+def neighbours_by_target(
+    rows: DataFrame, k: int, trees: int = EXACT, complete: bool = False
+) -> DataFrame:
     """Run :func:`nearest_neighbours` within each target."""
-    found = nearest_neighbours(rows.withColumnRenamed("target", "scope"), k, trees)
+    found = nearest_neighbours(rows.withColumnRenamed("target", "scope"), k, trees, complete)
     return found.withColumnRenamed("scope", "target")
 
 

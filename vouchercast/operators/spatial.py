@@ -11,6 +11,8 @@ PAIRS_PER_STEP = 4_096
 
 # Widens a search radius just enough that rounding cannot hide a tied neighbour.
 SAFETY = 1 + 1e-9
+# Bounds the rounding of a distance from a matrix product, relative to the two squared norms.
+PRODUCT_ERROR = 1e-13
 
 
 class SpacePartition:
@@ -92,7 +94,8 @@ class CellSearch:
             inside, visiting = self.members[block], points[visitors]
             gaps = visiting - visiting.clip(inside.min(axis=0), inside.max(axis=0))
             needed = np.minimum(bounds[visitors], best[visitors, -1]) * SAFETY
-            close = visitors[np.square(gaps).sum(axis=1) <= needed]
+            near = np.square(gaps).sum(axis=1) <= needed
+            close = visitors[near][_least_distances(visiting[near], inside) <= needed[near]]
             for rows, distances in self._distances(points, close, block):
                 if are_members:
                     distances[rows[:, None] == block] = np.inf
@@ -136,7 +139,7 @@ def nearest_among(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, n
     centred = points - np.median(points, axis=0)
     norms = np.square(centred).sum(axis=1)
     both = norms[:, None] + norms
-    rough, error = both - 2 * centred @ centred.T, 1e-13 * both
+    rough, error = both - 2 * centred @ centred.T, PRODUCT_ERROR * both
     last = min(k, len(points) - 1)
     possible = rough - error <= np.partition(rough + error, last, axis=1)[:, [last]]
     np.fill_diagonal(possible, False)
@@ -150,6 +153,13 @@ def nearest_among(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, n
     return rows[kept], found[kept], squared[kept]
 
 
+def _least_distances(points: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Bound each point's distance to the members from below, by a product less its rounding."""
+    points, members = points - members[0], members - members[0]
+    both = np.einsum("rf,rf->r", points, points)[:, None] + np.square(members).sum(axis=1)
+    return ((1 - PRODUCT_ERROR) * both - 2 * (points @ members.T)).min(axis=1)
+
+
 def _median_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
     """Cut the widest axis that can be cut, between the distinct values nearest to its median."""
     widths = np.ptp(points, axis=0)

@@ -10,7 +10,7 @@ from vouchercast.operators.neighbours import EXACT, nearest_neighbours
 from vouchercast.plans.model_inputs import rebalanced_training_rows, split_examples
 from vouchercast.queries.common import open_tables, training_rows
 
-# How many random-projection trees the approximate searches use.
+# How many random-projection trees bound the search radius. This affects only speed.
 TREES = 3
 
 _NEIGHBOUR_KEY = [
@@ -45,14 +45,14 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def minority_neighbours(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataFrame:
     """Find the five nearest minority receipts of each minority receipt of the rare targets."""
     minority, _ = rebalancing.minority_rows(by_target(_receipts(spark, data_dir), RARE_TARGETS))
-    found = rebalancing.neighbours_by_target(minority, rebalancing.NEIGHBOURS, trees)
+    found = rebalancing.neighbours_by_target(minority, rebalancing.NEIGHBOURS, trees, complete=True)
     return found.selectExpr(
         "target", *splits.key_columns(), "rank AS neighbour_rank", *_NEIGHBOUR_KEY, "distance"
     )
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly the nearest minority receipts, at linear cost on any data."""
+    """Find near minority receipts with trees, then search within their distance for nearer ones."""
     return minority_neighbours(spark, data_dir, TREES)
 
 
@@ -70,7 +70,8 @@ def tomek_clean(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataF
     Neighbours do not depend on labels, so one search serves both targets.
     """
     receipts = _receipts(spark, data_dir)
-    nearest = nearest_neighbours(receipts.withColumn("scope", F.lit("all")), 1, trees)
+    points = receipts.withColumn("scope", F.lit("all"))
+    nearest = nearest_neighbours(points, 1, trees, complete=True)
     pairs = by_target(receipts.select("id", *LABELS).join(nearest, "id", "left"), RARE_TARGETS)
     return pairs.select(
         "target",
@@ -82,7 +83,7 @@ def tomek_clean(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataF
 
 
 def approx_tomek_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag mutual neighbours of opposite labels, at linear cost on any data."""
+    """Flag mutual neighbours of opposite labels, searching within the distance that trees find."""
     return tomek_clean(spark, data_dir, TREES)
 
 
