@@ -101,3 +101,15 @@ def test_more_averagings_take_more_steps_and_spare_turns_are_harmless(spark):
         for turns in (1, 8, 9)
     ]
     assert losses[0] > losses[1] == losses[2]
+
+
+def test_more_rows_train_a_network_further_in_one_epoch(spark):
+    features = random_features(6_400)
+    recipe, fitted = replace(FEEDFORWARD, epochs=1, shard_rows=100), preparations(features)
+    moved = []
+    for count in 800, 6_400:
+        rows = labelled_rows(spark, features[:count], [1] * count)
+        (model,), _ = train_networks(rows, fitted, recipe)
+        moved.append((model.parts[-1]["bias"] - recipe.starting_layers()[-1]["bias"]).item())
+    # With only one label, each successive step moves the output's bias by about the learning rate.
+    assert np.divide(moved, recipe.learning_rate) == pytest.approx([1, 8], rel=0.2)
