@@ -16,3 +16,12 @@ def corpus_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep Spark from merging small shuffle partitions, so that few rows still make many."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

@@ -1,13 +1,22 @@
 """Each corpus operator applied to a whole table of a data folder, with its result as digests."""
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchercast.llm.importance import Features, ImportanceWeights, resample
 from vouchercast.llm.jaccard_join import near_duplicates
+from vouchercast.llm.language_id import LanguageIdentifier
 from vouchercast.llm.language_model import KneserNey
 from vouchercast.llm.mixing import mix_sources
 from vouchercast.llm.packing import cut_into_pieces, pack
 from vouchercast.llm.permutation_index import PermutationIndex
+from vouchercast.llm.prefix_trie import PrefixTrie
 from vouchercast.llm.secret_scan import SecretScanner, common_words
 from vouchercast.llm.substring_dedup import remove_repeated_passages
 from vouchercast.llm.token_files import read_token_files, write_token_files
@@ -19,7 +28,7 @@ from vouchercast.runtime.workspace import new_folder
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.5
 FOLDS = 5
-TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
+TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD, LANGUAGE_ID_TEST_FOLD = 0, 1, 0
 PACKING_END_ID, TOKEN_FILE_END_ID = 0, 2
 
 # Texts are large rows; smaller batches keep the Python workers' memory low.
@@ -124,5 +133,46 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
 
 
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much its words resemble ``benchmark``, and its rank in a draw of 10%."""
+    docs, target = _texts(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    weighed = ImportanceWeights.fit(docs, target, Features(least=1, most=1)).weigh(docs)
+    drawn = resample(weighed.drop("text"), percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language that its text is in, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", in_fold(LANGUAGE_ID_TEST_FOLD))
+    identified = LanguageIdentifier.fit(docs.where("NOT held_out")).predict(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Per node: its counts, and the SHA-256 of the comma-joined ids that end there.
+
+    A digest has to be computed in order, so a node's endings stream through it block by block.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:
+        listings = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for node_id, parts in groupby(listings, itemgetter(0)):
+            digest = hashlib.sha256()
+            for number, (_, listing) in enumerate(parts):
+                digest.update(f"{',' if number else ''}{listing}".encode())
+            yield node_id, digest.hexdigest()
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(digests(batches), 10_000):
+            yield pa.record_batch(list(zip(*rows)), ["node_id", "ends_sha256"])
+
+    in_order = trie.endings.repartition("node_id").sortWithinPartitions("node_id", "block")
+    listings = in_order.selectExpr("node_id", "array_join(CAST(conv_ids AS array<string>), ',')")
+    ends = listings.mapInArrow(in_batches, "node_id binary, ends_sha256 string")
+    report = trie.nodes.join(ends, "node_id", "left").drop("node_id", "parent_id", "turn_digest")
+    return report.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

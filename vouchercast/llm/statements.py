@@ -1,4 +1,4 @@
-"""DuckDB statements of the results that SQL can state, over a view named ``documents``."""
+"""DuckDB statements of the results that SQL can state, over views named after the tables."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = _WORDS.replace(
@@ -40,3 +40,40 @@ SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, any_value(n) AS train_
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id
 """
+
+_ALPHANUMERIC_WORDS = _LOWER_WORDS.replace(r"\x20\x09-\x0D", r"\x00-\x2F\x3A-\x60\x7B-\x7F")
+
+# DuckDB has no CRC-32, so this one needs a table ``checksums`` with each ``word`` and its ``crc``.
+IMPORTANCE_RESAMPLING = f"""
+WITH own AS (
+    SELECT doc_id, crc % 10000 AS bucket
+    FROM (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS word FROM documents)
+    JOIN checksums USING (word)
+),
+wanted AS (
+    SELECT crc % 10000 AS bucket
+    FROM (SELECT unnest({_ALPHANUMERIC_WORDS}) AS word FROM benchmark) JOIN checksums USING (word)
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (coalesce(t, 0) + 1)::DOUBLE * (SELECT count(*) + 10000 FROM own)
+        / ((s + 1)::DOUBLE * (SELECT count(*) + 10000 FROM wanted))
+    )) AS gain
+    FROM (SELECT bucket, count(*) AS s FROM own GROUP BY bucket)
+    LEFT JOIN (SELECT bucket, count(*) AS t FROM wanted GROUP BY bucket) USING (bucket)
+),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT + 0.5::DOUBLE) / 4294967296
+           )))::BIGINT AS score
+    FROM documents LEFT JOIN own USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id
+),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20
+    QUALIFY rank <= count(*) OVER () // 10
+)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""
