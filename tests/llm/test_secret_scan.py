@@ -1,6 +1,9 @@
 """Secret spans and guess costs. Every credential here is made up for the tests."""
 
 import hashlib
+import random
+import re
+import string
 from functools import cache
 from math import log10
 
@@ -9,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, table
+from tests.llm.corpora import ODD_TEXTS, bag, table
 from vouchercast.llm import guess_cost, queries
 from vouchercast.llm.guess_cost import Guesser
 from vouchercast.llm.secret_scan import SecretScanner, common_words
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "TESTONLY1234"
+LATE_DIGIT = "".join(random.Random(0).choices(string.ascii_letters, k=200)) + "7"
 
 
 def found(text):
@@ -35,6 +39,7 @@ def found(text):
         ("see postgres://me:x7Gq_p0z@db/main", [("credential", "x7Gq_p0z")]),
         ("the password is Vq83kd0z, or was", [("credential", "Vq83kd0z")]),
         ("Authorization: Bearer j2Kq9.zLx", [("credential", "j2Kq9.zLx")]),
+        (f"Bearer {LATE_DIGIT}", [("credential", LATE_DIGIT)]),
         ("pwd=xxxxxx pwd: ${DB_PASS} passcode: required, the token is unmistakable", []),
     ],
 )
@@ -48,6 +53,7 @@ def test_spans(text, expected):
         ("P@ssw0rd", ["word"]),
         ("harbour1987-03-21", ["word", "date"]),
         ("zq7zq7zq7zq7", ["repeat"]),
+        ("zQmXvT%Lr#Nb7Kp&Gc9Yh!Ud3Sj?Ew8Af+Io5" * 3, ["repeat"]),
         ("asdfghjkl", ["keyboard walk"]),
         ("dragonX%qwertyui", ["word", "brute force", "keyboard walk"]),
         ("", []),
@@ -71,6 +77,7 @@ def test_no_segmentation_is_cheaper(parts):
         return min((cost + log10(5) + cheapest_from(end) for end, cost in ways), default=-log10(5))
 
     assert guesser.cheapest(value)[0] == pytest.approx(cheapest_from(0), abs=1e-9)
+    assert min(guesser.cheapest(value, enough=4)[0], 4) == min(guesser.cheapest(value)[0], 4)
 
 
 def test_corpus_words_make_a_value_guessable(spark):
@@ -79,6 +86,32 @@ def test_corpus_words_make_a_value_guessable(spark):
     assert found("pwd=zwiebel") and not SecretScanner(["zwiebel"]).find("pwd=zwiebel")
 
 
+def test_a_dictionary_word_of_any_length_is_cheap():
+    word = "donaudampfschifffahrtsgesellschaftskapitaen"
+    assert Guesser([word]).cheapest(word)[1] == ["word"]
+
+
+@pytest.mark.parametrize("leaks", [1, 10, 10_000])
+def test_a_password_does_not_hide_by_leaking_often(spark, leaks):
+    leak = "pwd=xkqzvmwpltrb (that is Xkqzvmwpltrb), passcode: harbour"
+    docs = table(spark, enumerate([leak] * leaks + ["down by the harbour"] * 10))
+    scanner = SecretScanner(common_words(docs))
+    spans = scanner.scan(docs).selectExpr("inline(secrets)")
+    assert bag(spans, "kind", "start", "end") == {("credential", 4, 16): leaks}
+    redacted = bag(scanner.redact(docs), "text")
+    assert redacted[(leak.replace("xkqzvmwpltrb", "[SECRET]"),)] == leaks
+
+
+def test_a_value_of_a_million_characters_is_redacted_without_pricing_it_all(spark, monkeypatch):
+    value = "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=1_000_000))
+    priced, alphabet_size = spark.sparkContext.accumulator(0), guess_cost.alphabet_size
+    monkeypatch.setattr(guess_cost, "alphabet_size", lambda c: priced.add(1) or alphabet_size(c))
+    docs = table(spark, [(1, f"token={value} end"), (2, f"pwd={value} end")])
+    redacted = bag(SecretScanner().redact(docs), "text")
+    assert set(redacted) == {("token=[SECRET] end",), ("pwd=[SECRET] end",)}
+    assert 0 < priced.value < 100
+
+
 def test_scan_and_redact_odd_rows(spark):
     leaks = [f"é token={HEX} and {ACCESS}!", "secret=" + "aB3" * 3_000, "://a:Zq9#x7Lw@h"]
     texts = ODD_TEXTS + leaks
@@ -98,3 +131,29 @@ def test_query_digests(spark, tmp_path):
     digest = hashlib.sha256(base.encode()).hexdigest()
     assert first[:6] == (1, 1, 0, 1, digest, f"{base},credential:45:53")
     assert second[:6] == (2, 0, 0, 0, hashlib.sha256().hexdigest(), "")
+
+
+def plain_spans(text):
+    assign = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
+    kinds = ("assign", f"(?ai){assign}", 8), ("access", "(AKIA[A-Z0-9]+)", 16)
+    spans = [
+        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+        for number, (kind, pattern, least) in enumerate([*kinds, ("hex", "([0-9a-f]+)", 32)])
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    ]
+    return [span for _, _, span in sorted(spans)]
+
+
+def test_query_equals_plain_regular_expressions(spark, corpus_dir, tmp_path):
+    parts = [*"Token api_key APIKEY passwd = : ' \" é x1 AKIA".split(), " ", "\n", HEX[:16], ACCESS]
+    texts = ["".join(random.Random(seed).choices(parts, k=60)) for seed in range(300)]
+    texts += [row.text for row in queries.read_table(spark, corpus_dir, "documents").collect()]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_scan(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        base = plain_spans(texts[row.doc_id])
+        counts = [",".join(base).count(kind) for kind in ("assign", "access", "hex")]
+        assert row[1:5] == (*counts, hashlib.sha256(",".join(base).encode()).hexdigest())
+        assert re.findall(r"(?:assign|access|hex)[\d:]+", row.spans) == base

@@ -1,10 +1,11 @@
 """How many guesses a value would take, by its cheapest segmentation (after Wheeler, 2016)."""
 
+import heapq
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
-from math import comb, inf, log10
+from math import inf, lgamma, log, log10
+from operator import itemgetter
 
 # Words that people put in passwords or leave as placeholders, likeliest first.
 COMMON_WORDS = (
@@ -12,7 +13,8 @@ COMMON_WORDS = (
     "letmein pass key api none null true false string value sample dummy placeholder redacted "
     "required optional master hello love dragon monkey football summer winter"
 ).split()
-MAX_WORD_LETTERS = 16
+SHORTEST_WORD = 3
+LONGEST_UNIT = 32
 
 # The rows of a US keyboard without and with shift. Each row starts half a key further right.
 _KEY_ROWS = (
@@ -37,7 +39,6 @@ _DATES = [
     (re.compile(r"(?=((?:19|20)\d\d))"), 200),
     *((re.compile(rf"(?=({a}([-./_]?){b}\2{c}))"), 365 * 100) for a, b, c in _DATE_ORDERS),
 ]
-_REPEATS = [re.compile(r"(.{1,16}?)\1+"), re.compile(r"(.{1,16})\1+")]
 # Every segment after the first costs a choice among the five patterns.
 _NEXT_SEGMENT = log10(5)
 
@@ -45,25 +46,43 @@ Match = tuple[int, int, float, str]
 
 
 class Guesser:
-    """An attacker who knows the five patterns and tries ``COMMON_WORDS``, then ``words``."""
+    """An attacker who knows the five patterns and tries ``COMMON_WORDS``, then ``words``.
 
-    def __init__(self, words: Sequence[str] = ()):
+    Words may have any length. Within a value, a repeated unit has at most ``longest_unit``
+    characters; a value that is nothing but repeats may have a unit of any length.
+    """
+
+    def __init__(self, words: Sequence[str] = (), longest_unit: int = LONGEST_UNIT):
         ordered = dict.fromkeys([*COMMON_WORDS, *words])
-        self._ranks = {word: rank for rank, word in enumerate(ordered, 1)}
+        # The beginning of a word has the rank 0.
+        self._ranks = {word[:end]: 0 for word in ordered for end in range(SHORTEST_WORD, len(word))}
+        self._ranks |= {word: rank for rank, word in enumerate(ordered, 1)}
+        self._units = [re.compile(rf"(.{{1,{longest_unit}}}{lazy})\1+") for lazy in ("?", "")]
+
+    def cheapest(self, value: str, enough: float = inf) -> tuple[float, list[str]]:
+        """Return log10 of the guesses that the value takes, and the patterns of its segments.
 
-    def cheapest(self, value: str) -> tuple[float, list[str]]:
-        """Return log10 of the guesses that the value takes, and the patterns of its segments."""
-        ending = defaultdict(list)
-        for start, end, cost, pattern in self.matches(value):
-            ending[end].append((start, cost, pattern))
+        As soon as no segmentation can cost less than ``enough``, that is returned, and no patterns.
+        """
+        matches, offers, affordable_until = self.matches(value), {}, 0
+        upcoming = next(matches, None)
 
         # The cheapest way to spell each prefix, and the cheapest that ends in brute force.
         best, forced = [(-_NEXT_SEGMENT, 0, "")], (inf, 0)
-        for end, character in enumerate(value, 1):
-            cost, start = min(forced, (best[-1][0] + _NEXT_SEGMENT, end - 1))
+        for place, character in enumerate(value):
+            spent = best[-1][0] + _NEXT_SEGMENT
+            while upcoming and upcoming[0] == place:
+                _, end, cost, pattern = upcoming
+                way, upcoming = (spent + cost, place, pattern), next(matches, None)
+                offers[end] = min(way, offers.get(end, way))
+                if way[0] < enough:
+                    affordable_until = max(affordable_until, end)
+            cost, start = min(forced, (spent, place))
             forced = (cost + log10(alphabet_size(character)), start)
-            ways = ((best[s][0] + _NEXT_SEGMENT + cost, s, name) for s, cost, name in ending[end])
-            best.append(min([(*forced, "brute force"), *ways]))
+            if forced[0] >= enough and place >= affordable_until:
+                return enough, []
+            way = (*forced, "brute force")
+            best.append(min(way, offers.pop(place + 1, way)))
 
         patterns, end = [], len(value)
         while end:
@@ -72,44 +91,53 @@ class Guesser:
         return max(best[-1][0], 0.0), patterns[::-1]
 
     def matches(self, value: str) -> Iterator[Match]:
-        """Yield start, end, log10 guesses and pattern of every part that fits a pattern."""
-        for finder in (self._words, self._repeats, _dates, _walks):
-            yield from finder(value)
+        """Yield start, end, log10 guesses and pattern of every part that fits one, by start."""
+        repeats = [self._repeats(value, pattern) for pattern in self._units]
+        dates = [_dates(value, *kind) for kind in _DATES]
+        finders = self._words(value), self._period(value), _walks(value), *repeats, *dates
+        return heapq.merge(*finders, key=itemgetter(0))
 
     def _words(self, value: str) -> Iterator[Match]:
         for start in range(len(value)):
-            for end in range(start + 3, min(start + MAX_WORD_LETTERS, len(value)) + 1):
+            for end in range(start + SHORTEST_WORD, len(value) + 1):
                 written = value[start:end]
                 plain = written.lower().translate(_LOOK_ALIKES)
-                if rank := self._ranks.get(plain):
+                if (rank := self._ranks.get(plain)) is None:
+                    break
+                if rank:
                     usual_case = written.islower() or written.isupper() or written.istitle()
                     cases = 1 + (not written.islower()) if usual_case else 2 * len(written)
                     disguises = 1 if plain == written.lower() else 4
                     yield start, end, log10(rank * cases * disguises), "word"
 
-    def _repeats(self, value: str) -> Iterator[Match]:
-        for pattern in _REPEATS:
-            for match in pattern.finditer(value):
-                times = len(match[0]) // len(match[1])
-                yield *match.span(), self.cheapest(match[1])[0] + log10(times), "repeat"
+    def _repeats(self, value: str, pattern: re.Pattern) -> Iterator[Match]:
+        for match in pattern.finditer(value):
+            yield self._repeat(*match.span(), match[1])
+
+    def _period(self, value: str) -> Iterator[Match]:
+        if 0 < (period := (value + value).find(value, 1)) < len(value):
+            yield self._repeat(0, len(value), value[:period])
 
+    def _repeat(self, start: int, end: int, unit: str) -> Match:
+        return start, end, self.cheapest(unit)[0] + log10((end - start) // len(unit)), "repeat"
 
-def _dates(value: str) -> Iterator[Match]:
-    for pattern, choices in _DATES:
-        for match in pattern.finditer(value):
-            yield *match.span(1), log10(choices), "date"
+
+def _dates(value: str, pattern: re.Pattern, choices: int) -> Iterator[Match]:
+    for match in pattern.finditer(value):
+        yield *match.span(1), log10(choices), "date"
 
 
 def _walks(value: str) -> Iterator[Match]:
     """Find runs of neighbouring keys. A walk costs its first key, its length and its turns."""
-    steps = [b - a for a, b in pairwise(_KEY_PLACES.get(key, inf) for key in value)]
+    steps = (b - a for a, b in pairwise(_KEY_PLACES.get(key, inf) for key in value))
     start = 0
     for adjacent, run in groupby(steps, _KEY_STEPS.__contains__):
         moves = list(run)
         if adjacent and len(moves) >= 2:
             turns = sum(a != b for a, b in pairwise(moves))
-            shapes = comb(len(moves) - 1, turns) * len(_KEY_STEPS) ** (turns + 1)
-            cost = log10(len(_KEY_PLACES) * len(moves) * shapes)
+            placings = lgamma(len(moves)) - lgamma(turns + 1) - lgamma(len(moves) - turns)
+            shapes = placings / log(10) + (turns + 1) * log10(len(_KEY_STEPS))
+            cost = log10(len(_KEY_PLACES) * len(moves)) + shapes
             yield start, start + len(moves) + 1, cost, "keyboard walk"
         start += len(moves)
 

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from vouchercast.llm.arrays import Groups
-from vouchercast.llm.guess_cost import MAX_WORD_LETTERS, Guesser
-from vouchercast.llm.words import Words, text_chunks
+from vouchercast.llm.arrays import Groups, owners_of
+from vouchercast.llm.guess_cost import LONGEST_UNIT, SHORTEST_WORD, Guesser
+from vouchercast.llm.words import Words, chain, text_chunks
 
 DICTIONARY_WORDS = 30_000
+LONGEST_WORD = 64
 REDACTED = "[SECRET]"
 
 _FLAGS = re.ASCII | re.IGNORECASE
@@ -36,7 +38,7 @@ _NAME = (
     "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
 )
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
-_WITH_DIGIT = r"(?=[^\s\d]{0,64}\d)"
+_WITH_DIGIT = r"(?=[^\s\d]*+\d)"
 # Settings, command-line options, prose, HTTP headers and URLs.
 _CONTEXT = re.compile(
     rf"""(?:{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*|--{_NAME} +"""
@@ -57,20 +59,32 @@ _SECRET = pa.struct(
     }
 )
 
+# A kind, a start and an end.
+Span = tuple[str, int, int]
 
-def common_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> list[str]:
-    """List the corpus's commonest words of three or more letters, in lower case.
 
-    A word must occur ten times, so that a leaked value does not become a word itself.
+def common_words(
+    docs: DataFrame, limit: int = DICTIONARY_WORDS, longest_word: int = LONGEST_WORD
+) -> list[str]:
+    """List the corpus's commonest words of three to ``longest_word`` letters, in lower case.
+
+    A word must occur ten times. A text that gives a word as a credential's value does not count for
+    that word at all, so a password never becomes a word, however often it has leaked. Repeated rows
+    count each time, null texts not at all, and an empty table has no words.
     """
 
+    def in_texts(words: Words, hashes: np.ndarray) -> np.ndarray:
+        return chain(hashes, owners_of(words.counts).astype(np.uint64))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 8 << 20):
-            words = Words.normalised(chunk["text"])
-            groups = Groups(words.hashes())
-            spelled = words.strings(groups.examples)
+            words, values = map(Words.normalised, (chunk["text"], _values(chunk["text"])))
+            hashes, leaked = words.hashes(), pa.array(in_texts(values, values.hashes()))
+            counts = ~np.asarray(pc.is_in(in_texts(words, hashes), leaked))
+            groups = Groups(hashes[counts])
+            spelled = words.strings(np.flatnonzero(counts)[groups.examples])
             letters = np.asarray(pc.utf8_length(spelled))
-            wanted = (letters >= 3) & (letters <= MAX_WORD_LETTERS)
+            wanted = (letters >= SHORTEST_WORD) & (letters <= longest_word)
             counted = pa.record_batch({"word": spelled, "n": groups.sizes})
             yield counted.filter(pc.and_(wanted, pc.utf8_is_alpha(spelled)))
 
@@ -81,15 +95,20 @@ def common_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> list[str]:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Ranked dictionary words, and the guess cost from which a value counts as a secret."""
+    """What the :class:`Guesser` knows, and the guess cost from which a value is a secret.
+
+    After ``bearer``, or in prose like ``the token is``, only a word with a digit is a value.
+    """
 
     words: Sequence[str] = ()
     min_log10_guesses: float = 6.0
+    longest_unit: int = LONGEST_UNIT
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add ``secrets``, the result of :meth:`find`, to every row, replacing such a column.
 
-        A null or empty text has none.
+        A null or empty text has none. Texts and values of any length are scanned and priced whole.
+        Repeated rows are each answered, and an empty table stays empty.
         """
 
         def secrets(texts: pa.Array) -> pa.Array:
@@ -102,13 +121,18 @@ class SecretScanner:
         return docs.withColumn("secrets", F.arrow_udf(secrets, kind)("text"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """Replace each run of secrets in ``text`` by ``REDACTED``. A null text stays null."""
+        """Replace each run of secrets in ``text`` by ``REDACTED``.
+
+        Every row stays, repeated ones too, with its other columns. Null and empty texts and empty
+        tables are unchanged. Texts of any length are scanned whole, but a long value is priced only
+        until it is known to be a secret.
+        """
 
         def redacted(texts: pa.Array) -> pa.Array:
             changed = [None] * len(texts)
             for row in _suspects(texts):
                 text = texts[row].as_py()
-                changed[row] = _without(text, self.find(text))
+                changed[row] = _without(text, self._spans(text))
             return pa.array(changed, pa.string())
 
         return docs.withColumn("text", F.coalesce(F.arrow_udf(redacted, "string")("text"), "text"))
@@ -119,38 +143,56 @@ class SecretScanner:
         Ties are in the order of the kinds: ``assign``, ``access``, ``hex``, then ``credential`` for
         what guess cost adds. The first and last kind also have ``log10_guesses`` and ``patterns``.
         """
-        secrets, covered = [], np.zeros(len(text), bool)
-        for kind, pattern, least in _SHAPES:
-            for match in pattern.finditer(text):
-                if len(match[1]) >= least:
-                    secrets.append(self._describe(kind, match, priced=kind == "assign"))
-                    covered[match.start(1) : match.end(1)] = True
-        for match in _CONTEXT.finditer(text):
-            value = slice(*match.span(match.lastindex))
-            if not covered[value].all() and not _TEMPLATE.fullmatch(text[value]):
-                secret = self._describe("credential", match, priced=True)
-                if secret["log10_guesses"] >= self.min_log10_guesses:
-                    secrets.append(secret)
-        return sorted(secrets, key=lambda secret: secret["start"])
+        secrets = []
+        for kind, start, end in self._spans(text):
+            priced = kind in ("assign", "credential")
+            price = self._guesser.cheapest(text[start:end]) if priced else (None, None)
+            secrets.append(dict(zip(_SECRET.names, (kind, start, end, *price), strict=True)))
+        return secrets
+
+    def _spans(self, text: str) -> list[Span]:
+        spans, least = list(_shapes(text)), self.min_log10_guesses
+        covered = np.zeros(len(text), bool)
+        for _, start, end in spans:
+            covered[start:end] = True
+        for kind, start, end in _contexts(text):
+            if not covered[start:end].all() and not _TEMPLATE.fullmatch(text, start, end):
+                if self._guesser.cheapest(text[start:end], enough=least)[0] >= least:
+                    spans.append((kind, start, end))
+        return sorted(spans, key=itemgetter(1))
 
     @cached_property
     def _guesser(self) -> Guesser:
-        return Guesser(self.words)
+        return Guesser(self.words, self.longest_unit)
 
-    def _describe(self, kind: str, match: re.Match, priced: bool) -> dict:
-        start, end = match.span(match.lastindex)
-        cost, patterns = self._guesser.cheapest(match[match.lastindex]) if priced else (None, None)
-        return dict(kind=kind, start=start, end=end, log10_guesses=cost, patterns=patterns)
+
+def _shapes(text: str) -> Iterator[Span]:
+    for kind, pattern, least in _SHAPES:
+        yield from ((kind, *m.span(1)) for m in pattern.finditer(text) if len(m[1]) >= least)
+
+
+def _contexts(text: str) -> Iterator[Span]:
+    return (("credential", *match.span(match.lastindex)) for match in _CONTEXT.finditer(text))
 
 
 def _suspects(texts: pa.Array) -> list[int]:
     return pc.indices_nonzero(pc.match_substring_regex(texts, _HINT)).to_pylist()
 
 
-def _without(text: str, secrets: list[dict]) -> str:
+def _values(texts: pa.Array) -> pa.Array:
+    """Give each text all that stands where a credential would, joined by spaces."""
+    values = [""] * len(texts)
+    for row in _suspects(texts):
+        text = texts[row].as_py()
+        spans = *_shapes(text), *_contexts(text)
+        values[row] = " ".join(text[start:end] for _, start, end in spans)
+    return pa.array(values, pa.string())
+
+
+def _without(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for secret in secrets:
-        if secret["start"] >= done:
-            parts += [text[done : secret["start"]], REDACTED]
-        done = max(done, secret["end"])
+    for _, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], REDACTED]
+        done = max(done, end)
     return "".join([*parts, text[done:]])
