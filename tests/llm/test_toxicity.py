@@ -1,13 +1,16 @@
 """Held-out accuracy and sparsity of the toxicity classifier, on texts made up for the tests."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, bag, prose, table
-from vouchercast.llm import queries
-from vouchercast.llm.toxicity import FeatureSet, Training, _admitted, fit_toxicity
+from vouchercast.llm import queries, toxicity
+from vouchercast.llm.toxicity import Training, _admitted, fit_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -28,8 +31,8 @@ def labels_of(spark, ids):
     return table(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in ids], LABELS)
 
 
-def test_shards_learn_a_sparse_skip_gram_rule(spark, docs):
-    plan = Training(shard_rows=300, epochs=3)
+def test_a_sparse_skip_gram_rule_is_learned(spark, docs):
+    plan = Training(epochs=3)
     model = fit_toxicity(docs, labels_of(spark, range(900)), plan)
     held_out = model.score(docs.where("doc_id >= 900")).collect()
     assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in held_out)
@@ -56,15 +59,74 @@ def test_a_million_commoner_features_do_not_crowd_out_a_rare_term(spark):
     # Made up for the test: a long text that both classes share, and an insult in two texts.
     long_text = " ".join(f"w{number}" for number in range(400_000))
     rows = [(long_text, toxic) for toxic in (0, 1)] * 3 + [("mangold", 1), ("friend", 0)] * 2
-    hashes = _admitted(table(spark, rows, "text string, toxic int"), 5, 5, Training())
-    assert len(FeatureSet(hashes).find(pa.array(["mangold"]))[0]) > 0
+    admitted = _admitted(table(spark, rows, "text string, toxic int"), 5, 5, Training())
+    assert len(admitted.find(pa.array(["mangold"]))[0]) > 0
+
+
+def test_long_repeated_toxic_texts_stay_within_the_coordinates(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COORDINATES", 1 << 12)
+    collected, to_arrow = [], type(spark.range(0)).toArrow
+
+    def recording(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", recording)
+    docs = table(spark, [(n, " ".join(prose(n // 2, 5_000, 10**9))) for n in range(12)])
+    fit_toxicity(docs, table(spark, [(n, int(n < 8)) for n in range(12)], LABELS))
+    assert max(map(len, collected)) in (1 << 12, (1 << 12) + 1)
 
 
 def test_one_update_by_hand():
-    plan, state = Training(alpha=1, beta=1, l1=0.6, l2=0), np.zeros((2, 3))
-    plan.learn(state, np.array([0, 2]), np.array([1.0, 4.0]), 1)
-    assert state.tolist() == [[-0.5, 0, -2], [0.25, 0, 4]]
-    assert plan.weights(*state) == pytest.approx([0, 0, 1.4 / 3])
+    plan, state = Training(alpha=1, beta=1, l1=0.6, l2=0), np.zeros((2, 4))
+    plan.learn(state, np.array([0, 2, 3]), np.array([1.0, 4.0, 1.0]), 1)
+    assert state.tolist() == [[-0.5, 0, -2, -0.5], [0.25, 0, 4, 0.25]]
+    assert plan.weights(*state) == pytest.approx([0, 0, 1.4 / 3, 0.5 / 1.5])
+
+
+def plain_features(text):
+    words = text.lower().replace("!", " ").split()
+    found = Counter(words) + Counter((size, word[:size]) for word in words for size in (4, 6))
+    found += Counter((a, gap, b) for gap in (1, 2) for a, b in zip(words, words[gap:]))
+    return {name: n**0.5 * (100 / (len(words) + 50)) ** 0.25 for name, n in found.items()}
+
+
+def test_query_equals_ftrl_over_dictionaries(spark, tmp_path):
+    texts = {doc_id: made_up_text(doc_id) for doc_id in range(150)}
+    table(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    labels_of(spark, texts).write.parquet(f"{tmp_path}/labels.parquet")
+    steps = labels_of(spark, texts).where(~queries.in_fold(0))
+    steps = steps.selectExpr("*", "explode(sequence(1, 6)) AS epoch")
+    steps = steps.orderBy("epoch", F.expr("xxhash64(xxhash64(doc_id), epoch)")).collect()
+
+    labels = {row.doc_id: row.toxic for row in steps}
+    sizes, smoothing = Counter(labels.values()), 1 / len(labels)
+    held = Counter((name, y) for at, y in labels.items() for name in plain_features(texts[at]))
+    plan, z, n = Training(), Counter(), Counter()
+
+    def inputs(doc_id):
+        return {"": 1.0} | {
+            name: value
+            for name, value in plain_features(texts[doc_id]).items()
+            if held[name, 1] >= 2
+            and held[name, 1] / sizes[1] + smoothing > 3 * (held[name, 0] / sizes[0] + smoothing)
+        }
+
+    def weight(name):
+        shrunk = math.copysign(max(abs(z[name]) - plan.l1 * bool(name), 0), z[name])
+        return -shrunk / ((plan.beta + n[name] ** 0.5) / plan.alpha + plan.l2)
+
+    def probability(doc_id):
+        return 1 / (1 + math.exp(-sum(weight(name) * x for name, x in inputs(doc_id).items())))
+
+    for doc_id, label, _ in steps:
+        error = probability(doc_id) - label
+        for name, value in inputs(doc_id).items():
+            grown = n[name] + (error * value) ** 2
+            z[name] += error * value - (grown**0.5 - n[name] ** 0.5) / plan.alpha * weight(name)
+            n[name] = grown
+    found = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score").collect()
+    assert dict(found) == pytest.approx({doc_id: probability(doc_id) for doc_id in texts})
 
 
 @pytest.mark.parametrize(

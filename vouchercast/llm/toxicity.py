@@ -1,15 +1,18 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan et al., 2013).
 
 Features are 64-bit hashes of words, word pairs, pairs that skip a word, and word stems. Spark
-counts them in the labelled texts, admits those that lean towards the toxic ones, and encodes the
-texts as sparse rows. Each epoch then carries one FTRL state through these rows, a shard at a time.
-Averaging a state per shard instead would divide a rare term's evidence by the number of shards.
-The L1 penalty leaves few weights, which are broadcast for scoring.
+counts them in both classes and admits those that lean towards the toxic texts. However many those
+are, they are hashed into ``COORDINATES``, so no more than 32 MB are ever collected or broadcast.
+One task then carries the FTRL state through the encoded sample; averaging a state per shard would
+divide a rare term's evidence by the number of shards. The L1 penalty leaves few weights, and only
+those leave that task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,43 +20,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.functions.values import draw_fraction
-from vouchercast.llm.arrays import from_lists, offsets_of, owners_of, to_lists
-from vouchercast.llm.staging import stored
+from vouchercast.llm.arrays import Groups, from_blobs, offsets_of, owners_of, to_blobs
+from vouchercast.llm.staging import stored, text_bytes
 from vouchercast.llm.words import Words, chain, text_chunks, text_slices
-from vouchercast.runtime.arrow import gather_by, summarise
-from vouchercast.runtime.workspace import materialise
 
 STEM_BYTES = (4, 6)
 MIN_TOXIC_TEXTS = 2
+COORDINATES = 1 << 22
 
-_FILTER_SLOTS = 1 << 22
+# A feature sets one bit of its coordinate's mask for each of these five-bit parts of its hash.
+_MARK_SHIFTS = (32, 40, 48)
+# A task adds up about this many counts before it hands them to the shuffle.
+_COUNTS_PER_MERGE = 1 << 22
 
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. A feature is
-    admitted if it is in two toxic texts, and ``lift`` times as common there as in clean texts.
-    About ``shard_rows`` rows are held in memory at a time. The last four fields are FTRL's own.
+    At most ``max_rows`` labelled documents with about ``max_bytes`` of text are used, chosen by a
+    hash of their ids. A feature is admitted if it is in two toxic texts, and ``lift`` times as
+    common there as in clean texts. The last four fields are FTRL's own.
     """
 
     max_rows: int = 200_000
+    max_bytes: int = 2 << 30
     lift: float = 3.0
     epochs: int = 6
-    shard_rows: int = 8192
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 3.0
     l2: float = 0.01
 
-    def shards(self, rows: int) -> int:
-        """Count the shards of this many labelled rows."""
-        return math.ceil(rows / self.shard_rows)
-
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Solve the proximal step: each coordinate has its own rate, and is 0 within ``l1``."""
-        shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
+        """Solve the proximal step: each coordinate has its own rate, and is 0 within ``l1``.
+
+        The last coordinate is the bias, which that penalty spares.
+        """
+        shrunk = z - np.minimum(np.maximum(z, -self.l1), self.l1)
+        shrunk[-1] = z[-1]
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def learn(
@@ -68,49 +73,73 @@ class Training:
         state[1, features] = grown
 
 
+@dataclass(frozen=True)
 class FeatureSet:
-    """Some feature hashes in ascending order, and how to find them in texts."""
+    """The ascending coordinates that some features fall into, each with a 32-bit Bloom filter.
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = hashes
-        self._maybe = np.zeros(_FILTER_SLOTS, bool)
-        self._maybe[hashes % _FILTER_SLOTS] = True
+    The filter keeps nearly all other features with that coordinate from counting.
+    """
+
+    coordinates: np.ndarray
+    masks: np.ndarray
+
+    @classmethod
+    def of(cls, features: DataFrame) -> Self:
+        """Fold any number of rows with a feature's ``hash`` into their coordinates."""
+        marks = " | ".join(f"shiftleft(1, int(hash >> {shift} & 31))" for shift in _MARK_SHIFTS)
+        by_coordinate = features.groupBy(F.expr(f"int(hash & {COORDINATES - 1}) AS coordinate"))
+        folded = by_coordinate.agg(F.expr(f"bit_or({marks})")).toArrow().sort_by("coordinate")
+        return cls(*(np.asarray(column).view(np.uint32) for column in folded.columns))
+
+    def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return which of the hashes belong to the set, and the numbers of their coordinates."""
+        coordinates = (hashes & COORDINATES - 1).view(np.int64)
+        likely = np.flatnonzero(self._used.take(coordinates))
+        numbers = np.searchsorted(self.coordinates, coordinates[likely].astype(np.uint32))
+        marks = np.bitwise_or.reduce([1 << (hashes[likely] >> at & 31) for at in _MARK_SHIFTS])
+        known = self.masks[numbers] & marks == marks
+        return likely[known], numbers[known]
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the row, number and value of every distinct feature in the texts, by row.
+        """Return the row, number and value of every distinct coordinate in the texts, by row.
 
-        A value grows with the feature's count, and shrinks slowly with the length of the text.
+        A value grows with the features' count, and shrinks slowly with the length of the text.
         """
-        words = Words.normalised(texts)
-        found = [np.empty(0, np.int64)]
-        for rows, hashes in _features(words) if len(self.hashes) else ():
-            likely = np.flatnonzero(self._maybe.take((hashes & _FILTER_SLOTS - 1).view(np.int64)))
-            numbers = np.searchsorted(self.hashes, hashes[likely])
-            known = self.hashes.take(numbers, mode="clip") == hashes[likely]
-            found.append(rows[likely[known]].astype(np.int64) << 32 | numbers[known])
+        words, found = Words.normalised(texts), []
+        for rows, hashes in _features(words):
+            known, numbers = self.locate(hashes)
+            found.append(rows[known].astype(np.int64) << 32 | numbers)
         pairs, counts = np.unique(np.concatenate(found), return_counts=True)
         rows, damping = pairs >> 32, (100 / (words.counts + 50)) ** 0.25
         return rows, pairs & 0xFFFFFFFF, np.sqrt(counts) * damping[rows]
 
+    @cached_property
+    def _used(self) -> np.ndarray:
+        used = np.zeros(COORDINATES, bool)
+        used[self.coordinates] = True
+        return used
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero weights by ascending feature hash."""
+    """The coordinates with a weight other than 0, those weights, and the fitted bias."""
 
-    hashes: np.ndarray
+    features: FeatureSet
     weights: np.ndarray
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that a whole text is toxic, replacing such a column.
+        """Add ``score``, the probability that a text is toxic, replacing such a column.
 
-        Only the text counts. A null or empty one gets the score of the bias alone.
+        Only the text counts, all of it however long. A null or empty one gets the score of the bias
+        alone. Repeated rows are each scored, and an empty table stays empty.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.hashes, self.weights, self.bias))
+        parts = self.features.coordinates, self.features.masks, self.weights, self.bias
+        shared = docs.sparkSession.sparkContext.broadcast(parts)
 
         def probabilities(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            hashes, weights, bias = shared.value
-            features = FeatureSet(hashes)
+            coordinates, masks, weights, bias = shared.value
+            features = FeatureSet(coordinates, masks)
             for texts in columns:
                 for part in text_slices(texts):
                     rows, numbers, values = features.find(texts[part])
@@ -135,19 +164,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, plan: Training = Training()
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy(F.xxhash64("doc_id").alias("draw"), "toxic")
     sample = stored(texts.agg(F.min("text").alias("text")), "labelled-texts")
+    sample = sample.where(draw_fraction("bytes", "draw") * text_bytes(sample) < plan.max_bytes)
 
     n_toxic, n_clean = sample.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    prior = math.log((n_toxic + 0.5) / (n_clean + 1))
     if not n_toxic:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
-    hashes = _admitted(sample, n_toxic, n_clean, plan)
-    shards = _encoded(sample, hashes, plan.shards(n_toxic + n_clean))
-    state = np.zeros((2, len(hashes) + 1))
-    for epoch in range(plan.epochs):
-        state = _epoch(shards, state, epoch, plan)
-    weights = plan.weights(*state)
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(hashes[used], weights[used], weights[-1] or prior)
+        nothing = np.empty(0, np.uint32)
+        return ToxicityModel(FeatureSet(nothing, nothing), np.empty(0), -math.log(2 * n_clean + 2))
+    features = _admitted(sample, n_toxic, n_clean, plan)
+    used, weights, bias = _trained(_encoded(sample, features), len(features.masks), plan)
+    sparse = FeatureSet(features.coordinates[used], features.masks[used])
+    return ToxicityModel(sparse, weights, bias)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -165,76 +191,80 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, words.stems(size).hashes() + np.uint64(size)
 
 
-def _admitted(sample: DataFrame, n_toxic: int, n_clean: int, plan: Training) -> np.ndarray:
-    """Count all features of the toxic texts, then the recurring ones in the clean texts."""
+def _text_counts(texts: DataFrame, among: FeatureSet | None = None) -> DataFrame:
+    """Give partial counts of the ``texts`` that hold each feature ``hash``."""
 
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words.normalised(chunk["text"])
-            rows, hashes = map(np.concatenate, zip(*_features(words), strict=True))
-            _, once_per_text = np.unique(chain(hashes, rows.astype(np.uint64)), return_index=True)
-            hashes, texts = np.unique(hashes[once_per_text], return_counts=True)
-            yield pa.record_batch({"hash": hashes.view(np.int64), "texts": texts})
-
-    counts = sample.where("toxic = 1").mapInArrow(count_all, "hash long, texts long")
-    recurring = counts.groupBy("hash").agg(F.sum("texts").alias("texts"))
-    recurring = recurring.where(F.col("texts") >= MIN_TOXIC_TEXTS)
-    recurring = stored(recurring, "toxic-features").toArrow()
-    hashes = np.asarray(recurring["hash"]).view(np.uint64)
-    hashes, in_toxic = np.sort(hashes), np.asarray(recurring["texts"])[np.argsort(hashes)]
-    shared = sample.sparkSession.sparkContext.broadcast(hashes)
-
-    def count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-        features, texts = FeatureSet(shared.value), np.zeros(len(shared.value), np.int32)
+    def merged(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        different, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        return pa.record_batch({"hash": different.view(np.int64), "texts": counts})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for chunk in text_chunks(batches):
-            np.add.at(texts, features.find(chunk["text"])[1], np.int32(1))
-        yield "texts", texts
+            for rows, hashes in _features(Words.normalised(chunk["text"])):
+                known = among.locate(hashes)[0] if among else slice(None)
+                rows, hashes = rows[known].astype(np.uint64), hashes[known]
+                waiting.append(hashes[Groups(chain(hashes, rows)).examples])
+            if sum(map(len, waiting)) >= _COUNTS_PER_MERGE:
+                yield merged(waiting)
+                waiting = []
+        if waiting:
+            yield merged(waiting)
+
+    return texts.select("text").mapInArrow(count, "hash long, texts long")
+
+
+def _admitted(sample: DataFrame, n_toxic: int, n_clean: int, plan: Training) -> FeatureSet:
+    """Count all features of the toxic texts, then the recurring ones in the clean texts."""
+    in_toxic = _text_counts(sample.where("toxic = 1")).groupBy("hash")
+    in_toxic = in_toxic.agg(F.sum("texts").alias("toxic")).where(F.col("toxic") >= MIN_TOXIC_TEXTS)
+    recurring = stored(in_toxic, "toxic-features")
+    in_clean = _text_counts(sample.where("toxic = 0"), FeatureSet.of(recurring))
+    both = recurring.unionByName(in_clean, allowMissingColumns=True).groupBy("hash")
 
-    in_clean = summarise(sample.where("toxic = 0"), count_known, _unchanged).get("texts", 0)
     smoothing = 1 / (n_toxic + n_clean)
-    rate_toxic, rate_clean = in_toxic / n_toxic, in_clean / max(n_clean, 1)
-    return hashes[rate_toxic + smoothing > plan.lift * (rate_clean + smoothing)]
+    rate_toxic = F.sum("toxic") / n_toxic + smoothing
+    rate_clean = F.coalesce(F.sum("texts"), F.lit(0)) / max(n_clean, 1) + smoothing
+    leaning = both.agg((rate_toxic > plan.lift * rate_clean).alias("leans"))
+    return FeatureSet.of(leaning.where("leans"))
 
 
-def _encoded(sample: DataFrame, hashes: np.ndarray, shards: int) -> DataFrame:
-    """Turn texts into sparse rows whose last feature is the bias, in one partition by shard."""
-    shared = sample.sparkSession.sparkContext.broadcast(hashes)
+def _encoded(sample: DataFrame, features: FeatureSet) -> DataFrame:
+    """Turn texts into sparse rows, whose last feature is the bias."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = FeatureSet(shared.value)
         for chunk in text_chunks(batches):
             rows, numbers, values = features.find(chunk["text"])
             counts = np.bincount(rows, minlength=len(chunk))
             ends = offsets_of(counts)[1:]
-            numbers = to_lists(np.insert(numbers, ends, len(features.hashes)), counts + 1)
-            values = to_lists(np.insert(values, ends, 1), counts + 1)
+            numbers = to_blobs(np.insert(numbers, ends, len(features.masks)), counts + 1)
+            values = to_blobs(np.insert(values, ends, 1), counts + 1)
             columns = [chunk["draw"], chunk["toxic"], numbers, values]
             yield pa.record_batch(columns, ["draw", "toxic", "features", "values"])
 
-    schema = "draw long, toxic int, features array<long>, values array<double>"
-    shard = F.pmod("draw", F.lit(shards)).cast("int")
-    rows = sample.mapInArrow(encode, schema).withColumn("shard", shard)
-    return materialise(rows.repartition(1).sortWithinPartitions("shard"))
-
+    return sample.mapInArrow(encode, "draw long, toxic int, features binary, values binary")
 
-def _epoch(shards: DataFrame, start: np.ndarray, epoch: int, plan: Training) -> np.ndarray:
-    """Take the shards through FTRL in order, in one task; return the state after the last."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-        state = start.copy()
-        for _, shard in gather_by(batches, "shard"):
-            features, counts = from_lists(shard["features"])
-            values, _ = from_lists(shard["values"])
-            offsets, labels = offsets_of(counts), shard["toxic"].to_pylist()
-            draws = np.asarray(shard["draw"]).view(np.uint64)
-            for row in np.argsort(chain(draws, np.uint64(epoch))):
-                own = slice(offsets[row], offsets[row + 1])
-                plan.learn(state, features[own], values[own], labels[row])
-        yield "state", state
-
-    return summarise(shards, train)["state"]
+def _trained(encoded: DataFrame, width: int, plan: Training) -> tuple[np.ndarray, ...]:
+    """Stream the rows through FTRL, in a new order each epoch.
 
+    Returns the numbers of the coordinates that have a weight, their weights, and the bias.
+    """
 
-def _unchanged(_: str, total: np.ndarray) -> np.ndarray:
-    """Finishing a summary, even like this, makes the executors add it up."""
-    return total
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = np.zeros((2, width + 1))
+        for batch in batches:
+            features, counts = from_blobs(batch["features"], np.int64)
+            values, offsets = from_blobs(batch["values"], float)[0], offsets_of(counts).tolist()
+            for start, end, label in zip(offsets, offsets[1:], batch["toxic"].to_pylist()):
+                plan.learn(state, features[start:end], values[start:end], label)
+        weights = plan.weights(*state)
+        used = np.append(np.flatnonzero(weights[:-1]), width)
+        yield pa.record_batch({"number": used, "weight": weights[used]})
+
+    epochs = F.explode(F.sequence(F.lit(1), F.lit(plan.epochs))).alias("epoch")
+    stream = encoded.repartition(1).select("*", epochs)
+    stream = stream.sortWithinPartitions("epoch", F.xxhash64("draw", "epoch"))
+    fitted = stream.mapInArrow(train, "number long, weight double").toArrow()
+    numbers, weights = map(np.asarray, fitted.columns)
+    return numbers[:-1], weights[:-1], weights[-1]
