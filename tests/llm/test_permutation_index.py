@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import table
 from vouchercast.llm import queries
-from vouchercast.llm.permutation_index import PermutationIndex
+from vouchercast.llm.permutation_index import POSTINGS, Effort, PermutationIndex, footrules
 
 DDL = "vec_id long, embedding array<float>"
 
@@ -35,7 +35,7 @@ def test_recall_with_unequal_norms_over_several_shards(spark):
     index = PermutationIndex.build(vectors, shard_numbers=2_000 * 64)
     asking = vectors.where("vec_id % 20 = 0")
     recall = recall_of(index.search(asking, 10).collect(), matrix, 10)
-    assert index.n_shards == 3 and recall >= 0.9
+    assert index.shard_rows <= 2_000 and recall >= 0.9
     assert index.recall(asking, 10) == pytest.approx(recall)
 
 
@@ -62,3 +62,42 @@ def test_query_recall(spark, data_root):
     rows = queries.read_table(spark, folder, "embeddings").orderBy("vec_id").collect()
     found = queries.nearest_neighbours(spark, folder).collect()
     assert recall_of(found, np.array([row.embedding for row in rows]), 20) >= 0.9
+
+
+@pytest.mark.parametrize("width", [64, 128, 256])
+def test_query_recall_on_vectors_without_structure(spark, tmp_path, width):
+    matrix = np.random.default_rng(width).normal(size=(8_000, width)).astype("f4")
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    table(spark, enumerate(matrix), DDL).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert recall_of(queries.nearest_neighbours(spark, str(tmp_path)).collect(), matrix, 20) >= 0.9
+
+
+def test_clustered_vectors_need_few_files_and_shards(spark):
+    draws = np.random.default_rng(1)
+    centres = draws.normal(size=(100, 32))[draws.integers(0, 100, 6_000)]
+    matrix = (centres + draws.normal(0, 0.3, centres.shape)).astype("f4")
+    vectors = table(spark, enumerate(matrix), DDL)
+    index = PermutationIndex.build(vectors, shard_numbers=400 * 64)
+    asking = vectors.where("vec_id % 20 = 0")
+    effort = index.tune(asking, 10)
+    assert index.sizes.sum() == POSTINGS * len(matrix) and effort.files < len(index.sizes) / 50
+    assert index.visits(asking, 10, effort).count() < asking.count() * 30 / 3
+    assert recall_of(index.search(asking, 10, effort).collect(), matrix, 10) >= 0.9
+
+
+def test_the_least_effort_fills_every_answer_and_a_mass_of_ties_goes_by_id(spark):
+    matrix = np.random.default_rng(2).normal(size=(900, 8)).astype("f4")
+    matrix[::3] = 10
+    vectors = table(spark, enumerate(matrix), DDL)
+    found = PermutationIndex.build(vectors).search(vectors, 4, Effort(1, 0.001)).collect()
+    assert len({(row.query_id, row.rank) for row in found}) == len(found) == 4 * 900
+    assert [row.vec_id for row in sorted(found) if row.query_id == 6] == [0, 3, 9, 12]
+
+
+def test_footrules_equal_their_definition():
+    draws = np.random.default_rng(3)
+    permutations = np.array([draws.permutation(9)[:4] for _ in range(7)])
+    ranks = np.full((7, 9), 4)
+    np.put_along_axis(ranks, permutations, np.arange(4), axis=1)
+    expected = np.abs(ranks[:3, None] - ranks).sum(axis=2)
+    np.testing.assert_array_equal(footrules(permutations[:3], permutations, 9), expected)

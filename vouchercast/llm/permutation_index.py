@@ -1,43 +1,52 @@
 """Approximate inner-product search with a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots, in order, and is posted with that rank in each of
-those pivots' inverted files. A query reads the files of its own nearest pivots, which gives its
-footrule distance to every vector; the closest share is then reranked exactly. The index is cut
-into shards of bounded size by id, so neither a popular pivot nor a mass of equal vectors can
-overload a task. Queries visit the shards in blocks.
+A vector is represented by its nearest pivots, in order, and is posted with that permutation in the
+inverted files of the first few. A query visits only the files of its own nearest pivots. It ranks
+each file by footrule distance, and the closest share is reranked exactly. How many files and how
+large a share it takes is measured, on some of the queries, against brute force.
+
+The files are laid end to end and cut into shards of bounded size, so neither a popular pivot nor a
+mass of equal vectors can overload a task. A shard with many visitors serves them in blocks.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchercast.functions.values import draw_fraction
-from vouchercast.llm.arrays import from_lists, offsets_of, owners_of, ranges
+from vouchercast.functions.values import constant_array, draw_fraction
+from vouchercast.llm.arrays import from_blobs, from_lists, offsets_of, owners_of, ranges, to_blobs
 from vouchercast.llm.census import task_each
-from vouchercast.llm.staging import stored
+from vouchercast.llm.staging import stored, task_count
 
-SHARD_NUMBERS = 1 << 19
-PIVOTS = 512
+# There are twice the root of the vectors as pivots, within these bounds on them and their numbers.
+LEAST_PIVOTS, MOST_PIVOTS, PIVOT_NUMBERS = 512, 1 << 15, 1 << 22
 PERMUTATION_LENGTH = 64
-RERANK_SHARE = 0.125
-# However small a shard is, this many candidates are reranked for each neighbour wanted.
-LEAST_CANDIDATES = 25
+POSTINGS = 2
+SHARD_NUMBERS = 1 << 21
+
+RECALL = 0.95
+# About this many queries are probed, and must beat the recall by this many standard errors.
+PROBES, MARGIN = 128, 3
 
-_SHARD_ARRAYS = {"ids": "<i8", "vectors": "<f8", "sizes": "<i8", "rows": "<i4", "ranks": "<i2"}
-_SHARD_SCHEMA = ", ".join(["shard int", *(f"{name} binary" for name in _SHARD_ARRAYS)])
-_FOUND_SCHEMA = "query_id long, vec_id long, score double"
+_SHARES = 2 ** np.linspace(-7, 0, 15)
+# What ranking a posting costs, if reranking it costs 1.
+_RANKING_COST = 0.3
+_STEP_NUMBERS = 1 << 20
+_DESCRIBED = "vec_id long, vector binary, permutation binary"
+_FOUND_SCHEMA = "query_id long, vec_id long, score double, turn long, standing double"
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Keep one ``embedding`` of doubles per ``vec_id``: the least, if an id is on several rows.
 
     Rows without an id are left out, as are vectors that are null or zero, or that hold a null or
-    non-finite component.
+    non-finite component. Other columns are ignored.
     """
     rows = vectors.selectExpr("CAST(vec_id AS long)", "CAST(embedding AS array<double>)")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -45,6 +54,16 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+class Effort(NamedTuple):
+    """How many files a query visits, and what share of each it reranks."""
+
+    files: int
+    share: float
+
+
+EXHAUSTIVE = Effort(MOST_PIVOTS, 1.0)
+
+
 @dataclass(frozen=True)
 class Pivots:
     """Directions drawn from the data, of which a permutation lists the ``length`` nearest."""
@@ -52,120 +71,218 @@ class Pivots:
     directions: np.ndarray
     length: int
 
-    def permutations(self, matrix: np.ndarray) -> np.ndarray:
-        """List each vector's nearest pivots, nearest first."""
-        return np.argsort(-matrix @ self.directions.T, axis=1)[:, : self.length]
-
-    def post(self, rows: pa.Table) -> pa.Table:
-        """Build a shard: its vectors, and each pivot's file of rows and ranks."""
-        rows = rows.sort_by("vec_id")
-        matrix = _matrix(rows, self.directions.shape[1])
-        pivots = self.permutations(matrix).ravel()
-        posted_rows, ranks = np.divmod(np.argsort(pivots, kind="stable"), self.length)
-        sizes = np.bincount(pivots, minlength=len(self.directions))
-        arrays = zip(_SHARD_ARRAYS.items(), (rows["vec_id"], matrix, sizes, posted_rows, ranks))
-        packed = {name: [np.asarray(values, kind).tobytes()] for (name, kind), values in arrays}
-        return pa.table({"shard": rows["shard"][:1], **packed})
-
-    def search(self, shard: pa.Table, queries: pa.Table, k: int, share: float) -> pa.Table:
-        """Return the ``k`` best vectors found in one shard for each query."""
-        ids, vectors, sizes, rows, ranks = (
-            np.frombuffer(shard[name][0].as_py(), kind) for name, kind in _SHARD_ARRAYS.items()
-        )
-        vectors, firsts = vectors.reshape(len(ids), -1), offsets_of(sizes)
-        norms = np.linalg.norm(vectors, axis=1)
-        reranked = min(len(ids), max(math.ceil(share * len(ids)), LEAST_CANDIDATES * k))
-        query_ids, matrix = np.asarray(queries["vec_id"]), _matrix(queries, vectors.shape[1])
-        found = []
-        for query_id, query, pivots in zip(query_ids, matrix, self.permutations(matrix)):
-            entries = ranges(firsts[pivots], sizes[pivots])
-            footrule = self._footrule(rows[entries], ranks[entries], sizes[pivots], len(ids))
-            # Permutations only know directions, and an inner product also grows with the norm.
-            promise = (footrule.mean() - footrule) * norms
-            shortlist = promise >= np.partition(promise, -reranked)[-reranked]
-            shortlist = np.flatnonzero(shortlist & (ids != query_id))
-            scores = np.einsum("ij,j->i", vectors[shortlist], query)
-            best = np.argsort(-scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[shortlist[best]], scores[best]))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    def _footrule(
-        self, rows: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, n_rows: int
-    ) -> np.ndarray:
-        """Sum the differences in rank over all pivots; one that is not listed ranks ``length``."""
-        saved = self.length - np.maximum(ranks, owners_of(sizes))
-        return self.length * (self.length + 1) - 2 * np.bincount(rows, saved, n_rows)
+    def describe(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Yield some vectors with their permutations, and for each all pivots, nearest first."""
+        step = max(1, _STEP_NUMBERS // max(self.directions.shape))
+        parts = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+        for rows in parts:
+            matrix, one_each = _matrix(rows, self.directions.shape[1]), np.ones(len(rows), int)
+            order = np.argsort(-matrix @ self.directions.T, axis=1)
+            packed = [to_blobs(v, one_each) for v in (matrix, np.int16(order[:, : self.length]))]
+            names = ["vec_id", "vector", "permutation"]
+            yield pa.record_batch([rows["vec_id"], *packed], names), order
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a stored table with one row per shard."""
+    """The pivots, the stored postings, and how many of them each pivot's file holds."""
 
     pivots: Pivots
-    shards: DataFrame
-    n_shards: int
+    postings: DataFrame
+    sizes: np.ndarray
     shard_rows: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
-        n_pivots: int = PIVOTS,
         length: int = PERMUTATION_LENGTH,
         shard_numbers: int = SHARD_NUMBERS,
     ) -> Self:
-        """Index all :func:`usable_vectors`. The pivots are a sample of ``n_pivots`` of them."""
-        rows = stored(usable_vectors(vectors), "vectors")
+        """Index all :func:`usable_vectors`, however long. An empty table gives an empty index."""
+        spark, rows = vectors.sparkSession, stored(usable_vectors(vectors), "vectors")
         count, width = rows.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first()
-        sample = rows.where(draw_fraction("pivots", "vec_id") * count < 1.25 * n_pivots + 50)
+        wanted = min(max(2 * math.isqrt(count), LEAST_PIVOTS), MOST_PIVOTS)
+        wanted = min(wanted, max(1, PIVOT_NUMBERS // width))
+        sample = rows.where(draw_fraction("pivots", "vec_id") * count < 1.25 * wanted + 50)
         sample = sample.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
-        directions = _matrix(sample.limit(n_pivots).toArrow(), width)
+        directions = _matrix(sample.limit(wanted).toArrow(), width)
         directions /= np.abs(directions).max(axis=1, keepdims=True)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         pivots = Pivots(directions, min(length, len(directions)))
 
-        shard_rows = max(1, shard_numbers // max(width, length))
-        n_shards = max(1, math.ceil(count / shard_rows))
-        dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
-        shards = task_each(dealt, "shard", n_shards).applyInArrow(
-            lambda shard: pivots.post(shard), _SHARD_SCHEMA
-        )
-        return cls(pivots, stored(shards, "permutation-index"), n_shards, shard_rows)
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for described, order in pivots.describe(batches):
+                for pivot in order.T[:POSTINGS]:
+                    yield described.append_column("pivot", pa.array(pivot, pa.int32()))
+
+        postings = stored(rows.mapInArrow(post, f"{_DESCRIBED}, pivot int"), "postings")
+        sizes = np.zeros(len(directions), np.int64)
+        for pivot, size in postings.groupBy("pivot").count().collect():
+            sizes[pivot] = size
+        total = max(1, int(sizes.sum()))
+        shards = task_count(spark, total * max(width, length), shard_numbers)
+        return cls(pivots, postings, sizes, math.ceil(total / shards))
 
-    def search(self, queries: DataFrame, k: int, share: float = RERANK_SHARE) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, effort: Effort | None = None) -> DataFrame:
         """Return ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact inner product ``score``.
 
         Each usable query gets the ``k`` best vectors found, or all if there are fewer, but never
-        that of its own id. Ties go to the smaller id. With ``share=1`` the search is exact.
+        that of its own id. Ties go to the smaller id, and a repeated query is answered once.
+        Without an ``effort``, :meth:`tune` chooses it. With ``EXHAUSTIVE`` the search is exact.
         """
         queries = stored(usable_vectors(queries), "queries")
-        blocks, pivots = max(1, math.ceil(queries.count() / self.shard_rows)), self.pivots
-        tasks = self.n_shards * blocks
-        first_of_shard = F.col("shard") * blocks
-        own_tasks = F.sequence(first_of_shard, first_of_shard + blocks - 1)
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-        asked_tasks = F.sequence(block, F.lit(tasks - 1), F.lit(blocks))
-
-        def visit(shard: pa.Table, asking: pa.Table) -> pa.Table:
-            return pivots.search(shard, asking, k, share) if shard and asking else pa.table({})
-
-        shards, asking = (
-            task_each(side.withColumn("task", F.explode(numbers)), "task", tasks)
-            for side, numbers in ((self.shards, own_tasks), (queries, asked_tasks))
-        )
-        found = shards.cogroup(asking).applyInArrow(visit, _FOUND_SCHEMA)
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(best_first).alias("rank")
-        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+        found = self._visit(queries, k, effort or self.tune(queries, k))
+        return found.select("query_id", "rank", "vec_id", "score").distinct()
+
+    def tune(self, queries: DataFrame, k: int, recall: float = RECALL) -> Effort:
+        """Find the cheapest effort that reaches a ``recall`` on a sample of the queries.
 
-    def recall(self, queries: DataFrame, k: int, share: float = RERANK_SHARE) -> float:
-        """Measure the share of the true ``k`` nearest that :meth:`search` finds."""
-        found = self.search(queries, k, share).selectExpr("query_id", "vec_id", "1 AS hit")
-        compared = self.search(queries, k, share=1).join(found, ["query_id", "vec_id"], "left")
+        The sample reranks every posting, which tells for each true neighbour how late its file
+        comes and how far down it stands there. On data without structure, little can be saved.
+        """
+        lot = draw_fraction("probes", "vec_id")
+        probes = usable_vectors(queries.where(lot * queries.count() < PROBES))
+        true = self._visit(probes, k, EXHAUSTIVE).toArrow().to_pandas()
+        efforts = [EXHAUSTIVE]
+        for share in _SHARES if len(true) else ():
+            turns = true.turn.astype(float).where(true.standing < share, math.inf)
+            turns = turns.groupby([true.query_id, true["rank"]]).min().unstack().to_numpy()
+            options = np.unique(turns[np.isfinite(turns)])
+            recalls = (turns <= options[:, None, None]).sum(axis=2) / (turns >= 0).sum(axis=1)
+            assured = recalls.mean(axis=1) - MARGIN * recalls.std(axis=1) / math.sqrt(len(turns))
+            efforts += [Effort(int(at) + 1, float(share)) for at in options[assured >= recall][:1]]
+        return min(efforts, key=lambda effort: effort.files * (_RANKING_COST + effort.share))
+
+    def recall(self, queries: DataFrame, k: int, effort: Effort | None = None) -> float:
+        """Measure the share of all the queries' true ``k`` nearest that :meth:`search` finds."""
+        found = self.search(queries, k, effort).selectExpr("query_id", "vec_id", "1 AS hit")
+        compared = self.search(queries, k, EXHAUSTIVE).join(found, ["query_id", "vec_id"], "left")
         return compared.selectExpr("nvl(avg(nvl(hit, 0)), 1)").first()[0]
 
+    def visits(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """Give each query once per ``shard`` that holds some of its ``files``, with their turns.
+
+        A query goes beyond the effort where that would rerank fewer than ``k`` other vectors.
+        """
+        pivots, sizes, enough = self.pivots, self.sizes, POSTINGS * (k + 1)
+        firsts, ends = offsets_of(sizes)[:-1] // self.shard_rows, offsets_of(sizes)[1:]
+        spans = np.where(sizes > 0, (ends - 1) // self.shard_rows - firsts + 1, 0)
+
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for described, order in pivots.describe(batches):
+                before = np.cumsum(sizes[order], axis=1) - sizes[order]
+                wanted = (np.arange(len(sizes)) < effort.files) | (before < enough)
+                shares = np.maximum(effort.share, enough / (sizes[order] * wanted).sum(axis=1))
+                files = order[wanted]
+                stops = np.column_stack([*np.nonzero(wanted), files])[owners_of(spans[files])]
+                keys = stops[:, 0] << 32 | ranges(firsts[files], spans[files])
+                stops, (keys, counts) = stops[np.argsort(keys)], np.unique(keys, return_counts=True)
+                lists = to_blobs(np.int32(stops[:, 1:]), counts)
+                step = max(1, _STEP_NUMBERS // pivots.directions.shape[1])
+                for some in (slice(at, at + step) for at in range(0, len(keys), step)):
+                    rows, shards = np.divmod(keys[some], 1 << 32)
+                    added = {"share": shares[rows], "shard": shards, "files": lists[some]}
+                    taken = described.take(rows)
+                    yield pa.record_batch(dict(zip(taken.column_names, taken.columns)) | added)
+
+        asking = queries.where(F.lit(len(sizes) > 0))
+        return asking.mapInArrow(plan, f"{_DESCRIBED}, share double, shard long, files binary")
+
+    def _visit(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """Rank each query's best vectors, once for every file in which it reranks them."""
+        visits = stored(self.visits(queries, k, effort), "visits")
+        blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / self.shard_rows).alias("blocks"))
+        tasks = blocks.agg(F.sum("blocks")).first()[0] or 1
+
+        offsets = constant_array(offsets_of(self.sizes).tolist(), "bigint")
+        first, end = offsets[F.col("pivot")], offsets[F.col("pivot") + 1]
+        shard = F.floor((first + F.pmod(F.xxhash64("vec_id"), end - first)) / self.shard_rows)
+        hosts = self.postings.withColumn("shard", shard).join(blocks, "shard")
+        hosts = hosts.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        guests = visits.join(blocks, "shard")
+        guests = guests.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+        shards, n_pivots = math.ceil(self.sizes.sum() / self.shard_rows), len(self.sizes)
+        task = (F.col("shard") + shards * F.col("block")).cast("int")
+        sides = (side.withColumn("task", task).drop("blocks") for side in (hosts, guests))
+        hosts, guests = (task_each(side, "task", tasks) for side in sides)
+
+        def visit(postings: pa.Table, asking: pa.Table) -> pa.Table:
+            return _search(postings, asking, k, n_pivots) if postings and asking else pa.table({})
+
+        found = hosts.cogroup(guests).applyInArrow(visit, _FOUND_SCHEMA)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= k)
+
+
+def footrules(own: np.ndarray, others: np.ndarray, n_pivots: int) -> np.ndarray:
+    """Sum the differences in rank over all pivots, for each pair of two sets of permutations.
+
+    A pivot that a permutation does not list ranks just behind its last.
+    """
+    length = own.shape[1]
+    leads = np.arange(length, 0, -1, dtype=np.min_scalar_type(length))
+    by_pivot = np.zeros((n_pivots, len(own)), leads.dtype)
+    by_pivot[own, np.arange(len(own))[:, None]] = leads
+    shared = np.minimum(by_pivot.take(others.T, axis=0), leads[:, None, None])
+    return length * (length + 1) - 2 * shared.sum(axis=0, dtype=np.int32).T
+
+
+def _search(postings: pa.Table, asking: pa.Table, k: int, n_pivots: int) -> pa.Table:
+    """Take some queries through their files in one shard.
+
+    ``standing`` is the share of a file that the footrule puts before a posting.
+    """
+    postings = postings.sort_by([("pivot", "ascending"), ("vec_id", "ascending")])
+    (ids, vectors, permutations), (query_ids, queries, own) = map(_unpacked, (postings, asking))
+    norms, shares, length = np.linalg.norm(vectors, axis=1), asking["share"].to_numpy(), len(own.T)
+    unrelated = length * (length + 1) * (1 - (2 * length + 1) / (3 * n_pivots))
+    starts = np.searchsorted(postings["pivot"], np.arange(n_pivots + 1))
+    stops, counts = from_blobs(asking["files"], np.dtype((np.int32, 2)))
+    by_file = np.argsort(stops[:, 1], kind="stable")
+    visitors, (turns, files) = owners_of(counts)[by_file], stops[by_file].T
+
+    # Per query, the scores of its best postings so far, which include its k best vectors.
+    best, found = np.full((len(asking), POSTINGS * k), -np.inf), []
+    for pivot in np.intersect1d(files, postings["pivot"]):
+        file, size = slice(starts[pivot], starts[pivot + 1]), starts[pivot + 1] - starts[pivot]
+        first, end = np.searchsorted(files, [pivot, pivot + 1])
+        step = max(1, _STEP_NUMBERS // (size * max(length, vectors.shape[1])))
+        for some in (slice(at, min(at + step, end)) for at in range(first, end, step)):
+            rows = visitors[some]
+            # Permutations only know directions, and an inner product also grows with the norm.
+            promise = (unrelated - footrules(own[rows], permutations[file], n_pivots)) * norms[file]
+            reranked = min(size, math.ceil(shares[rows].max() * size))
+            shortlist = file.start + np.argsort(-promise, axis=1, kind="stable")[:, :reranked]
+            scores = np.einsum("qrd,qd->qr", vectors.take(shortlist, axis=0), queries[rows])
+            wanted = np.arange(reranked) < shares[rows, None] * size
+            wanted &= ids[shortlist] != query_ids[rows, None]
+            merged = np.hstack([best[rows], np.where(wanted, scores, -np.inf)])
+            best[rows] = np.partition(merged, reranked, axis=1)[:, reranked:]
+            # Of a mass of ties, only those with the k smallest ids can matter.
+            tied = wanted & (scores == best[rows, :1])
+            last = np.sort(np.where(tied, shortlist, file.stop))[:, :k][:, -1:]
+            wanted &= (scores > best[rows, :1]) | tied & (shortlist <= last)
+            at, places = kept = np.nonzero(wanted)
+            found.append((rows[at], shortlist[kept], scores[kept], turns[some][at], places / size))
+    if not found:
+        return pa.table({})
+    rows, chosen, scores, turns, standings = map(np.concatenate, zip(*found))
+    names = ["query_id", "vec_id", "score", "turn", "standing"]
+    table = pa.table([query_ids[rows], ids[chosen], scores, np.int64(turns), standings], names)
+    return table.filter(scores >= best[rows, 0])
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the ids, vectors and permutations that :meth:`Pivots.describe` packed."""
+    vectors = from_blobs(rows["vector"], np.float64)[0].reshape(len(rows), -1)
+    permutations = from_blobs(rows["permutation"], np.int16)[0].reshape(len(rows), -1)
+    return np.asarray(rows["vec_id"]), vectors, permutations
+
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     """Stack the embeddings. Components that one side lacks count as 0 in an inner product."""
     values, counts = from_lists(rows["embedding"])
     matrix = np.zeros((len(counts), max(width, counts.max(initial=0))))
