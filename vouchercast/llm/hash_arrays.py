@@ -1,40 +1,42 @@
 """Tables from 64-bit hashes to rows of counts, summed by Spark and memory-mapped by workers.
 
-A hash's first bits choose a file, its next bits a slot of the file's directory, and the following
-32 bits are kept, in ascending order. Counts repeat a great deal, so a file lists its distinct rows
-once and an entry holds a row's number. An entry takes about seven bytes.
+A hash's first bits choose a bucket, its next bits a slot of the bucket's directory, and the
+following 32 bits are kept, in ascending order. Counts repeat a great deal, so a bucket lists its
+distinct rows once and an entry holds a row's number. An entry takes about seven bytes.
+
+Buckets are summed by a task each, so their number grows with the corpus. They are then joined into
+at most ``MOST_FILES`` files, and a look-up searches all buckets of a file at once.
 """
 
-import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib import format as npy
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vouchercast.llm.arrays import Groups, from_blobs, offsets_of
 from vouchercast.llm.census import bucket_of, by_bucket, task_each
-from vouchercast.llm.staging import mounted_path, publish_file, stored
+from vouchercast.llm.staging import file_system, mounted_path, publish_file, stored
 from vouchercast.llm.words import chain
+from vouchercast.runtime.workspace import new_folder
 
 ENTRY_SCHEMA = "bucket int, hashes binary, values binary"
+MOST_FILES = 16
 
 _CODEC = "zstd"
 _ENTRIES_PER_SLOT = 8
-_OPEN_FILES = 256
-_HEADER_BYTES = 256
+# A bucket is described by where its four arrays begin, its slot bits and the bytes of a row number.
+_ARRAYS, _DESCRIPTION = 4, 6
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of ``width`` counts per hash, in ``2 ** file_bits`` files of one shared folder."""
+    """A table of ``width`` counts per hash, in ``2 ** bucket_bits`` buckets of a shared folder."""
 
     folder: str
-    file_bits: int
+    bucket_bits: int
     width: int
 
     def entries(self, hashes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -45,7 +47,7 @@ class HashArrays:
         """
         groups = Groups(hashes)
         sums = groups.reduce(np.add, values).astype(np.float32)
-        packed = by_bucket(groups.keys, 1 << self.file_bits, hashes=groups.keys, values=sums)
+        packed = by_bucket(groups.keys, 1 << self.bucket_bits, hashes=groups.keys, values=sums)
         small = [pa.compress(row.as_buffer(), _CODEC, asbytes=True) for row in packed["values"]]
         return pa.record_batch(packed | {"values": small})
 
@@ -54,38 +56,62 @@ class HashArrays:
     ) -> DataFrame:
         """Add up all entries, round them to integers, and write the files.
 
-        Returns one row per file: what ``describe`` says about its counts.
+        Returns one row per bucket: what ``describe`` says about its counts.
         """
+        spark, buckets = entries.sparkSession, 1 << self.bucket_bits
+        loose = new_folder(spark, "buckets").path
 
-        def write_file(bucket: pa.Table) -> pa.Table:
-            (hashes, counts), number = self._add_up(bucket), bucket["bucket"][0].as_py()
-            publish_file(f"{self.folder}/{number}.hashes", self._file_parts(hashes, counts))
+        def write_bucket(bucket: pa.Table) -> pa.Table:
+            hashes, counts = self._add_up(bucket)
+            publish_file(f"{loose}/{bucket['bucket'][0]}", self._bucket_parts(hashes, counts))
             return pa.Table.from_pylist([describe(counts)])
 
-        spark, files = entries.sparkSession, 1 << self.file_bits
-        every_file = spark.range(files).selectExpr("int(id)", "binary('')", "binary('')")
-        buckets = task_each(entries.union(every_file), "bucket", files)
-        written = stored(buckets.applyInArrow(write_file, schema), "hash-files")
+        def join_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    publish_file(f"{self.folder}/{number}.hashes", self._file_parts(loose, number))
+                yield batch
+
+        every_bucket = spark.range(buckets).selectExpr("int(id)", "binary('')", "binary('')")
+        summed = task_each(entries.union(every_bucket), "bucket", buckets)
+        described = stored(summed.applyInArrow(write_bucket, schema), "hash-buckets")
+        spark.range(0, self._files, 1, self._files).mapInArrow(join_buckets, "id long").collect()
+        # Only the folder that was made above goes; the files now hold all that was in it.
+        store, own_folder = file_system(loose)
+        store.delete_dir(own_folder)
         if not mounted_path(self.folder):
             # A remote store cannot be mapped, so Spark gives each executor a copy.
             spark.sparkContext.addFile(self.folder, recursive=True)
-        return written
+        return described
+
+    def reader(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
+        """Make the function with which tasks look up counts; those of an unknown hash are 0."""
+        # A worker keeps a broadcast value between tasks, and with it the files that it has mapped.
+        mapped = spark.sparkContext.broadcast({})
 
-    def open(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Return a function from hashes to their counts; those of an unknown hash are 0."""
-        folder = mounted_path(self.folder) or SparkFiles.get(self.folder.rpartition("/")[2])
-        mapped = lru_cache(_OPEN_FILES)(lambda number: _map_arrays(f"{folder}/{number}.hashes"))
+        def content(number: int) -> np.ndarray:
+            if number not in mapped.value:
+                folder = mounted_path(self.folder) or SparkFiles.get(self.folder.rpartition("/")[2])
+                mapped.value[number] = _map_file(f"{folder}/{number}.hashes")
+            return mapped.value[number]
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             wanted = Groups(hashes)
-            files = bucket_of(wanted.keys, 1 << self.file_bits)
-            numbers, sizes = np.unique(files, return_counts=True)
+            numbers, sizes = np.unique(bucket_of(wanted.keys, self._files), return_counts=True)
             parts = np.split(wanted.keys, np.cumsum(sizes))
-            found = [self._search(part, *mapped(n)) for n, part in zip(numbers.tolist(), parts)]
+            found = [self._search(part, content(n)) for n, part in zip(numbers.tolist(), parts)]
             return wanted.spread(np.concatenate([np.empty((0, self.width), np.int64), *found]))
 
         return look_up
 
+    @property
+    def _files(self) -> int:
+        return min(1 << self.bucket_bits, MOST_FILES)
+
+    @property
+    def _per_file(self) -> int:
+        return (1 << self.bucket_bits) // self._files
+
     def _add_up(self, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Sum a bucket's entries, unpacking one sender's values at a time."""
         hashes, sizes = from_blobs(bucket["hashes"], np.uint64)
@@ -99,45 +125,61 @@ class HashArrays:
                 totals[rows] = totals.take(rows, axis=0) + values
         return groups.keys, np.rint(totals, out=totals).astype(np.int64)
 
-    def _split(self, hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-        rest = hashes << np.uint64(self.file_bits)
-        kept = rest << np.uint64(slots.bit_length() - 1) >> np.uint64(32)
-        return bucket_of(rest, slots), kept.astype(np.uint32)
+    def _split(self, hashes: np.ndarray, slot_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rest = hashes << np.uint64(self.bucket_bits)
+        slots = (rest >> 32) << slot_bits >> 32
+        return slots.view(np.int64), (rest << slot_bits >> 32).astype(np.uint32)
 
-    def _file_parts(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
-        n_slots = 1 << (len(hashes) // _ENTRIES_PER_SLOT).bit_length()
-        slots, kept = self._split(hashes, n_slots)
-        directory = offsets_of(np.bincount(slots, minlength=n_slots)).astype(np.uint32)
+    def _bucket_parts(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+        """Yield a bucket's description and arrays, filled up to a whole number of rows."""
+        slot_bits = (len(hashes) // _ENTRIES_PER_SLOT).bit_length()
+        slots, kept = self._split(hashes, np.uint64(slot_bits))
+        directory = offsets_of(np.bincount(slots, minlength=1 << slot_bits)).astype(np.uint32)
         multipliers = chain(np.arange(self.width, dtype=np.uint64), np.uint64(1)) | 1
         kinds = Groups(counts.view(np.uint64) @ multipliers)
         # Row 0 answers for unknown hashes.
         rows = np.vstack([np.zeros(self.width, np.int64), counts[kinds.examples]])
         codes = kinds.spread(np.arange(1, len(rows), dtype=np.min_scalar_type(len(rows))))
-        for array in (rows, directory, kept, codes):
-            content = io.BytesIO()
-            np.save(content, array)
-            yield content.getvalue()
-
-    def _search(self, hashes: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
-        rows, directory, kept, codes = arrays
-        if not len(kept):
-            return rows[np.zeros(len(hashes), int)]
-        slots, wanted = self._split(hashes, len(directory) - 1)
-        places, ends = directory[slots].astype(np.int64), directory[slots + 1]
+        arrays = rows, directory, kept, codes
+        *starts, size = offsets_of([array.nbytes for array in arrays])
+        yield np.array([*starts, slot_bits, codes.itemsize], np.int64).tobytes()
+        yield from (array.tobytes() for array in arrays)
+        yield bytes(-size % rows[0].nbytes)
+
+    def _file_parts(self, loose: str, number: int) -> Iterator[bytes]:
+        """Yield the arrays of a file's buckets, one bucket at a time, and then all descriptions."""
+        descriptions, size = np.empty((_DESCRIPTION, self._per_file), np.int64), 0
+        store, folder = file_system(loose)
+        for bucket, description in enumerate(descriptions.T, number * self._per_file):
+            with store.open_input_stream(f"{folder}/{bucket}") as stream:
+                description[:] = np.frombuffer(stream.read(description.nbytes), np.int64)
+                arrays = stream.read()
+            description[:_ARRAYS] += size
+            size += len(arrays)
+            yield arrays
+        yield descriptions.tobytes()
+
+    def _search(self, hashes: np.ndarray, content: np.ndarray) -> np.ndarray:
+        """Look up ascending hashes in the bytes of their file."""
+        numbers, words = content.view(np.int64), content.view(np.uint32)
+        rows, descriptions = np.split(numbers, [-_DESCRIPTION * self._per_file])
+        buckets = bucket_of(hashes, 1 << self.bucket_bits) & self._per_file - 1
+        described = descriptions.reshape(_DESCRIPTION, -1).take(buckets, axis=1)
+        rows_at, directory_at, kept_at, codes_at, slot_bits, code_bytes = described
+
+        slots, wanted = self._split(hashes, slot_bits.view(np.uint64))
+        slots, firsts = slots + (directory_at >> 2), kept_at >> 2
+        places, ends = firsts + words.take(slots), firsts + words.take(slots + 1)
         for bit in reversed(range(int((ends - places).max()).bit_length())):
             probes = places + (1 << bit)
-            places += ((probes < ends) & (kept.take(probes, mode="clip") <= wanted)) << bit
-        known = (places < ends) & (kept.take(places, mode="clip") == wanted)
-        return rows.take(codes.take(places, mode="clip") * known, axis=0)
-
-
-def _map_arrays(path: str) -> list[np.ndarray]:
-    """Map a file of consecutive arrays in NumPy's format."""
-    rest, arrays = np.asarray(np.memmap(path, np.uint8, "r")), []
-    while len(rest):
-        header = io.BytesIO(rest[:_HEADER_BYTES])
-        npy.read_magic(header)
-        shape, _, dtype = npy.read_array_header_1_0(header)
-        arrays.append(np.ndarray(shape, dtype, rest, header.tell()))
-        rest = rest[header.tell() + arrays[-1].nbytes :]
-    return arrays
+            places += ((probes < ends) & (words.take(probes, mode="clip") <= wanted)) << bit
+        known = (places < ends) & (words.take(places) == wanted)
+
+        at_any_byte = np.ndarray(len(content) - 3, "<u4", content, strides=1)
+        codes = at_any_byte[codes_at + (places - firsts) * code_bytes] & (1 << 8 * code_bytes) - 1
+        chosen = rows_at // (8 * self.width) + codes * known
+        return rows.reshape(-1, self.width).take(chosen, axis=0)
+
+
+def _map_file(path: str) -> np.ndarray:
+    return np.asarray(np.memmap(path, np.uint8, "r"))

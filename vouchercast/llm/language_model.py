@@ -104,13 +104,13 @@ class KneserNey:
         Repeated rows count each time. Without rows, every token is the one unknown word.
         """
         spark, texts, orders = docs.sparkSession, docs.select("text"), ()
-        file_bits = (task_count(spark, text_bytes(texts), BLOCK_BYTES) - 1).bit_length()
+        bucket_bits = (task_count(spark, text_bytes(texts), BLOCK_BYTES) - 1).bit_length()
         for n in range(order, 0, -1):
             width = _WIDTH if orders else 1
-            table = HashArrays(new_folder(spark, f"{n}-grams").path, file_bits, width)
+            table = HashArrays(new_folder(spark, f"{n}-grams").path, bucket_bits, width)
             entries = _entries(texts, n, table, orders[0] if orders else None)
-            files = table.write(entries, _describe, ", ".join(f"`{name}` long" for name in _TOTALS))
-            totals = files.agg(*(F.sum(name).alias(name) for name in _TOTALS)).first()
+            sums = table.write(entries, _describe, ", ".join(f"`{name}` long" for name in _TOTALS))
+            totals = sums.agg(*(F.sum(name).alias(name) for name in _TOTALS)).first()
             orders = (_Order(table, totals.asDict()), *orders)
         return cls(orders)
 
@@ -124,11 +124,12 @@ class KneserNey:
 
         Also adds ``n_tokens``, ``n_known`` (those seen in training) and, as a yardstick,
         ``base_score`` from unigram counts plus a half. Columns of these names are replaced. All
-        unseen words are one unknown word. A null or empty text scores its end token.
+        unseen words are one unknown word. A null or empty text scores its end token, and a long one
+        all its tokens. Repeated rows are each scored, and an empty table stays empty.
         """
+        tables = [order.table.reader(docs.sparkSession) for order in self.orders]
 
         def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tables = [order.table.open() for order in self.orders]
             for texts in columns:
                 for part in text_slices(texts, _CHUNK_BYTES):
                     yield self._score_texts(texts[part], tables)
@@ -158,9 +159,9 @@ class KneserNey:
 
 def _entries(texts: DataFrame, n: int, table: HashArrays, higher: _Order | None) -> DataFrame:
     """Give each occurrence of an n-gram its share of the table's columns."""
+    look_up = higher and higher.table.reader(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = higher and higher.table.open()
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             grams = _Grams(chunk["text"], n + bool(higher))
             hashes = grams.ending[n - 1]

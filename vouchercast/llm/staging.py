@@ -62,15 +62,19 @@ def mounted_path(uri: str) -> str | None:
     return None if scheme else uri
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Return PyArrow's file system for a Hadoop path, and the path within it."""
+    if path := mounted_path(uri):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def publish_file(uri: str, parts: Iterable) -> None:
     """Write buffers from a task to a shared file, which appears complete or not at all.
 
     A repeated task writes the same bytes again, so it does not matter which attempt wins.
     """
-    if path := mounted_path(uri):
-        files = fs.LocalFileSystem()
-    else:
-        files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    files, path = file_system(uri)
     folder = path.rpartition("/")[0]
     files.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
