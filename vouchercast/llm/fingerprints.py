@@ -39,7 +39,11 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
 
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """Add ``sketch`` and the estimate ``n_shingles`` to every row, replacing such columns."""
+    """Add ``sketch`` and the estimate ``n_shingles`` to every row, replacing such columns.
+
+    A text is sketched whole, however long; a null or empty one has the empty sketch. Repeated rows
+    all stay and get equal sketches, and an empty table stays empty.
+    """
     sketched = docs.withColumn("sketch", sketch("text", k))
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))
 

@@ -37,7 +37,8 @@ def near_duplicates(
     ``n_links`` (linked rows) and ``text_hash`` (xxhash64, to tell apart rows that share an id).
 
     A text without words links with nothing. Every row is a document, so a repeated row links with
-    its twin. A null ``doc_id`` takes part in links but never names a component.
+    its twin. A null ``doc_id`` takes part in links but never names a component. Long texts count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     profiles = stored(_profiles(docs, shingle_words, join.percent), "shingle-profiles")
     # Equal sets are joined once, however many copies there are.

@@ -42,7 +42,7 @@ def mix_sources(
     miss its target by at most half a document. Null is a source like any other. A text without
     words gets only the whole copies. Rows equal in id and text are drawn together. The result
     depends on the rows and the seed alone. Texts are never shuffled unless the sources are too
-    many to broadcast.
+    many to broadcast. They count whole, however long, and an empty table stays empty.
     """
     rows = docs.drop("size", "source_size", "target", "copies", "taken").select(
         F.struct("*").alias("doc"),

@@ -46,7 +46,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     columns of those names. Windows are judged on the input, not on what is left of it.
 
     A null text becomes empty. Rows that share a ``doc_id`` never cut each other. A row without a
-    ``doc_id`` has no place in the order, so it neither loses words nor causes a loss.
+    ``doc_id`` has no place in the order, so it neither loses words nor causes a loss. Repeated
+    rows all stay, long texts are searched whole, and an empty table stays empty.
     """
     found = stored(repeated_passages(docs, min_words), "repeated-passages")
     # The findings grow with the corpus, so they are not broadcast. They are far smaller than the

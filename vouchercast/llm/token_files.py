@@ -41,7 +41,8 @@ def write_token_files(
 
     The folder must be new, and is complete once it has a manifest. A file holds whole documents,
     about ``file_tokens`` ids in all. A null text gives the end id alone. Repeated rows are all
-    written; rows that share an id are ordered by a hash of their text, and null ids come last.
+    written; rows that share an id are ordered by a hash of their text, and null ids come last. A
+    document longer than a file is not cut, and an empty table gives a manifest without files.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)
