@@ -8,7 +8,7 @@ import pytest
 from tests.support.brute_force import run_lstm
 from tests.support.samples import labelled_rows, random_features
 from vouchercast.layout import positions
-from vouchercast.models import networks
+from vouchercast.models import networks, neural
 from vouchercast.models.neural import FEEDFORWARD, Recipe, train_networks
 from vouchercast.operators.preparation import Moments
 from vouchercast.operators.splits import withhold_validation
@@ -113,3 +113,35 @@ def test_more_rows_train_a_network_further_in_one_epoch(spark):
         moved.append((model.parts[-1]["bias"] - recipe.starting_layers()[-1]["bias"]).item())
     # With only one label, each successive step moves the output's bias by about the learning rate.
     assert np.divide(moved, recipe.learning_rate) == pytest.approx([1, 8], rel=0.2)
+
+
+def test_four_times_the_rows_cost_four_times_the_reads_and_tasks(spark, monkeypatch):
+    tasks, rows_read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    read_shards = neural._read_shards
+
+    def counting(batches, family):
+        tasks.add(1)
+        for shard in read_shards(batches, family):
+            rows_read.add(len(shard.labels))
+            yield shard
+
+    monkeypatch.setattr(neural, "_read_shards", counting)
+    features, costs = random_features(3_200), []
+    recipe = replace(FEEDFORWARD, epochs=3, shard_rows=100, most_shard_rows=100)
+    for count in 800, 3_200:
+        tasks.value = rows_read.value = 0
+        rows = labelled_rows(spark, features[:count], [1] * count)
+        train_networks(rows, preparations(features), recipe)
+        # Besides two reads an epoch, there is one for the standards and one for the last losses.
+        assert recipe.epochs * count < rows_read.value <= (2 * recipe.epochs + 2) * count
+        costs.append(tasks.value)
+    assert 2 * costs[0] < costs[1] <= 4 * costs[0]
+
+
+def test_steps_and_width_grow_with_the_rows_but_jobs_stay_few():
+    rows = 10 ** np.arange(4, 11)
+    shards, turns = (np.vectorize(count)(rows) for count in (FEEDFORWARD.shards, FEEDFORWARD.turns))
+    steps = turns * rows / shards / FEEDFORWARD.batch_rows
+    assert (steps[1:] > 1.9 * steps[:-1]).all() and (np.diff(shards / turns) > 0).all()
+    assert (rows / shards <= FEEDFORWARD.most_shard_rows).all()
+    assert (turns[3], shards[3] // turns[3]) == (11, 98) and turns[-1] < 100
