@@ -9,8 +9,10 @@ import pytest
 from tests.support.brute_force import PlainPreparation, ridge_logistic, roc_area, sigmoid
 from tests.support.compare import assert_same_rows, frame, matrix
 from vouchercast.layout import LABELS, RARE_TARGETS, RECEIPT_COLUMNS, RECEIPT_KEY, TARGETS
+from vouchercast.models.neural import QUICK_RECIPES, RECIPES
 from vouchercast.queries import maintenance, training
 from vouchercast.queries.sql import statement
+from vouchercast.tuning.grids import FULL_GRID, QUICK_GRID
 
 LEAST_ACCURACY = {target: 0.6 if target in RARE_TARGETS else 0.7 for target in TARGETS}
 
@@ -224,8 +226,9 @@ def test_curves_cover_every_epoch_of_every_network(spark, data_dir, prepared):
 
 
 def test_a_second_start_runs_only_the_remaining_stages(spark, data_dir, db, brute):
-    report = maintenance.run_all_stages(spark, data_dir).orderBy("position").collect()
-    assert [tuple(row) for row in report] == [
+    assert maintenance.run_all_stages.__defaults__ == (FULL_GRID, RECIPES)
+    report = maintenance.run_all_stages(spark, data_dir, QUICK_GRID, QUICK_RECIPES)
+    assert [tuple(row) for row in report.orderBy("position").collect()] == [
         ("lag_feature_store", 1, 1, len(db.sql(statement("lag_feature_store")))),
         ("training_features", 2, 1, len(brute.training)),
         ("train_classic_models", 3, 2, 15),
