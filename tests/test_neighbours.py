@@ -9,8 +9,8 @@ from tests.support.brute_force import nearest
 from tests.support.compare import frame, matrix
 from tests.support.samples import labelled_rows, random_features
 from vouchercast.layout import positions
-from vouchercast.operators import neighbours, rebalancing, spatial
-from vouchercast.operators.spatial import SAFETY, CellSearch
+from vouchercast.operators import cells, codes, neighbour_graph, rebalancing
+from vouchercast.operators.spatial import CellSearch, nearest_listed
 
 WIDE_FEATURES = positions(["birthday_epoch", "received_epoch", "total_price"])
 
@@ -30,15 +30,18 @@ def point_set(kind: str) -> np.ndarray:
         points[::3] = points[1]
     elif kind == "equal axes":
         points[:, WIDE_FEATURES] = 5
+    elif kind == "fractions":
+        points += random.random((600, 1)) * (points[::-1] - points)
     return points
 
 
 @pytest.mark.parametrize(
-    "kind, k", [("epochs", 1), ("ties", 5), ("twins", 5), ("twins", 1), ("equal axes", 2)]
+    "kind, k",
+    [("epochs", 1), ("ties", 5), ("twins", 5), ("twins", 1), ("equal axes", 2), ("fractions", 3)],
 )
 def test_neighbours_are_exact_across_many_cells(spark, monkeypatch, kind, k):
-    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 60)
-    monkeypatch.setattr(neighbours, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 60)
+    monkeypatch.setattr(cells, "MAX_FAN_OUT", 4)
     points = point_set(kind)
     found = rebalancing.neighbours_by_target(labelled_rows(spark, points, [0] * len(points)), k)
     found = frame(found).sort_values(["id", "rank"])
@@ -52,10 +55,25 @@ def test_neighbours_are_exact_across_many_cells(spark, monkeypatch, kind, k):
 def test_the_search_inside_a_cell_is_exact(count, k, values, seed):
     points = np.random.default_rng(seed).integers(0, values, (count, 3)) / 3
     search = CellSearch(points, k)
-    bounds = search.bounds()
-    _, found, _ = search.nearest(points, bounds, np.sqrt(bounds) * SAFETY, are_members=True)
-    np.testing.assert_array_equal(found, nearest(points, k)[0].ravel())
-    np.testing.assert_array_equal(spatial.nearest_among(points, k)[1], found)
+    expected, everyone = nearest(points, k)[0].ravel(), np.arange(count)
+    np.testing.assert_array_equal(search.nearest(points, search.bounds(), True)[1], expected)
+    listed = np.tile(everyone, (count, 2))
+    np.testing.assert_array_equal(nearest_listed(points, everyone, listed, k)[1], expected)
+
+
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.floats(-1e200, 1e200) | st.integers(-300, 300), min_size=1, max_size=30))
+def test_an_exact_code_restores_any_row(row):
+    features = np.array([row, row[::-1]], float)
+    np.testing.assert_array_equal(codes.decode(codes.encode(features)), features)
+
+
+def test_codes_take_under_a_fifth_of_the_bytes():
+    real = campaign(200)
+    synthetic = real + 0.37 * (real[::-1] - real)
+    rounded = codes.encode(synthetic, exact=False)
+    assert max(codes.encode(real).nbytes, rounded.nbytes) < real.nbytes / 5
+    assert np.abs(codes.decode(rounded) - synthetic).max() <= 1 / 8
 
 
 def campaign(count: int) -> np.ndarray:
@@ -66,35 +84,22 @@ def campaign(count: int) -> np.ndarray:
     return points
 
 
-def test_the_approximate_search_is_linear_on_a_campaign(spark, monkeypatch, record_property):
-    compared, nearest_among = spark.sparkContext.accumulator(0), spatial.nearest_among
-
-    def counting(points: np.ndarray, k: int):
-        compared.add(len(points) ** 2)
-        return nearest_among(points, k)
-
-    monkeypatch.setattr(spatial, "nearest_among", counting)
-    pairs_per_row = []
-    for count, least_recall in (4_000, 0.8), (16_000, 0.5):
-        points, compared.value = campaign(count), 0
-        rows = labelled_rows(spark, points, [0] * count)
-        found = frame(rebalancing.neighbours_by_target(rows, 5, trees=6))
-        assert len(found.drop_duplicates(["id", "neighbour"])) == 5 * count
-        pairs_per_row.append(compared.value / count)
-
-        fifth = np.array([np.sort(np.linalg.norm(points - row, axis=1))[5] for row in points[:200]])
-        found = found[found.id < 200]
-        recall = (found.distance <= fifth[found.id]).mean()
-        record_property(f"recall among {count} rows", recall)
-        assert recall >= least_recall
-    assert 0 < pairs_per_row[1] < 1.3 * pairs_per_row[0]
+def test_a_graph_that_stalls_still_gets_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 20)
+    monkeypatch.setattr(neighbour_graph, "_next_graph", lambda nodes, graph, width: graph)
+    points = point_set("equal axes")
+    rows = labelled_rows(spark, points, [0] * len(points))
+    found = frame(rebalancing.neighbours_by_target(rows, 3, recall=0.9))
+    assert len(found) == 3 * len(points)
+    assert (found.distance <= nearest(points, 3)[1][found.id, -1]).mean() >= 0.9
 
 
 @pytest.mark.parametrize("count, pairs", [(0, 0), (1, 0), (3, 6)])
 def test_few_points_get_all_the_others(spark, count, pairs):
     rows = labelled_rows(spark, random_features(count), [0] * count)
-    for trees in 0, 2:
-        assert rebalancing.neighbours_by_target(rows, 5, trees).count() == pairs
+    for recall in 1, 0.9:
+        assert rebalancing.neighbours_by_target(rows, 5, recall).count() == pairs
+    assert rebalancing.neighbours_by_target(rows, 1, 0.9).count() == pairs // 2
 
 
 def test_a_rare_label_zero_is_oversampled_between_its_rows(spark):

@@ -69,7 +69,7 @@ class Commands:
         prepare, table = ModelInputs.from_table, self.outputs.training_table
         if options.features_csv:
             prepare, table = ModelInputs.from_csv, Location(self.spark, options.features_csv)
-        inputs = prepare(table, options.targets, options.trees)
+        inputs = prepare(table, options.targets, options.recall)
         models, (grid, recipes) = self.outputs.models(options.model_set), self._effort()
         if options.track_fit:
             recipes = [replace(recipe, track_fit_loss=True) for recipe in recipes]
@@ -208,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--only", choices=["classic", "neural"], help="train just these families")
     option("--targets", nargs="+", choices=TARGETS, default=TARGETS)
     option("--model-set", default=TRAINED, help="name to save the models under")
-    option("--neighbour-trees", dest="trees", type=int, default=0, help="above 0, approximate")
+    option("--neighbour-recall", dest="recall", type=float, default=1, help="below 1, approximate")
     option("--track-fit", action="store_true", help="measure the LSTM's fitted rows each epoch too")
     option("--features-csv", metavar="FOLDER", help="train on this CSV export of the feature table")
 

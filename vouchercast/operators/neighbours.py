@@ -1,74 +1,44 @@
 """Exact and approximate k-nearest-neighbour joins that do not compare all pairs.
 
-The exact search:
-
-1. Samples cut the feature space into cells of bounded size, and rows are shuffled to their cell.
-   Each cut takes whichever feature is widest at that place.
-2. A few nearby rows give each row an upper bound on the distance to its k-th neighbour.
-3. The row visits exactly those cells that this radius reaches, usually just its own.
-4. The cells' candidates, at most k from each, are ranked per row.
-
+The exact search lets each point visit the :mod:`~vouchercast.operators.cells` within its radius.
 Its work grows almost linearly while a few wide features dominate, as unscaled epochs do. Where
-many features matter equally, every radius reaches most cells. The approximate search is linear on
-any data: it cuts random projections of the rows instead, several times over, and compares a row
-only with the bounded leaf that it falls into in each such tree (Dasgupta and Freund, 2008).
-Trees alone miss more neighbours the more rows there are. A completed search misses none: it uses
-their k-th distance as a tight bound in step 2, so that few visits need a closer look.
-"""
+many features matter equally, as among the receipts of a mass campaign, every radius reaches most
+cells. Two approximate searches then save most of that work. Both cut the cells along the principal
+directions, and go only as far as their :mod:`~vouchercast.operators.probes` show to be needed:
 
-import math
-from collections.abc import Iterator
-from itertools import groupby, product
-from operator import itemgetter
+- For the one nearest neighbour, a point visits just its most promising cells.
+- For several, it visits very few, and the :mod:`~vouchercast.operators.neighbour_graph` that this
+  gives leads it to the others.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchercast.functions.values import draw_fraction
-from vouchercast.layout import SEED
+from vouchercast.operators.cells import map_cells, search_cells
+from vouchercast.operators.neighbour_graph import search_graph
+from vouchercast.operators.probes import Probes, principal_directions, short_itinerary
 from vouchercast.operators.skew import join_lookup
-from vouchercast.operators.spatial import (
-    LEAF_ROWS,
-    SAFETY,
-    CellSearch,
-    SpacePartition,
-    nearest_in_leaves,
-)
-from vouchercast.runtime.arrow import gather_by, split_by, to_matrix
-from vouchercast.runtime.session import parallelism
+from vouchercast.runtime.session import together
 from vouchercast.runtime.workspace import materialise
 
-EXACT = 0
-PROJECTIONS = 16
-
-MIN_CELL_ROWS = 256
-MAX_CELL_ROWS = 50_000
-MIN_CELLS = 32
-SAMPLES_PER_CELL = 32
-# One task cuts a cell into at most this many, which bounds the sample that it holds.
-MAX_FAN_OUT = 1_024
+# The recall of a search that misses nothing.
+EXACT = 1.0
 # Larger groups of identical vectors are answered directly instead of being searched.
 MAX_TWINS = 64
 
-Points = pa.Table | pa.RecordBatch
 
-
-def nearest_neighbours(
-    points: DataFrame, k: int, trees: int = EXACT, complete: bool = False
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, recall: float = EXACT) -> DataFrame:
     """Find each point's ``k`` nearest other points of its scope, by Euclidean distance.
 
     ``points`` is stored or checkpointed and has a ``scope`` (one of a few names), an orderable
     ``id`` that is unique in the scope, and ``features``. Returns ``scope``, ``id``, ``rank`` from
     1, ``neighbour`` (its id) and ``distance``. Equal distances go to the smaller id.
 
-    With a positive number of ``trees`` the search is approximate: every point still gets ``k``
-    neighbours at their true distances, but a nearer one may be missed. More trees miss fewer.
-    With ``complete``, an exact search within the distances that the trees found recovers them all.
+    With a ``recall`` below 1, every point still gets ``k`` neighbours at their true distances, but
+    only that share or more of each scope's are among the true nearest. Reruns give the same rows.
     """
+    if not 0 < recall <= EXACT:
+        raise ValueError(f"a recall must be above 0 and at most 1, not {recall}")
     points = points.select("scope", "id", "features")
     twins = points.groupBy("scope", _fingerprint()).count()
     census = twins.groupBy("scope").agg(
@@ -78,65 +48,31 @@ def nearest_neighbours(
     )
     scopes = census.collect()
 
-    def search(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
-        if trees:
-            numbers = list(range(1, trees + 1))
-            in_trees = rows.withColumn("tree", F.explode(F.lit(numbers)))
-            found = _search_leaves(in_trees, _map_cells(in_trees, sizes, numbers, k), k)
-            if not complete:
-                return found
-            rows = _with_known_bounds(rows, found, k)
-        rows = rows.withColumn("tree", F.lit(EXACT))
-        return _search_exactly(rows, _map_cells(rows, sizes, [EXACT], k), k)
-
     if any(scope.most_twins > MAX_TWINS for scope in scopes):
         searched, settled = _settle_twins(points, k)
         sizes = {scope.scope: scope.leading_rows for scope in scopes}
-        candidates = search(searched, sizes).unionByName(settled)
+        candidates = _search(searched, sizes, k, recall).unionByName(settled)
     else:
-        candidates = search(points, {scope.scope: scope.rows for scope in scopes})
+        candidates = _search(points, {scope.scope: scope.rows for scope in scopes}, k, recall)
 
-    if trees and not complete:
-        candidates = candidates.repartition("scope", "id").distinct()
     rank = F.row_number().over(Window.partitionBy("scope", "id").orderBy("squared", "neighbour"))
     ranked = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("scope", "id", "rank", "neighbour", F.sqrt("squared").alias("distance"))
 
 
-class CellMap:
-    """Numbers the cells of every scope and tree, and tells which of them a point reaches."""
-
-    def __init__(self, partitions: dict[tuple[str, int], SpacePartition]):
-        self._partitions = partitions
-        self.cells = [(key, part) for key, found in partitions.items() for part in found.parts()]
-        self._numbers = {cell: number for number, cell in enumerate(self.cells)}
-
-    def visits(self, points: Points, radii: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return the row indices and cell numbers of all visits by points of one scope and tree."""
-        key = points["scope"][0].as_py(), points["tree"][0].as_py()
-        reached = list(self._partitions[key].reach(places(points), radii))
-        cells = [np.full(len(rows), self._numbers[key, part]) for part, rows in reached]
-        return np.concatenate([rows for _, rows in reached]), np.concatenate(cells)
-
-    def with_home(self, points: DataFrame) -> DataFrame:
-        """Add the ``cell`` in which each point lies."""
-
-        def find_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, batch in split_by((part for _, part in split_by(batches, "scope")), "tree"):
-                rows, cells = self.visits(batch, np.zeros(len(batch)))
-                yield batch.append_column("cell", pa.array(cells[np.argsort(rows)], pa.int32()))
-
-        return points.mapInArrow(find_home, points.schema.toNullable().add("cell", "integer"))
-
-
-def places(points: Points) -> np.ndarray:
-    """The coordinates that the points' tree cuts: the features, or random projections of them."""
-    features, tree = to_matrix(points["features"]), points["tree"][0].as_py()
-    if tree == EXACT:
-        return features
-    directions = np.random.default_rng([SEED, tree]).normal(size=(PROJECTIONS, features.shape[1]))
-    # Unlike a matrix product, this sums each row alike wherever it stands in the batch.
-    return np.einsum("rf,pf->rp", features, directions)
+def _search(points: DataFrame, sizes: dict[str, int], k: int, recall: float) -> DataFrame:
+    """Return candidates that include each point's ``k`` neighbours, ``squared`` apart."""
+    if recall == EXACT or not sizes:
+        cell_map = map_cells(points, sizes, k, bases={})
+        return search_cells(cell_map.homes(points), cell_map, k)
+    cell_map = map_cells(points, sizes, k, principal_directions(points, sizes))
+    homes = cell_map.homes(points)
+    if k > 1:
+        return search_graph(homes, cell_map, sizes, k, recall)
+    itinerary, probes = together(
+        lambda: short_itinerary(homes, cell_map), lambda: Probes.of(homes, sizes, k)
+    )
+    return search_cells(homes, cell_map, k, probes.lengthened(itinerary, cell_map, recall))
 
 
 def _fingerprint() -> Column:
@@ -167,101 +103,3 @@ def _settle_twins(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
         F.lit(0.0).alias("squared"),
     )
     return known.where(~surplus).select(*points.columns), settled
-
-
-def _map_cells(points: DataFrame, sizes: dict[str, int], trees: list[int], k: int) -> CellMap:
-    """Cut each scope and tree into cells, going by repeatable samples. Only cuts are collected."""
-    largest = max(sizes.values(), default=1)
-    smallest = MIN_CELL_ROWS if trees == [EXACT] else 2 * LEAF_ROWS
-    cell_rows = min(max(sum(sizes.values()) // MIN_CELLS, smallest), MAX_CELL_ROWS)
-    partitions = {key: SpacePartition(np.empty(0), 0, 0) for key in product(sorted(sizes), trees)}
-
-    def cut(sample: pa.Table) -> pa.Table:
-        finer = SpacePartition(places(sample), SAMPLES_PER_CELL, least=k + 1)
-        return pa.table({"cell": sample["cell"][:1], "cuts": [cloudpickle.dumps(finer)]})
-
-    for rounds_left in reversed(range(math.ceil(math.log(largest / cell_rows, MAX_FAN_OUT)))):
-        rate = SAMPLES_PER_CELL / (cell_rows * MAX_FAN_OUT**rounds_left)
-        so_far = CellMap(partitions)
-        sample = so_far.with_home(points.where(draw_fraction("sample", "tree", "id") < rate))
-        found = sample.groupBy("cell").applyInArrow(cut, "cell int, cuts binary").collect()
-        for cell, cuts in sorted(found):
-            key, part = so_far.cells[cell]
-            partitions[key].refine(part, cloudpickle.loads(cuts))
-    return CellMap(partitions)
-
-
-def _pair_schema(points: DataFrame) -> str:
-    id_type = points.schema["id"].dataType.simpleString()
-    return f"scope string, id {id_type}, neighbour {id_type}, squared double"
-
-
-def _search_leaves(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
-    """Return each point's best candidates from its leaf of every tree."""
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, members in gather_by(batches, "cell"):
-            features = to_matrix(members["features"])
-            for rows, found, squared in nearest_in_leaves(features, places(members), k):
-                pairs = members.select(["scope", "id"]).take(rows)
-                pairs = pairs.append_column("neighbour", members["id"].take(found))
-                yield from pairs.append_column("squared", [squared]).to_batches()
-
-    homes = cell_map.with_home(points).repartitionById(parallelism(points.sparkSession), "cell")
-    return homes.sortWithinPartitions("cell", "id").mapInArrow(answer, _pair_schema(points))
-
-
-def _with_known_bounds(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Add ``known_bound``: the squared distance to a point's k-th candidate, or else infinity."""
-    in_order = F.sort_array(F.collect_set(F.struct("squared", "neighbour")))
-    kth = F.get(in_order, k - 1)["squared"].alias("known_bound")
-    bounded = points.join(candidates.groupBy("scope", "id").agg(kth), ["scope", "id"], "left")
-    return materialise(bounded.fillna(math.inf, "known_bound"))
-
-
-def _search_exactly(points: DataFrame, cell_map: CellMap, k: int) -> DataFrame:
-    """Return each point's best candidates from every cell that it has to visit."""
-    point = points.drop("tree", "known_bound").schema.toNullable()
-
-    def radii(bounds: np.ndarray) -> np.ndarray:
-        return np.sqrt(bounds) * SAFETY
-
-    def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for home, members in gather_by(batches, "cell"):
-            bounds = CellSearch(to_matrix(members["features"]), k).bounds()
-            if "known_bound" in members.column_names:
-                bounds = np.minimum(bounds, members["known_bound"].to_numpy())
-            rows, cells = cell_map.visits(members, radii(bounds))
-            # A cell's members get an even queue number, and its visitors the odd one after it.
-            queues = 2 * cells + (cells != home)
-            carried = members.select(point.names).append_column("bound", [bounds])
-            for start in range(0, len(rows), MAX_CELL_ROWS):
-                part = slice(start, start + MAX_CELL_ROWS)
-                visits = carried.take(rows[part]).append_column("queue", [queues[part]])
-                yield from visits.to_batches()
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for queue, pieces in groupby(split_by(batches, "queue"), key=itemgetter(0)):
-            askers = (batch for _, batch in pieces)
-            are_members = queue % 2 == 0
-            if are_members:
-                members = pa.concat_batches(list(askers))
-                search, askers = CellSearch(to_matrix(members["features"]), k), [members]
-            for batch in askers:
-                bounds = batch["bound"].to_numpy()
-                features = to_matrix(batch["features"])
-                rows, found, squared = search.nearest(features, bounds, radii(bounds), are_members)
-                pairs = batch.select(["scope", "id"]).take(rows)
-                pairs = pairs.append_column("neighbour", members["id"].take(found))
-                yield pairs.append_column("squared", pa.array(squared))
-
-    tasks = parallelism(points.sparkSession)
-    return (
-        cell_map.with_home(points)
-        .repartitionById(tasks, "cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(plan_visits, f"{point.toDDL()}, bound double, queue long")
-        .repartitionById(tasks, F.expr("int(queue DIV 2)"))
-        .sortWithinPartitions("queue", "id")
-        .mapInArrow(answer, _pair_schema(points))
-    )

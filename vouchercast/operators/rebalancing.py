@@ -39,15 +39,13 @@ def minority_rows(labelled: DataFrame) -> tuple[DataFrame, dict[str, Imbalance]]
     return materialise(minority.select("target", "id", "label", "features", "position")), imbalances
 
 
-def neighbours_by_target(
-    rows: DataFrame, k: int, trees: int = EXACT, complete: bool = False
-) -> DataFrame:
+def neighbours_by_target(rows: DataFrame, k: int, recall: float = EXACT) -> DataFrame:
     """Run :func:`nearest_neighbours` within each target."""
-    found = nearest_neighbours(rows.withColumnRenamed("target", "scope"), k, trees, complete)
+    found = nearest_neighbours(rows.withColumnRenamed("target", "scope"), k, recall)
     return found.withColumnRenamed("scope", "target")
 
 
-def oversample(labelled: DataFrame, trees: int = EXACT) -> DataFrame:
+def oversample(labelled: DataFrame, recall: float = EXACT) -> DataFrame:
     """Make the minority rows that even out each target's classes.
 
     A new row lies at a random ``gap`` of the way from a random ``parent`` to a random one of the
@@ -74,7 +72,7 @@ def oversample(labelled: DataFrame, trees: int = EXACT) -> DataFrame:
     drawn = (
         union_all(draws(target, found) for target, found in imbalances.items())
         .join(minority, ["target", "position"])
-        .join(neighbours_by_target(minority, NEIGHBOURS, trees), ["target", "id", "rank"])
+        .join(neighbours_by_target(minority, NEIGHBOURS, recall), ["target", "id", "rank"])
         .withColumn("far_id", F.expr("if(distance = 0, id, neighbour)"))
         .join(ends, ["target", "far_id"])
     )
@@ -98,16 +96,16 @@ def is_tomek_link() -> Column:
     return F.min("label").over(pair) != F.max("label").over(pair)
 
 
-def rebalance(labelled: DataFrame, trees: int = EXACT) -> DataFrame:
+def rebalance(labelled: DataFrame, recall: float = EXACT) -> DataFrame:
     """Add synthetic rows to labelled examples and flag both ends of each link as ``removed``.
 
     A synthetic row's id is its parent's, with a ``synthetic_no`` above 0.
     """
     columns = ["target", "id", "label", "features"]
     new_id = F.col("parent").withField("synthetic_no", F.col("synthetic_no"))
-    synthetic = oversample(labelled, trees).withColumn("id", new_id)
+    synthetic = oversample(labelled, recall).withColumn("id", new_id)
     balanced = materialise(labelled.select(*columns).unionByName(synthetic.select(*columns)))
-    nearest = neighbours_by_target(balanced, 1, trees)
+    nearest = neighbours_by_target(balanced, 1, recall)
     pairs = nearest.join(balanced.drop("features"), ["target", "id"])
     links = pairs.select("target", "id", is_tomek_link().alias("removed")).where("removed")
     return balanced.join(links, ["target", "id"], "left").fillna(False, ["removed"])

@@ -6,8 +6,7 @@ from typing import Self
 import numpy as np
 
 BLOCK_ROWS = 48
-LEAF_ROWS = 512
-PAIRS_PER_STEP = 4_096
+PAIRS_PER_STEP = 256
 
 # Widens a search radius just enough that rounding cannot hide a tied neighbour.
 SAFETY = 1 + 1e-9
@@ -76,88 +75,80 @@ class CellSearch:
         bounds = np.full(len(self.members), np.inf)
         for block in self.blocks.values():
             if len(block) > self.k:
-                for rows, distances in self._distances(self.members, block, block):
-                    bounds[rows] = np.partition(distances, self.k, axis=1)[:, self.k]
+                _, most = distance_brackets(self.members[block], self.members[block])
+                bounds[block] = np.partition(most, self.k, axis=1)[:, self.k]
         return bounds
 
     def nearest(
-        self, points: np.ndarray, bounds: np.ndarray, radii: np.ndarray, are_members: bool
+        self, points: np.ndarray, bounds: np.ndarray, are_members: bool
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Find up to k members within each point's bound, in the blocks that its radius reaches.
+        """List :meth:`best` as point indices, member indices and distances."""
+        found, best = self.best(points, bounds, are_members)
+        kept = np.isfinite(best) & (best <= bounds[:, None] * SAFETY)
+        return np.nonzero(kept)[0], found[kept], best[kept]
+
+    def best(
+        self, points: np.ndarray, bounds: np.ndarray, are_members: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Find each point's k nearest members within its bound, and their distances.
 
-        Returns point indices, member indices and distances. Ties go to the earlier member.
+        Where there are fewer, the distance is infinite. Ties go to the earlier member.
         """
         best = np.full((len(points), self.k), np.inf)
         found = np.zeros(best.shape, dtype=np.int64)
-        for part, visitors in self.partition.reach(points, radii):
+        for part, visitors in self.partition.reach(points, np.sqrt(bounds) * SAFETY):
             block = self.blocks[part]
-            inside, visiting = self.members[block], points[visitors]
-            gaps = visiting - visiting.clip(inside.min(axis=0), inside.max(axis=0))
-            needed = np.minimum(bounds[visitors], best[visitors, -1]) * SAFETY
-            near = np.square(gaps).sum(axis=1) <= needed
-            close = visitors[near][_least_distances(visiting[near], inside) <= needed[near]]
-            for rows, distances in self._distances(points, close, block):
-                if are_members:
-                    distances[rows[:, None] == block] = np.inf
-                members = np.hstack([found[rows], np.broadcast_to(block, distances.shape)])
-                distances = np.hstack([best[rows], distances])
-                order = np.lexsort((members, distances))[:, : self.k]
-                best[rows] = np.take_along_axis(distances, order, axis=1)
-                found[rows] = np.take_along_axis(members, order, axis=1)
-        kept = np.isfinite(best) & (best <= bounds[:, None] * SAFETY)
-        return np.nonzero(kept)[0], found[kept], best[kept]
-
-    def _distances(
-        self, points: np.ndarray, rows: np.ndarray, block: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Subtract before squaring: the dot-product form loses small gaps next to epoch values."""
-        members = self.members[block]
-        step = max(1, PAIRS_PER_STEP // len(block))
-        for start in range(0, len(rows), step):
-            some = rows[start : start + step]
-            gaps = points[some, None, :] - members
-            yield some, np.square(gaps, out=gaps).sum(axis=2)
-
-
-def nearest_in_leaves(
-    members: np.ndarray, places: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Cut members into leaves by their ``places``, and search each leaf alone.
-
-    Yields member indices, the indices of their ``k`` nearest and the squared distances.
+            least, most = distance_brackets(points[visitors], self.members[block])
+            others = (visitors[:, None] != block) | (not are_members)
+            known = np.hstack([best[visitors], np.where(others, most, np.inf)])
+            needed = np.minimum(bounds[visitors], np.partition(known, self.k - 1)[:, self.k - 1])
+            possible = others & (least <= needed[:, None] * SAFETY)
+            close, possible = visitors[possible.any(axis=1)], possible[possible.any(axis=1)]
+
+            (rows, columns), distances = np.nonzero(possible), np.full(possible.shape, np.inf)
+            distances[possible] = squared_gaps(points, close[rows], self.members, block[columns])
+            members = np.hstack([found[close], np.broadcast_to(block, distances.shape)])
+            distances = np.hstack([best[close], distances])
+            order = np.lexsort((members, distances))[:, : self.k]
+            best[close] = np.take_along_axis(distances, order, axis=1)
+            found[close] = np.take_along_axis(members, order, axis=1)
+        return found, best
+
+
+def nearest_listed(
+    points: np.ndarray, own: np.ndarray, listed: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each ``own`` point, find the ``k`` nearest different others in its row of ``listed``.
+
+    Returns how many each has and then, row after row, their indices and squared distances.
     """
-    for _, leaf in SpacePartition(places, max(LEAF_ROWS, 2 * k + 2), least=k + 1).homes(places):
-        rows, found, squared = nearest_among(members[leaf], k)
-        yield leaf[rows], leaf[found], squared
+    listed = np.sort(listed)
+    rows, columns = np.nonzero((np.diff(listed, prepend=-1) > 0) & (listed != own[:, None]))
+    found = listed[rows, columns]
+    squared = squared_gaps(points, own[rows], points, found)
+    kept = np.lexsort((squared, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return np.bincount(rows[kept], minlength=len(own)), found[kept], squared[kept]
 
 
-def nearest_among(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Search a few points exactly. Ties go to the earlier point.
+def distance_brackets(points: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bound all squared distances from below and above, by a product and its rounding."""
+    points, members = points - members[0], members - members[0]
+    both = np.einsum("rf,rf->r", points, points)[:, None] + np.square(members).sum(axis=1)
+    rough = both - 2 * (points @ members.T)
+    return rough - PRODUCT_ERROR * both, rough + PRODUCT_ERROR * both
 
-    A matrix product shortlists the pairs, allowing for its rounding; only those are subtracted.
-    """
-    centred = points - np.median(points, axis=0)
-    norms = np.square(centred).sum(axis=1)
-    both = norms[:, None] + norms
-    rough, error = both - 2 * centred @ centred.T, PRODUCT_ERROR * both
-    last = min(k, len(points) - 1)
-    possible = rough - error <= np.partition(rough + error, last, axis=1)[:, [last]]
-    np.fill_diagonal(possible, False)
-    rows, found = np.nonzero(possible)
+
+def squared_gaps(
+    points: np.ndarray, rows: np.ndarray, members: np.ndarray, partners: np.ndarray
+) -> np.ndarray:
+    """Measure pairs by subtracting before squaring, which keeps small gaps next to epoch values."""
     squared = np.empty(len(rows))
     for start in range(0, len(rows), PAIRS_PER_STEP):
         some = slice(start, start + PAIRS_PER_STEP)
-        squared[some] = np.square(points[rows[some]] - points[found[some]]).sum(axis=1)
-    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    kept = np.lexsort((found, squared, rows))[ranks < k]
-    return rows[kept], found[kept], squared[kept]
-
-
-def _least_distances(points: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Bound each point's distance to the members from below, by a product less its rounding."""
-    points, members = points - members[0], members - members[0]
-    both = np.einsum("rf,rf->r", points, points)[:, None] + np.square(members).sum(axis=1)
-    return ((1 - PRODUCT_ERROR) * both - 2 * (points @ members.T)).min(axis=1)
+        gaps = points[rows[some]]
+        gaps -= members[partners[some]]
+        squared[some] = np.square(gaps, out=gaps).sum(axis=1)
+    return squared
 
 
 def _median_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:

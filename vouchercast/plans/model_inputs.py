@@ -34,13 +34,13 @@ def split_examples(counted: DataFrame) -> DataFrame:
 
 
 def rebalanced_training_rows(
-    examples: DataFrame, targets: list[str] = TARGETS, trees: int = EXACT
+    examples: DataFrame, targets: list[str] = TARGETS, recall: float = EXACT
 ) -> DataFrame:
     """Give the training half once per target, rebalanced for the rare ones, with ``removed``."""
     half = examples.where("split = 'train'").drop("split")
     rare = [target for target in targets if target in RARE_TARGETS]
     common = [target for target in targets if target not in RARE_TARGETS]
-    parts = [materialise(rebalance(by_target(half, rare), trees))] if rare else []
+    parts = [materialise(rebalance(by_target(half, rare), recall))] if rare else []
     if common:
         parts.append(by_target(half, common).withColumn("removed", F.lit(False)))
     return union_all(parts)
@@ -62,10 +62,12 @@ class ModelInputs:
     earlier_orders: bool = False
 
     @classmethod
-    def prepare(cls, counted: DataFrame, targets: list[str] = TARGETS, trees: int = EXACT) -> Self:
-        """Prepare checkpointed, counted feature rows. ``trees`` approximate the neighbours."""
+    def prepare(
+        cls, counted: DataFrame, targets: list[str] = TARGETS, recall: float = EXACT
+    ) -> Self:
+        """Prepare checkpointed, counted feature rows. ``recall`` is that of the neighbours."""
         examples = split_examples(counted)
-        flagged = rebalanced_training_rows(examples, targets, trees)
+        flagged = rebalanced_training_rows(examples, targets, recall)
         training = flagged.where("NOT removed").drop("removed")
         preparations = fit_preparations(training, "target")
         if missing := [target for target in targets if target not in preparations]:
@@ -73,16 +75,20 @@ class ModelInputs:
         return cls(targets, counted, examples, training, preparations)
 
     @classmethod
-    def from_table(cls, table: Location, targets: list[str] = TARGETS, trees: int = EXACT) -> Self:
+    def from_table(
+        cls, table: Location, targets: list[str] = TARGETS, recall: float = EXACT
+    ) -> Self:
         """Prepare the rows of a stored training feature table."""
-        inputs = cls.prepare(materialise(read_counted_features(table)), targets, trees)
+        inputs = cls.prepare(materialise(read_counted_features(table)), targets, recall)
         return replace(inputs, earlier_orders=counts_earlier_orders(table))
 
     @classmethod
-    def from_csv(cls, export: Location, targets: list[str] = TARGETS, trees: int = EXACT) -> Self:
+    def from_csv(
+        cls, export: Location, targets: list[str] = TARGETS, recall: float = EXACT
+    ) -> Self:
         """Prepare the rows of a CSV export of the training feature table, without their index."""
         counted = count_copies(read_feature_export(export).drop(ROW_INDEX), RECEIPT_KEY)
-        inputs = cls.prepare(materialise(counted), targets, trees)
+        inputs = cls.prepare(materialise(counted), targets, recall)
         return replace(inputs, earlier_orders=export_counts_earlier_orders(export))
 
     @property

@@ -10,8 +10,8 @@ from vouchercast.operators.neighbours import EXACT, nearest_neighbours
 from vouchercast.plans.model_inputs import rebalanced_training_rows, split_examples
 from vouchercast.queries.common import open_tables, training_rows
 
-# How many random-projection trees bound the search radius. This affects only speed.
-TREES = 3
+# The least share of the true neighbours that the approximate searches find.
+OVERSAMPLING_RECALL, CLEANING_RECALL = 0.9, 0.95
 
 _NEIGHBOUR_KEY = [
     "neighbour.userid AS neighbour_userid",
@@ -42,18 +42,18 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.select("target", *splits.key_columns(), "label", "fold")
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataFrame:
+def minority_neighbours(spark: SparkSession, data_dir: str, recall: float = EXACT) -> DataFrame:
     """Find the five nearest minority receipts of each minority receipt of the rare targets."""
     minority, _ = rebalancing.minority_rows(by_target(_receipts(spark, data_dir), RARE_TARGETS))
-    found = rebalancing.neighbours_by_target(minority, rebalancing.NEIGHBOURS, trees, complete=True)
+    found = rebalancing.neighbours_by_target(minority, rebalancing.NEIGHBOURS, recall)
     return found.selectExpr(
         "target", *splits.key_columns(), "rank AS neighbour_rank", *_NEIGHBOUR_KEY, "distance"
     )
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find near minority receipts with trees, then search within their distance for nearer ones."""
-    return minority_neighbours(spark, data_dir, TREES)
+    """Find five near minority receipts each through neighbours of neighbours, nine in ten true."""
+    return minority_neighbours(spark, data_dir, OVERSAMPLING_RECALL)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,14 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tomek_clean(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataFrame:
+def tomek_clean(spark: SparkSession, data_dir: str, recall: float = EXACT) -> DataFrame:
     """Flag the receipts that are each other's nearest neighbour and differ in a rare target.
 
     Neighbours do not depend on labels, so one search serves both targets.
     """
     receipts = _receipts(spark, data_dir)
     points = receipts.withColumn("scope", F.lit("all"))
-    nearest = nearest_neighbours(points, 1, trees, complete=True)
+    nearest = nearest_neighbours(points, 1, recall)
     pairs = by_target(receipts.select("id", *LABELS).join(nearest, "id", "left"), RARE_TARGETS)
     return pairs.select(
         "target",
@@ -83,8 +83,8 @@ def tomek_clean(spark: SparkSession, data_dir: str, trees: int = EXACT) -> DataF
 
 
 def approx_tomek_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag mutual neighbours of opposite labels, searching within the distance that trees find."""
-    return tomek_clean(spark, data_dir, TREES)
+    """Flag mutual neighbours of opposite labels, with just enough visits to find 95% of them."""
+    return tomek_clean(spark, data_dir, CLEANING_RECALL)
 
 
 def rebalance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
