@@ -1,6 +1,7 @@
 """Bounds against exhaustive packing, and exact round trips through packed sequences."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from tests.llm.corpora import ODD_TEXTS, prose, table
+from vouchercast.llm import queries
 from vouchercast.llm.bin_packing import best_fit_decreasing, lower_bound
 from vouchercast.llm.packing import assemble_sequences, cut_into_pieces, pack
 from vouchercast.llm.tokenizing import default_tokenizer
@@ -89,3 +91,29 @@ def test_empty_table_and_oversized_piece(spark):
     assert pack(cut_into_pieces(table(spark, []), default_tokenizer(), 0)).pieces.count() == 0
     with pytest.raises(PythonException, match="1 to 2048 tokens"):
         pack(table(spark, [(1, 0, 2_049)], PIECES))
+
+
+def test_copies_never_share_a_sequence(spark):
+    draws = random.Random(0)
+    different = [(doc_id, 0, draws.randint(1, 60)) for doc_id in range(300)]
+    rows = [row for row in different for _ in range(1 + row[0] % 3)] + [(None, 0, 2)] * 90
+    packing = pack(table(spark, rows, PIECES), 100, partition_pieces=200, copies_by=["doc_id"])
+    placed = packing.pieces.collect()
+    sequences = checked_sequences(placed, 100)
+    assert len({(row.doc_id, row.sequence_id) for row in placed}) == len(rows)
+    numbered = {(*row, number) for row, count in Counter(rows).items() for number in range(count)}
+    assert {(*row[:3], row.copy_no) for row in placed} == numbered
+    assert len(sequences) < 1.15 * sum(length for _, _, length in rows) / 100
+
+
+def test_query_equals_the_tokenizer_and_meets_the_bound(spark, corpus_dir, tokenizer):
+    expected = Counter()
+    for row in queries.read_table(spark, corpus_dir, "documents").collect():
+        ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 2_048)):
+            own = ids[start : start + 2_048]
+            expected[row.doc_id, piece, start, len(own), zlib.crc32(own)] += 1
+    placed = queries.packed_sequences(spark, corpus_dir).collect()
+    assert Counter(row[:5] for row in placed) == expected
+    bound = lower_bound(np.array([row.length for row in placed]), 2_048)
+    assert len(checked_sequences(placed, 2_048)) <= bound + 1

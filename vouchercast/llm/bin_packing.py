@@ -4,16 +4,31 @@ from bisect import bisect_left, insort
 
 import numpy as np
 
+MANY_COPIES = 8
+
 _ROUNDING_STEPS = 20
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Return each item's bin. Longest first, an item goes to the fullest bin that has room."""
-    order = np.argsort(-lengths, kind="stable")
+def best_fit_decreasing(
+    lengths: np.ndarray, capacity: int, is_copy: np.ndarray | bool = False
+) -> np.ndarray:
+    """Return each item's bin. Longest first, an item goes to the fullest bin that has room.
+
+    An item that ``is_copy`` of the one before it shares a bin with none of its earlier copies.
+    Items with ``MANY_COPIES`` go first, since too few bins would have room for them at the end.
+    """
+    is_copy = np.broadcast_to(is_copy, len(lengths))
+    families = np.cumsum(~is_copy)
+    order = np.lexsort((-lengths, np.bincount(families)[families] < MANY_COPIES))
     rooms: list[int] = []
     bins_with: dict[int, list[int]] = {}
-    chosen, opened = [], 0
-    for length in lengths[order].tolist():
+    chosen, opened, set_aside = [], 0, []
+    for length, copy in zip(lengths[order].tolist(), is_copy[order].tolist(), strict=True):
+        while set_aside and not copy:
+            target, room = set_aside.pop()
+            if room not in bins_with:
+                insort(rooms, room)
+            bins_with.setdefault(room, []).append(target)
         place = bisect_left(rooms, length)
         if place == len(rooms):
             target, room, opened = opened, capacity, opened + 1
@@ -23,9 +38,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
             if not bins_with[room]:
                 del bins_with[room], rooms[place]
         chosen.append(target)
-        if room - length not in bins_with:
-            insort(rooms, room - length)
-        bins_with.setdefault(room - length, []).append(target)
+        set_aside.append((target, room - length))
     bins = np.empty(len(lengths), np.int64)
     bins[order] = chosen
     return bins

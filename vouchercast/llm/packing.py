@@ -7,7 +7,7 @@ is a partition again, so the exchange repeats until at most one has a gap.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.llm.arrays import Groups, offsets_of, owners_of, ranges, to_blobs
+from vouchercast.llm.arrays import Groups, offsets_of, owners_of, ranges, run_starts, to_blobs
 from vouchercast.llm.bin_packing import best_fit_decreasing, lower_bound
-from vouchercast.llm.staging import stored
+from vouchercast.llm.running_totals import with_running_totals
+from vouchercast.llm.staging import join_summary, stored
 from vouchercast.llm.tokenizing import batch_encoder
 from vouchercast.runtime.frames import union_all
 from vouchercast.runtime.session import parallelism
@@ -39,7 +40,8 @@ def cut_into_pieces(
     """Tokenize each row, append ``end_id``, and cut only what exceeds ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit
-    integers). A null or empty text is one piece with the end id. Repeated rows repeat their pieces.
+    integers). A null or empty text is one piece with the end id, and a long one loses nothing.
+    Repeated rows repeat their pieces; an empty table has none.
     """
     encode = batch_encoder(docs.sparkSession, tokenizer_path, end_id)
 
@@ -70,23 +72,32 @@ class Packing:
 
 
 def pack(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_pieces: int = PARTITION_PIECES
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    partition_pieces: int = PARTITION_PIECES,
+    copies_by: Sequence[str] = (),
 ) -> Packing:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Every row is placed once, also a repeated one or one without a ``doc_id``; other columns are
-    carried along. Offsets are gapless from 0. A length outside 1 to ``capacity`` is an error.
+    carried along. Offsets are gapless from 0. A length outside 1 to ``capacity`` is an error. An
+    empty table gives no sequences.
+
+    Rows of one length that agree in the ``copies_by`` columns never share a sequence, where a model
+    would learn to copy. They get a ``copy_no`` from 0.
     """
-    numbered = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    added = ["sequence_id", "offset", *(["copy_no"] if copies_by else [])]
+    numbered = pieces.drop(*added).select(F.struct("*").alias("piece"))
     numbered = stored(numbered.withColumn("row", F.monotonically_increasing_id()), "pieces")
     parts = max(1, math.ceil(numbered.count() / partition_pieces))
-    draw = F.xxhash64("piece.doc_id", "piece.piece", "piece.length").alias("draw")
+    identity = [*(copies_by or ["doc_id", "piece"]), "length"]
+    draw = F.xxhash64(*(F.col("piece")[name] for name in identity)).alias("draw")
     pool = numbered.select("row", draw, F.col("piece.length").cast("long").alias("length"))
     pool = _dealt(pool, parts, partition_pieces)
 
     rounds, earlier_parts = [], 0
     while True:
-        packer = _Packer(capacity, partition_pieces // 2, earlier_parts)
+        packer = _Packer(capacity, partition_pieces // 2, earlier_parts, bool(copies_by))
         placed = stored(packer.pack_all(pool, parts), "packing")
         rounds.append(placed.withColumn("round", F.lit(len(rounds))))
         offers = placed.where("offered")
@@ -97,8 +108,10 @@ def pack(
 
     history = union_all(rounds)
     final = history.where(~F.col("offered") | (F.col("round") == len(rounds) - 1))
+    if copies_by:
+        final = _with_copy_numbers(final.select("row", "draw", "sequence_id", "offset"))
     return Packing(
-        numbered.join(final, "row").select("piece.*", "sequence_id", "offset"),
+        numbered.join(final, "row").select("piece.*", *added),
         history.select("round", "part", "sequences", "lower_bound").distinct(),
     )
 
@@ -111,6 +124,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def _with_copy_numbers(placed: DataFrame) -> DataFrame:
+    """Number the copies of each piece by their sequences, however many they are."""
+    ordered = with_running_totals(placed, ["draw", "sequence_id"], place=F.lit(1))
+    firsts = ordered.groupBy("draw").agg(F.min("place").alias("first"))
+    return join_summary(ordered, firsts, "draw").withColumn("copy_no", F.expr("place - first"))
+
+
 def _dealt(pool: DataFrame, parts: int, partition_pieces: int) -> DataFrame:
     """Deal pieces by their values, so that reruns agree. Masses of equal rows go by row number."""
     counts = pool.groupBy("draw").count()
@@ -125,6 +145,7 @@ class _Packer:
     capacity: int
     most_offered: int
     earlier_parts: int
+    keeps_apart: bool
 
     def pack_all(self, pool: DataFrame, parts: int) -> DataFrame:
         spread = pool.repartitionById(min(parts, parallelism(pool.sparkSession)), "part")
@@ -135,7 +156,8 @@ class _Packer:
         lengths = np.asarray(partition["length"].fill_null(0))
         if lengths.min() < 1 or lengths.max() > self.capacity:
             raise ValueError(f"every piece must hold 1 to {self.capacity} tokens")
-        bins = best_fit_decreasing(lengths, self.capacity)
+        is_copy = ~run_starts(np.asarray(partition["draw"])) & self.keeps_apart
+        bins = best_fit_decreasing(lengths, self.capacity, is_copy)
         if "sequence_id" in partition.column_names:
             before = Groups(np.asarray(partition["sequence_id"]))
             if len(before.keys) <= bins.max():
@@ -144,7 +166,8 @@ class _Packer:
         fills = np.bincount(bins, lengths).astype(np.int64)
         by_bin, offsets = np.argsort(bins, kind="stable"), np.empty(len(bins), np.int64)
         offsets[by_bin] = offsets_of(lengths[by_bin])[:-1] - offsets_of(fills)[bins[by_bin]]
-        bound, part = lower_bound(lengths, self.capacity), partition["part"][0].as_py()
+        most_copies, part = np.bincount(np.cumsum(~is_copy)).max(), partition["part"][0].as_py()
+        bound = max(lower_bound(lengths, self.capacity), most_copies)
         columns = {
             "row": partition["row"],
             "draw": partition["draw"],
