@@ -1,8 +1,9 @@
 """Turn a folder's ``documents`` into packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before kept. All but the
-last return the columns they were given, whatever those are called. Every stage accepts nulls,
-repeated rows and empty tables; the operator that it calls defines the result.
+last return the columns they were given, whatever those are called. Every stage reads texts whole,
+however long, and leaves an empty table empty. It accepts nulls and repeated rows; the operator that
+it calls defines the result.
 """
 
 import argparse
@@ -55,9 +56,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return every piece of every row, with its token ids and its place in a sequence."""
+    """Return every piece of every row, with its token ids and its place in a sequence.
+
+    The copies that mixing made are numbered in ``copy_no``, and never share a sequence.
+    """
     pieces = cut_into_pieces(docs, default_tokenizer(), PACKING_END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids"))).pieces
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack(summed, copies_by=["doc_id", "piece", "ids_crc32"]).pieces
 
 
 STAGES = [
