@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.odd_rows import UNREADABLE_DATES
 from vouchercast.functions.dates import birthday_epoch, readable_date, readable_time_epoch
 from vouchercast.functions.values import predicted_label
-from vouchercast.layout import FEATURES, STEP_POSITIONS
+from vouchercast.layout import FEATURES, step_positions
 from vouchercast.runtime.frames import small_table
 
 
@@ -47,5 +47,6 @@ def test_only_probabilities_above_one_half_give_label_one(spark):
 def test_sequences_run_from_the_oldest_day_to_the_newest():
     constant = [0, 1, 2, 3, 4, 5, 6, 193, 194, 195]
     assert len(set(FEATURES)) == 196
-    assert STEP_POSITIONS[0] == [37, 188, 189, 190, 191, 192, *constant]
-    assert STEP_POSITIONS[30] == [7, 38, 39, 40, 41, 42, *constant]
+    assert step_positions(196)[0] == [37, 188, 189, 190, 191, 192, *constant]
+    assert step_positions(196)[30] == [7, 38, 39, 40, 41, 42, *constant]
+    assert step_positions(197)[30] == [8, 39, 40, 41, 42, 43, *range(8), 194, 195, 196]

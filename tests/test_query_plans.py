@@ -6,6 +6,8 @@ import pytest
 
 from vouchercast.operators import audits, orders, skew
 from vouchercast.operators.features import Lookups, receipt_features
+from vouchercast.plans.feature_build import build_lag_store, features_from_store
+from vouchercast.plans.outputs import Outputs
 from vouchercast.plans.prediction import Labeller
 from vouchercast.sources.stores import LagStore
 from vouchercast.sources.tables import all_receipts
@@ -80,3 +82,28 @@ def test_rows_with_few_copies_are_expanded_in_place(spark):
     large, small = (" ".join(steps) for _, steps in leaves(plan))
     assert "Exchange" in large and f">= {skew.COPIES_PER_CHUNK}" in large
     assert "Exchange" not in small
+
+
+def test_bucketed_sums_are_joined_and_gathered_without_an_exchange(tables, folder, explain, capsys):
+    def steps_above_the_sums() -> list[str]:
+        features_from_store(tables["training_receipts"], tables, outputs).explain()
+        lines = capsys.readouterr().out.splitlines()
+        steps = [(re.search(r"\w", line).start(), line) for line in lines if line]
+        scans = [at for at, (_, line) in enumerate(steps) if "Bucketed: true" in line]
+        above = [steps[at] for at in scans]
+        for indent, line in reversed(steps[: scans[0]]) if scans else []:
+            above += [(indent, line)] * (indent < above[-1][0])
+        return [re.search(r"\w+", line)[0] for _, line in above]
+
+    outputs = Outputs(folder)
+    build_lag_store(tables, outputs)
+    assert outputs.lag_store.bucket(8) and not outputs.lag_store.bucket(8)
+    # A new session's catalog would not know the table either.
+    for table in folder.spark.catalog.listTables():
+        folder.spark.sql(f"DROP TABLE {table.name}")
+    steps = steps_above_the_sums()
+    gathered = steps.index("ObjectHashAggregate") + 2
+    assert "SortMergeJoin" in steps[:gathered] and "Exchange" not in steps[:gathered]
+
+    outputs.lag_store.merge("late", tables["view_logs"].limit(5))
+    assert not steps_above_the_sums()

@@ -1,17 +1,25 @@
 """Stored tables take each delivery once and are never left half-written."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from tests.support.compare import assert_same_rows
 from tests.support.samples import counted_rows, random_features, table_of
 from vouchercast.operators import events, skew
-from vouchercast.plans.feature_build import build_scoring_table, pivot_with_saved_vocabulary
+from vouchercast.plans.feature_build import (
+    build_scoring_table,
+    build_training_features,
+    pivot_with_saved_vocabulary,
+)
 from vouchercast.plans.model_inputs import ModelInputs
 from vouchercast.plans.outputs import Outputs
+from vouchercast.plans.rollover import roll_over
+from vouchercast.queries.sql import statement
 from vouchercast.runtime.frames import small_table
 from vouchercast.sources import ledger
+from vouchercast.sources.feature_tables import read_feature_rows
 from vouchercast.sources.ledger import LedgerTable
 from vouchercast.sources.stores import LagStore, OrderTotalsStore
 from vouchercast.sources.tables import write_table
@@ -120,3 +128,17 @@ def test_a_saved_vocabulary_keeps_its_columns(spark, folder, monkeypatch, most_s
     discovered = pivot_with_saved_vocabulary(logs(spark, "c", "b", "b"), folder)
     assert discovered.first().counts == [400, 200]
     assert pivot_with_saved_vocabulary(logs(spark, "a", "c"), folder).first().counts == [0, 200]
+
+
+def test_a_stopped_rollover_loses_and_doubles_nothing(tables, folder, db, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("this stop is made up for the test")
+
+    outputs, day = Outputs(folder), date(2024, 6, 1)
+    build_training_features(tables, outputs)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(type(folder), "publish", stop)
+        roll_over(tables, outputs, day)
+    assert roll_over(tables, outputs, day)
+    expected = db.sql(f"SELECT * EXCLUDE added_on FROM ({statement('training_table_rollover')})")
+    assert_same_rows(read_feature_rows(outputs.training_table), expected)

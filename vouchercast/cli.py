@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from vouchercast.layout import TARGETS
 from vouchercast.models.neural import QUICK_RECIPES, RECIPES
+from vouchercast.plans.calibration import calibrate, run_calibrated_scoring
 from vouchercast.plans.feature_build import (
     LiveFeatureTable,
     build_training_features,
@@ -18,6 +19,7 @@ from vouchercast.plans.ingest import ingest_exports, ingest_lag_logs, validate_i
 from vouchercast.plans.model_inputs import ModelInputs
 from vouchercast.plans.outputs import TRAINED, Outputs
 from vouchercast.plans.prediction import DailyPredictions, Labeller, run_prediction
+from vouchercast.plans.rollover import roll_over
 from vouchercast.plans.selection import select_models
 from vouchercast.plans.stages import full_run
 from vouchercast.plans.training import train_classic, train_neural
@@ -57,7 +59,17 @@ class Commands:
 
     def features(self) -> None:
         """Build the lag store and the training feature table."""
-        build_training_features(self.tables, self.outputs, self.options.earlier_orders)
+        rules = self.options.earlier_orders, self.options.extra_columns
+        build_training_features(self.tables, self.outputs, *rules)
+
+    def bucket(self) -> None:
+        """Copy the lag store into buckets by anchor, so that feature builds need not shuffle it."""
+        made = self.outputs.lag_store.bucket(self.options.buckets)
+        print("copied the lag store" if made else "the copy is still current")
+
+    def rollover(self) -> None:
+        """Append the scoring receipts whose outcomes are known to the training feature table."""
+        print(f"added {roll_over(self.tables, self.outputs, self.options.as_of)} receipts")
 
     def export(self) -> None:
         """Write the feature tables that have been built as CSV, with a leading row index."""
@@ -74,7 +86,7 @@ class Commands:
         if options.track_fit:
             recipes = [replace(recipe, track_fit_loss=True) for recipe in recipes]
         if options.only != "neural":
-            _show(train_classic(inputs, models, grid))
+            _show(train_classic(inputs, models, grid, options.exact_trees))
         if options.only != "classic":
             _show(train_neural(inputs, models, recipes))
 
@@ -95,9 +107,18 @@ class Commands:
             self.options.earlier_orders or None,
         )
 
+    def calibrate(self) -> None:
+        """Save the ensemble as a pipeline that corrects its probabilities by the test half."""
+        saved = self.outputs.models(self.options.model_set)
+        calibrate(self.outputs, saved.load(targets=self.options.targets))
+
+    def score(self) -> None:
+        """Write each scoring receipt's plain and calibrated probabilities as CSV."""
+        run_calibrated_scoring(self.tables, self.outputs)
+
     def run(self) -> None:
         """Run all stages from the raw inputs to the predictions, skipping the finished ones."""
-        stages = full_run(self.tables, self.outputs, *self._effort())
+        stages = full_run(self.tables, self.outputs, *self._effort(), self.options.extra_columns)
         stages.run(self.options.stages)
         _show(stages.report())
 
@@ -159,7 +180,8 @@ class Commands:
         if self.options.format == "parquet":
             return ParquetTables(folder)
         file_names = dict(pair.split("=", 1) for pair in self.options.file)
-        return CsvExports(folder, file_names, self.options.splittable, self.options.by_name)
+        reading = self.options.splittable, self.options.by_name, self.options.extra_columns
+        return CsvExports(folder, file_names, *reading)
 
     def _effort(self) -> tuple:
         return (QUICK_GRID, QUICK_RECIPES) if self.options.quick else (FULL_GRID, RECIPES)
@@ -191,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
         option("--file", action="append", default=[], metavar="TABLE=FILE", help="another CSV name")
         option("--splittable", nargs="+", default=[], help="CSV tables without breaks in values")
         option("--by-name", action="store_true", help="allow extra CSV columns and any order")
+        option("--extra-columns", action="store_true", help="use further profile, voucher columns")
         if scores:
             option("--model-set", default=TRAINED, help="name of the saved models to use")
             option("--pretrained", metavar="FOLDER", help="use this folder's pretrained tables")
@@ -202,6 +225,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.ingest)
     command(Commands.validate)
     command(Commands.features)("--earlier-orders", **earlier_orders)
+    command(Commands.bucket)("--buckets", type=int, required=True, help="about one per 128 MB")
+    command(Commands.rollover)("--as-of", type=date.fromisoformat, required=True, help="a UTC day")
     command(Commands.export)
 
     option = command(Commands.train, trains=True)
@@ -209,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--targets", nargs="+", choices=TARGETS, default=TARGETS)
     option("--model-set", default=TRAINED, help="name to save the models under")
     option("--neighbour-recall", dest="recall", type=float, default=1, help="below 1, approximate")
+    option("--exact-trees", action="store_true", help="refit single trees with exact thresholds")
     option("--track-fit", action="store_true", help="measure the LSTM's fitted rows each epoch too")
     option("--features-csv", metavar="FOLDER", help="train on this CSV export of the feature table")
 
@@ -220,6 +246,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--by-promotion", action="store_true", help="attach labels by user and promotion")
     option("--earlier-orders", **earlier_orders)
 
+    option = command(Commands.calibrate)
+    option("--model-set", default=TRAINED, help="name of the saved models")
+    option("--targets", nargs="+", choices=TARGETS, default=TARGETS)
+
+    command(Commands.score)
     command(Commands.run, trains=True)("--stages", nargs="+", help="run only these stages")
 
     option = command(Commands.backfill, scores=True)

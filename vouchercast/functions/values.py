@@ -11,6 +11,11 @@ DRAW_BITS = 53
 THRESHOLD = 0.5
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def filled_doubles(names: list[str]) -> Column:
     """An array of the named numeric columns as doubles, with 0 for null and NaN."""
     values = ", ".join(f"nanvl(coalesce(double({name}), 0D), 0D)" for name in names)

@@ -5,6 +5,9 @@ receipt, and *lag* ``n`` is the day ``n`` days before the anchor. Rows that shar
 are copies of each other.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 SEED = 1
 
 RECEIPT_KEY = ["userid", "promotionid_received", "voucher_code_received", "voucher_received_time"]
@@ -47,6 +50,30 @@ FEATURE_GROUPS = {
 
 # The name under which feature tables and models record that spend counts only earlier orders.
 EARLIER_ORDERS = "earlier_orders"
+# The name under which they record their additions.
+ADDITIONS = "additions"
+# The tables whose further numeric columns can become features.
+EXTENSIBLE_TABLES = PROFILES, TERMS = "user_profiles", "voucher_mechanics"
+
+
+class Addition(NamedTuple):
+    """A further column of an extensible table, its type, and its name among the features."""
+
+    table: str
+    column: str
+    type: str
+    name: str
+
+
+def static_features(additions: Sequence[Addition] = ()) -> list[str]:
+    """Name the profile's and then the promotion's features, each followed by its additions."""
+    profile, terms = ([a.name for a in additions if a.table == at] for at in EXTENSIBLE_TABLES)
+    return PROFILE_FEATURES + profile + TERM_FEATURES + terms
+
+
+def feature_names(additions: Sequence[Addition] = ()) -> list[str]:
+    """Name all features in order."""
+    return static_features(additions) + FEATURES[len(STATIC_FEATURES) :]
 
 
 def positions(names: list[str]) -> list[int]:
@@ -55,15 +82,23 @@ def positions(names: list[str]) -> list[int]:
 
 
 DAILY_POSITIONS = positions(ACTIVITY_FEATURES + EVENT_FEATURES)
-CONSTANT_POSITIONS = positions(STATIC_FEATURES + TAIL_FEATURES)
+# Additions come before the daily features, which are therefore always this far from the end.
+DAILY = slice(DAILY_POSITIONS[0] - len(FEATURES), -len(TAIL_FEATURES))
 
 # Tabular models see the constant features and two principal components of the daily ones.
 COMPONENTS = 2
-COMPACT_WIDTH = len(CONSTANT_POSITIONS) + COMPONENTS
+COMPACT_WIDTH = len(STATIC_FEATURES + TAIL_FEATURES) + COMPONENTS
 
 # The sequence model sees one step per day, oldest first, with the constant features repeated.
-STEP_POSITIONS = [
-    positions([f"active_{lag}", *(f"{event}_{lag}" for event in EVENTS)]) + CONSTANT_POSITIONS
-    for lag in reversed(LAGS)
-]
-STEP_WIDTH = len(STEP_POSITIONS[0])
+_DAYS = [positions([f"active_{n}", *(f"{event}_{n}" for event in EVENTS)]) for n in reversed(LAGS)]
+STEP_WIDTH = len(_DAYS[0] + STATIC_FEATURES + TAIL_FEATURES)
+
+
+def constant_positions(width: int) -> list[int]:
+    """Where the features that do not vary by day stand in rows of this width."""
+    return [*range(width + DAILY.start), *range(width + DAILY.stop, width)]
+
+
+def step_positions(width: int) -> list[list[int]]:
+    """Where the values of each of the sequence model's steps stand in rows of this width."""
+    return [[at + width - len(FEATURES) for at in day] + constant_positions(width) for day in _DAYS]

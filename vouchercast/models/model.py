@@ -1,12 +1,19 @@
 """One form for fitted and pretrained models of every family, so all are stored and scored alike."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 
-from vouchercast.layout import COMPACT_WIDTH, EARLIER_ORDERS, STEP_WIDTH
+from vouchercast.layout import (
+    ADDITIONS,
+    COMPACT_WIDTH,
+    EARLIER_ORDERS,
+    FEATURES,
+    STEP_WIDTH,
+    Addition,
+)
 from vouchercast.models.networks import logistic, logits
 from vouchercast.operators.preparation import Preparation
 
@@ -49,8 +56,9 @@ class Model:
 
     def __post_init__(self):
         fits = _trees_fit if self.family in TREE_FAMILIES else _layers_fit
-        if not self.parts or not fits(self.parts, input_width(self.family)):
-            raise InvalidModel(f"{self.name} does not take {input_width(self.family)} inputs")
+        width = input_width(self.family, self.preparation)
+        if not self.parts or not fits(self.parts, width):
+            raise InvalidModel(f"{self.name} does not take {width} inputs")
 
     @property
     def name(self) -> str:
@@ -86,9 +94,15 @@ def check_size(numbers: int) -> None:
         )
 
 
-def input_width(family: str) -> int:
+def input_width(family: str, preparation: Preparation | None = None) -> int:
     """How many values a family takes per row, or per step of a row."""
-    return STEP_WIDTH if family == "lstm" else COMPACT_WIDTH
+    added = len(preparation.low) - len(FEATURES) if preparation else 0
+    return added + (STEP_WIDTH if family == "lstm" else COMPACT_WIDTH)
+
+
+def mean_probability(members: Sequence[Model], features: np.ndarray) -> np.ndarray:
+    """The plain mean of some models' probabilities for each row of unscaled features."""
+    return sum(model.probability(features) for model in members) / len(members)
 
 
 def model_inputs(family: str, preparation: Preparation, features: np.ndarray) -> np.ndarray:
@@ -117,6 +131,17 @@ def needs_earlier_orders(models: Iterable[Model], offered: bool | None = None) -
     return any(modes)
 
 
+def needed_additions(
+    models: Iterable[Model], offered: Sequence[Addition] | None = None
+) -> list[Addition]:
+    """Name the further features that the models take. All must agree with what is ``offered``."""
+    listings = [model.settings.get(ADDITIONS, []) for model in models]
+    layouts = {tuple(map(tuple, own)) for own in [*listings, offered] if own is not None}
+    if len(layouts) > 1:
+        raise InvalidModel("the models and features disagree on the added features")
+    return [Addition(*fields) for layout in layouts for fields in layout]
+
+
 def require_models(
     models: Iterable[Model], families: Iterable[str], targets: list[str]
 ) -> list[Model]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.layout import EVENTS, FEATURES, TARGETS
+from vouchercast.layout import ADDITIONS, EVENTS, FEATURES, TARGETS
 from vouchercast.models.model import (
     ENSEMBLE_FAMILIES,
     InvalidModel,
@@ -161,10 +161,11 @@ def _import_networks(layers: DataFrame) -> list[Model]:
 
 def _restore(family: str, target: str, parts: dict[int, dict], description: dict) -> Model:
     preparation = Preparation(**parts.pop(_PREPARATION))
-    if description["events"] != EVENTS or len(preparation.low) != len(FEATURES):
+    width = len(FEATURES) + len(description["settings"].get(ADDITIONS, []))
+    if description["events"] != EVENTS or len(preparation.low) != width:
         raise InvalidModel(
             f"{family}_{target} expects {len(preparation.low)} features with the events "
-            f"{description['events']}, not {len(FEATURES)} with {EVENTS}"
+            f"{description['events']}, not {width} with {EVENTS}"
         )
     return Model(family, target, list(parts.values()), preparation, description["settings"])
 

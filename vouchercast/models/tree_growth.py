@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from vouchercast.layout import COMPACT_WIDTH, SEED
+from vouchercast.layout import SEED
 from vouchercast.models.candidates import BINS, DEEPEST, Candidate
 
 # Poisson(1) counts, looked up by 16 random bits.
@@ -30,6 +30,7 @@ class Planting:
     target: str
     fold: int
     rows: int
+    width: int
     trees: int
     bootstrap: bool
     max_features: int
@@ -37,7 +38,7 @@ class Planting:
     depths: tuple[int, ...]
 
     @classmethod
-    def of(cls, target: str, fold: int, rows: int, alike: list[Candidate]) -> Self:
+    def of(cls, target: str, fold: int, rows: int, width: int, alike: list[Candidate]) -> Self:
         """Serve candidates that differ only in depth."""
         kind = alike[0]
         depths = tuple(sorted({min(candidate.max_depth, DEEPEST) for candidate in alike}))
@@ -45,9 +46,10 @@ class Planting:
             target,
             fold,
             rows,
+            width,
             trees=kind.trees or 1,
             bootstrap=kind.family == "rf",
-            max_features=kind.max_features or COMPACT_WIDTH,
+            max_features=kind.max_features or width,
             criterion=kind.criterion,
             depths=depths,
         )
@@ -158,7 +160,7 @@ class Growth:
     def descend(self, level: int, at: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Move rows of ``bins`` from the open nodes of a level to the slots of their children."""
         feature, cut, slots = self.levels[level]
-        goes_right = bins.ravel()[rows * COMPACT_WIDTH + feature[at]] > cut[at]
+        goes_right = bins.ravel()[rows * bins.shape[1] + feature[at]] > cut[at]
         return slots[2 * at + goes_right]
 
     def _admit(self, nodes: Nodes) -> np.ndarray:
@@ -171,7 +173,7 @@ class Growth:
 
 def inputs_tried(planting: Planting, nodes: Nodes) -> np.ndarray:
     """The inputs that each node may split on, shaped tries by nodes."""
-    lots = _mix(nodes.seed[:, None] + np.arange(COMPACT_WIDTH, dtype=np.uint64))
+    lots = _mix(nodes.seed[:, None] + np.arange(planting.width, dtype=np.uint64))
     return np.ascontiguousarray(np.argsort(lots, axis=1).T[: planting.max_features])
 
 
@@ -184,7 +186,7 @@ def histograms(
     weights: np.ndarray,
 ) -> Iterator[np.ndarray]:
     """Sum the weights of some ``rows`` of ``bins`` by node, bin and label, one try at a time."""
-    cells, starts, weights = at * (2 * BINS) + labels, rows * COMPACT_WIDTH, weights.astype(float)
+    cells, starts, weights = at * (2 * BINS) + labels, rows * bins.shape[1], weights.astype(float)
     for feature in tried:
         filled = cells + 2 * bins.ravel()[starts + feature[at]]
         yield np.bincount(filled, weights, len(feature) * BINS * 2).reshape(-1, 2)

@@ -12,27 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.functions.dates import birthday_epoch, readable_time_epoch, receipt_date
-from vouchercast.functions.values import filled_doubles
+from vouchercast.functions.values import filled_doubles, quoted
 from vouchercast.layout import (
     ACTIVITY_FEATURES,
     ANCHOR,
     EVENT_FEATURES,
     EVENTS,
-    FEATURES,
     LABEL_OF,
     LABELS,
     LAGS,
-    PROFILE_FEATURES,
+    PROFILES,
     RECEIPT_KEY,
     SPEND_FEATURES,
-    STATIC_FEATURES,
+    TAIL_FEATURES,
     TERM_FEATURES,
-    positions,
+    TERMS,
+    Addition,
+    static_features,
 )
 from vouchercast.operators import events
 from vouchercast.operators.orders import MEASURES, order_totals, totals_at_receipt
 from vouchercast.operators.skew import HotKeys, count_copies, expand_copies
 from vouchercast.runtime.session import together
+from vouchercast.sources.schemas import SchemaMismatch, is_numeric, schema_of
 from vouchercast.sources.tables import Tables
 
 # The user ids of a batch of up to this many receipts are broadcast.
@@ -41,13 +43,14 @@ MAX_BATCH_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class Lookups:
-    """The tables that receipts are joined to."""
+    """The tables that receipts are joined to, and which further columns are features."""
 
     profiles: DataFrame
     terms: DataFrame
     activity: DataFrame
     lag_sums: DataFrame
     totals: DataFrame
+    additions: Sequence[Addition] = ()
 
     @classmethod
     def of(
@@ -123,15 +126,17 @@ def receipt_features(
     hot_users = HotKeys(receipts, ["userid"])
     rows = count_copies(dated, [*by, *RECEIPT_KEY])
     rows = rows.join(activity.withColumnRenamed("copies", "activity_copies"), RECEIPT_KEY)
-    rows = rows.join(
-        lookups.terms.select("promotionid_received", *TERM_FEATURES), "promotionid_received"
-    )
-    rows = hot_users.join(rows, _users(lookups.profiles, lookups.totals), ["userid"], "inner")
+    # Additions travel under numbers, since their own names could be any of the other columns'.
+    added = [one._replace(name=f"added_{at}") for at, one in enumerate(lookups.additions)]
+    terms = _with_additions(lookups.terms, TERMS, ["promotionid_received", *TERM_FEATURES], added)
+    rows = rows.join(terms, "promotionid_received")
+    users = _users(lookups.profiles, lookups.totals, added)
+    rows = hot_users.join(rows, users, ["userid"], "inner")
     rows = hot_users.join(rows, histories, ANCHOR, "left" if fill_gaps else "inner")
 
     no_events = F.array_repeat(F.lit(0.0), len(EVENT_FEATURES))
     features = F.concat(
-        filled_doubles(STATIC_FEATURES + ACTIVITY_FEATURES),
+        filled_doubles(static_features(added) + ACTIVITY_FEATURES),
         F.coalesce(F.col("counts").cast("array<double>"), no_events),
         filled_doubles([*SPEND_FEATURES, "voucher_received_time"]),
     )
@@ -149,12 +154,8 @@ def receipt_features(
 
 def as_of_receipt(counted: DataFrame, orders: DataFrame) -> DataFrame:
     """Replace the two spend features of checkpointed rows by totals over earlier orders only."""
-    first, last = positions(SPEND_FEATURES)
-    features = F.concat(
-        F.slice("features", 1, first),
-        filled_doubles(SPEND_FEATURES),
-        F.slice("features", last + 2, len(FEATURES)),
-    )
+    others = F.slice("features", 1, F.size("features") - len(TAIL_FEATURES))
+    features = F.concat(others, filled_doubles([*SPEND_FEATURES, "voucher_received_time"]))
     with_totals = totals_at_receipt(counted, orders)
     return with_totals.withColumn("features", features).select(*counted.columns)
 
@@ -182,7 +183,19 @@ def same_day_features(
     return rows.select(*RECEIPT_KEY, *EVENTS, *spend)
 
 
-def _users(profiles: DataFrame, totals: DataFrame) -> DataFrame:
+def _users(profiles: DataFrame, totals: DataFrame, added: Sequence[Addition] = ()) -> DataFrame:
     """One row per user with a profile. Both sides are unique, so this join cannot be skewed."""
-    encoded = with_epochs(profiles).select("userid", "registration_epoch", *PROFILE_FEATURES)
+    declared = _with_additions(profiles, PROFILES, schema_of(PROFILES).names, added)
+    encoded = with_epochs(declared).drop("registration_time", "birthday")
     return encoded.join(totals.select("userid", *SPEND_FEATURES), "userid", "left")
+
+
+def _with_additions(
+    rows: DataFrame, table: str, kept: list[str], added: Sequence[Addition]
+) -> DataFrame:
+    """Keep some columns and the table's additions, failing if one is missing or no number."""
+    numeric = {field.name for field in rows.schema if is_numeric(field)}
+    own = [one for one in added if one.table == table]
+    if lost := [one.column for one in own if one.column not in numeric]:
+        raise SchemaMismatch(f"{table} lacks the numeric columns {lost}, which are features")
+    return rows.select(*kept, *(F.col(quoted(one.column)).alias(one.name) for one in own))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.functions.values import constant_array
-from vouchercast.layout import COMPONENTS, CONSTANT_POSITIONS, DAILY_POSITIONS, STEP_POSITIONS
+from vouchercast.layout import COMPONENTS, DAILY, constant_positions, step_positions
 from vouchercast.runtime.arrow import from_matrix, split_by, sum_by_key, summarise, to_matrix
 
 
@@ -40,14 +40,14 @@ class Preparation:
     def compact(self, features: np.ndarray) -> np.ndarray:
         """Return the tabular models' inputs: scaled constant features, then the projections."""
         scaled = self.scale(features)
-        centred = scaled[:, DAILY_POSITIONS] - self.centre
+        centred = scaled[:, DAILY] - self.centre
         # Unlike a matrix product, this sums each row alike wherever it stands in the batch.
         projections = np.einsum("rf,cf->rc", np.ascontiguousarray(centred), self.loadings)
-        return np.hstack([scaled[:, CONSTANT_POSITIONS], projections])
+        return np.hstack([scaled[:, constant_positions(len(self.low))], projections])
 
     def sequences(self, features: np.ndarray) -> np.ndarray:
         """Return the sequence model's inputs, shaped rows by days by values."""
-        return self.scale(features)[:, STEP_POSITIONS]
+        return self.scale(features)[:, step_positions(len(self.low))]
 
     def scaled_column(self) -> Column:
         """The ``features`` column scaled, as a built-in expression."""
@@ -55,7 +55,7 @@ class Preparation:
 
     def sequence_column(self) -> Column:
         """The ``features`` column scaled and arranged by day, as a built-in expression."""
-        steps = constant_array(STEP_POSITIONS, "array<int>")
+        steps = constant_array(step_positions(len(self.low)), "array<int>")
         return F.transform(steps, lambda step: F.transform(step, self._scaled_at))
 
     def _scaled_at(self, position: Column) -> Column:
@@ -76,7 +76,7 @@ class Moments:
     @classmethod
     def of(cls, features: np.ndarray, copies: np.ndarray) -> Self:
         """Summarise a batch in which each row counts ``copies`` times."""
-        daily = features[:, DAILY_POSITIONS]
+        daily = features[:, DAILY]
         mean = np.average(daily, axis=0, weights=copies)
         centred = daily - mean
         products = (centred * copies[:, None]).T @ centred
@@ -98,7 +98,7 @@ class Moments:
     def preparation(self) -> Preparation:
         """Fit the scaling and the components. A constant feature is divided by 1."""
         span = np.where(self.high > self.low, self.high - self.low, 1.0)
-        daily_low, daily_span = self.low[DAILY_POSITIONS], span[DAILY_POSITIONS]
+        daily_low, daily_span = self.low[DAILY], span[DAILY]
         covariance = self.products / np.outer(daily_span, daily_span) / max(self.rows - 1, 1)
         variances, vectors = np.linalg.eigh(covariance)
         loadings = np.array([_signed(vector) for vector in vectors.T[::-1][:COMPONENTS]])
@@ -121,6 +121,18 @@ def feature_moments(rows: DataFrame, group: Column | str) -> dict[Hashable, Mome
     )
 
 
+def feature_means(counted: DataFrame) -> np.ndarray:
+    """Average each feature over stored or checkpointed rows, which weigh as their ``copies``."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+        for batch in filter(len, batches):
+            copies = batch["copies"].to_numpy()
+            yield from {"rows": copies.sum(), "sums": copies @ to_matrix(batch["features"])}.items()
+
+    found = summarise(counted.select("features", "copies"), lambda rows: sum_by_key(partial(rows)))
+    return found["sums"] / found["rows"]
+
+
 def fit_preparations(rows: DataFrame, group: Column | str) -> dict[Hashable, Preparation]:
     """Fit one preparation per group that has rows. Counted rows weigh as their ``copies``."""
     return {key: moments.preparation() for key, moments in feature_moments(rows, group).items()}

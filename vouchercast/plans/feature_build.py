@@ -1,9 +1,13 @@
 """Build the stored feature tables, and keep the scoring table current."""
 
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from vouchercast.functions.dates import receipt_date
-from vouchercast.layout import ANCHOR, RECEIPT_KEY
+from vouchercast.layout import ANCHOR, EXTENSIBLE_TABLES, RECEIPT_KEY, Addition
 from vouchercast.operators.events import anchored, pivot_events, shared_vocabulary
 from vouchercast.operators.features import Lookups, as_of_receipt, receipt_features
 from vouchercast.operators.skew import HotKeys
@@ -11,35 +15,85 @@ from vouchercast.plans.outputs import Outputs
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.session import concurrently, together
 from vouchercast.runtime.workspace import materialise
-from vouchercast.sources.feature_tables import export_feature_table, write_feature_table
+from vouchercast.sources.feature_tables import (
+    OWN_COLUMNS,
+    export_feature_table,
+    write_feature_table,
+)
 from vouchercast.sources.ledger import LedgerTable
+from vouchercast.sources.schemas import is_numeric, schema_of
 from vouchercast.sources.tables import Tables
 
+_LOG = logging.getLogger(__name__)
+
 
 def build_lag_store(tables: Tables, outputs: Outputs) -> None:
     """Overwrite the lag store with the sums of the raw logs."""
     outputs.lag_store.rebuild(tables["view_logs"])
 
 
-def build_training_table(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
+def further_columns(tables: Tables) -> tuple[list[Addition], list[str]]:
+    """Sort the undeclared profile and promotion columns into additions and those left out.
+
+    Numeric ones are added, in their tables' order. One whose name is taken gets its table's too.
+    """
+    additions, left_out, taken = [], [], set(OWN_COLUMNS)
+    for table in EXTENSIBLE_TABLES:
+        declared = schema_of(table).names
+        for field in (field for field in tables[table].schema if field.name not in declared):
+            if not is_numeric(field):
+                left_out.append(f"{table}.{field.name}")
+                continue
+            name = field.name
+            while name.lower() in taken:
+                name = f"{table}_{name}"
+            taken.add(name.lower())
+            additions.append(Addition(table, field.name, field.dataType.simpleString(), name))
+    return additions, left_out
+
+
+def additions_to_use(tables: Tables, extra_columns: bool) -> list[Addition]:
+    """Give the numeric :func:`further_columns` if they are wanted, and warn of the others."""
+    additions, left_out = further_columns(tables) if extra_columns else ([], [])
+    if left_out:
+        _LOG.warning("left out of the features, as they are not numbers: %s", ", ".join(left_out))
+    return additions
+
+
+def build_training_table(
+    tables: Tables,
+    outputs: Outputs,
+    earlier_orders: bool = False,
+    additions: Sequence[Addition] = (),
+) -> None:
     """Overwrite the labelled feature table. Event sums come from the lag store.
 
-    With ``earlier_orders``, spend counts only the orders placed before each receipt.
+    With ``earlier_orders``, spend counts only the orders placed before each receipt. The table
+    remembers that and its ``additions``, and so do the models that are trained on it.
     """
-    counted = _features(tables["training_receipts"], tables, outputs, earlier_orders)
-    write_feature_table(counted, outputs.training_table, earlier_orders)
+    rules = earlier_orders, additions
+    counted = features_from_store(tables["training_receipts"], tables, outputs, *rules)
+    write_feature_table(counted, outputs.training_table, *rules)
 
 
-def build_scoring_table(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
+def build_scoring_table(
+    tables: Tables,
+    outputs: Outputs,
+    earlier_orders: bool = False,
+    additions: Sequence[Addition] = (),
+) -> None:
     """Overwrite the unlabelled feature table, by the same rules as the labelled one."""
-    counted = _features(tables["scoring_receipts"], tables, outputs, earlier_orders)
-    write_feature_table(counted, outputs.scoring_table, earlier_orders)
+    rules = earlier_orders, additions
+    counted = features_from_store(tables["scoring_receipts"], tables, outputs, *rules)
+    write_feature_table(counted, outputs.scoring_table, *rules)
 
 
-def build_training_features(tables: Tables, outputs: Outputs, earlier_orders: bool = False) -> None:
+def build_training_features(
+    tables: Tables, outputs: Outputs, earlier_orders: bool = False, extra_columns: bool = False
+) -> None:
     """Build the lag store and then the training table: all that training needs."""
     build_lag_store(tables, outputs)
-    build_training_table(tables, outputs, earlier_orders)
+    build_training_table(tables, outputs, earlier_orders, additions_to_use(tables, extra_columns))
 
 
 def export_feature_tables(outputs: Outputs) -> None:
@@ -103,13 +157,18 @@ class LiveFeatureTable:
         return counted.select(*RECEIPT_KEY, "features")
 
 
-def _features(
-    receipts: DataFrame, tables: Tables, outputs: Outputs, earlier_orders: bool
+def features_from_store(
+    receipts: DataFrame,
+    tables: Tables,
+    outputs: Outputs,
+    earlier_orders: bool = False,
+    additions: Sequence[Addition] = (),
 ) -> DataFrame:
+    """Build the counted feature rows of some receipts, with event sums from the lag store."""
     # Four steps read the receipts, and an export should be parsed only once.
     receipts = materialise(receipts)
     lookups = Lookups.of(tables, outputs.lag_store.read_for(receipts))
-    counted = receipt_features(receipts, lookups)
+    counted = receipt_features(receipts, replace(lookups, additions=additions))
     if earlier_orders:
         return as_of_receipt(materialise(counted), tables["order_history"])
     return counted

@@ -1,5 +1,6 @@
 """Split, rebalance, scale and reduce the training features, once for all model families."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -7,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.layout import LABELS, RARE_TARGETS, RECEIPT_KEY, TARGETS
+from vouchercast.layout import LABELS, RARE_TARGETS, RECEIPT_KEY, TARGETS, Addition
 from vouchercast.operators.features import by_target
 from vouchercast.operators.neighbours import EXACT
 from vouchercast.operators.preparation import Preparation, fit_preparations, with_compact_inputs
@@ -20,9 +21,11 @@ from vouchercast.runtime.workspace import materialise
 from vouchercast.sources.feature_tables import (
     ROW_INDEX,
     counts_earlier_orders,
+    export_additions,
     export_counts_earlier_orders,
     read_counted_features,
     read_feature_export,
+    saved_additions,
 )
 from vouchercast.sources.ledger import LedgerTable
 
@@ -60,6 +63,7 @@ class ModelInputs:
     training: DataFrame
     preparations: dict[str, Preparation]
     earlier_orders: bool = False
+    additions: Sequence[Addition] = ()
 
     @classmethod
     def prepare(
@@ -80,7 +84,8 @@ class ModelInputs:
     ) -> Self:
         """Prepare the rows of a stored training feature table."""
         inputs = cls.prepare(materialise(read_counted_features(table)), targets, recall)
-        return replace(inputs, earlier_orders=counts_earlier_orders(table))
+        earlier_orders = counts_earlier_orders(table)
+        return replace(inputs, earlier_orders=earlier_orders, additions=saved_additions(table))
 
     @classmethod
     def from_csv(
@@ -89,7 +94,8 @@ class ModelInputs:
         """Prepare the rows of a CSV export of the training feature table, without their index."""
         counted = count_copies(read_feature_export(export).drop(ROW_INDEX), RECEIPT_KEY)
         inputs = cls.prepare(materialise(counted), targets, recall)
-        return replace(inputs, earlier_orders=export_counts_earlier_orders(export))
+        earlier_orders = export_counts_earlier_orders(export)
+        return replace(inputs, earlier_orders=earlier_orders, additions=export_additions(export))
 
     @property
     def test(self) -> DataFrame:

@@ -19,6 +19,8 @@ class Outputs:
         self.training_csv = folder / "training_features.csv"
         self.scoring_csv = folder / "scoring_features.csv"
         self.predictions = folder / "predictions.csv"
+        self.calibrated_scores = folder / "calibrated_scores.csv"
+        self.pipelines = folder / "pipelines"
         self.daily_predictions = folder / "daily_predictions"
         self.quarantine = folder / "quarantine"
         self.undated_receipts = self.quarantine / "undated_receipts"

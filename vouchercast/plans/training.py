@@ -6,8 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.layout import EARLIER_ORDERS, LABELS, RECEIPT_KEY, TARGETS
+from vouchercast.layout import ADDITIONS, EARLIER_ORDERS, LABELS, RECEIPT_KEY, TARGETS
 from vouchercast.models.candidates import Candidate
+from vouchercast.models.exact_trees import exact_rules, tree_from_rules
 from vouchercast.models.mllib import fit_with_mllib
 from vouchercast.models.model import Model, Parts
 from vouchercast.models.neural import EPOCH_SCHEMA, RECIPES, Recipe, train_networks
@@ -64,14 +65,17 @@ class ClassicWorkbench:
         folded = stratified_folds(self._rows).drop("id").repartition(tasks, "row_no")
         return cross_validate(materialise(folded), self._counts, grid)
 
-    def fit(self, choices: Iterable[tuple[str, Candidate]]) -> list[Model]:
-        """Fit each pair of a target and a candidate to all of the target's training rows."""
+    def fit(self, choices: Iterable[tuple[str, Candidate]], exact: bool = False) -> list[Model]:
+        """Fit each pair of a target and a candidate to all of the target's training rows.
+
+        If ``exact``, single trees try every threshold instead of the borders of their bins.
+        """
         choices = list(choices)
-        trees = [choice for choice in choices if choice[1].family == "dt"]
+        trees = [choice for choice in choices if choice[1].family == "dt" and not exact]
         others = [choice for choice in choices if choice not in trees]
         grown, fitted = together(
             lambda: fit_single_trees(self._rows, self._counts, trees) if trees else [],
-            lambda: concurrently(lambda choice: self._fit_with_mllib(*choice), others),
+            lambda: concurrently(lambda choice: self._fit_alone(*choice), others),
         )
         parts = dict(zip(trees + others, grown + fitted))
         return [
@@ -79,16 +83,21 @@ class ClassicWorkbench:
             for name, one in choices
         ]
 
-    def _fit_with_mllib(self, target: str, candidate: Candidate) -> Parts:
+    def _fit_alone(self, target: str, candidate: Candidate) -> Parts:
         rows = self._rows.where(F.col("target") == target)
+        if candidate.family == "dt":
+            return tree_from_rules(exact_rules(rows.withColumn("copies", F.lit(1)), candidate))
         return fit_with_mllib(rows, self._counts[target], candidate)
 
 
 def train_classic(
-    inputs: ModelInputs, models: ModelSet, grid: Sequence[Candidate] = FULL_GRID
+    inputs: ModelInputs,
+    models: ModelSet,
+    grid: Sequence[Candidate] = FULL_GRID,
+    exact_trees: bool = False,
 ) -> DataFrame:
     """Tune each family of the grid per target, then refit, save and test the winners."""
-    fitted, winners = _tune(inputs, grid)
+    fitted, winners = _tune(inputs, grid, exact_trees)
     models.add(_stamped(fitted, inputs))
 
     tested = _hits(scores_by_model(inputs.test, fitted))
@@ -173,13 +182,13 @@ def fingerprint(counted: DataFrame) -> str:
 
 
 def _tune(
-    inputs: ModelInputs, grid: Sequence[Candidate]
+    inputs: ModelInputs, grid: Sequence[Candidate], exact_trees: bool = False
 ) -> tuple[list[Model], dict[tuple[str, str], Trial]]:
     """Search the grid; return the refitted winners and their trials by target and family."""
     workbench = ClassicWorkbench(inputs.training, inputs.preparations)
     winners = {key: best_trial(trials) for key, trials in workbench.search(grid).items()}
     choices = [(target, trial.candidate) for (target, _), trial in winners.items()]
-    return workbench.fit(choices), winners
+    return workbench.fit(choices, exact_trees), winners
 
 
 def _fit_networks(inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recipe]) -> list[Model]:
@@ -197,6 +206,7 @@ def _fit_networks(inputs: ModelInputs, models: ModelSet, recipes: Sequence[Recip
 
 def _stamped(models: list[Model], inputs: ModelInputs) -> list[Model]:
     stamp = {"trained_on": fingerprint(inputs.counted), EARLIER_ORDERS: inputs.earlier_orders}
+    stamp[ADDITIONS] = list(map(list, inputs.additions))
     return [replace(model, settings=model.settings | stamp) for model in models]
 
 

@@ -31,7 +31,7 @@ def training_rows(tables: Tables, columns: Sequence[str] = ("*",)) -> DataFrame:
     return materialise(receipt_features(receipts, lookups).select(*columns))
 
 
-def rows_by_source(tables: Tables) -> DataFrame:
+def rows_by_source(tables: Tables, labels: Sequence[str] = ()) -> DataFrame:
     """Checkpoint the counted feature rows of both receipt tables, reading the logs only once."""
-    receipts, lookups = together(lambda: all_receipts(tables), lambda: Lookups.of(tables))
+    receipts, lookups = together(lambda: all_receipts(tables, labels), lambda: Lookups.of(tables))
     return materialise(receipt_features(receipts, lookups, by=["source"]))

@@ -12,7 +12,7 @@ from vouchercast.plans.feature_build import (
     pivot_with_saved_vocabulary,
 )
 from vouchercast.queries.common import new_outputs, open_tables, training_rows
-from vouchercast.runtime.session import together
+from vouchercast.runtime.session import parallelism, together
 from vouchercast.runtime.workspace import new_folder
 from vouchercast.sources.csv_files import write_lag_logs
 from vouchercast.sources.feature_tables import read_feature_export, read_feature_rows
@@ -34,6 +34,15 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feature_rows(outputs.scoring_table)
 
 
+def bucketed_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the scoring features from event sums that are stored by anchor, and never shuffled."""
+    tables, outputs = open_tables(spark, data_dir), new_outputs(spark)
+    build_lag_store(tables, outputs)
+    outputs.lag_store.bucket(parallelism(spark))
+    build_scoring_table(tables, outputs)
+    return read_feature_rows(outputs.scoring_table)
+
+
 def feature_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both feature tables as wide CSV with a row index, and return what the files hold."""
     tables, outputs = open_tables(spark, data_dir), new_outputs(spark)

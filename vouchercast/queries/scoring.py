@@ -13,8 +13,8 @@ from vouchercast.models.scoring import ensemble_by_target, ensemble_labels, scor
 from vouchercast.models.store import pretrained_models
 from vouchercast.operators import labelling, metrics
 from vouchercast.operators.orders import with_outcomes
-from vouchercast.operators.preparation import Preparation, fit_preparation
-from vouchercast.plans import experiments, what_if
+from vouchercast.operators.preparation import Preparation, feature_means, fit_preparation
+from vouchercast.plans import calibration, experiments, what_if
 from vouchercast.plans.prediction import refitted, write_predictions
 from vouchercast.queries.common import (
     IS_SCORING,
@@ -86,6 +86,26 @@ def cheapest_effective_voucher(
     return what_if.cheapest_effective_offers(scoring, tables["voucher_mechanics"], models)
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct each scoring receipt's probabilities by the rates that the training receipts show.
+
+    The scores come from the saved pipeline, which needs no labelled rows.
+    """
+    rows, models = _both_setup(open_tables(spark, data_dir))
+    saved = new_outputs(spark).pipelines
+    fitted = calibration.calibrated_pipeline(rows.where(IS_TRAINING), models)
+    calibration.publish_pipeline(fitted, saved)
+    pipeline = calibration.latest_pipeline(saved)
+    return calibration.calibrated_by_target(rows.where(IS_SCORING), pipeline)
+
+
+def prediction_reasons(spark: SparkSession, data_dir: str, target: str = "voucher") -> DataFrame:
+    """Say how much of each scoring receipt's probability is due to each group of its features."""
+    rows, models = _both_setup(open_tables(spark, data_dir), targets=[target])
+    typical = feature_means(rows.where(IS_TRAINING))
+    return what_if.prediction_reasons(rows.where(IS_SCORING), models, typical)
+
+
 def refit_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the labels that change when the preparation is refitted on the scoring batch."""
     scoring, models = _scoring_setup(open_tables(spark, data_dir))
@@ -144,16 +164,23 @@ def _with_models(
     return rows, with_preparation(models, fitted)
 
 
-def _scoring_setup(
+def _both_setup(
     tables: Tables, families: list[str] = ENSEMBLE_FAMILIES, targets: list[str] = TARGETS
 ) -> tuple[DataFrame, list[Model]]:
     def build() -> tuple[DataFrame, Preparation]:
-        rows = rows_by_source(tables)
-        return rows.where(IS_SCORING), fit_preparation(rows.where(IS_TRAINING))
+        rows = rows_by_source(tables, LABELS)
+        return rows, fit_preparation(rows.where(IS_TRAINING))
 
     return _with_models(tables, build, families, targets)
 
 
+def _scoring_setup(
+    tables: Tables, families: list[str] = ENSEMBLE_FAMILIES, targets: list[str] = TARGETS
+) -> tuple[DataFrame, list[Model]]:
+    rows, models = _both_setup(tables, families, targets)
+    return rows.where(IS_SCORING).drop(*LABELS), models
+
+
 def _labelled_setup(tables: Tables, targets: list[str]) -> tuple[DataFrame, list[Model]]:
     def build() -> tuple[DataFrame, Preparation]:
         rows = training_rows(tables, [*LABELS, "features", "copies"])

@@ -7,12 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchercast.functions.values import predicted_label
-from vouchercast.layout import TARGETS
+from vouchercast.layout import LABEL_OF, TARGETS
 from vouchercast.models.candidates import Candidate, forest, logistic, tree
+from vouchercast.models.exact_trees import exact_rules, tree_from_rules
 from vouchercast.models.model import Model
 from vouchercast.models.neural import EPOCH_SCHEMA, FEEDFORWARD, SEQUENCE, Recipe, train_networks
 from vouchercast.models.scoring import scores_by_model
 from vouchercast.models.store import ModelSet
+from vouchercast.operators.preparation import fit_preparation, with_compact_inputs
 from vouchercast.operators.splits import key_columns
 from vouchercast.plans import backtest, experiments
 from vouchercast.plans.feature_build import build_scoring_table, build_training_features
@@ -85,6 +87,20 @@ def decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 3) -> Dat
     return _fit_classic(spark, data_dir, tree(max_depth))
 
 
+def exact_tree_rules(
+    spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, max_depth: int = 40
+) -> DataFrame:
+    """Grow and save a tree with exact thresholds on all training rows, and list its nodes."""
+    counted = training_rows(open_tables(spark, data_dir), [LABEL_OF[target], "features", "copies"])
+    fitted, candidate = fit_preparation(counted), tree(max_depth)
+    labelled = counted.selectExpr("*", f"'{target}' AS target", f"{LABEL_OF[target]} AS label")
+    rows = materialise(with_compact_inputs(labelled, "target", {target: fitted}))
+    rules = exact_rules(rows, candidate)
+    model = Model("dt", target, tree_from_rules(rules), fitted, candidate.settings())
+    new_outputs(spark).models().add([model])
+    return rules
+
+
 def logistic_regression(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Fit an L2-penalised logistic regression per target and score both halves."""
     return _fit_classic(spark, data_dir, logistic(c))

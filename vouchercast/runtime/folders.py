@@ -39,6 +39,11 @@ class Location:
         """Name an unused subfolder after the current time, for output that each run adds to."""
         return self / f"run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
+    def next_numbered(self) -> Self:
+        """Name the subfolder whose number follows the highest so far, starting at 1."""
+        last = self.last("[0-9]*")
+        return self / f"{int(last.name) + 1 if last else 1:08d}"
+
     def exists(self) -> bool:
         """Tell whether a file or folder is there."""
         files, path = self._hadoop()

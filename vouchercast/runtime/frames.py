@@ -28,6 +28,11 @@ def fixed_report(rows: DataFrame, lines: Iterable[Mapping[str, str]]) -> DataFra
     return rows.selectExpr(f"array({structs}) AS lines").selectExpr("inline(lines)")
 
 
+def array_width(rows: DataFrame, column: str) -> int:
+    """Measure a column of equally long arrays in stored rows; 0 if there are none."""
+    return sum(width for (width,) in rows.selectExpr(f"size({column})").take(1))
+
+
 def partition_count(rows: DataFrame) -> int:
     """Count the partitions of rows that are already stored or checkpointed."""
     return rows.rdd.getNumPartitions()

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vouchercast.layout import LAGS
+from vouchercast.layout import EXTENSIBLE_TABLES, LAGS
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import partition_count, union_all
 from vouchercast.runtime.session import concurrently
+from vouchercast.sources.inference import inferred_types, with_types
 from vouchercast.sources.schemas import OPTIONAL_COLUMN, SchemaMismatch, schema_of
 
 # RFC 4180 quoting, with outer white space kept.
@@ -52,6 +53,7 @@ class CsvExports:
     ``file_names`` maps a table to its file where that is not ``<table>.csv``. The
     ``splittable`` tables have no line breaks inside values, so many tasks can share a file.
     With ``by_name``, each file may have its own column order, and other columns that are ignored.
+    With ``extra_columns``, profiles and promotions keep such columns, with inferred types.
     """
 
     def __init__(
@@ -60,9 +62,11 @@ class CsvExports:
         file_names: Mapping[str, str] | None = None,
         splittable: Collection[str] = (),
         by_name: bool = False,
+        extra_columns: bool = False,
     ):
         self.folder = folder
         self._by_name = by_name
+        self._inferred = dict.fromkeys(EXTENSIBLE_TABLES if extra_columns else ())
         self._splittable = set(splittable)
         if "view_logs" in splittable:
             self._splittable.update(map(log_name, LAGS))
@@ -70,7 +74,12 @@ class CsvExports:
 
     def __getitem__(self, table: str) -> DataFrame:
         """Read a table strictly: a line that does not fit its types fails the job."""
-        return self.read(table)
+        if table not in self._inferred:
+            return self.read(table)
+        if self._inferred[table] is None:
+            export, line_breaks = self._export(table), table not in self._splittable
+            self._inferred[table] = read_undeclared(export, schema_of(table), line_breaks)
+        return self._inferred[table]
 
     def read(self, table: str, lenient: bool = False) -> DataFrame:
         """Read a table, failing on a missing export or a wrong header.
@@ -96,8 +105,11 @@ class CsvExports:
             *([MALFORMED_LINE, SOURCE_FILE] if lenient else []),
         )
 
+    def _export(self, name: str) -> Location:
+        return self.folder / self._file_names.get(name, f"{name}.csv")
+
     def _read_export(self, name: str, schema: StructType, lenient: bool) -> DataFrame:
-        export = self.folder / self._file_names.get(name, f"{name}.csv")
+        export = self._export(name)
         spark, line_breaks = export.spark, name not in self._splittable
         mode = "PERMISSIVE" if lenient else "FAILFAST"
 
@@ -116,12 +128,7 @@ class CsvExports:
 
         A strict read looks only at the first file here, and leaves the others to the tasks.
         """
-        if not export.exists():
-            raise FileNotFoundError(f"missing export {export.path}")
-        files = list(islice(export.data_files(), None if self._by_name else 1))
-        if not files:
-            raise FileNotFoundError(f"{export.path} holds no data file")
-        layouts = defaultdict(list)
+        files, layouts = _files_of(export, None if self._by_name else 1), defaultdict(list)
         for file, header in zip(files, concurrently(_header_of, files), strict=True):
             layouts[header].append(file.path)
         return layouts
@@ -140,6 +147,22 @@ def read_csv(
     return _reader(export.spark, mode, line_breaks, check_headers=True).csv(export.path, schema)
 
 
+def read_undeclared(
+    export: Location, known: Sequence[StructField] = (), line_breaks: bool = True
+) -> DataFrame:
+    """Read an export whose files share any one header, with types inferred from all its rows.
+
+    The ``known`` columns must be among them, and get their declared types.
+    """
+    header = _header_of(*_files_of(export, 1))
+    declared = {field.name: field.dataType.simpleString() for field in known}
+    if len({name.lower() for name in header if name}) < len(header) or declared.keys() - header:
+        raise SchemaMismatch(f"{export.path} needs different names with {list(declared)}: {header}")
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    fields = read_csv(export, as_text, line_breaks=line_breaks)
+    return with_types(fields, inferred_types(fields) | declared)
+
+
 def write_lag_logs(logs: DataFrame, folder: Location) -> None:
     """Write one export per lag. ``logs`` should be stored by lag, as each lag is read alone."""
     files_per_lag = max(1, math.ceil(partition_count(logs) / len(LAGS)))
@@ -162,6 +185,14 @@ def _reader(
     return reader.options(mode=mode, columnNameOfCorruptRecord=MALFORMED_LINE)
 
 
+def _files_of(export: Location, most: int | None) -> list[Location]:
+    if not export.exists():
+        raise FileNotFoundError(f"missing export {export.path}")
+    if not (files := list(islice(export.data_files(), most))):
+        raise FileNotFoundError(f"{export.path} holds no data file")
+    return files
+
+
 def _header_of(file: Location) -> tuple[str, ...]:
     head = file.read_bytes(MAX_HEADER_BYTES)
     lines = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")

@@ -1,45 +1,79 @@
 """Wide feature tables: one row per copy of a receipt and one named column per feature."""
 
+from collections.abc import Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vouchercast.layout import EARLIER_ORDERS, FEATURES, LABELS, RECEIPT_KEY
+from vouchercast.functions.values import quoted
+from vouchercast.layout import (
+    ADDITIONS,
+    EARLIER_ORDERS,
+    FEATURES,
+    LABELS,
+    RECEIPT_KEY,
+    Addition,
+    feature_names,
+)
 from vouchercast.operators.features import with_repeats
 from vouchercast.operators.skew import count_copies
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import small_table
 from vouchercast.sources.csv_files import read_csv, write_csv
 from vouchercast.sources.schemas import RECEIPT_KEY_DDL
+from vouchercast.sources.tables import write_table
 
-ROW_INDEX = "row_index"
-# CSV has no column metadata, so a file that Spark skips says how an export's spend was counted.
+ROW_INDEX, ADDED_ON = "row_index", "added_on"
+# No further feature may take one of these names.
+OWN_COLUMNS = [ROW_INDEX, *RECEIPT_KEY, *LABELS, "registration_epoch", *FEATURES, ADDED_ON]
+
+# CSV has no column metadata, so a file that Spark skips says how an export's features were made.
 _SPEND_NOTE = "_spend.json"
+# Holds one numbered table per batch of appended rows.
+_APPENDED = "_appended"
 
 
-def write_feature_table(counted: DataFrame, table: Location, earlier_orders: bool = False) -> None:
+def write_feature_table(
+    counted: DataFrame,
+    table: Location,
+    earlier_orders: bool = False,
+    additions: Sequence[Addition] = (),
+) -> None:
     """Overwrite the table with counted feature rows, keeping their key and any labels.
 
-    The spend column's metadata records whether it counts only the orders before each receipt.
+    The spend column's metadata records whether it counts only the orders before each receipt, and
+    that of each addition where it came from and which type it had.
     """
-    labels = [name for name in LABELS if name in counted.columns]
-    named = [f"features[{position}] AS {name}" for position, name in enumerate(FEATURES)]
-    wide = with_repeats(counted).selectExpr(*RECEIPT_KEY, *labels, "registration_epoch", *named)
-    wide = wide.withMetadata("total_price", {EARLIER_ORDERS: earlier_orders})
+    wide = _spread(counted, additions).withMetadata("total_price", {EARLIER_ORDERS: earlier_orders})
     wide.write.parquet(table.path, mode="overwrite")
 
 
+def append_to_feature_table(counted: DataFrame, table: Location, day: date) -> None:
+    """Add counted rows of the table's own layout, all at once, and mark them ``ADDED_ON`` a day."""
+    wide = _spread(counted, saved_additions(table)).withColumn(ADDED_ON, F.lit(day))
+    write_table(wide, (table / _APPENDED).next_numbered())
+
+
 def counts_earlier_orders(table: Location) -> bool:
     """Tell whether the table's spend counts only the orders before each receipt."""
-    spend = table.spark.read.parquet(table.path).schema["total_price"]
-    return spend.metadata.get(EARLIER_ORDERS, False)
+    return _schema(table)["total_price"].metadata.get(EARLIER_ORDERS, False)
+
 
+def saved_additions(table: Location) -> list[Addition]:
+    """List the further features that the table was built with, in order."""
+    notes = (field.metadata.get(ADDITIONS) for field in _schema(table))
+    return [Addition(*note) for note in notes if note]
 
-def read_feature_rows(table: Location) -> DataFrame:
-    """Read the table's rows, with the named features gathered into the ``features`` array."""
-    return _gathered(table.spark.read.parquet(table.path))
+
+def read_feature_rows(table: Location, dated: bool = False) -> DataFrame:
+    """Read the table's rows, with the named features gathered into the ``features`` array.
+
+    Appended rows are included. If ``dated``, ``ADDED_ON`` follows, which is null for the others.
+    """
+    return _gathered(_wide_rows(table, dated))
 
 
 def read_counted_features(table: Location) -> DataFrame:
@@ -53,24 +87,27 @@ def export_feature_table(table: Location, export: Location) -> None:
     A row's index is its place in its Parquet file plus the rows of the files before. So nothing is
     shuffled, a repeated task gives the same numbers, and only one count per file is broadcast.
     """
-    wide = table.spark.read.parquet(table.path)
-    placed = wide.selectExpr("_metadata.file_name AS file", "_metadata.row_index AS place", "*")
+    wide = _wide_rows(table)
+    origin = "_metadata.file_name AS file", "_metadata.row_index AS place"
+    placed = wide.selectExpr(*origin, "struct(*) AS line")
     sizes = dict(sorted(placed.groupBy("file").count().collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=0))
     starts = F.broadcast(small_table(table.spark, firsts, "file string, start bigint"))
-    lines = placed.join(starts, "file").selectExpr(f"start + place AS {ROW_INDEX}", *wide.columns)
+    lines = placed.join(starts, "file").selectExpr(f"start + place AS {ROW_INDEX}", "line.*")
     write_csv(lines, export, mode="overwrite")
-    (export / _SPEND_NOTE).publish_json({EARLIER_ORDERS: counts_earlier_orders(table)})
+    note = {EARLIER_ORDERS: counts_earlier_orders(table), ADDITIONS: saved_additions(table)}
+    (export / _SPEND_NOTE).publish_json(note)
 
 
 def read_feature_export(export: Location, labelled: bool = True) -> DataFrame:
     """Read a CSV export like :func:`read_feature_rows`, keeping its index. Wrong headers fail."""
+    additions = export_additions(export)
     columns = [
         f"{ROW_INDEX} bigint",
         RECEIPT_KEY_DDL,
         *(f"{name} int" for name in LABELS if labelled),
         "registration_epoch bigint",
-        *(f"{name} double" for name in FEATURES),
+        *(f"{quoted(name)} double" for name in feature_names(additions)),
     ]
     return _gathered(read_csv(export, StructType.fromDDL(", ".join(columns))))
 
@@ -81,6 +118,36 @@ def export_counts_earlier_orders(export: Location) -> bool:
     return note.exists() and note.read_json()[EARLIER_ORDERS]
 
 
+def export_additions(export: Location) -> list[Addition]:
+    """List an export's further features. Without a note, it has none."""
+    note = export / _SPEND_NOTE
+    listed = note.read_json().get(ADDITIONS, []) if note.exists() else []
+    return [Addition(*fields) for fields in listed]
+
+
+def _schema(table: Location) -> StructType:
+    return table.spark.read.parquet(table.path).schema
+
+
+def _wide_rows(table: Location, dated: bool = False) -> DataFrame:
+    schema, parts = _schema(table), [table, *table.glob(f"{_APPENDED}/[0-9]*")]
+    reader = table.spark.read.schema(schema.add(ADDED_ON, "date") if dated else schema)
+    return reader.parquet(*(part.path for part in parts))
+
+
+def _spread(counted: DataFrame, additions: Sequence[Addition]) -> DataFrame:
+    labels = [name for name in LABELS if name in counted.columns]
+    notes = {addition.name: {ADDITIONS: addition} for addition in additions}
+    named = [
+        F.expr(f"features[{position}]").alias(name, metadata=notes.get(name))
+        for position, name in enumerate(feature_names(additions))
+    ]
+    return with_repeats(counted).select(*RECEIPT_KEY, *labels, "registration_epoch", *named)
+
+
 def _gathered(wide: DataFrame) -> DataFrame:
-    others = [name for name in wide.columns if name not in FEATURES]
-    return wide.selectExpr(*others, f"array({', '.join(FEATURES)}) AS features")
+    """Replace the columns from the first feature to the last by one array."""
+    names = list(map(quoted, wide.columns))
+    first, last = (wide.columns.index(FEATURES[end]) for end in (0, -1))
+    gathered = f"array({', '.join(names[first : last + 1])}) AS features"
+    return wide.selectExpr(*names[:first], gathered, *names[last + 1 :])

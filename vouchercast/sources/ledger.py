@@ -43,9 +43,13 @@ class LedgerTable:
         self._cluster_by, self._partition_by = cluster_by, list(partition_by)
         self._seen_version = 0
 
+    def version(self) -> int:
+        """Count the writes that have been completed."""
+        return self._latest()["version"]
+
     def exists(self) -> bool:
         """Tell whether any write has been completed."""
-        return self._latest()["version"] > 0
+        return self.version() > 0
 
     def deliveries(self) -> list[str]:
         """Name the deliveries applied since the table was last replaced, oldest first."""
@@ -73,12 +77,8 @@ class LedgerTable:
 
     def read_range_of(self, rows: DataFrame) -> DataFrame:
         """Read only what lies within the range that ``rows`` span in the clustering column."""
-        if not self._cluster_by:
-            return self.read()
-        column = self._cluster_by
-        (ends,) = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").collect()
-        low, high = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
-        return self.read().where(F.col(column).between(low, high))
+        stored = self.read()
+        return within_range_of(stored, rows, self._cluster_by) if self._cluster_by else stored
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the table, forgetting earlier deliveries."""
@@ -166,6 +166,13 @@ class LedgerTable:
         return entry
 
 
+def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Keep the stored rows within the range that ``rows`` span, by a filter that scans can use."""
+    (ends,) = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").collect()
+    low, high = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
+    return stored.where(F.col(column).between(low, high))
+
+
 def _mergeable(folders: list[str]) -> int | None:
     """Return the generation of the newest ``MAX_FOLDERS`` folders, if they share one."""
     generations = {name.count(_MERGED) for name in folders[-MAX_FOLDERS:]}

@@ -1,6 +1,6 @@
 """Declared columns of every input table."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from vouchercast.layout import ACTIVITY_FEATURES, LABELS
 
@@ -67,6 +67,11 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(TABLES[table])
 
 
+def is_numeric(field: StructField) -> bool:
+    """Tell whether a column holds numbers."""
+    return isinstance(field.dataType, NumericType)
+
+
 def check_columns(table: str, found: StructType) -> None:
     """Raise unless ``found`` has every declared column of the table, with its declared type."""
     types = {field.name: field.dataType.simpleString() for field in found}

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from vouchercast.functions.dates import receipt_date
-from vouchercast.layout import EVENTS, LAG_KEY
+from vouchercast.layout import ANCHOR, EVENTS, LAG_KEY
 from vouchercast.operators.events import lag_sums
 from vouchercast.operators.orders import apply_zero_spend_rule, order_sums
 from vouchercast.runtime.folders import Location
-from vouchercast.sources.ledger import LedgerTable
+from vouchercast.sources.buckets import BucketedTable
+from vouchercast.sources.ledger import LedgerTable, within_range_of
 
 
 class LagStore:
@@ -29,9 +30,24 @@ class LagStore:
         return self.table.read().select(*LAG_KEY, *EVENTS)
 
     def read_for(self, receipts: DataFrame) -> DataFrame:
-        """Return the sums from the receipts' first date to their last."""
-        dates = receipts.select(receipt_date().alias("anchor_date"))
-        return self.table.read_range_of(dates).select(*LAG_KEY, *EVENTS)
+        """Return the sums from the receipts' first date to their last, in buckets if they exist."""
+        dates, copy = receipts.select(receipt_date().alias("anchor_date")), self._by_anchor()
+        return within_range_of(copy.read() if copy.exists() else self.read(), dates, "anchor_date")
+
+    def bucket(self, buckets: int) -> bool:
+        """Keep a copy in buckets by anchor, unless there is one. Tell whether it was made now.
+
+        The sums dwarf all other inputs, and a feature build joins and gathers them by anchor. From
+        the copy, it does so without shuffling them. The next merge or rebuild retires the copy.
+        The date is part of the key, so that a robot's history is spread over all buckets.
+        """
+        if (copy := self._by_anchor()).exists():
+            return False
+        copy.write(self.read(), ANCHOR[::-1], buckets)
+        return True
+
+    def _by_anchor(self) -> BucketedTable:
+        return BucketedTable(self.table.folder / "by_anchor" / f"{self.table.version():08d}")
 
 
 class OrderTotalsStore:

@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from vouchercast.functions.values import quoted
 from vouchercast.layout import RECEIPT_COLUMNS
 from vouchercast.runtime.folders import Location
 from vouchercast.runtime.frames import union_all
@@ -33,11 +34,12 @@ class ParquetTables:
         return self._opened[table]
 
 
-def all_receipts(tables: Tables) -> DataFrame:
-    """Stack both receipt tables, without labels; ``source`` is ``training`` or ``scoring``."""
+def all_receipts(tables: Tables, labels: Sequence[str] = ()) -> DataFrame:
+    """Stack both receipt tables; ``source`` is ``training`` or, with null labels, ``scoring``."""
+    own = {"training": labels, "scoring": [f"int(NULL) AS {name}" for name in labels]}
     return union_all(
-        tables[f"{source}_receipts"].selectExpr(f"'{source}' AS source", *RECEIPT_COLUMNS)
-        for source in ("training", "scoring")
+        tables[f"{source}_receipts"].selectExpr(f"'{source}' AS source", *RECEIPT_COLUMNS, *kept)
+        for source, kept in own.items()
     )
 
 
@@ -49,4 +51,5 @@ def write_table(rows: DataFrame, table: Location, partition_by: Sequence[str] =
     draft = table.draft()
     rows.write.parquet(draft.path, partitionBy=list(partition_by))
     table.publish(draft)
-    return table.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+    stored = table.spark.read.schema(rows.schema).parquet(table.path)
+    return stored.select(*map(quoted, rows.columns))

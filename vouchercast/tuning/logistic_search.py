@@ -18,15 +18,13 @@ from vouchercast.models.candidates import Candidate
 from vouchercast.models.networks import cross_entropy
 from vouchercast.operators.splits import FOLDS, NO_FOLD
 from vouchercast.runtime.arrow import split_by, sum_by_key, summarise, to_matrix
+from vouchercast.runtime.frames import array_width
 
 MAX_PASSES = 60
 # A problem is solved when a full step promises to lower its objective by less than this share.
 TOLERANCE = 1e-9
 MAX_SWEEPS = 300
 
-# The intercept is the last coefficient.
-_WIDTH = COMPACT_WIDTH + 1
-
 # Turns a partition into pieces with ``fold``, ``label``, ``inputs`` and ``copies``, by target.
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, pa.RecordBatch]]]
 
@@ -62,17 +60,21 @@ def logistic_fold_accuracies(
         for candidate in candidates
         for fold in range(FOLDS)
     ]
-    solved = zip(problems, solve(folded.selectExpr("*", "1 AS copies"), problems))
+    rows, width = folded.selectExpr("*", "1 AS copies"), array_width(folded, "inputs")
+    solved = zip(problems, solve(rows, problems, width=width))
     return {problem: found.accuracy for problem, found in solved if found.accuracy is not None}
 
 
 def solve(
-    rows: DataFrame, problems: Sequence[Problem], reader: Reader | None = None
+    rows: DataFrame,
+    problems: Sequence[Problem],
+    reader: Reader | None = None,
+    width: int = COMPACT_WIDTH,
 ) -> list[Solution]:
     """Minimise, for each problem, ``c`` times the summed log loss plus the weights' penalty.
 
     ``rows`` is checkpointed and has ``target``, ``fold``, ``label``, ``inputs`` and ``copies``,
-    unless a ``reader`` derives these in each pass.
+    unless a ``reader`` derives these in each pass. There are ``width`` inputs.
     """
     if not reader:
         rows = rows.select("target", "fold", "label", "inputs", "copies")
@@ -85,7 +87,8 @@ def solve(
         weights = coefficients[which, :-1]
         return lasso[which] * np.abs(weights).sum(1) + ridge[which] * np.square(weights).sum(1) / 2
 
-    best, trial = np.zeros((2, len(problems), _WIDTH))
+    # The intercept is the last coefficient.
+    best, trial = np.zeros((2, len(problems), width + 1))
     objective, tested = np.full(len(problems), np.inf), np.zeros((len(problems), 2))
     unsolved = np.arange(len(problems))
     for _ in range(MAX_PASSES):
@@ -127,7 +130,7 @@ def _measure(
     """Sum some problems' loss, held-out hits and rows, gradient and curvature, in one pass."""
     targets = np.array([problem.target for problem in problems])[which]
     folds = np.array([problem.held_out for problem in problems])[which]
-    coefficients = coefficients[which]
+    coefficients, width = coefficients[which], coefficients.shape[1]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         for target, batch in reader(batches):
@@ -147,11 +150,11 @@ def _measure(
             ]
             yield target, np.column_stack(columns)
 
-    totals = np.zeros((len(which), 3 + _WIDTH + _WIDTH**2))
+    totals = np.zeros((len(which), 3 + width + width**2))
     for target, found in summarise(rows, lambda batches: sum_by_key(sums(batches))).items():
         totals[targets == target] = found
-    loss, held_out, gradient, curvature = np.split(totals, [1, 3, 3 + _WIDTH], axis=1)
-    return loss[:, 0], held_out, gradient, curvature.reshape(-1, _WIDTH, _WIDTH)
+    loss, held_out, gradient, curvature = np.split(totals, [1, 3, 3 + width], axis=1)
+    return loss[:, 0], held_out, gradient, curvature.reshape(-1, width, width)
 
 
 def _newton_point(
@@ -165,7 +168,7 @@ def _newton_point(
 
     The intercept is eliminated first, which amounts to centring the inputs.
     """
-    curvature = curvature + 1e-12 * np.eye(_WIDTH)
+    curvature = curvature + 1e-12 * np.eye(start.shape[1])
     pull = np.einsum("pij,pj->pi", curvature, start) - gradient
     centre = curvature[:, -1, :-1] / curvature[:, -1, -1:]
     coupling = curvature[:, :-1, :-1] - curvature[:, :-1, -1:] * centre[:, None, :]
@@ -174,7 +177,7 @@ def _newton_point(
     weights = start[:, :-1].copy()
     for _ in range(MAX_SWEEPS):
         before = weights.copy()
-        for at in range(COMPACT_WIDTH):
+        for at in range(weights.shape[1]):
             weights[:, at] = 0
             free = centred_pull[:, at] - np.einsum("pj,pj->p", coupling[:, at], weights)
             stiffness = np.maximum(coupling[:, at, at] + ridge, 1e-12)
