@@ -45,7 +45,7 @@ def small_network():
 def test_the_network_equals_plain_loops():
     network, windows = small_network()
     for window, found in zip(windows.tolist(), network.probabilities(windows)):
-        vectors = [network.embedding[:, byte] for byte in [*window, PADDING, PADDING]]
+        vectors = [network.embedding[byte] for byte in [*window, PADDING, PADDING]]
         pooled = [
             max(weights @ np.concatenate(vectors[at : at + len(weights) // 2]) for at in range(7))
             for filters in network.filters

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Fills up short windows. No UTF-8 text holds this byte.
 PADDING = 0xFF
 
 # This many windows are convolved at a time, which keeps the work inside the processor's cache.
-_WINDOWS_PER_PASS = 32
+_WINDOWS_PER_PASS = 64
 # Adam's decay rates and the term that keeps its division finite (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
@@ -41,7 +42,7 @@ class ByteNetwork:
             return draws.normal(0, inputs**-0.5, (rows, columns)).astype(np.float32)
 
         return cls(
-            normal(depth, 256, 1),
+            normal(256, depth, 1),
             tuple(normal(filters, width * depth, width * depth) for width in widths),
             np.zeros(pooled, np.float32),
             normal(pooled, classes, pooled**2),
@@ -54,38 +55,41 @@ class ByteNetwork:
         return [self.embedding, *self.filters, self.filter_bias, self.output, self.output_bias]
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Give each row of bytes the probability of each class."""
-        pooled = np.empty((len(windows), len(self.filter_bias)), self.embedding.dtype)
-        for start in range(0, len(windows), _WINDOWS_PER_PASS):
+        """Give each row of bytes the probability of each class.
+
+        The last pass is filled up, since a narrower product could round a row differently.
+        """
+        full = np.pad(windows, ((0, -len(windows) % _WINDOWS_PER_PASS), (0, 0)))
+        pooled = np.empty((len(full), len(self.filter_bias)), self.embedding.dtype)
+        for start in range(0, len(full), _WINDOWS_PER_PASS):
             some = slice(start, start + _WINDOWS_PER_PASS)
-            pooled[some] = self._convolve(windows[some])[1].max(axis=2).T
-        return self._classify(pooled)[1]
+            embedded = self._embed(full[some])
+            maxima = [(own @ self._patches(embedded, own)).max(axis=0) for own in self.filters]
+            pooled[some] = np.vstack(maxima).T
+        return self._classify(pooled)[1][: len(windows)]
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy, shaped like :attr:`weights`."""
-        patches, responses = self._convolve(windows)
-        winners = responses.argmax(axis=2, keepdims=True)
-        hidden, slope = self._classify(np.take_along_axis(responses, winners, 2)[:, :, 0].T)
-        slope[np.arange(len(labels)), labels] -= 1
+        embedded, rows, depth = self._embed(windows), np.arange(len(labels)), self._depth
+        responses = np.hstack([own @ self._patches(embedded, own) for own in self.filters])
+        hidden, slope = self._classify(responses.max(axis=0).T)
+        slope[rows, labels] -= 1
         slope /= len(labels)
         to_pooled = (slope @ self.output.T) * (hidden > 0)
 
-        # Only the place where a filter responded most has moved the loss.
-        to_responses = np.zeros_like(responses)
-        np.put_along_axis(to_responses, winners, to_pooled.T[:, :, None], 2)
-        to_patches, to_filters = np.zeros_like(patches), []
-        by_width = to_responses.reshape(len(self.filters), -1, windows.size)
-        for filters, to_own in zip(self.filters, by_width, strict=True):
-            to_filters.append(to_own @ patches[: filters.shape[1]].T)
-            to_patches[: filters.shape[1]] += filters.T @ to_own
-
-        padded = self._padded(windows)
-        to_embedded = np.zeros((len(self.embedding), *padded.shape), patches.dtype)
-        for offset, part in enumerate(to_patches.reshape(-1, len(self.embedding), *windows.shape)):
-            to_embedded[:, :, offset : offset + windows.shape[1]] += part
-        to_embedding = [np.bincount(padded.ravel(), row.ravel(), 256) for row in to_embedded]
+        # Only the bytes at which a filter responded most have moved the loss.
+        winners = np.split(responses.argmax(axis=0), len(self.filters))
+        to_maxima = np.split(to_pooled.T, len(self.filters))
+        padded, to_embedding, to_filters = self._padded(windows), np.zeros(self.embedding.size), []
+        for own, places, to_own in zip(self.filters, winners, to_maxima, strict=True):
+            seen = padded[rows[:, None], places[:, :, None] + np.arange(own.shape[1] // depth)]
+            entries = (seen[..., None].astype(int) * depth + np.arange(depth)).ravel()
+            patches = self.embedding.take(entries).reshape(*places.shape, -1)
+            to_filters.append(np.einsum("fr,frp->fp", to_own, patches))
+            to_patches = to_own[:, :, None] * own[:, None, :]
+            to_embedding += np.bincount(entries, to_patches.ravel(), self.embedding.size)
         to_head = [to_pooled.sum(axis=0), hidden.T @ slope, slope.sum(axis=0)]
-        return [np.array(to_embedding), *to_filters, *to_head]
+        return [to_embedding.reshape(-1, depth), *to_filters, *to_head]
 
     def learn(self, steps: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
         """Take one Adam step, in place, per batch of windows, their labels and a learning rate."""
@@ -98,19 +102,27 @@ class ByteNetwork:
                 variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
                 weights -= rate * momentum / (np.sqrt(variance) + _EPSILON)
 
+    @property
+    def _depth(self) -> int:
+        return self.embedding.shape[1]
+
+    @property
+    def _overhang(self) -> int:
+        """How far the widest filter reaches beyond the place where it starts."""
+        return max(filters.shape[1] for filters in self.filters) // self._depth - 1
+
     def _padded(self, windows: np.ndarray) -> np.ndarray:
-        widest = max(filters.shape[1] for filters in self.filters) // len(self.embedding)
-        return np.hstack([windows, np.full((len(windows), widest - 1), PADDING, np.uint8)])
-
-    def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return a column of embeddings per place, and the responses by filter, window, place."""
-        embedded, length = self.embedding.take(self._padded(windows), axis=1), windows.shape[1]
-        shifted = [embedded[:, :, at : at + length] for at in range(embedded.shape[2] - length + 1)]
-        patches = np.concatenate(shifted).reshape(-1, windows.size)
-        responses = np.empty((len(self.filters), len(self.filters[0]), windows.size), patches.dtype)
-        for filters, own in zip(self.filters, responses, strict=True):
-            np.matmul(filters, patches[: filters.shape[1]], out=own)
-        return patches, responses.reshape(-1, *windows.shape)
+        return np.hstack([windows, np.full((len(windows), self._overhang), PADDING, np.uint8)])
+
+    def _embed(self, windows: np.ndarray) -> np.ndarray:
+        """Give each window a column with the embeddings of its bytes, end to end."""
+        vectors = self.embedding.take(self._padded(windows), axis=0)
+        return np.ascontiguousarray(vectors.reshape(len(windows), -1).T)
+
+    def _patches(self, embedded: np.ndarray, filters: np.ndarray) -> np.ndarray:
+        """View the rows that the filters meet at each place, without copying them."""
+        patches = sliding_window_view(embedded, filters.shape[1], axis=0)[:: self._depth]
+        return patches[: len(embedded) // self._depth - self._overhang].swapaxes(1, 2)
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0)

@@ -102,22 +102,23 @@ class LanguageIdentifier:
         and a text counts once however often it is repeated.
         """
         rows = labelled.select("text", "lang").where(F.isnotnull("lang"))
-        rows = rows.where(F.col("text").rlike(r"\p{L}"))
-        sizes = sorted(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        sizes = dict(sorted(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES:,} different values")
-        if not sizes:
-            return cls(design, (), None)
+        names = list(sizes)
 
         def train(sample: pa.Table) -> pa.Table:
             sample = sample.sort_by([("label", "ascending"), ("window", "ascending")])
             windows = from_blobs(sample["window"], np.uint8)[0].reshape(len(sample), -1)
-            network = design.train(windows, np.asarray(sample["label"]), len(sizes))
-            return pa.table({"network": [pickle.dumps(vars(network))]})
+            seen, labels = np.unique(sample["label"], return_inverse=True)
+            weights = pickle.dumps(vars(design.train(windows, labels, len(seen))))
+            return pa.table({"languages": [[names[at] for at in seen]], "weights": [weights]})
 
-        sample = _sample(rows, dict(sizes), design).withColumn("trainer", F.lit(0))
-        (trained,) = sample.groupBy("trainer").applyInArrow(train, "network binary").collect()
-        return cls(design, tuple(dict(sizes)), ByteNetwork(**pickle.loads(trained.network)))
+        sample = _sample(rows, sizes, design).withColumn("trainer", F.lit(0)).groupBy("trainer")
+        trained = sample.applyInArrow(train, "languages array<string>, weights binary").collect()
+        for languages, weights in trained:
+            return cls(design, tuple(languages), ByteNetwork(**pickle.loads(weights)))
+        return cls(design, (), None)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, its share of the votes, replacing such columns.
@@ -152,7 +153,7 @@ class LanguageIdentifier:
 
 def _sample(rows: DataFrame, sizes: dict[str, int], design: Design) -> DataFrame:
     """Draw each language's allowance of different windows, as ``label`` and ``window``."""
-    allowance = max(1, design.max_windows // len(sizes))
+    allowance = max(1, design.max_windows // max(1, len(sizes)))
     # Enough texts even if each has one window; the extra ones keep a small allowance from missing.
     shares = [(lang, at, (allowance + 50) / size) for at, (lang, size) in enumerate(sizes.items())]
     shares = small_table(rows.sparkSession, shares, "lang string, label int, share double")
