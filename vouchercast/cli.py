@@ -234,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--targets", nargs="+", choices=TARGETS, default=TARGETS)
     option("--model-set", default=TRAINED, help="name to save the models under")
     option("--neighbour-recall", dest="recall", type=float, default=1, help="below 1, approximate")
-    option("--exact-trees", action="store_true", help="refit single trees with exact thresholds")
+    option("--exact-trees", action="store_true", help="refit trees and forests without bins")
     option("--track-fit", action="store_true", help="measure the LSTM's fitted rows each epoch too")
     option("--features-csv", metavar="FOLDER", help="train on this CSV export of the feature table")
 

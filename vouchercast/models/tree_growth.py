@@ -58,8 +58,7 @@ class Planting:
         """How often each of these trees draws each of these rows."""
         if not self.bootstrap:
             return np.ones((len(trees), len(row_nos)), np.uint8)
-        draws = _mix(_root_seeds(trees)[:, None] + _mix(row_nos.astype(np.uint64)))
-        return _POISSON[(draws >> np.uint64(48)).view(np.int64)]
+        return bootstrap_draws(trees, row_nos)
 
 
 class Nodes(NamedTuple):
@@ -171,6 +170,12 @@ class Growth:
         return np.where(is_open, np.cumsum(is_open) - 1, -parked_before - np.cumsum(~is_open))
 
 
+def bootstrap_draws(trees: np.ndarray, row_nos: np.ndarray) -> np.ndarray:
+    """Poisson counts with a mean of 1, shaped trees by rows."""
+    draws = _mix(_root_seeds(trees)[:, None] + _mix(row_nos.astype(np.uint64)))
+    return _POISSON[(draws >> np.uint64(48)).view(np.int64)]
+
+
 def inputs_tried(planting: Planting, nodes: Nodes) -> np.ndarray:
     """The inputs that each node may split on, shaped tries by nodes."""
     lots = _mix(nodes.seed[:, None] + np.arange(planting.width, dtype=np.uint64))

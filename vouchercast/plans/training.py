@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from vouchercast.layout import ADDITIONS, EARLIER_ORDERS, LABELS, RECEIPT_KEY, TARGETS
 from vouchercast.models.candidates import Candidate
-from vouchercast.models.exact_trees import exact_rules, tree_from_rules
+from vouchercast.models.exact_trees import exact_rules, trees_from_rules
 from vouchercast.models.mllib import fit_with_mllib
-from vouchercast.models.model import Model, Parts
+from vouchercast.models.model import TREE_FAMILIES, Model, Parts
 from vouchercast.models.neural import EPOCH_SCHEMA, RECIPES, Recipe, train_networks
 from vouchercast.models.scoring import scores_by_model, with_own_probabilities
 from vouchercast.models.store import ModelSet
@@ -68,14 +68,14 @@ class ClassicWorkbench:
     def fit(self, choices: Iterable[tuple[str, Candidate]], exact: bool = False) -> list[Model]:
         """Fit each pair of a target and a candidate to all of the target's training rows.
 
-        If ``exact``, single trees try every threshold instead of the borders of their bins.
+        If ``exact``, trees and forests try every threshold instead of the borders of their bins.
         """
         choices = list(choices)
         trees = [choice for choice in choices if choice[1].family == "dt" and not exact]
         others = [choice for choice in choices if choice not in trees]
         grown, fitted = together(
             lambda: fit_single_trees(self._rows, self._counts, trees) if trees else [],
-            lambda: concurrently(lambda choice: self._fit_alone(*choice), others),
+            lambda: concurrently(lambda choice: self._fit_alone(*choice, exact), others),
         )
         parts = dict(zip(trees + others, grown + fitted))
         return [
@@ -83,10 +83,11 @@ class ClassicWorkbench:
             for name, one in choices
         ]
 
-    def _fit_alone(self, target: str, candidate: Candidate) -> Parts:
+    def _fit_alone(self, target: str, candidate: Candidate, exact: bool) -> Parts:
         rows = self._rows.where(F.col("target") == target)
-        if candidate.family == "dt":
-            return tree_from_rules(exact_rules(rows.withColumn("copies", F.lit(1)), candidate))
+        if exact and candidate.family in TREE_FAMILIES:
+            numbered = rows.selectExpr("*", "xxhash64(id) AS row_no", "1 AS copies")
+            return trees_from_rules(exact_rules(numbered, candidate))
         return fit_with_mllib(rows, self._counts[target], candidate)
 
 

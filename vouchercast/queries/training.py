@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vouchercast.functions.values import predicted_label
 from vouchercast.layout import LABEL_OF, TARGETS
 from vouchercast.models.candidates import Candidate, forest, logistic, tree
-from vouchercast.models.exact_trees import exact_rules, tree_from_rules
+from vouchercast.models.exact_trees import exact_rules, trees_from_rules
 from vouchercast.models.model import Model
 from vouchercast.models.neural import EPOCH_SCHEMA, FEEDFORWARD, SEQUENCE, Recipe, train_networks
 from vouchercast.models.scoring import scores_by_model
@@ -82,6 +82,21 @@ def random_forest(
     return _fit_classic(spark, data_dir, forest(max_depth, max_features))
 
 
+def exact_random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = DEFAULT_TARGET,
+    max_depth: int = 40,
+    max_features: int = 3,
+) -> DataFrame:
+    """Fit and save 100 deep entropy trees with exact thresholds, and score both halves."""
+    inputs = _inputs(spark, data_dir, [target])
+    workbench = ClassicWorkbench(inputs.training, inputs.preparations)
+    models = workbench.fit([(target, forest(max_depth, max_features))], exact=True)
+    new_outputs(spark).models().add(models)
+    return _score_halves(inputs, models)
+
+
 def decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """Fit one shallow entropy tree per target and score both halves."""
     return _fit_classic(spark, data_dir, tree(max_depth))
@@ -96,9 +111,9 @@ def exact_tree_rules(
     labelled = counted.selectExpr("*", f"'{target}' AS target", f"{LABEL_OF[target]} AS label")
     rows = materialise(with_compact_inputs(labelled, "target", {target: fitted}))
     rules = exact_rules(rows, candidate)
-    model = Model("dt", target, tree_from_rules(rules), fitted, candidate.settings())
+    model = Model("dt", target, trees_from_rules(rules), fitted, candidate.settings())
     new_outputs(spark).models().add([model])
-    return rules
+    return rules.drop("tree_no")
 
 
 def logistic_regression(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
