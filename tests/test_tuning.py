@@ -10,7 +10,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector
 
 from tests.support.samples import labelled_rows
-from vouchercast.models import tree_levels
+from vouchercast.models import tree_levels, tree_places
 from vouchercast.models.candidates import forest, logistic, tree
 from vouchercast.models.mllib import fit_with_mllib as fit_forest
 from vouchercast.models.model import InvalidModel
@@ -85,7 +85,7 @@ def test_trees_are_the_same_wherever_their_nodes_are_split(folded, monkeypatch):
     grid = [forest(3, 2, trees=7), forest(30, 2, trees=7), tree(4), tree(40, "gini")]
     in_tasks = cross_validate(folded, COUNTS, grid)
     monkeypatch.setattr(tree_levels, "NODES_PER_HISTOGRAM", 5)
-    monkeypatch.setattr(tree_levels, "VISITS_PER_STEP", 100)
+    monkeypatch.setattr(tree_places, "VISITS_PER_STEP", 100)
     monkeypatch.setattr(tree_search, "VISITS_PER_STEP", 100)
     monkeypatch.setattr(tree_search, "VISITS_PER_LOT", 200)
     monkeypatch.setattr(tree_search, "MAX_LIGHT_ROWS", 150)
