@@ -87,15 +87,25 @@ def approx_tomek_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return tomek_clean(spark, data_dir, CLEANING_RECALL)
 
 
-def rebalance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalance_targets(spark: SparkSession, data_dir: str, recall: float = EXACT) -> DataFrame:
     """Give the train half once per target, oversampled and cleaned for the rare ones."""
-    rows = rebalanced_training_rows(split_examples(training_rows(open_tables(spark, data_dir))))
+    examples = split_examples(training_rows(open_tables(spark, data_dir)))
+    rows = rebalanced_training_rows(examples, recall=recall)
     synthetic = f"{splits.IS_SYNTHETIC} AS synthetic"
     return rows.selectExpr(
         "target", *splits.key_columns(), synthetic, "label", "features", "removed"
     )
 
 
+def approx_rebalance_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebalance the train half through both approximate searches, as a mass campaign needs.
+
+    Every real row is returned and the classes are exactly even. Only the neighbours behind the
+    synthetic rows and the links may differ, and 95% or more of those are the true ones.
+    """
+    return rebalance_targets(spark, data_dir, CLEANING_RECALL)
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per copy of each training row, with its labels but no features."""
     kept = training_rows(open_tables(spark, data_dir), [*RECEIPT_KEY, *LABELS, "copies"])
