@@ -39,15 +39,13 @@ class HashArrays:
     bucket_bits: int
     width: int
 
-    def entries(self, hashes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        """Add up rows of values by hash, and pack the sums for :meth:`write`.
+    def entries(self, hashes: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        """Pack distinct ascending hashes and their rows of partial sums for :meth:`write`.
 
         Most rows are alike, so they travel compressed, in single precision. Whole numbers stay
         exact; fractions add up to within one part in ten million.
         """
-        groups = Groups(hashes)
-        sums = groups.reduce(np.add, values).astype(np.float32)
-        packed = by_bucket(groups.keys, 1 << self.bucket_bits, hashes=groups.keys, values=sums)
+        packed = by_bucket(hashes, 1 << self.bucket_bits, hashes=hashes, values=np.float32(sums))
         small = [pa.compress(row.as_buffer(), _CODEC, asbytes=True) for row in packed["values"]]
         return pa.record_batch(packed | {"values": small})
 
@@ -84,8 +82,12 @@ class HashArrays:
             spark.sparkContext.addFile(self.folder, recursive=True)
         return described
 
-    def reader(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
-        """Make the function with which tasks look up counts; those of an unknown hash are 0."""
+    def reader(self, spark: SparkSession) -> Callable[..., np.ndarray]:
+        """Make the function with which tasks look up counts; those of an unknown hash are 0.
+
+        Its second argument may turn rows of counts into the columns that are really needed. That
+        is done once per distinct hash, so the wide rows are never copied to every occurrence.
+        """
         # A worker keeps a broadcast value between tasks, and with it the files that it has mapped.
         mapped = spark.sparkContext.broadcast({})
 
@@ -95,12 +97,14 @@ class HashArrays:
                 mapped.value[number] = _map_file(f"{folder}/{number}.hashes")
             return mapped.value[number]
 
-        def look_up(hashes: np.ndarray) -> np.ndarray:
-            wanted = Groups(hashes)
-            numbers, sizes = np.unique(bucket_of(wanted.keys, self._files), return_counts=True)
-            parts = np.split(wanted.keys, np.cumsum(sizes))
-            found = [self._search(part, content(n)) for n, part in zip(numbers.tolist(), parts)]
-            return wanted.spread(np.concatenate([np.empty((0, self.width), np.int64), *found]))
+        def look_up(hashes: np.ndarray, derive: Callable = np.transpose) -> np.ndarray:
+            wanted, found = Groups(hashes), [derive(np.empty((0, self.width), np.int64))]
+            borders = np.searchsorted(bucket_of(wanted.keys, self._files), range(1, self._files))
+            for number, part in enumerate(np.split(wanted.keys, borders)):
+                if len(part):
+                    found.append(derive(self._search(part, content(number))))
+            places = wanted.spread(np.arange(len(wanted.keys)))
+            return np.concatenate(found, axis=1).take(places, axis=1).T
 
         return look_up
 
@@ -117,12 +121,15 @@ class HashArrays:
         hashes, sizes = from_blobs(bucket["hashes"], np.uint64)
         groups = Groups(hashes)
         totals = np.zeros((len(groups.keys), self.width))
+        # Stored as single items, rows are moved several times faster than number by number.
+        whole_rows = totals.view(f"V{totals.itemsize * self.width}")
         by_sender = np.split(groups.spread(np.arange(len(totals))), np.cumsum(sizes))
         for rows, packed in zip(by_sender, bucket["values"]):
             if len(rows):
                 values = pa.decompress(packed.as_buffer(), 4 * self.width * len(rows), _CODEC)
-                values = np.frombuffer(values, np.float32).reshape(-1, self.width)
-                totals[rows] = totals.take(rows, axis=0) + values
+                sums = totals.take(rows, axis=0)
+                sums += np.frombuffer(values, np.float32).reshape(sums.shape)
+                whole_rows.put(rows, sums.view(whole_rows.dtype))
         return groups.keys, np.rint(totals, out=totals).astype(np.int64)
 
     def _split(self, hashes: np.ndarray, slot_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

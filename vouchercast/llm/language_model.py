@@ -9,6 +9,7 @@ shuffle, and no task ever gathers the followers of a frequent word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.llm.arrays import offsets_of, row_sums
+from vouchercast.llm.arrays import Groups, offsets_of, row_sums
 from vouchercast.llm.census import BLOCK_BYTES
 from vouchercast.llm.hash_arrays import ENTRY_SCHEMA, HashArrays
 from vouchercast.llm.staging import task_count, text_bytes
@@ -64,7 +65,7 @@ class _Order:
     table: HashArrays
     totals: dict[str, int]
 
-    @property
+    @cached_property
     def discounts(self) -> np.ndarray:
         with_count = np.array([self.totals[name] for name in _TOTALS[3:]], float)
         if with_count.all():
@@ -83,12 +84,16 @@ class _Order:
     def counts_in(self, rows: np.ndarray) -> np.ndarray:
         return rows[:, min(_COUNT, self.table.width - 1)]
 
-    def interpolate(self, rows: np.ndarray, followers: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Mix this order's discounted estimate with the lower order's probability."""
-        counts, discounts, totals = self.counts_in(rows), self.discounts, followers[:, 0]
-        kept = counts - discounts.take(counts, mode="clip")
-        freed = sum(discounts[count] * followers[:, count] for count in (1, 2, 3))
-        return np.where(totals > 0, (kept + freed * lower) / np.maximum(totals, 1), lower)
+    def discounted(self, rows: np.ndarray) -> np.ndarray:
+        counts = self.counts_in(rows)
+        return counts - self.discounts.take(counts, mode="clip")
+
+    def weights(self, followers: np.ndarray) -> list[np.ndarray]:
+        """Per context, the factors of a discounted count and of the lower order's probability."""
+        totals = followers[:, 0]
+        own = (totals > 0) / np.maximum(totals, 1)
+        freed = sum(self.discounts[count] * followers[:, count] for count in (1, 2, 3))
+        return [own, np.where(totals > 0, freed * own, 1.0)]
 
 
 @dataclass(frozen=True)
@@ -140,16 +145,24 @@ class KneserNey:
         scored = docs.withColumn("score", F.arrow_udf(scores, _SCORES)("text"))
         return scored.withColumns({**fields, "perplexity": perplexity})
 
+    def _terms(self, at: int, rows: np.ndarray) -> list[np.ndarray]:
+        """Give n-grams their discounted counts, weights as contexts and, if words, occurrences."""
+        terms = [self.orders[at].discounted(rows)]
+        if at + 1 < len(self.orders):
+            terms += self.orders[at + 1].weights(rows[:, _FOLLOWERS])
+        return terms if at else [*terms, rows[:, _OCCURRENCES]]
+
     def _score_texts(self, texts: pa.Array, tables: list) -> pa.StructArray:
-        grams = _Grams(texts, len(self.orders))
-        vocabulary = self.orders[0].totals["distinct"] + 1
-        probabilities, followers = 1 / vocabulary, self.orders[0].as_followers
-        for order, look_up, hashes in zip(self.orders, tables, grams.ending, strict=True):
-            found = look_up(np.append(hashes, _BEGIN))
-            probabilities = order.interpolate(found[:-1], followers, probabilities)
-            followers = grams.before(found[:-1, _FOLLOWERS], found[-1, _FOLLOWERS])
-            if order is self.orders[0]:
-                seen = found[:-1, _OCCURRENCES].copy()
+        grams, words = _Grams(texts, len(self.orders)), self.orders[0]
+        vocabulary = words.totals["distinct"] + 1
+        probabilities, (own, lower) = 1 / vocabulary, words.weights(words.as_followers)
+        for at, (look_up, hashes) in enumerate(zip(tables, grams.ending, strict=True)):
+            discounted, *others = look_up(np.append(hashes, _BEGIN), partial(self._terms, at)).T
+            probabilities = own * discounted[:-1] + lower * probabilities
+            if at == 0:
+                seen = others.pop()[:-1]
+            if others:
+                own, lower = (grams.before(weight[:-1], weight[-1]) for weight in others)
         base = (seen + 0.5) / (self.train_tokens + 0.5 * vocabulary)
         by_token = seen > 0, np.log10(base), np.log10(probabilities)
         sums = (row_sums(values, grams.counts) for values in by_token)
@@ -158,29 +171,39 @@ class KneserNey:
 
 
 def _entries(texts: DataFrame, n: int, table: HashArrays, higher: _Order | None) -> DataFrame:
-    """Give each occurrence of an n-gram its share of the table's columns."""
+    """Add up, chunk by chunk, the shares that the n-grams' occurrences have in their columns."""
     look_up = higher and higher.table.reader(texts.sparkSession)
 
+    def both_counts(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[:, _OCCURRENCES], higher.counts_in(rows)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             grams = _Grams(chunk["text"], n + bool(higher))
-            hashes = grams.ending[n - 1]
-            if not higher:
-                yield table.entries(hashes, np.ones((len(hashes), 1)))
-                continue
-            longer = look_up(grams.ending[n])
-            shares, counts = 1 / longer[:, _OCCURRENCES], higher.counts_in(longer)
-            # One more row per text stands for the context of its first token.
-            values = np.zeros((len(hashes) + len(chunk), _WIDTH))
-            values[: len(hashes), _OCCURRENCES], values[: len(hashes), _COUNT] = 1, shares
-            contexts = grams.before(np.arange(len(hashes)), np.arange(len(hashes), len(values)))
-            values[contexts, _FOLLOWERS.start] = counts / longer[:, _OCCURRENCES]
-            values[contexts, _FOLLOWERS.start + np.minimum(counts, 3)] = shares
-            yield table.entries(np.append(hashes, np.full(len(chunk), _BEGIN)), values)
+            if higher:
+                yield table.entries(*_shares(grams, *look_up(grams.ending[n], both_counts).T))
+            else:
+                groups = Groups(grams.ending[-1])
+                yield table.entries(groups.keys, groups.sizes[:, None])
 
     return texts.mapInArrow(count, ENTRY_SCHEMA)
 
 
+def _shares(grams: _Grams, occurrences: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sum the columns of the second longest n-grams, given the longest ones' at each token."""
+    # One more hash stands for the context of every text's first token.
+    groups = Groups(np.append(grams.ending[-2], _BEGIN))
+    size, shares = len(groups.keys), 1 / occurrences
+    numbers = groups.spread(np.arange(size))
+    endings, contexts = numbers[:-1], grams.before(numbers[:-1], numbers[-1])
+    by_count = _WIDTH * contexts + _FOLLOWERS.start + np.minimum(counts, 3)
+    sums = np.bincount(by_count, shares, _WIDTH * size).reshape(size, _WIDTH)
+    sums[:, _OCCURRENCES] = np.bincount(endings, minlength=size)
+    sums[:, _COUNT] = np.bincount(endings, shares, size)
+    sums[:, _FOLLOWERS.start] = np.bincount(contexts, counts * shares, size)
+    return groups.keys, sums
+
+
 def _describe(rows: np.ndarray) -> dict[str, int]:
     counts = rows[:, min(_COUNT, rows.shape[1] - 1)]
     with_count = np.bincount(np.minimum(counts, 5), minlength=6)
