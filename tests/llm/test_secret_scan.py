@@ -127,17 +127,25 @@ def test_query_digests(spark, tmp_path):
     rows = [(1, f"\U0001f600 token={HEX} pwd=k9#Lq!z2"), (2, None)]
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     first, second = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
-    base = "assign:8:40,hex:8:40"
+    base = "assign:2:40,hex:8:40"
     digest = hashlib.sha256(base.encode()).hexdigest()
     assert first[:6] == (1, 1, 0, 1, digest, f"{base},credential:45:53")
     assert second[:6] == (2, 0, 0, 0, hashlib.sha256().hexdigest(), "")
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    texts = ['my_API_KEY": "aaaaaaaa"', f"{ACCESS}TOKEN=aaaaaaaa", "pwd=token=k9Lqz2Xw7"]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    spans = ["assign:3:22", "access:0:21,assign:16:30", "assign:4:19,credential:4:19"]
+    assert [row.spans for row in rows] == spans
+
+
 def plain_spans(text):
     assign = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     kinds = ("assign", f"(?ai){assign}", 8), ("access", "(AKIA[A-Z0-9]+)", 16)
     spans = [
-        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, least) in enumerate([*kinds, ("hex", "([0-9a-f]+)", 32)])
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

@@ -25,6 +25,7 @@ from vouchercast.llm.words import Words, chain, text_chunks
 DICTIONARY_WORDS = 30_000
 LONGEST_WORD = 64
 REDACTED = "[SECRET]"
+KINDS = ("assign", "access", "hex", "credential")
 
 _FLAGS = re.ASCII | re.IGNORECASE
 _ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -56,11 +57,12 @@ _SECRET = pa.struct(
         "end": pa.int32(),
         "log10_guesses": pa.float64(),
         "patterns": pa.list_(pa.string()),
+        "match_start": pa.int32(),
     }
 )
 
-# A kind, a start and an end.
-Span = tuple[str, int, int]
+# A kind, the start and end of the secret, and the start of the whole match.
+Span = tuple[str, int, int, int]
 
 
 def common_words(
@@ -142,23 +144,25 @@ class SecretScanner:
 
         Ties are in the order of the kinds: ``assign``, ``access``, ``hex``, then ``credential`` for
         what guess cost adds. The first and last kind also have ``log10_guesses`` and ``patterns``.
+        An assignment's ``match_start`` is that of its keyword; any other secret's is its ``start``.
         """
         secrets = []
-        for kind, start, end in self._spans(text):
+        for kind, start, end, match_start in self._spans(text):
             priced = kind in ("assign", "credential")
             price = self._guesser.cheapest(text[start:end]) if priced else (None, None)
-            secrets.append(dict(zip(_SECRET.names, (kind, start, end, *price), strict=True)))
+            fields = kind, start, end, *price, match_start
+            secrets.append(dict(zip(_SECRET.names, fields, strict=True)))
         return secrets
 
     def _spans(self, text: str) -> list[Span]:
         spans, least = list(_shapes(text)), self.min_log10_guesses
         covered = np.zeros(len(text), bool)
-        for _, start, end in spans:
+        for _, start, end, _ in spans:
             covered[start:end] = True
-        for kind, start, end in _contexts(text):
+        for kind, start, end, match_start in _contexts(text):
             if not covered[start:end].all() and not _TEMPLATE.fullmatch(text, start, end):
                 if self._guesser.cheapest(text[start:end], enough=least)[0] >= least:
-                    spans.append((kind, start, end))
+                    spans.append((kind, start, end, match_start))
         return sorted(spans, key=itemgetter(1))
 
     @cached_property
@@ -168,11 +172,13 @@ class SecretScanner:
 
 def _shapes(text: str) -> Iterator[Span]:
     for kind, pattern, least in _SHAPES:
-        yield from ((kind, *m.span(1)) for m in pattern.finditer(text) if len(m[1]) >= least)
+        matches = (match for match in pattern.finditer(text) if len(match[1]) >= least)
+        yield from ((kind, *match.span(1), match.start()) for match in matches)
 
 
 def _contexts(text: str) -> Iterator[Span]:
-    return (("credential", *match.span(match.lastindex)) for match in _CONTEXT.finditer(text))
+    values = (match.span(match.lastindex) for match in _CONTEXT.finditer(text))
+    return (("credential", start, end, start) for start, end in values)
 
 
 def _suspects(texts: pa.Array) -> list[int]:
@@ -185,13 +191,13 @@ def _values(texts: pa.Array) -> pa.Array:
     for row in _suspects(texts):
         text = texts[row].as_py()
         spans = *_shapes(text), *_contexts(text)
-        values[row] = " ".join(text[start:end] for _, start, end in spans)
+        values[row] = " ".join(text[start:end] for _, start, end, _ in spans)
     return pa.array(values, pa.string())
 
 
 def _without(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for _, start, end in spans:
+    for _, start, end, _ in spans:
         if start >= done:
             parts += [text[done:start], REDACTED]
         done = max(done, end)
