@@ -1,5 +1,6 @@
 """The networks' arithmetic, and their training across shards."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,6 +10,7 @@ from tests.support.brute_force import run_lstm
 from tests.support.samples import labelled_rows, random_features
 from vouchercast.layout import positions
 from vouchercast.models import networks, neural
+from vouchercast.models.model import Model
 from vouchercast.models.neural import FEEDFORWARD, Recipe, train_networks
 from vouchercast.operators.preparation import Moments
 from vouchercast.operators.splits import withhold_validation
@@ -45,6 +47,21 @@ def test_the_lstm_follows_the_textbook_recurrence():
     np.testing.assert_allclose(found, run_lstm(layers, list(inputs.swapaxes(0, 1))))
 
 
+@pytest.mark.filterwarnings("error")
+def test_scoring_holds_few_sequences_at_a_time_and_survives_outliers():
+    features = random_features(4_000)
+    layers = networks.initial_layers(16, (4, 5), (), np.random.default_rng(1))
+    model = Model("lstm", "voucher", layers, preparations(features)["voucher"])
+    features[:2] *= [[1e9], [-1e9]]
+    tracemalloc.start()
+    found = model.probability(features)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = networks.logistic(networks.logits(layers, model.preparation.sequences(features)))
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
+    assert peak < features.nbytes / 2
+
+
 def test_extreme_logits_stay_probabilities():
     assert networks.logistic(np.array([-1e300, 0, 1e300])).tolist() == [0, 0.5, 1]
 
