@@ -10,7 +10,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector
 
 from tests.support.samples import labelled_rows
-from vouchercast.models import tree_levels, tree_places
+from vouchercast.models import tree_growth, tree_levels, tree_places
 from vouchercast.models.candidates import forest, logistic, tree
 from vouchercast.models.mllib import fit_with_mllib as fit_forest
 from vouchercast.models.model import InvalidModel
@@ -128,6 +128,19 @@ def test_accuracies_on_many_rows_do_not_depend_on_the_rest_of_the_grid(needles):
     assert alone.fold_accuracies == beside.fold_accuracies == deep.fold_accuracies == [1.0] * 5
 
 
+@pytest.mark.parametrize("criterion", ["entropy", "gini"])
+def test_one_histogram_for_both_labels_gives_the_same_splits(criterion):
+    random, rows = np.random.default_rng(0), np.arange(3_000)
+    bins, labels = random.integers(0, 32, (3_000, 5), np.uint8), random.integers(0, 2, 3_000)
+    at, weights = random.geometric(0.02, 3_000), random.integers(1, 9, 3_000, np.uint8)
+    tried = random.integers(0, 5, (3, at.max() + 2))
+    planting = tree_growth.Planting.of("voucher", 0, 3_000, 5, [tree(5, criterion)])
+    counts = tree_growth.histograms(tried, at, bins, rows, labels, weights)
+    tallies = tree_growth.tallies_of(labels, weights)
+    found = tree_growth.light_splits(planting, tried, at, bins, rows, tallies)
+    np.testing.assert_equal(tuple(found), tuple(tree_growth.best_splits(planting, tried, counts)))
+
+
 def test_a_tree_that_outgrows_a_task_is_an_error(folded, monkeypatch):
     monkeypatch.setattr("vouchercast.models.model.MAX_MODEL_NUMBERS", 20)
     rows = folded.drop("row_no", "fold")
