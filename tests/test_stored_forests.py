@@ -5,13 +5,14 @@ import pytest
 
 from tests.support.compare import frame
 from tests.support.samples import counted_rows, labelled_rows, random_features
-from vouchercast.models import stored_forest
+from vouchercast.models import mllib, stored_forest
 from vouchercast.models.candidates import forest
 from vouchercast.models.store import ModelSet
 from vouchercast.operators.preparation import fit_preparations
 from vouchercast.plans.outputs import Outputs
 from vouchercast.plans.training import ClassicWorkbench
 from vouchercast.queries import training
+from vouchercast.tuning import tree_search
 
 FEATURES = random_features(200)
 LABELS = FEATURES[:, 0] + np.random.default_rng(1).normal(0, 0.2, 200) > 0.5
@@ -46,8 +47,26 @@ def test_an_exact_forest_too_large_to_collect_is_saved_and_scored(spark, saved):
 def test_bundles_of_saved_trees_score_like_the_whole_forest(rows, workbench, folder, monkeypatch):
     monkeypatch.setattr(stored_forest, "NODES_PER_BUNDLE", 100)
     models = ModelSet(folder / "set")
-    models.add_forest(workbench.fit_stored("voucher", forest(40, trees=7)))
+    models.add_forest(workbench.fit_stored("voucher", forest(40, trees=7), exact=True))
     (whole,) = models.load(["rf"], ["voucher"])
     scored = frame(models.open_forest("voucher").with_probability(rows)).sort_values("id")
     assert whole.size > 200
     np.testing.assert_allclose(scored.probability, whole.probability(FEATURES), rtol=1e-12)
+
+
+def test_a_search_saves_a_winner_too_large_to_collect(spark, saved, monkeypatch):
+    monkeypatch.setattr(training, "FOREST_GRID", [forest(30)])
+    assert training.forest_grid_search(spark, "unread").first().is_best
+    winner = saved.open_forest("repur30")
+    assert (winner.trees.count(), winner.settings) == (100, forest(30).settings())
+
+
+def test_a_forest_beyond_mllib_is_the_same_wherever_its_nodes_are_split(workbench, monkeypatch):
+    monkeypatch.setattr(mllib, "MAX_DRIVER_NODES", 0)
+    (whole,) = workbench.fit([("voucher", forest(30, trees=25))])
+    monkeypatch.setattr(tree_search, "MAX_LIGHT_ROWS", 120)
+    monkeypatch.setattr(tree_search, "VISITS_PER_LOT", 700)
+    (joined,) = workbench.fit([("voucher", forest(30, trees=25))])
+    np.testing.assert_equal(joined.parts, whole.parts)
+    assert len(whole.parts) == 25
+    assert ((whole.probability(FEATURES) > 0.5) == LABELS).mean() > 0.98
