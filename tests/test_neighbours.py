@@ -128,3 +128,18 @@ def test_only_mutual_neighbours_of_opposite_labels_are_links(spark):
     pairs = rebalancing.neighbours_by_target(rows, 1).join(rows, ["target", "id"])
     flags = frame(pairs.select("id", rebalancing.is_tomek_link().alias("linked")))
     assert set(flags.id[flags.linked]) == {2, 3}
+
+
+def test_cells_stay_small_as_the_points_grow(spark):
+    count, features = 1_000_000, "array(double(hash(id)), double(hash(id, 1))) AS features"
+    points = spark.range(count).selectExpr("'all' AS scope", "id", features)
+    assert count / len(cells.map_cells(points, {"all": count}, 1, bases={}).cells) < 10_000
+
+
+def test_visits_planned_in_many_steps_miss_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 60)
+    monkeypatch.setattr(cells, "VISITS_PER_STEP", 50)
+    points = point_set("equal axes")
+    found = rebalancing.neighbours_by_target(labelled_rows(spark, points, [0] * len(points)), 2)
+    found = frame(found).sort_values(["id", "rank"])
+    np.testing.assert_array_equal(found.neighbour, nearest(points, 2)[0].ravel())
