@@ -5,8 +5,11 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from vouchercast.runtime import arrow
+from tests.support.samples import table_of
+from vouchercast.operators.events import lag_sums
+from vouchercast.runtime import arrow, session
 from vouchercast.runtime.workspace import SHARED_FOLDER_SETTING, workspace
+from vouchercast.sources.tables import ParquetTables
 
 
 @pytest.mark.parametrize("fan_in", [2, 32])
@@ -24,6 +27,17 @@ def test_summaries_add_up_whatever_the_depth_of_the_merge(spark, monkeypatch, fa
     assert arrow.summarise(rows.where("id < 0"), partial) == {}
 
 
+def test_larger_logs_are_summed_in_more_partitions(spark, folder, monkeypatch, capsys):
+    logs = folder / "view_logs.parquet"
+    table_of(spark, "view_logs", {"userid": 1, "lag_days": 0}).write.parquet(logs.path)
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", logs.size() / 32)
+    try:
+        lag_sums(ParquetTables(folder)["view_logs"]).explain()
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
+    assert ", 32), ENSURE_REQUIREMENTS" in capsys.readouterr().out
+
+
 def test_a_published_file_is_never_replaced(folder):
     (folder / "entry.json").publish_json({"version": 1})
     with pytest.raises(FileExistsError):
