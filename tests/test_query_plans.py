@@ -52,6 +52,10 @@ def test_the_logs_are_read_once_with_pruned_columns_and_joined_once(explain):
     assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 6
 
 
+def test_the_date_of_a_log_row_is_parsed_once(explain):
+    assert explain("features").count("RLIKE(activity_date") == 1
+
+
 def leaves(plan, above: tuple[str, ...] = ()):
     """Yield the text of each scan in a physical plan, with that of the steps above it."""
     children = plan.children()
