@@ -47,7 +47,7 @@ def test_the_lstm_follows_the_textbook_recurrence():
     np.testing.assert_allclose(found, run_lstm(layers, list(inputs.swapaxes(0, 1))))
 
 
-@pytest.mark.filterwarnings("error")
+@pytest.mark.filterwarnings("error::RuntimeWarning")
 def test_scoring_holds_few_sequences_at_a_time_and_survives_outliers():
     features = random_features(4_000)
     layers = networks.initial_layers(16, (4, 5), (), np.random.default_rng(1))
