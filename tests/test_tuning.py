@@ -141,6 +141,34 @@ def test_one_histogram_for_both_labels_gives_the_same_splits(criterion):
     np.testing.assert_equal(tuple(found), tuple(tree_growth.best_splits(planting, tried, counts)))
 
 
+def grow_on_noise(votes_only: bool) -> tuple[tree_growth.Growth, np.ndarray]:
+    """Grow three deep trees on random rows, and give the shares of their held-out visits too."""
+    random, numbers = np.random.default_rng(0), np.arange(3_000)
+    bins, labels = random.integers(0, 32, (3_000, 5), np.uint8), random.integers(0, 2, 3_000)
+    rows = tree_places.BinnedRows(numbers, numbers % 5, labels, bins)
+    planting = tree_growth.Planting.of("voucher", 0, 2_400, 5, [forest(4, 3, 3), forest(30, 3, 3)])
+    top = tree_growth.Growth(planting, tree_growth.Nodes.roots(planting), park_weight=2_400)
+    ((at, row, weight),) = tree_places.send_down(top, np.arange(3), rows, True)
+    growth, leaves = tree_search._grow(planting, top.parked(), ~at, rows, row, weight, votes_only)
+    return growth, growth.parked().shares[leaves]
+
+
+def test_counting_only_the_lighter_children_gives_the_same_trees(monkeypatch):
+    monkeypatch.setattr(tree_search, "MIN_VALUES_PER_BIN", np.inf)
+    counted, _ = grow_on_noise(votes_only=False)
+    monkeypatch.setattr(tree_search, "MIN_VALUES_PER_BIN", 1e-9)
+    monkeypatch.delattr(tree_search, "light_splits")
+    subtracted, _ = grow_on_noise(votes_only=False)
+    np.testing.assert_equal(subtracted.levels, counted.levels)
+    np.testing.assert_equal(tuple(subtracted.parked()), tuple(counted.parked()))
+
+
+def test_branches_without_held_out_rows_change_no_vote():
+    (whole, expected), (needed, votes) = grow_on_noise(False), grow_on_noise(True)
+    np.testing.assert_array_equal(votes, expected)
+    assert needed.node_count < whole.node_count
+
+
 def test_a_tree_that_outgrows_a_task_is_an_error(folded, monkeypatch):
     monkeypatch.setattr("vouchercast.models.model.MAX_MODEL_NUMBERS", 20)
     rows = folded.drop("row_no", "fold")
