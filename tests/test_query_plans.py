@@ -65,6 +65,13 @@ def leaves(plan, above: tuple[str, ...] = ()):
         yield from leaves(children.apply(number), (plan.simpleString(10), *above))
 
 
+def test_log_rows_are_summed_before_any_join_or_shuffle(tables):
+    features = PLANS["features"](tables)
+    scans = leaves(features._jdf.queryExecution().executedPlan().executedPlan())
+    (above,) = [steps for scan, steps in scans if "event_count#" in scan]
+    assert "Aggregate" in next(step for step in above if re.search("Join|Exchange|Aggregate", step))
+
+
 def test_a_batch_narrows_every_lookup_before_it_is_shuffled(tables, folder, explain, capsys):
     store = LagStore(folder)
     store.rebuild(tables["view_logs"])
