@@ -155,6 +155,24 @@ def test_four_times_the_rows_cost_four_times_the_reads_and_tasks(spark, monkeypa
     assert 2 * costs[0] < costs[1] <= 4 * costs[0]
 
 
+def test_small_shards_share_files_and_train_the_same_network(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    features = random_features(200 * cores)
+    rows, fitted = labelled_rows(spark, features, features[:, 0] > 0.5), preparations(features)
+    recipe = replace(BRIEF, epochs=2, shard_rows=10, most_shard_rows=10)
+
+    def files_and_scores() -> tuple[int, np.ndarray]:
+        (model,), _ = train_networks(rows, fitted, recipe)
+        first_turn = neural.ShardTable(rows, fitted, recipe).read(0)
+        return len(first_turn.inputFiles()), model.probability(features)
+
+    shared_files, scores = files_and_scores()
+    monkeypatch.setattr(neural, "BYTES_PER_FILE", 1)
+    own_files, expected = files_and_scores()
+    assert shared_files == cores < own_files / 2
+    np.testing.assert_allclose(scores, expected, rtol=1e-6)
+
+
 def test_steps_and_width_grow_with_the_rows_but_jobs_stay_few():
     rows = 10 ** np.arange(4, 11)
     shards, turns = (np.vectorize(count)(rows) for count in (FEEDFORWARD.shards, FEEDFORWARD.turns))
