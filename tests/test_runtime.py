@@ -38,6 +38,13 @@ def test_larger_logs_are_summed_in_more_partitions(spark, folder, monkeypatch, c
     assert ", 32), ENSURE_REQUIREMENTS" in capsys.readouterr().out
 
 
+def test_generated_methods_stay_short_enough_for_the_jvm_to_compile(spark):
+    limit, fresh = "spark.sql.codegen.hugeMethodLimit", spark.newSession()
+    assert session.tuned(fresh).conf.get(limit) == "8000"
+    fresh.conf.set(limit, 65_535)
+    assert session.tuned(fresh).conf.get(limit) == "65535"
+
+
 def test_a_published_file_is_never_replaced(folder):
     (folder / "entry.json").publish_json({"version": 1})
     with pytest.raises(FileExistsError):
