@@ -210,3 +210,22 @@ def test_the_first_of_equally_good_candidates_wins():
     accuracies = [[0.1], [0.3, 0.2, 0.1], [0.1, 0.2, 0.3]]
     trials = [Trial(tree(depth), by_fold) for depth, by_fold in enumerate(accuracies, 1)]
     assert best_trial(trials).candidate == tree(2)
+
+
+def test_rows_are_picked_out_only_for_lots_that_need_few_of_them(monkeypatch):
+    random, numbers = np.random.default_rng(0), np.arange(500)
+    bins, labels = random.integers(0, 32, (500, 5), np.uint8), random.integers(0, 2, 500)
+    rows = tree_places.BinnedRows(numbers, numbers % 5, labels, bins)
+    planting = tree_growth.Planting.of("voucher", 0, 400, 5, [forest(30, 3, trees=10)])
+    top = tree_growth.Growth(planting, tree_growth.Nodes.roots(planting), park_weight=400)
+
+    def sizes_and_votes(trees_per_lot: int) -> tuple[list[int], np.ndarray]:
+        monkeypatch.setattr(tree_search, "VISITS_PER_LOT", 400 * trees_per_lot)
+        lots = tree_search._Lots.of(top, 0)
+        sent = {lot: rows._make(v[own] for v in rows) for lot, own in lots.rows_by_lot(rows)}
+        votes = sum(lots.finish(lot, own)[1] for lot, own in sent.items())
+        return [len(own.label) for own in sent.values()], votes
+
+    (few, expected), (every, votes) = sizes_and_votes(1), sizes_and_votes(5)
+    assert max(few) < 400 and every == [500, 500]
+    np.testing.assert_allclose(votes, expected, atol=1e-15)
