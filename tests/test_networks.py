@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support.brute_force import run_lstm
+from tests.support.memory import with_peak_bytes
 from tests.support.samples import labelled_rows, random_features
 from vouchercast.layout import positions
 from vouchercast.models import networks, neural
@@ -180,3 +181,11 @@ def test_steps_and_width_grow_with_the_rows_but_jobs_stay_few():
     assert (steps[1:] > 1.9 * steps[:-1]).all() and (np.diff(shards / turns) > 0).all()
     assert (rows / shards <= FEEDFORWARD.most_shard_rows).all()
     assert (turns[3], shards[3] // turns[3]) == (11, 98) and turns[-1] < 100
+
+
+def test_the_backward_pass_keeps_the_slopes_of_one_step_only():
+    random = np.random.default_rng(0)
+    layers, inputs = networks.initial_layers(1, (20,), (), random), random.normal(size=(50, 200, 1))
+    _, peak = with_peak_bytes(networks.gradients, layers, inputs, np.ones(50))
+    # The forward pass leaves seven numbers per row, step and unit.
+    assert peak < 7.5 * 20 * inputs.nbytes
