@@ -229,3 +229,17 @@ def test_rows_are_picked_out_only_for_lots_that_need_few_of_them(monkeypatch):
     (few, expected), (every, votes) = sizes_and_votes(1), sizes_and_votes(5)
     assert max(few) < 400 and every == [500, 500]
     np.testing.assert_allclose(votes, expected, atol=1e-15)
+
+
+def test_only_nodes_with_rows_are_tried_for_a_split(monkeypatch):
+    empty_nodes = []
+
+    def watched(planting, tried, at, *others):
+        empty_nodes.append(tried.shape[1] - len(np.unique(at)))
+        return tree_growth.light_splits(planting, tried, at, *others)
+
+    monkeypatch.setattr(tree_search, "light_splits", watched)
+    _, expected = grow_on_noise(votes_only=True)
+    assert set(empty_nodes) == {0}
+    monkeypatch.setattr(tree_growth, "CELLS_PER_STEP", 1)
+    np.testing.assert_array_equal(grow_on_noise(votes_only=True)[1], expected)
