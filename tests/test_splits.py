@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.samples import counted_rows, random_features
+from vouchercast.operators import ordering
 from vouchercast.operators.ordering import aggregate_preceding, range_slices, shuffled_positions
-from vouchercast.operators.splits import holdout
+from vouchercast.operators.splits import holdout, stratified_folds
 from vouchercast.plans.model_inputs import ModelInputs
 
 
@@ -49,3 +50,12 @@ def test_neither_test_rows_nor_partitioning_affect_the_training_rows(spark):
     assert_same_rows(second.training.select(columns), first.training.select(columns))
     for name, values in vars(first.preparations["voucher"]).items():
         np.testing.assert_allclose(getattr(second.preparations["voucher"], name), values, atol=1e-9)
+
+
+def test_more_rows_are_dealt_into_the_same_folds_by_more_tasks(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("'voucher' AS target", "id", "int(id % 50 = 0) AS label")
+    expected = sorted(stratified_folds(rows).collect())
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 200)
+    found = stratified_folds(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert np.bincount([row.task for row in found]).max() < 3 * 200
+    assert sorted(row[:-1] for row in found) == expected
