@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.brute_force import PlainPreparation
 from tests.support.compare import frame, matrix
+from tests.support.memory import with_peak_bytes
 from tests.support.samples import counted_rows, random_features
 from vouchercast.operators import audits, metrics
 from vouchercast.operators.preparation import Moments, fit_preparation
@@ -51,3 +52,11 @@ def test_ties_count_half_and_one_class_has_no_roc_area(spark):
     assert quality["one"].log_loss == pytest.approx(-np.log(1e-15))
     accuracies = metrics.confusion(scored, ["kind"]).select("kind", metrics.accuracy())
     assert dict(accuracies.collect()) == {"both": 0.75, "one": 0.0}
+
+
+def test_compact_inputs_are_made_without_copying_the_batch():
+    features = random_features(5_000)
+    fitted = Moments.of(features, np.ones(len(features))).preparation()
+    inputs, peak = with_peak_bytes(fitted.compact, features)
+    assert peak < features.nbytes / 4
+    np.testing.assert_array_equal(inputs[::-97], fitted.compact(features[::-97]))
