@@ -189,3 +189,12 @@ def test_the_backward_pass_keeps_the_slopes_of_one_step_only():
     _, peak = with_peak_bytes(networks.gradients, layers, inputs, np.ones(50))
     # The forward pass leaves seven numbers per row, step and unit.
     assert peak < 7.5 * 20 * inputs.nbytes
+
+
+def test_scoring_holds_one_gate_at_a_time():
+    random = np.random.default_rng(0)
+    layers, inputs = networks.initial_layers(1, (30,), (), random), random.normal(size=(4000, 3, 1))
+    found, peak = with_peak_bytes(networks.logits_by_pass, layers, [inputs])
+    np.testing.assert_allclose(found, networks.logits(layers, inputs), atol=1e-14)
+    # Per row and unit: the output, the cell, a gate and what it scales.
+    assert peak < 5 * 30 * inputs[:, 0].nbytes
