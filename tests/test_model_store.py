@@ -7,11 +7,11 @@ import pytest
 
 from tests.support.samples import counted_rows, random_features
 from vouchercast.models import store
-from vouchercast.models.model import InvalidModel, Model, with_preparation
+from vouchercast.models.model import InvalidModel, Model, probabilities, with_preparation
 from vouchercast.models.networks import initial_layers
 from vouchercast.models.scoring import by_name, with_probabilities
 from vouchercast.models.store import ModelSet, pretrained_models
-from vouchercast.operators.preparation import Moments
+from vouchercast.operators.preparation import Moments, Preparation
 from vouchercast.plans.outputs import CHOSEN, Outputs
 from vouchercast.plans.selection import compare_sets
 from vouchercast.runtime.folders import Location
@@ -112,3 +112,19 @@ def test_the_earlier_set_wins_a_tie(spark, tables):
     rows = counted_rows(spark, FEATURES, np.arange(20) % 2)
     report = compare_sets(rows, {"old": models, "new": models})
     assert dict(report.select("model_set", "chosen").collect()) == {"old": True, "new": False}
+
+
+def test_models_share_their_inputs_only_if_their_preparations_are_equal(monkeypatch):
+    layers = initial_layers(12, (), (3,), np.random.default_rng(0))
+    copy, shifted = replace(PREPARATION), replace(PREPARATION, centre=PREPARATION.centre + 1e-9)
+    models = [FOREST, LSTM, *(Model("nn", "voucher", layers, own) for own in (copy, shifted))]
+    expected, used = [model.probability(FEATURES) for model in models], []
+    compact = Preparation.compact
+
+    def watched(preparation: Preparation, features: np.ndarray) -> np.ndarray:
+        used.append(preparation)
+        return compact(preparation, features)
+
+    monkeypatch.setattr(Preparation, "compact", watched)
+    np.testing.assert_array_equal(list(probabilities(models, FEATURES)), expected)
+    assert used == [PREPARATION, shifted]
