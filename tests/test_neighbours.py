@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.support.brute_force import nearest
 from tests.support.compare import frame, matrix
+from tests.support.memory import with_peak_bytes
 from tests.support.samples import labelled_rows, random_features
 from vouchercast.layout import positions
 from vouchercast.operators import cells, codes, neighbour_graph, rebalancing
@@ -143,3 +144,10 @@ def test_visits_planned_in_many_steps_miss_no_neighbour(spark, monkeypatch):
     found = rebalancing.neighbours_by_target(labelled_rows(spark, points, [0] * len(points)), 2)
     found = frame(found).sort_values(["id", "rank"])
     np.testing.assert_array_equal(found.neighbour, nearest(points, 2)[0].ravel())
+
+
+def test_encoding_holds_less_than_a_copy_of_the_rows():
+    points = campaign(5_000)
+    found, peak = with_peak_bytes(codes.encode, points)
+    np.testing.assert_array_equal(codes.decode(found), points)
+    assert peak < points.nbytes / 2
