@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.samples import counted_rows, random_features
 from vouchercast.models import store
-from vouchercast.models.model import InvalidModel, Model, probabilities, with_preparation
+from vouchercast.models.model import InvalidModel, Model, leaf_sums, probabilities, with_preparation
 from vouchercast.models.networks import initial_layers
 from vouchercast.models.scoring import by_name, with_probabilities
 from vouchercast.models.store import ModelSet, pretrained_models
@@ -128,3 +128,18 @@ def test_models_share_their_inputs_only_if_their_preparations_are_equal(monkeypa
     monkeypatch.setattr(Preparation, "compact", watched)
     np.testing.assert_array_equal(list(probabilities(models, FEATURES)), expected)
     assert used == [PREPARATION, shifted]
+
+
+@pytest.mark.parametrize("order", ["C", "F"])
+def test_rows_reach_their_leaves_in_either_memory_order(order):
+    leaf = {name: values[2:] for name, values in STUMP.items()}
+    deeper = {
+        "feature": np.array([1, -1, 0, -1, -1]),
+        "threshold": np.array([0.5, -1, 2, -1, -1]),
+        "left_child": np.array([1, -1, 3, -1, -1]),
+        "right_child": np.array([2, -1, 4, -1, -1]),
+        "probability": np.array([-1, 0, -1, 0.125, 0.25]),
+    }
+    inputs = np.array([[9, 0.5], [2, 1], [3, 1], [np.nan, np.nan]], order=order)
+    assert leaf_sums([leaf, deeper], inputs).tolist() == [0.75, 0.875, 1, 1]
+    assert leaf_sums([leaf, deeper], inputs[:0]).tolist() == []
