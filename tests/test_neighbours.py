@@ -11,7 +11,7 @@ from tests.support.memory import with_peak_bytes
 from tests.support.samples import labelled_rows, random_features
 from vouchercast.layout import positions
 from vouchercast.operators import cells, codes, neighbour_graph, rebalancing
-from vouchercast.operators.spatial import CellSearch, nearest_listed
+from vouchercast.operators.spatial import CellSearch, SpacePartition, nearest_listed
 
 WIDE_FEATURES = positions(["birthday_epoch", "received_epoch", "total_price"])
 
@@ -151,3 +151,10 @@ def test_encoding_holds_less_than_a_copy_of_the_rows():
     found, peak = with_peak_bytes(codes.encode, points)
     np.testing.assert_array_equal(codes.decode(found), points)
     assert peak < points.nbytes / 2
+
+
+def test_space_is_cut_without_copying_the_points():
+    points = random_features(4_096)
+    partition, peak = with_peak_bytes(SpacePartition, points, 32, 6)
+    assert [len(rows) for _, rows in partition.homes(points)] == [32] * 128
+    assert peak < points.nbytes / 4
