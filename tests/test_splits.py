@@ -9,6 +9,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.samples import counted_rows, random_features
 from vouchercast.operators import ordering
 from vouchercast.operators.ordering import aggregate_preceding, range_slices, shuffled_positions
+from vouchercast.operators.preparation import fit_preparation
 from vouchercast.operators.splits import holdout, stratified_folds
 from vouchercast.plans.model_inputs import ModelInputs
 
@@ -59,3 +60,11 @@ def test_more_rows_are_dealt_into_the_same_folds_by_more_tasks(spark, monkeypatc
     found = stratified_folds(rows).withColumn("task", F.spark_partition_id()).collect()
     assert np.bincount([row.task for row in found]).max() < 3 * 200
     assert sorted(row[:-1] for row in found) == expected
+
+
+def test_targets_that_are_not_rebalanced_share_one_preparation(spark):
+    counted = counted_rows(spark, random_features(40), np.arange(40) % 2)
+    inputs = ModelInputs.prepare(counted, ["repur30", "repur90"])
+    assert inputs.preparations["repur90"] is inputs.preparations["repur30"]
+    for name, values in vars(fit_preparation(inputs.training.where("target = 'repur90'"))).items():
+        np.testing.assert_allclose(getattr(inputs.preparations["repur90"], name), values, atol=1e-9)
