@@ -14,7 +14,7 @@ from vouchercast.models import networks, neural
 from vouchercast.models.model import Model
 from vouchercast.models.neural import FEEDFORWARD, Recipe, train_networks
 from vouchercast.operators.preparation import Moments
-from vouchercast.operators.splits import withhold_validation
+from vouchercast.operators.splits import FIT_PERCENT, withhold_validation
 
 SHAPES = {"dense": ((), (4,), (5, 3)), "lstm": ((3, 4), (), (5, 6, 3))}
 BRIEF = replace(FEEDFORWARD, epochs=4, shard_rows=100, averagings=2)
@@ -198,3 +198,29 @@ def test_scoring_holds_one_gate_at_a_time():
     np.testing.assert_allclose(found, networks.logits(layers, inputs), atol=1e-14)
     # Per row and unit: the output, the cell, a gate and what it scales.
     assert peak < 5 * 30 * inputs[:, 0].nbytes
+
+
+def shards_by_task(spark, monkeypatch, recipe: Recipe, shards: int) -> list[list[int]]:
+    """Train on so many shards, and list those of each busy task in the epoch's first job."""
+    jobs, summarise = [], neural.summarise
+
+    def watched(rows, step):
+        if isinstance(step, neural._EpochStep):
+            jobs.append(rows)
+        return summarise(rows, step)
+
+    monkeypatch.setattr(neural, "summarise", watched)
+    monkeypatch.setattr(neural, "BYTES_PER_FILE", 1)
+    features = random_features(shards * recipe.shard_rows * 100 // FIT_PERCENT)
+    rows = labelled_rows(spark, features, features[:, 0] > 0.5)
+    train_networks(rows, preparations(features), recipe)
+    placed = jobs[0].selectExpr("spark_partition_id() AS task", "number").toPandas()
+    return placed.groupby("task")["number"].agg(list).tolist()
+
+
+def test_shards_to_train_on_get_the_first_tasks_and_share_them_evenly(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    recipe = replace(BRIEF, epochs=1, shard_rows=19, most_shard_rows=19, turn_shards=2 * cores)
+    tasks = shards_by_task(spark, monkeypatch, recipe, 4 * cores)
+    assert list(map(len, tasks[:cores])) == [2] * cores
+    assert sorted(np.ravel(tasks[:cores])) == list(range(0, 4 * cores, 2))
