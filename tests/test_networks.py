@@ -224,3 +224,12 @@ def test_shards_to_train_on_get_the_first_tasks_and_share_them_evenly(spark, mon
     tasks = shards_by_task(spark, monkeypatch, recipe, 4 * cores)
     assert list(map(len, tasks[:cores])) == [2] * cores
     assert sorted(np.ravel(tasks[:cores])) == list(range(0, 4 * cores, 2))
+
+
+def test_a_turns_spare_shards_follow_singly_instead_of_as_a_second_long_wave(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    shards = 3 * cores + cores // 2
+    recipe = Recipe("lstm", (2,), (), 1, 0.01, shard_rows=19, turn_shards=shards)
+    tasks = shards_by_task(spark, monkeypatch, recipe, shards)
+    trained = [sum(number < shards for number in task) for task in tasks]
+    assert list(filter(None, trained)) == [3] * cores + [1] * (cores // 2)
