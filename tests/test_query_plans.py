@@ -72,6 +72,19 @@ def test_log_rows_are_summed_before_any_join_or_shuffle(tables):
     assert "Aggregate" in next(step for step in above if re.search("Join|Exchange|Aggregate", step))
 
 
+def test_sums_are_sorted_only_for_too_many_anchors_and_give_the_same_rows(tables, monkeypatch):
+    def join_and_rows() -> tuple[str, list[str]]:
+        features = PLANS["features"](tables)
+        scans = leaves(features._jdf.queryExecution().executedPlan().executedPlan())
+        (above,) = [steps for scan, steps in scans if "event_count#" in scan]
+        return re.search(r"Sort|\w+Join", " ".join(above))[0], sorted(map(str, features.collect()))
+
+    step, rows = join_and_rows()
+    assert step == "ShuffledHashJoin" and rows
+    monkeypatch.setattr("vouchercast.operators.features.MAX_HASHED_ANCHORS", 0)
+    assert join_and_rows() == ("Sort", rows)
+
+
 def test_a_batch_narrows_every_lookup_before_it_is_shuffled(tables, folder, explain, capsys):
     store = LagStore(folder)
     store.rebuild(tables["view_logs"])
